@@ -4,15 +4,17 @@ Everything is learned from training rows. The encoder consists of stock Spark ML
 together with the model it feeds.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numeric import finite_or_null
 from loanlens.functions.vectors import stored_slots
 from loanlens.modeling.splits import TEST, TRAIN
 from loanlens.operators.running import running_totals
+from loanlens.workspace import concurrently
 
 # The predictors, in the order of their slots in the vector.
 CATEGORICAL_PREDICTORS = ("risk_tier", "industry", "facility_type")
@@ -34,6 +36,14 @@ PREDICTORS = CATEGORICAL_PREDICTORS + NUMERIC_PREDICTORS
 MAX_CATEGORIES = 100_000
 
 
+class TrainingProfile(NamedTuple):
+    """All that an encoder learns: each column's categories, most frequent first, and each number's fill-in value."""
+
+    row_count: int
+    categories: dict[str, list[str]]
+    means: dict[str, float]
+
+
 def category_index(split_rows: DataFrame) -> DataFrame:
     """Every category on either side of a split, with its row counts and the index that the encoder gives it.
 
@@ -51,21 +61,30 @@ def category_index(split_rows: DataFrame) -> DataFrame:
     )
 
 
+def profile_training_rows(train: DataFrame) -> TrainingProfile:
+    """Count the categories and average the numbers. The two jobs read different columns and run side by side."""
+    finite_means = [f"coalesce(avg({_finite_or(column, 'null')}), 0) AS {column}" for column in NUMERIC_PREDICTORS]
+    jobs = [lambda: _training_categories(train), train.selectExpr("count(*) AS row_count", *finite_means).first]
+    categories, totals = concurrently(train.sparkSession, lambda job: job(), jobs)
+    return TrainingProfile(totals.row_count, categories, {column: totals[column] for column in NUMERIC_PREDICTORS})
+
+
 def fit_encoder(train: DataFrame) -> PipelineModel:
     """An encoder that adds the vector ``features``.
 
     A null or unseen category leaves its block at zero. A null or non-finite number becomes the training mean of the
     column's finite values, or 0 if it has none. No row is lost, and numbers are not scaled.
     """
-    categories = _training_categories(train)
-    means = train.agg(*[F.avg(finite_or_null(column)).alias(column) for column in NUMERIC_PREDICTORS]).first()
+    return build_encoder(profile_training_rows(train), train)
+
 
+def build_encoder(profile: TrainingProfile, train: DataFrame) -> PipelineModel:
+    """``fit_encoder`` for rows whose profile is known. Only their schema is looked at."""
+    categories = profile.categories
     # Slots are named after their categories and a name must not be empty, hence the column's name in front.
     named = [f"concat('{column}=', {column}) AS {column}_name" for column in categories]
-    filled = [
-        f"if(abs(double({column})) < double('inf'), {column}, double('{means[column] or 0.0!r}')) AS {column}_filled"
-        for column in NUMERIC_PREDICTORS
-    ]
+    fill_ins = {column: f"double('{mean!r}')" for column, mean in profile.means.items()}
+    filled = [f"{_finite_or(column, fill_in)} AS {column}_filled" for column, fill_in in fill_ins.items()]
     stages = [SQLTransformer(statement=f"SELECT *, {', '.join(named + filled)} FROM __THIS__")]
 
     for column, values in categories.items():
@@ -106,6 +125,10 @@ def non_zero_slots(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _finite_or(column: str, otherwise: str) -> str:
+    return f"if(abs(double({column})) < double('inf'), double({column}), {otherwise})"
+
+
 def _category_values(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.unpivot(list(kept), list(CATEGORICAL_PREDICTORS), "column_name", "category")
 
@@ -116,5 +139,7 @@ def _training_categories(train: DataFrame) -> dict[str, list[str]]:
     found = counts.orderBy(F.desc("count"), "category").take(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"{CATEGORICAL_PREDICTORS} hold over {MAX_CATEGORIES} values, too many for one slot each")
-    categories = {column: [row.category for row in found if row.column_name == column] for column in CATEGORICAL_PREDICTORS}
+    categories = {column: [] for column in CATEGORICAL_PREDICTORS}
+    for row in found:
+        categories[row.column_name].append(row.category)
     return {column: values for column, values in categories.items() if values}

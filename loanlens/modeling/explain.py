@@ -19,15 +19,14 @@ REASONS = 3
 
 
 def importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each predictor's share of the forest's reduction in Gini impurity, a one-hot block counted as one, and its rank."""
+    """Each predictor's share of the forest's reduction in Gini impurity, and its rank. One-hot slots are added up."""
     shares = dict.fromkeys(PREDICTORS, 0.0)
     for predictor, share in zip(slot_predictors(model), model.stages[-1].featureImportances.toArray()):
         shares[predictor] += float(share)
     ranked = sorted(shares, key=lambda predictor: (-shares[predictor], predictor))
-    return literal_rows(
-        spark,
-        [{"predictor": name, "importance": shares[name], "importance_rank": rank} for rank, name in enumerate(ranked, 1)],
-    )
+    ranks = {name: rank for rank, name in enumerate(ranked, 1)}
+    rows = [{"predictor": name, "importance": shares[name], "importance_rank": ranks[name]} for name in ranked]
+    return literal_rows(spark, rows)
 
 
 def with_contributions(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -115,4 +114,5 @@ def _leaf_credits(
     # A tree whose bootstrap sample was empty has no vote.
     voters = sum(any(nodes[tree, 0].impurityStats) for tree in trees)
     base_score = sum(positive_share(nodes[tree, 0]) for tree in trees) / voters
-    return base_score, [np.array(list(leaves(tree, nodes[tree, 0], np.zeros(len(PREDICTORS))))) / voters for tree in trees]
+    no_credits = np.zeros(len(PREDICTORS))
+    return base_score, [np.array(list(leaves(tree, nodes[tree, 0], no_credits))) / voters for tree in trees]

@@ -65,7 +65,7 @@ def odds_ratios(
 
 
 def _minimize(design: DataFrame, weights: np.ndarray, penalty: float) -> np.ndarray:
-    """Newton steps, halved whenever one overshoots. Convergence is quadratic, so the last step leaves almost nothing."""
+    """Newton steps, halved whenever one overshoots. Convergence is quadratic, so the last leaves almost no error."""
     best = _objective(design, weights, penalty)
     step = np.linalg.solve(best.hessian, -best.gradient)
     for _ in range(MAX_PASSES):

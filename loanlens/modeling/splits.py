@@ -34,7 +34,7 @@ def with_fold(rows: DataFrame, folds: int, key: str = "borrower_id", seed: int =
 
 
 def with_time_split(examples: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``split``: train if the label was known by the cutoff, test for later periods, gap for labels that span it."""
+    """Add ``split``: train if the label was known by the cutoff, test for later periods, gap for those between."""
     side = F.when(F.col("horizon_end") <= cutoff, TRAIN).when(F.col("period_end_date") > cutoff, TEST).otherwise(GAP)
     return examples.withColumn("split", side)
 

@@ -1,21 +1,18 @@
 """Fitting classifiers on the standard predictors, and scoring with them."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.vectors import positive_probability
-from loanlens.modeling.encoding import fit_encoder
+from loanlens.modeling.encoding import build_encoder, profile_training_rows
 from loanlens.modeling.splits import SEED
 from loanlens.schemas import TRANSACTIONS
-from loanlens.workspace import persisted
+from loanlens.workspace import concurrently, persisted
 
 REGRESSION, FOREST, BOOSTED_TREES = "LogisticRegression", "RandomForest", "GradientBoostedTrees"
 
@@ -24,10 +21,6 @@ BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 ROWS_PER_PARTITION = 250_000
 SMALL_ROWS_PER_PARTITION, SMALL_PARTITIONS = 5_000, 8
-CONCURRENT_FITS = 4
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
 
 def forest() -> RandomForestClassifier:
@@ -45,24 +38,32 @@ def boosted_trees() -> GBTClassifier:
     return GBTClassifier(maxIter=20, maxDepth=5, seed=SEED)
 
 
+def decision_tree() -> DecisionTreeClassifier:
+    """A quick baseline that a person can read."""
+    return DecisionTreeClassifier(maxDepth=5, seed=SEED)
+
+
 def standard_classifiers() -> dict[str, Estimator]:
     """The two models that every run compares, by name."""
     return {REGRESSION: regression(), FOREST: forest()}
 
 
-def fit_models(train: DataFrame, classifiers: Mapping[str, Estimator], label: str = "label") -> dict[str, PipelineModel]:
+def fit_models(
+    train: DataFrame, classifiers: Mapping[str, Estimator], label: str = "label"
+) -> dict[str, PipelineModel]:
     """Fit each classifier behind one shared encoder. ``train`` is read several times, so it should be stored.
 
     The rows are partitioned by a hash of their key and sorted. The forest's bootstrap samples follow the row order, so
     this makes the model the same for the same rows: on any cluster, and when a lost partition is computed again.
     """
-    row_count = train.count()
-    if not row_count:
+    profile = profile_training_rows(train)
+    if not profile.row_count:
         raise ValueError("there are no training rows to fit a model on")
-    encoder = fit_encoder(train)
-    ordered = train.repartition(_partitions(row_count), *TRANSACTIONS.key).sortWithinPartitions(*TRANSACTIONS.key)
-    encoded = encoder.transform(ordered).select("features", F.col(label).cast("double").alias("label", metadata=BINARY_LABEL))
-    with persisted(encoded):
+    encoder = build_encoder(profile, train)
+    key = TRANSACTIONS.key
+    ordered = train.repartition(_partitions(profile.row_count), *key).sortWithinPartitions(*key)
+    target = F.col(label).cast("double").alias("label", metadata=BINARY_LABEL)
+    with persisted(encoder.transform(ordered).select("features", target)) as encoded:
         fitted = concurrently(train.sparkSession, lambda classifier: classifier.fit(encoded), classifiers.values())
     return {name: PipelineModel([*encoder.stages, model]) for name, model in zip(classifiers, fitted)}
 
@@ -87,13 +88,6 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``work`` to each item from a few threads. A fit is a chain of short jobs that leaves executors idle."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-
-
 def _partitions(row_count: int) -> int:
     """Depends on the number of rows alone, not on the size of the cluster."""
     when_small = min(SMALL_PARTITIONS, math.ceil(row_count / SMALL_ROWS_PER_PARTITION))

@@ -63,10 +63,12 @@ def backtest(positions: DataFrame, bureau_scores: DataFrame, edges: Sequence[flo
 
 def stability(bureau_scores: DataFrame, baseline_year: int) -> DataFrame:
     """Each quarter's population stability index against the exact deciles of a baseline year; null without one."""
-    scores = checkpoint(usable_scores(bureau_scores).select(quarter_start("score_date").alias("quarter_start"), "risk_score"))
+    quarter = quarter_start("score_date").alias("quarter_start")
+    scores = checkpoint(usable_scores(bureau_scores).select(quarter, "risk_score"))
+    score_count = F.count("*").alias("score_count")
     edges, baseline_counts = _baseline_bands(scores.where(F.year("quarter_start") == baseline_year))
     if not edges:
-        return scores.groupBy("quarter_start").agg(F.count("*").alias("score_count"), F.lit(None).cast("double").alias("psi"))
+        return scores.groupBy("quarter_start").agg(score_count, F.lit(None).cast("double").alias("psi"))
 
     terms = []
     for band, baseline_count in enumerate(baseline_counts):
@@ -76,7 +78,7 @@ def stability(bureau_scores: DataFrame, baseline_year: int) -> DataFrame:
     return (
         scores.withColumn("band", _count_true([F.col("risk_score") > edge for edge in edges]))
         .groupBy("quarter_start")
-        .agg(F.count("*").alias("score_count"), reduce(operator.add, terms).alias("psi"))
+        .agg(score_count, reduce(operator.add, terms).alias("psi"))
     )
 
 

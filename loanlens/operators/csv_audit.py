@@ -12,7 +12,7 @@ from loanlens.sources.csv_files import DIALECT, text_schema
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with the wrong number of cells or an unreadable cell, with their ``problem`` and ``bad_columns``."""
+    """Data lines with too few, too many or unreadable cells, with their ``problem`` and ``bad_columns``."""
     data_lines = lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
     return union_all(_corrupt_lines_of(data_lines, spec) for spec in BOOK_TABLES)
 

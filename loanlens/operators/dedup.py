@@ -1,14 +1,18 @@
 """Choosing one row per key.
 
-Both choices are aggregates, not windows. Each task reduces its copies of a key to one before the shuffle, so a key
-that was sent a billion times costs no more than any other.
+The choices are aggregates, not windows. Each task reduces its copies of a key to one before the shuffle, so a key that
+was sent a billion times costs no more than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An entity with more raw rows than this is busy: daily reports would take decades to get there.
+BUSY_ROWS = 10_000
+MAX_BUSY_ENTITIES = 1_000
+
 
 def survivors(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One whole row per key, with the number of ``copies`` that the key had. Null counts as a key value.
@@ -16,14 +20,58 @@ def survivors(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     The survivor is the first row by the other columns in table order, ascending with nulls last. It depends on the
     values alone, so it is the same on every run and under any partitioning.
     """
-    values = [column for column in rows.columns if column not in key]
-    nulls_last = F.struct(*[part for column in values for part in (F.isnull(column), F.col(column))])
-    chosen = rows.groupBy(*key).agg(F.min(nulls_last).alias("survivor"), F.count("*").alias("copies"))
-    return chosen.select(*[column if column in key else f"survivor.{column}" for column in rows.columns], "copies")
+    return _choose(rows, key, rows.columns, copies="count(*)")
+
+
+def clustered_survivors(
+    rows: DataFrame, key: Sequence[str], busy_rows: int = BUSY_ROWS, max_busy: int = MAX_BUSY_ENTITIES
+) -> DataFrame:
+    """The rows of ``survivors``, partitioned by the key's first column (the entity) and sorted by the whole key.
+
+    Windows and joins by entity then need no shuffle of their own, so the table crosses the network once, not twice.
+    That shuffle would send all raw rows of a busy entity to one task. Calling this function therefore counts the rows
+    per entity, and those of the busy ones are reduced to their survivors beforehand. The source should be columnar.
+    """
+    entity, columns = key[0], rows.columns
+    counted = rows.selectExpr("*", "1L AS copies")
+    is_busy = _is_busy(rows, entity, busy_rows, max_busy)
+    if is_busy is not None:
+        counted = counted.where(~is_busy).unionByName(_choose(rows.where(is_busy), key, columns, copies="count(*)"))
+    return _choose(counted.repartition(entity), key, columns, copies="sum(copies)")
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One whole row per key: the one with the highest ``version`` columns, a null version being the oldest."""
-    payload = [column for column in rows.columns if column not in (*key, *version)]
-    chosen = rows.groupBy(*key).agg(F.max(F.struct(*version, *payload)).alias("newest"))
-    return chosen.select(*[column if column in key else f"newest.{column}" for column in rows.columns])
+    columns = rows.columns
+    ranked = [*version, *(column for column in columns if column not in (*key, *version))]
+    chosen = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join(map(_quoted, ranked))})) AS chosen"))
+    return chosen.selectExpr(*_unpacked(columns, key))
+
+
+def _choose(rows: DataFrame, key: Sequence[str], columns: Sequence[str], copies: str) -> DataFrame:
+    values = [_quoted(column) for column in columns if column not in key]
+    nulls_last = ", ".join(f"isnull({value}), {value}" for value in values)
+    chosen = rows.groupBy(*key).agg(F.expr(f"min(struct({nulls_last})) AS chosen"), F.expr(f"{copies} AS copies"))
+    return chosen.selectExpr(*_unpacked(columns, key), "copies")
+
+
+def _is_busy(rows: DataFrame, entity: str, busy_rows: int, max_busy: int) -> Column | None:
+    """A filter for the rows of busy entities, None if there are none. If they are too many to list, all rows pass.
+
+    As constants, the ids reach the scan, which skips the row groups that hold none of them.
+    """
+    counts = rows.groupBy(entity).count().where(f"count > {busy_rows}")
+    busy = [row[entity] for row in counts.take(max_busy + 1)]
+    if not busy:
+        return None
+    if len(busy) > max_busy:
+        return F.lit(True)
+    return F.isnull(entity) | F.col(entity).isin([value for value in busy if value is not None])
+
+
+def _unpacked(columns: Sequence[str], key: Sequence[str]) -> list[str]:
+    return [_quoted(column) if column in key else f"chosen.{_quoted(column)}" for column in columns]
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"

@@ -80,9 +80,10 @@ def bucket_moves(positions: DataFrame, accounts: DataFrame) -> DataFrame:
 
     A facility's last period has a null ``to_bucket``, so the same small table also says where the book stands today.
     """
-    steps = positions.withColumn("from_bucket", dpd_bucket()).withColumn("to_bucket", F.lead("from_bucket").over(timeline()))
     return (
-        steps.join(accounts, "facility_id")
+        positions.withColumn("from_bucket", dpd_bucket())
+        .withColumn("to_bucket", F.lead("from_bucket").over(timeline()))
+        .join(accounts, "facility_id")
         .groupBy("risk_tier", "from_bucket", "to_bucket")
         .agg(F.count("*").alias("moves"), F.sum("outstanding_exposure").alias("moved_exposure"))
     )

@@ -77,7 +77,7 @@ def with_change_type(merged: DataFrame, start: DataFrame) -> DataFrame:
 def daily_intake(records: DataFrame) -> DataFrame:
     """Per UTC day of intake: deliveries, distinct records, incomplete and late ones, and the longest delay.
 
-    Streams cannot count distinct values, so the deliveries and the deduplicated records enter one aggregate side by side.
+    Streams cannot count distinct values, so deliveries and deduplicated records enter one aggregate side by side.
     """
     intake_date = utc_date("received_at").alias("intake_date")
     deliveries = records.select(intake_date, F.lit(True).alias("delivery"))
@@ -101,8 +101,9 @@ def daily_intake(records: DataFrame) -> DataFrame:
 
 def monthly_positions(records: DataFrame) -> DataFrame:
     """The one record that stands for each facility and calendar month: the newest version of its latest period."""
-    usable = records.where(passes_all(STANDALONE_TRANSACTION_RULES)).withColumn("month_end", F.last_day("period_end_date"))
-    return newest(usable.select(*MONTH_KEY, *RECENCY, "outstanding_exposure", "days_past_due"), MONTH_KEY, RECENCY)
+    usable = records.where(passes_all(STANDALONE_TRANSACTION_RULES))
+    by_month = usable.withColumn("month_end", F.last_day("period_end_date"))
+    return newest(by_month.select(*MONTH_KEY, *RECENCY, "outstanding_exposure", "days_past_due"), MONTH_KEY, RECENCY)
 
 
 def monthly_totals(positions: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def judge_alerts(reports: DataFrame, threshold: int = HIGH_RISK_DPD) -> DataFram
     return (
         greatest_before(reports, ["facility_id"], VERSION, F.struct(*RECENCY, "days_past_due"), "in_force")
         .where(F.col("days_past_due") >= threshold)
-        .select(*reports.columns, previous_dpd.alias("previous_dpd"), (F.isnull("in_force") | crosses).alias("is_alert"))
+        .withColumns({"previous_dpd": previous_dpd, "is_alert": F.isnull("in_force") | crosses})
+        .drop("in_force")
     )
 
 
@@ -142,7 +144,7 @@ def rejudge_alerts(reports: DataFrame, new_reports: DataFrame, threshold: int =
     relevant = (
         left_join_salted(reports, reopened, "facility_id", spread_by=FEED.key)
         .where("reopened_at IS NOT NULL")
-        .select(*REPORT_COLUMNS, F.when(F.col("received_at") >= F.col("reopened_at"), F.col("record_id")).alias("open_id"))
+        .selectExpr(*REPORT_COLUMNS, "if(received_at >= reopened_at, record_id, null) AS open_id")
     )
     open_and_in_force = newest(relevant, ["facility_id", "open_id"], RECENCY)
     return judge_alerts(open_and_in_force, threshold).where("open_id IS NOT NULL").drop("open_id")

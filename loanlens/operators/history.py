@@ -103,7 +103,9 @@ def month_ends(positions: DataFrame) -> DataFrame:
     )
 
 
-def with_forward_default(positions: DataFrame, horizon: int = DEFAULT_HORIZON, threshold: int = DEFAULT_DPD) -> DataFrame:
+def with_forward_default(
+    positions: DataFrame, horizon: int = DEFAULT_HORIZON, threshold: int = DEFAULT_DPD
+) -> DataFrame:
     """Add ``horizon_end`` and the label ``default_next<horizon>``: whether one of the next periods is in default.
 
     Rows whose horizon is not yet complete are left out, since keeping only their known defaults would bias the rate.

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 20_000
 
 # Bounds the broadcast list of hot keys. Other keys are joined unsalted, and none holds over 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+MAX_LISTED_KEYS = 200
+
 
 def left_join_salted(
     children: DataFrame,
@@ -28,34 +30,41 @@ def left_join_salted(
     """
     hot_keys = F.broadcast(
         (children if key_source is None else key_source)
-        .groupBy(F.col(key).alias("hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        .where(F.col("salts") > 1)
+        .groupBy(key)
+        .count()
+        .where(f"count > {rows_per_salt}")
+        .selectExpr(f"{key} AS hot_key", f"ceil(count / {rows_per_salt}) AS salts")
         .orderBy(F.desc("salts"), "hot_key")
         .limit(MAX_HOT_KEYS)
     )
-    is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
-    salts = F.coalesce("salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*spread_by), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    is_hot = F.expr(f"{key} <=> hot_key")
+    one_salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(salts, 1)) AS salt"
+    every_salt = "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
 
-    left = children.join(hot_keys, is_hot, "left").select(*children.columns, one_salt.alias("salt"))
-    right = parents.join(hot_keys, is_hot, "left").select(*parents.columns, every_salt.alias("salt"))
+    left = children.join(hot_keys, is_hot, "left").selectExpr("* EXCEPT (hot_key, salts)", one_salt)
+    right = parents.join(hot_keys, is_hot, "left").selectExpr("* EXCEPT (hot_key, salts)", every_salt)
     return left.join(right, [key, "salt"], "left").drop("salt")
 
 
-def join_as_of(
-    rows: DataFrame, observations: DataFrame, key: str, row_date: str, observation_date: str
-) -> DataFrame:
+def among_few(keys: DataFrame, key: str, at_most: int = MAX_LISTED_KEYS) -> Column | None:
+    """A filter for the values of ``key`` that occur in ``keys``, or None if there are too many to list.
+
+    Unlike a semi-join, constants reach a Parquet scan, which then skips most of a table that is sorted by the key.
+    """
+    listed = [row[key] for row in keys.select(key).distinct().take(at_most + 1)]
+    return F.col(key).isin(listed) if len(listed) <= at_most else None
+
+
+def join_as_of(rows: DataFrame, observations: DataFrame, key: str, row_date: str, observation_date: str) -> DataFrame:
     """Give each row the other columns of its key's latest observation on or before the row's date, else nulls.
 
     Both sides are merged into one timeline per key, which is read once, so no pairs of rows and observations are
     formed. Each side must hold at most one row per key and date; the calendar then bounds the length of a timeline.
     """
     carried = [column for column in observations.columns if column != key]
-    timeline = observations.select(
-        key, F.col(observation_date).alias("as_of"), F.lit(False).alias("is_row"), F.struct(*carried).alias("observed")
-    ).unionByName(rows.withColumns({"as_of": F.col(row_date), "is_row": F.lit(True)}), allowMissingColumns=True)
+    timeline = observations.selectExpr(
+        key, f"{observation_date} AS as_of", "false AS is_row", f"struct({', '.join(carried)}) AS observed"
+    ).unionByName(rows.selectExpr("*", f"{row_date} AS as_of", "true AS is_row"), allowMissingColumns=True)
 
     so_far = Window.partitionBy(key).orderBy("as_of", "is_row").rowsBetween(Window.unboundedPreceding, 0)
     return (

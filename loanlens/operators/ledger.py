@@ -88,7 +88,9 @@ def derive_dpd(positions: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame
     )
 
 
-def roll_forward(positions: DataFrame, facilities: DataFrame, adjustment_share: Decimal = ADJUSTMENT_SHARE) -> DataFrame:
+def roll_forward(
+    positions: DataFrame, facilities: DataFrame, adjustment_share: Decimal = ADJUSTMENT_SHARE
+) -> DataFrame:
     """Roll each facility's first reported balance forward in exact cents, and show the drift from later reports.
 
     Every later period takes off the payment and adds ``adjustment_share`` of the limit. Unusable amounts count as 0.

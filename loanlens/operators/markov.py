@@ -54,7 +54,9 @@ def absorption(moves: DataFrame) -> DataFrame:
     return _solve_per_tier(moves.where("to_bucket IS NOT NULL"), solve, columns)
 
 
-def _solve_per_tier(moves: DataFrame, solve: Callable[[np.ndarray, np.ndarray], list[tuple]], columns: str) -> DataFrame:
+def _solve_per_tier(
+    moves: DataFrame, solve: Callable[[np.ndarray, np.ndarray], list[tuple]], columns: str
+) -> DataFrame:
     """Call ``solve`` with each tier's matrix of roll rates and its present number of facilities per bucket."""
 
     def one_tier(cells: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.dedup import survivors
 from loanlens.operators.frames import union_all
 from loanlens.operators.validation import POSITION_RULES, JudgedTable, Rules, ValidatedBook, passes, passes_all
 from loanlens.schemas import BORROWERS, FACILITIES, TRANSACTIONS, TableSpec
@@ -42,18 +41,16 @@ def orphans(book: ValidatedBook) -> DataFrame:
     """Every parent id that surviving child rows name but that is no valid parent, with the cause and their number."""
     return union_all(
         [
-            _orphans_of(book.borrowers, FACILITIES, book.raw.facilities),
-            _orphans_of(book.facilities, TRANSACTIONS, book.raw.transactions),
+            _orphans_of(book.borrowers, FACILITIES, book.facility_survivors),
+            _orphans_of(book.facilities, TRANSACTIONS, book.transaction_survivors),
         ]
     )
 
 
 def facility_outcomes(book: ValidatedBook) -> DataFrame:
     """For every facility id in the raw book, whether it reached the feature table and, if not, what stopped it."""
-    histories = (
-        survivors(book.raw.transactions.select(TRANSACTIONS.columns), TRANSACTIONS.key)
-        .groupBy("facility_id")
-        .agg(F.sum("copies").alias("raw_rows"), F.count_if(passes_all(POSITION_RULES)).alias("sound_rows"))
+    histories = book.transaction_survivors.groupBy("facility_id").agg(
+        F.sum("copies").alias("raw_rows"), F.count_if(passes_all(POSITION_RULES)).alias("sound_rows")
     )
     outcome = (
         F.when(F.isnull("is_valid"), "unknown_facility")
@@ -87,9 +84,8 @@ def _failures(rows: DataFrame, table_name: str, rules: Rules) -> DataFrame:
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def _orphans_of(parents: JudgedTable, child: TableSpec, raw_children: DataFrame) -> DataFrame:
+def _orphans_of(parents: JudgedTable, child: TableSpec, children: DataFrame) -> DataFrame:
     parent_id = F.col(parents.spec.key[0]).alias("parent_id")
-    children = survivors(raw_children.select(child.columns), child.key)
     named = children.groupBy(parent_id).agg(F.count("*").alias("child_rows"))
     cause = F.when(F.isnull("parent_id"), "null_id").when(F.isnull("is_valid"), "unknown").otherwise("quarantined")
     return (

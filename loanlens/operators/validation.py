@@ -12,10 +12,11 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.dedup import survivors
+from loanlens.operators.dedup import clustered_survivors, survivors
 from loanlens.operators.frames import union_all
 from loanlens.operators.joins import left_join_salted
 from loanlens.schemas import BOOK_TABLES, BORROWERS, FACILITIES, TRANSACTIONS, RawBook, TableSpec
+from loanlens.workspace import stage
 
 # A rule is named after the fault and states, in SQL or as a Column, what a good row satisfies. Null fails a rule.
 Rules = Mapping[str, str | Column]
@@ -43,7 +44,7 @@ STANDALONE_TRANSACTION_RULES = {"missing_id": "facility_id IS NOT NULL", **POSIT
 
 def passes(rule: str | Column) -> Column:
     """Whether a row satisfies a rule; never null."""
-    return (F.expr(rule) if isinstance(rule, str) else rule).eqNullSafe(True)
+    return F.expr(f"({rule}) <=> true") if isinstance(rule, str) else rule.eqNullSafe(True)
 
 
 def passes_all(rules: Rules) -> Column:
@@ -53,13 +54,13 @@ def passes_all(rules: Rules) -> Column:
 
 def judge(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``is_valid`` and ``reasons``: the names of the failed rules joined by semicolons, null for a valid row."""
-    failed = F.concat_ws(";", *[F.when(~passes(rule), name) for name, rule in rules.items()])
-    return rows.withColumn("is_valid", passes_all(rules)).withColumn("reasons", F.when(~F.col("is_valid"), failed))
+    failed = F.concat_ws(";", *[F.when(passes(rule), None).otherwise(name) for name, rule in rules.items()])
+    return rows.withColumns({"is_valid": passes_all(rules), "reasons": F.nullif(failed, F.lit(""))})
 
 
 def as_parents(valid_rows: DataFrame) -> DataFrame:
     """Mark valid rows so that, after a left join, their children satisfy the rule ``has_valid_parent``."""
-    return valid_rows.withColumn("has_valid_parent", F.lit(True))
+    return valid_rows.selectExpr("*", "true AS has_valid_parent")
 
 
 @dataclass(frozen=True)
@@ -71,27 +72,26 @@ class JudgedTable:
 
     @property
     def valid(self) -> DataFrame:
-        return self.rows.where("is_valid").select(self.spec.columns)
+        return self.rows.where("is_valid").selectExpr(self.spec.columns)
 
     @property
     def quarantined(self) -> DataFrame:
-        return self.rows.where("NOT is_valid").select(*self.spec.columns, "reasons")
+        return self.rows.where("NOT is_valid").selectExpr(*self.spec.columns, "reasons")
 
     def passing(self, rule_name: str) -> DataFrame:
         """The survivors that satisfy one rule, whatever the others say."""
         failed = F.array_contains(F.split("reasons", ";"), rule_name)
-        return self.rows.where(F.col("is_valid") | ~failed).select(self.spec.columns)
+        return self.rows.where(F.col("is_valid") | ~failed).selectExpr(self.spec.columns)
 
     @property
     def counts(self) -> DataFrame:
         """One row that accounts for every raw row."""
-        raw_rows = F.coalesce(F.sum("copies"), F.lit(0))
-        return self.rows.agg(
-            F.lit(self.spec.name).alias("table_name"),
-            raw_rows.alias("raw_rows"),
-            (raw_rows - F.count("*")).alias("duplicate_rows"),
-            F.count_if("is_valid").alias("valid_rows"),
-            F.count_if(~F.col("is_valid")).alias("quarantined_rows"),
+        return self.rows.selectExpr(
+            f"'{self.spec.name}' AS table_name",
+            "coalesce(sum(copies), 0) AS raw_rows",
+            "coalesce(sum(copies), 0) - count(*) AS duplicate_rows",
+            "count_if(is_valid) AS valid_rows",
+            "count_if(NOT is_valid) AS quarantined_rows",
         )
 
 
@@ -99,32 +99,36 @@ class ValidatedBook:
     """The verdicts on a raw book. A table is only looked at when something asks for it.
 
     ``extra_rules`` maps a table's name to rules that apply beside the default ones; they may use the columns of the
-    row's parents as well as its own. ``keep`` is applied to each judged table: a job that reads the verdicts more
-    than once passes ``workspace.checkpoint``.
+    row's parents as well as its own. ``staged`` stores each judged table, for jobs that read the verdicts more than
+    once. ``columnar`` says that the raw transactions are cheap to scan again, which saves a shuffle (see
+    ``clustered_survivors``); for text files it should be false, so that they are parsed only once.
     """
 
     def __init__(
         self,
         raw: RawBook,
         extra_rules: Mapping[str, Rules] | None = None,
-        keep: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        staged: bool = False,
+        columnar: bool = True,
     ):
         self.raw = raw
         self._extra_rules = extra_rules or {}
-        self._keep = keep
+        self._staged = staged
+        self._columnar = columnar
         unknown = set(self._extra_rules) - {spec.name for spec in BOOK_TABLES}
         if unknown:
             raise ValueError(f"rules were given for unknown tables: {sorted(unknown)}")
 
     @cached_property
     def borrowers(self) -> JudgedTable:
-        return self._judge(BORROWERS, _survivors(BORROWERS, self.raw.borrowers), BORROWER_RULES)
+        return self._judge(BORROWERS, self._survivors(BORROWERS, self.raw.borrowers), BORROWER_RULES)
 
     @cached_property
     def facilities(self) -> JudgedTable:
         # One borrower can hold any number of facilities, so this is the one join of the book that needs salting.
         with_borrower = left_join_salted(
-            _survivors(FACILITIES, self.raw.facilities),
+            self.facility_survivors,
             as_parents(self.borrowers.valid),
             key="borrower_id",
             spread_by=FACILITIES.key,
@@ -135,9 +139,17 @@ class ValidatedBook:
     @cached_property
     def transactions(self) -> JudgedTable:
         # A facility has one survivor per day at most, however many rows it sent, so no key of this join is hot.
-        with_account = self._transaction_survivors.join(as_parents(self.accounts), "facility_id", "left")
+        with_account = self.transaction_survivors.join(as_parents(self.accounts), "facility_id", "left")
         return self._judge(TRANSACTIONS, with_account, TRANSACTION_RULES)
 
+    @cached_property
+    def facility_survivors(self) -> DataFrame:
+        return self._survivors(FACILITIES, self.raw.facilities)
+
+    @cached_property
+    def transaction_survivors(self) -> DataFrame:
+        return self._survivors(TRANSACTIONS, self.raw.transactions)
+
     @property
     def tables(self) -> tuple[JudgedTable, JudgedTable, JudgedTable]:
         return self.borrowers, self.facilities, self.transactions
@@ -150,7 +162,7 @@ class ValidatedBook:
     @cached_property
     def accounts(self) -> DataFrame:
         """The valid facilities, each with its borrower's columns."""
-        return self.facilities.rows.where("is_valid").select(*FACILITIES.columns, *BORROWERS.value_columns)
+        return self.facilities.rows.where("is_valid").selectExpr(*FACILITIES.columns, *BORROWERS.value_columns)
 
     @property
     def positions(self) -> DataFrame:
@@ -158,9 +170,9 @@ class ValidatedBook:
 
         Work that ends in an inner join with ``accounts`` starts from these, and so joins the history once, not twice.
         """
-        if self._keep or TRANSACTIONS.name in self._extra_rules:
+        if self._staged or TRANSACTIONS.name in self._extra_rules:
             return self.transactions.valid
-        return self._transaction_survivors.where(passes_all(POSITION_RULES)).drop("copies")
+        return self.transaction_survivors.where(passes_all(POSITION_RULES)).drop("copies")
 
     def per_facility(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``work``, which treats each facility by itself, to the valid history.
@@ -169,9 +181,9 @@ class ValidatedBook:
         """
         return work(self.positions).join(self.accounts, "facility_id", "left_semi")
 
-    @cached_property
-    def _transaction_survivors(self) -> DataFrame:
-        return _survivors(TRANSACTIONS, self.raw.transactions)
+    def _survivors(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        choose = clustered_survivors if self._columnar and spec == TRANSACTIONS else survivors
+        return choose(rows.selectExpr(spec.columns), spec.key)
 
     def _judge(self, spec: TableSpec, rows: DataFrame, default_rules: Rules, *parent_columns: str) -> JudgedTable:
         extra_rules = self._extra_rules.get(spec.name, {})
@@ -179,9 +191,5 @@ class ValidatedBook:
         if taken:
             raise ValueError(f"{spec.name} already has rules named {sorted(taken)}")
         judged = judge(rows, {**default_rules, **extra_rules})
-        judged = judged.select(*spec.columns, *parent_columns, "copies", "is_valid", "reasons")
-        return JudgedTable(spec, self._keep(judged) if self._keep else judged)
-
-
-def _survivors(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    return survivors(rows.select(spec.columns), spec.key)
+        judged = judged.selectExpr(*spec.columns, *parent_columns, "copies", "is_valid", "reasons")
+        return JudgedTable(spec, stage(judged) if self._staged else judged)

@@ -11,7 +11,7 @@ from loanlens.schemas import BUREAU_SCORES
 from loanlens.sources.book import read_parquet_book, read_table
 from loanlens.sources.csv_files import store_csv
 from loanlens.sources.parquet_files import store_parquet
-from loanlens.workspace import new_folder
+from loanlens.workspace import concurrently, new_folder
 
 QUARANTINE, FEATURES, SCORES, SUMMARY = "quarantine", "feature_table", "scored_portfolio", "portfolio_summary"
 
@@ -45,6 +45,7 @@ class Outputs:
     """An output folder. Each method overwrites one output, even with no rows, and returns the stored rows."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
         self.folder = folder or new_folder(spark, "outputs")
 
     def path(self, name: str) -> str:
@@ -56,6 +57,11 @@ class Outputs:
     def quarantine(self, table: JudgedTable) -> DataFrame:
         return store_csv(table.quarantined, self.path(f"{QUARANTINE}/{table.spec.name}"))
 
+    def quarantines(self, book: ValidatedBook) -> dict[str, DataFrame]:
+        """All three quarantines, by the name of their table."""
+        stored = concurrently(self.spark, self.quarantine, book.tables)
+        return {table.spec.name: rows for table, rows in zip(book.tables, stored)}
+
     def features(self, rows: DataFrame) -> DataFrame:
         return self.table(FEATURES, rows)
 

@@ -33,7 +33,8 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def feature_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feature table as it stood at every past period, partitioned by month, for backtests and audits."""
     book = load_book(spark, data_dir)
-    by_month = past_features(book.positions, book.accounts).withColumn("period_month", F.trunc("period_end_date", "month"))
+    month = F.trunc("period_end_date", "month")
+    by_month = past_features(book.positions, book.accounts).withColumn("period_month", month)
     # Every task holds every month. Rebalancing avoids tasks times months small files, and splits a heavy month.
     balanced = by_month.hint("rebalance", "period_month")
     return Outputs(spark, output_dir).table("feature_history", balanced, "period_month").drop("period_month")
@@ -46,7 +47,8 @@ def month_end_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's high-risk flag beside the two figures that decide it."""
-    return with_proxy_label(latest_snapshot(spark, data_dir).select(*TRANSACTIONS.key, "days_past_due", "rolled_worse_3mo"))
+    snapshots = latest_snapshot(spark, data_dir)
+    return with_proxy_label(snapshots.select(*TRANSACTIONS.key, "days_past_due", "rolled_worse_3mo"))
 
 
 def forward_default_label(spark: SparkSession, data_dir: str) -> DataFrame:

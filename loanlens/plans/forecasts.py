@@ -12,7 +12,7 @@ from loanlens.modeling.splits import describe_time_split, held_out_rows, trainin
 from loanlens.operators.features import forecast_examples
 from loanlens.plans.common import Outputs, load_book
 from loanlens.schemas import TRANSACTIONS
-from loanlens.workspace import checkpoint
+from loanlens.workspace import stage
 
 TRAINING_CUTOFF = date(2023, 12, 31)
 BACKTEST_QUARTERS = (date(2023, 10, 1), date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1))
@@ -28,13 +28,15 @@ def time_based_split(
 
 def forward_default_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The probability of default for each period after the cutoff, from a forest that has seen nothing after it."""
-    rows = checkpoint(with_time_split(_examples(spark, data_dir), cutoff))
+    rows = stage(with_time_split(_examples(spark, data_dir), cutoff))
     model = training.fit_model(training_rows(rows), training.forest(), label="default_next3")
     scored = training.with_score(model, held_out_rows(rows), "default_probability")
     return scored.select(*TRANSACTIONS.key, "default_next3", "default_probability")
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, quarters: Sequence[date] = BACKTEST_QUARTERS) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, quarters: Sequence[date] = BACKTEST_QUARTERS
+) -> DataFrame:
     """Refit the default forecast before each quarter and measure whether its ranking holds up."""
     return walk_forward(_examples(spark, data_dir), training.forest(), quarters)
 

@@ -29,10 +29,9 @@ def load_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take all deliveries through parsing and validation to stored quarantines and a stored feature table."""
-    book = ValidatedBook(read_delivered_book(spark, _unpack(spark, data_dir, *BOOK_TABLES)), keep=checkpoint)
-    outputs = Outputs(spark, output_dir)
-    for table in book.tables:
-        outputs.quarantine(table)
+    raw = read_delivered_book(spark, _unpack(spark, data_dir, *BOOK_TABLES))
+    book, outputs = ValidatedBook(raw, staged=True, columnar=False), Outputs(spark, output_dir)
+    outputs.quarantines(book)
     return outputs.features(features_of(book))
 
 

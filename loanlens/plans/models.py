@@ -5,19 +5,20 @@ troubled a facility looks today, and their AUC is no evidence of foresight. For
 """
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.credit import flag
+from loanlens.functions.vectors import positive_probability
 from loanlens.modeling import encoding, explain, training
 from loanlens.modeling.evaluation import Holdout, cross_validate
-from loanlens.modeling.splits import SEED, held_out_rows, training_rows
+from loanlens.modeling.splits import held_out_rows, training_rows
 from loanlens.operators.features import with_proxy_label
 from loanlens.operators.metrics import separation_by_predictor
 from loanlens.operators.reports import SCORE_COLUMNS
 from loanlens.plans.common import Outputs, label_and_split, load_features
-from loanlens.workspace import checkpoint
+from loanlens.workspace import stage
 
 # Means of equal ratios can differ in their last bits. Rounded to this many decimals, they tie.
 MEAN_DECIMALS = 9
@@ -47,8 +48,8 @@ def one_hot_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictor_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and KS of each numeric predictor alone, which exposes both weak and leaking ones."""
     mean_ratio = "payment_ratio_trailing3_avg"
-    labelled = with_proxy_label(load_features(spark, data_dir)).withColumn(mean_ratio, F.round(mean_ratio, MEAN_DECIMALS))
-    return separation_by_predictor(labelled, encoding.NUMERIC_PREDICTORS).selectExpr(
+    rounded = load_features(spark, data_dir).withColumn(mean_ratio, F.round(mean_ratio, MEAN_DECIMALS))
+    return separation_by_predictor(with_proxy_label(rounded), encoding.NUMERIC_PREDICTORS).selectExpr(
         "predictor", "positives + negatives AS used_rows", "unscored AS missing_rows", "auc", "ks"
     )
 
@@ -56,11 +57,19 @@ def predictor_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_out_predictions(spark: SparkSession, data_dir: str, classifier: Estimator | None = None) -> DataFrame:
     """Fit any classifier, by default a single decision tree, on the training rows and score the held-out facilities."""
     rows = _model_rows(spark, data_dir)
-    model = training.fit_model(training_rows(rows), classifier or DecisionTreeClassifier(seed=SEED))
+    model = training.fit_model(training_rows(rows), classifier or training.decision_tree())
     prediction = flag(F.col("risk_score") > 0.5).alias("prediction")
     return training.with_score(model, held_out_rows(rows)).select("facility_id", "label", "risk_score", prediction)
 
 
+def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both entries of a decision tree's probability vector for every facility; the second is its risk score."""
+    rows = _model_rows(spark, data_dir)
+    predicted = training.fit_model(training_rows(rows), training.decision_tree()).transform(rows)
+    sound = vector_to_array(F.col("probability"))[0].alias("sound_probability")
+    return predicted.select("facility_id", "split", "label", sound, positive_probability().alias("risk_score"))
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark regression's score and prediction for each held-out facility."""
     return held_out_predictions(spark, data_dir, training.regression())
@@ -107,7 +116,8 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which predictors the forest relies on, and so how much of its power comes from the leaking ones."""
-    return explain.importance(spark, training.fit_model(training_rows(_model_rows(spark, data_dir)), training.forest()))
+    model = training.fit_model(training_rows(_model_rows(spark, data_dir)), training.forest())
+    return explain.importance(spark, model)
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +128,4 @@ def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitting reads its rows many times, and must not go back to the raw history for each."""
-    return checkpoint(label_and_split(load_features(spark, data_dir)))
+    return stage(label_and_split(load_features(spark, data_dir)))

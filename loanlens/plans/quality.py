@@ -12,7 +12,6 @@ from loanlens.operators.validation import Rules, ValidatedBook
 from loanlens.plans.common import Outputs, load_book
 from loanlens.schemas import TRANSACTIONS
 from loanlens.sources.book import read_parquet_book, read_table
-from loanlens.workspace import checkpoint
 
 
 def dedup_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +61,9 @@ def quarantine_transactions(spark: SparkSession, data_dir: str, output_dir: str
 
 def quarantine_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all three quarantines, and count the stored rows by table and reason. A row can have several reasons."""
-    outputs = Outputs(spark, output_dir)
+    quarantines = Outputs(spark, output_dir).quarantines(load_book(spark, data_dir))
     reason = F.explode(F.split("reasons", ";")).alias("reason")
-    stored = union_all(
-        outputs.quarantine(table).select(F.lit(table.spec.name).alias("table_name"), reason)
-        for table in load_book(spark, data_dir).tables
-    )
+    stored = union_all(rows.select(F.lit(name).alias("table_name"), reason) for name, rows in quarantines.items())
     return stored.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
@@ -78,10 +74,8 @@ def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_portfolio(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate all three tables, store their quarantines, and account for every raw row."""
-    book = ValidatedBook(read_parquet_book(spark, data_dir), keep=checkpoint)
-    outputs = Outputs(spark, output_dir)
-    for table in book.tables:
-        outputs.quarantine(table)
+    book = ValidatedBook(read_parquet_book(spark, data_dir), staged=True)
+    Outputs(spark, output_dir).quarantines(book)
     return book.counts
 
 

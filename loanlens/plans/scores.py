@@ -54,7 +54,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The widest gap between high-risk and other facilities and the score where it opens, for the book and each tier."""
+    """The widest gap between high-risk and other facilities, and the score where it opens, overall and per tier."""
     measures = metrics.separation_by_tier(load_bureau_scored(spark, data_dir))
     return measures.selectExpr("scope", "risk_tier", "positives + negatives AS facility_count", "ks", "cutoff_score")
 

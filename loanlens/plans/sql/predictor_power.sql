@@ -13,7 +13,7 @@ WITH observed AS (
         count(score) FILTER (label = 0) OVER (PARTITION BY predictor, score) AS good_tied
     FROM observed
 )
-SELECT predictor, count(score) AS used_rows, count(*) - count(score) AS missing_rows,
+SELECT predictor, count(score) AS used_rows, count(label) - count(score) AS missing_rows,
     avg((good_up_to - good_tied / 2) / nullif(good, 0)) FILTER (label = 1 AND score IS NOT NULL) AS auc,
     max(abs(bad_up_to / nullif(bad, 0) - good_up_to / nullif(good, 0))) AS ks
-FROM ranked GROUP BY predictor
+FROM predictor_names LEFT JOIN ranked USING (predictor) GROUP BY predictor

@@ -16,7 +16,7 @@ from loanlens.streaming.delinquency import Alerts, MonthlyTotals
 from loanlens.streaming.facilities import LiveScores, LiveSnapshots
 from loanlens.streaming.intake import FeedValidation, FileIngest, IntakeMonitor
 from loanlens.streaming.replay import replay_deliveries, replay_feed
-from loanlens.workspace import checkpoint, new_folder
+from loanlens.workspace import new_folder, stage
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,6 @@ def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LiveScores(spark, outputs.folder, accounts, outputs.path("model"))
     job.start_from(book.positions)
 
-    train = checkpoint(training_rows(label_and_split(current_features(job.history.read(), accounts))))
+    train = stage(training_rows(label_and_split(current_features(job.history.read(), accounts))))
     training.save_model(training.fit_model(train, training.forest()), outputs.path("model"))
     return replay_feed(read_table(spark, data_dir, FEED), job)

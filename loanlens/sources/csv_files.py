@@ -34,8 +34,8 @@ def read_csv(
     ``check_header`` fails the read if a header names other columns than the schema, or the same in another order.
     ``multi_line`` allows line breaks inside quotes, at the price that one file can no longer be split between tasks.
     """
-    reader = spark.read.schema(text_schema(spec)).options(**DIALECT)
-    cells = reader.csv(path, header=True, enforceSchema=not check_header, multiLine=multi_line, recursiveFileLookup=True)
+    reader = spark.read.schema(text_schema(spec)).options(**DIALECT, recursiveFileLookup=True)
+    cells = reader.csv(path, header=True, enforceSchema=not check_header, multiLine=multi_line)
     return cells.select(typed_columns(spec))
 
 

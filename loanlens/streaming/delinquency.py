@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from loanlens.functions.credit import HIGH_RISK_DPD
 from loanlens.operators import feed
+from loanlens.operators.joins import among_few
 from loanlens.schemas import FEED
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.streaming.job import BatchLog, StreamingJob
@@ -60,8 +61,10 @@ class Alerts(StreamingJob):
         return feed.dpd_reports(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_reports = self.reports.append(batch, batch_id)
-        self.verdicts.upsert(feed.rejudge_alerts(self.reports.read(), new_reports, self.threshold))
+        new_reports = self.reports.append(batch.sortWithinPartitions("facility_id"), batch_id)
+        is_listed = among_few(new_reports, "facility_id")
+        reports = self.reports.read() if is_listed is None else self.reports.read().where(is_listed)
+        self.verdicts.upsert(feed.rejudge_alerts(reports, new_reports, self.threshold))
 
     def result(self) -> DataFrame:
         """The alerts that stand."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import feed
+from loanlens.operators.joins import among_few
 from loanlens.schemas import TRANSACTIONS
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.workspace import checkpoint
@@ -26,10 +27,11 @@ class HistoryStore:
     def merge(self, records: DataFrame, valid_facilities: DataFrame) -> DataFrame:
         """Insert or replace the periods of the acceptable records, and return the histories of their facilities."""
         winners = checkpoint(feed.winning_records(records, valid_facilities))
+        is_listed = among_few(winners, "facility_id")
         facility_ids = winners.select("facility_id").distinct()
 
         def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(facility_ids, "facility_id", "left_semi")
+            return rows.join(facility_ids, "facility_id", "left_semi") if is_listed is None else rows.where(is_listed)
 
         # Parquet's null counts let this filter skip the starting history unread.
         from_feed = self.table.read(touched).where("record_id IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loanlens.operators import feed
 from loanlens.operators.frames import union_all
@@ -9,7 +10,9 @@ from loanlens.operators.validation import STANDALONE_TRANSACTION_RULES, judge
 from loanlens.schemas import FEED, TEXT, TRANSACTIONS
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.streaming.job import BatchLog, StreamingJob
-from loanlens.workspace import persisted
+from loanlens.workspace import concurrently, persisted
+
+REASONS = StructField("reasons", TEXT)
 
 
 class FileIngest(StreamingJob):
@@ -17,8 +20,9 @@ class FileIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.kept = BatchLog(spark, f"{folder}/transactions", TRANSACTIONS.schema.add("delivery", TEXT))
-        self.rejected = BatchLog(spark, f"{folder}/quarantine", TRANSACTIONS.schema.add("delivery", TEXT).add("reasons", TEXT))
+        delivered = TRANSACTIONS.schema.add("delivery", TEXT)
+        self.kept = BatchLog(spark, f"{folder}/transactions", delivered)
+        self.rejected = BatchLog(spark, f"{folder}/quarantine", StructType([*delivered, REASONS]))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         _route(judge(batch, STANDALONE_TRANSACTION_RULES), batch_id, self.kept, self.rejected)
@@ -44,7 +48,7 @@ class FeedValidation(StreamingJob):
         super().__init__(spark, folder)
         self.valid_facilities = valid_facilities
         self.accepted = BatchLog(spark, f"{folder}/accepted", FEED.schema)
-        self.quarantined = BatchLog(spark, f"{folder}/quarantine", FEED.schema.add("reasons", TEXT))
+        self.quarantined = BatchLog(spark, f"{folder}/quarantine", FEED.schema.add(REASONS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(list(FEED.key))
@@ -78,6 +82,6 @@ class IntakeMonitor(StreamingJob):
 
 
 def _route(judged: DataFrame, batch_id: int, valid: BatchLog, quarantine: BatchLog) -> None:
+    routes = {valid: "is_valid", quarantine: "NOT is_valid"}
     with persisted(judged):
-        valid.append(judged.where("is_valid"), batch_id)
-        quarantine.append(judged.where("NOT is_valid"), batch_id)
+        concurrently(judged.sparkSession, lambda table: table.append(judged.where(routes[table]), batch_id), routes)

@@ -36,7 +36,7 @@ def replay_feed(archive: DataFrame, job: StreamingJob, waves: int = WAVES) -> Da
 
 
 def replay_deliveries(lines: DataFrame, spec: TableSpec, job: StreamingJob) -> DataFrame:
-    """Feed a job one table's files from an archive of lines, the first delivery ahead of the rest; return its result."""
+    """Feed a job one table's files from an archive of lines, the first delivery ahead of the rest."""
     landing_dir = new_folder(job.spark, "landing")
     files = lines.where(F.col("file_name") == spec.file_name)
     is_first = F.col("delivery") == files.agg(F.min("delivery")).first()[0]

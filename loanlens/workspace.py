@@ -1,17 +1,24 @@
-"""Shared storage for checkpoints and for outputs that the caller gives no folder for.
+"""Keeping intermediate results, and running independent Spark jobs side by side.
 
-Everything lives under ``spark.checkpoint.dir``, which every executor can reach, so that losing an executor loses no
-data. Nothing here is ever deleted by the library.
+Everything that is stored here lives under ``spark.checkpoint.dir``, which every executor can reach, so that losing an
+executor loses no data. The library never deletes it; give the folder a retention rule.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,11 +40,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, onto shared storage, for several later readers."""
+    """Compute ``rows`` once, onto shared storage, for later readers that each need about all of it."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into Parquet on shared storage, for later readers that need only some columns or rows."""
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while several jobs read them. Their lineage is kept, so lost blocks are computed again."""
@@ -48,6 +62,13 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``work`` to each item from a few threads, so that one item's short jobs do not leave the executors idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -67,7 +67,8 @@ def frame(spark: SparkSession, schema: TableSpec | str, rows: Iterable[tuple]) -
 
 
 def raw_book(spark: SparkSession, borrowers=(borrower(),), facilities=(facility(),), transactions=()) -> RawBook:
-    return RawBook(*(frame(spark, spec, rows) for spec, rows in zip(BOOK_TABLES, (borrowers, facilities, transactions))))
+    tables = zip(BOOK_TABLES, (borrowers, facilities, transactions))
+    return RawBook(*(frame(spark, spec, rows) for spec, rows in tables))
 
 
 def write_data_dir(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -85,7 +86,8 @@ def csv_line(values: Iterable[object]) -> str:
 
 def write_csv_file(folder: Path, spec: TableSpec, rows: Iterable[tuple]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / spec.file_name).write_text("".join(csv_line(row) + "\n" for row in [spec.columns, *rows]), encoding="utf-8")
+    text = "".join(csv_line(row) + "\n" for row in [spec.columns, *rows])
+    (folder / spec.file_name).write_text(text, encoding="utf-8")
 
 
 class AwkwardBook:
@@ -176,7 +178,8 @@ class AwkwardBook:
         return rows + [self._position("busy", day, self.random.choice([0, 0, 45, 90])) for day in busy_days]
 
     def _with_copies(self, rows: list[tuple], key_width: int) -> list[tuple]:
-        ordinary = [row for row in rows if str(row[0]).strip().upper() not in (*self.extreme_ids, "EXTREME", "BIG", "BUSY")]
+        special = (*self.extreme_ids, "EXTREME", "BIG", "BUSY")
+        ordinary = [row for row in rows if str(row[0]).strip().upper() not in special]
         resent = self.random.choices(rows, k=len(rows) // 12)
         conflicting = []
         for row in self.random.choices(ordinary, k=len(rows) // 12):
@@ -197,10 +200,11 @@ class AwkwardBook:
 
     def _scores(self, transactions: list[tuple]) -> list[tuple]:
         odd_scores = [None, -1.0, 99.0, NAN, 0.0, -0.0, 1.0, 0.01, 0.5]
-        return [
-            (facility_id, day, self._mostly(round(self.random.random() ** 3, self.random.choice([1, 6])), odd_scores, 0.2))
-            for facility_id, day, *_ in self.random.choices(transactions, k=len(transactions) // 2)
-        ]
+        rows = []
+        for facility_id, day, *_ in self.random.choices(transactions, k=len(transactions) // 2):
+            score = round(self.random.random() ** 3, self.random.choice([1, 6]))
+            rows.append((facility_id, day, self._mostly(score, odd_scores, 0.2)))
+        return rows
 
     def _lines(self, *tables: list[tuple]) -> list[tuple]:
         deliveries = ["001", "a b+c", "x/y=50%", "", "物流", "_late", "[old]*"]

@@ -1,6 +1,7 @@
 """Comparing results as sets of rows."""
 
 import os
+from collections.abc import Sequence
 
 import duckdb
 import numpy as np
@@ -43,8 +44,28 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
         )
 
 
+def values(rows: DataFrame, column: str, order_by: Sequence[str] = ("period_end_date",)) -> list:
+    """One column as a list, in the order of other columns."""
+    return [row[column] for row in rows.orderBy(*order_by).collect()]
+
+
+def brute_force_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The share of pairs of a positive and a negative in which the positive scores higher, a tie counting one half."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    differences = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float(np.mean((differences > 0) + 0.5 * (differences == 0)))
+
+
+def brute_force_ks(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The widest gap between the shares of positives and of negatives that reach some score."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    bad, good = scores[labels == 1], scores[labels == 0]
+    return float(max(abs(np.mean(bad >= cutoff) - np.mean(good >= cutoff)) for cutoff in set(scores)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, leaving out the time zone of a timestamp."""
+    return [(field.name, str(field.type).partition(", tz=")[0].rstrip("]")) for field in table.schema]
 
 
 def _sorted(table: pa.Table) -> pa.Table:
