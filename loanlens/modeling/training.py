@@ -3,10 +3,9 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanlens.functions.vectors import positive_probability
 from loanlens.modeling.encoding import build_encoder, profile_training_rows
@@ -16,7 +15,6 @@ from loanlens.workspace import concurrently, persisted
 
 REGRESSION, FOREST, BOOSTED_TREES = "LogisticRegression", "RandomForest", "GradientBoostedTrees"
 
-# Declares two classes, so that a model gives two probabilities even if its training rows hold only one class.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 ROWS_PER_PARTITION = 250_000
@@ -62,9 +60,8 @@ def fit_models(
     encoder = build_encoder(profile, train)
     key = TRANSACTIONS.key
     ordered = train.repartition(_partitions(profile.row_count), *key).sortWithinPartitions(*key)
-    target = F.col(label).cast("double").alias("label", metadata=BINARY_LABEL)
-    with persisted(encoder.transform(ordered).select("features", target)) as encoded:
-        fitted = concurrently(train.sparkSession, lambda classifier: classifier.fit(encoded), classifiers.values())
+    with persisted(encoder.transform(ordered).selectExpr("features", f"double({label}) AS label")) as encoded:
+        fitted = concurrently(train.sparkSession, lambda classifier: _fit(classifier, encoded), classifiers.values())
     return {name: PipelineModel([*encoder.stages, model]) for name, model in zip(classifiers, fitted)}
 
 
@@ -88,6 +85,16 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _fit(classifier: Estimator, encoded: DataFrame) -> Model:
+    """Declares both classes, so that a model has a probability for label 1 even if no training row had it.
+
+    Not so for a logistic regression: told of two classes and shown only zeros, Spark's predicts 1 for every row.
+    """
+    if isinstance(classifier, LogisticRegression):
+        return classifier.fit(encoded)
+    return classifier.fit(encoded.withMetadata("label", BINARY_LABEL))
+
+
 def _partitions(row_count: int) -> int:
     """Depends on the number of rows alone, not on the size of the cluster."""
     when_small = min(SMALL_PARTITIONS, math.ceil(row_count / SMALL_ROWS_PER_PARTITION))

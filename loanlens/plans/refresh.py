@@ -14,6 +14,7 @@ from loanlens.schemas import FEED
 from loanlens.sources.book import read_table
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.streaming.history_store import HistoryStore
+from loanlens.workspace import stage
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,7 +23,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     Each stored row is returned with its ``change_type`` against the starting history.
     """
     book, outputs, records = load_book(spark, data_dir), Outputs(spark, output_dir), read_table(spark, data_dir, FEED)
-    facility_ids = outputs.table("valid_facility_ids", book.accounts.select("facility_id"))
+    facility_ids = stage(book.accounts.select("facility_id"))
     history = HistoryStore(spark, outputs.path("history"))
     history.start_from(book.positions.join(facility_ids, "facility_id", "left_semi"))
 
@@ -35,7 +36,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
 def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the stored features of only those facilities that the feed touches, and mark them as ``refreshed``."""
     book, outputs = load_book(spark, data_dir), Outputs(spark, output_dir)
-    accounts = outputs.table("accounts", book.accounts)
+    accounts = stage(book.accounts)
     history = HistoryStore(spark, outputs.path("history"))
     history.start_from(book.positions.join(accounts, "facility_id", "left_semi"))
 

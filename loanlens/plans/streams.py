@@ -1,7 +1,7 @@
-"""Queries that rebuild the tables of each streaming job from the archived feed or deliveries.
+"""Queries that build the tables of each streaming job from the archived feed or deliveries.
 
-The archive is replayed in waves with a stop after each, into a new folder. To follow a live feed instead, create the
-job from ``loanlens.streaming`` and call its ``start``.
+The archive is replayed in waves with a stop after each. ``output_dir`` is the job's folder and should be a new one. To
+follow a live feed instead, create the job from ``loanlens.streaming`` and call its ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,53 +16,51 @@ from loanlens.streaming.delinquency import Alerts, MonthlyTotals
 from loanlens.streaming.facilities import LiveScores, LiveSnapshots
 from loanlens.streaming.intake import FeedValidation, FileIngest, IntakeMonitor
 from loanlens.streaming.replay import replay_deliveries, replay_feed
-from loanlens.workspace import new_folder, stage
+from loanlens.workspace import stage
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest transaction files as they land, each exactly once, and report kept and rejected rows per delivery."""
-    job = FileIngest(spark, new_folder(spark, "file-ingest"))
+    job = FileIngest(spark, Outputs(spark, output_dir).folder)
     return replay_deliveries(read_table(spark, data_dir, CSV_LINES), TRANSACTIONS, job)
 
 
-def stream_validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route each feed record once, to the accepted table or to quarantine, and return the rows of both."""
-    outputs = Outputs(spark)
-    facility_ids = outputs.table("valid_facility_ids", load_book(spark, data_dir).accounts.select("facility_id"))
-    return replay_feed(read_table(spark, data_dir, FEED), FeedValidation(spark, outputs.folder, facility_ids))
+    facility_ids = stage(load_book(spark, data_dir).accounts.select("facility_id"))
+    job = FeedValidation(spark, Outputs(spark, output_dir).folder, facility_ids)
+    return replay_feed(read_table(spark, data_dir, FEED), job)
 
 
-def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed's volume, redeliveries, incomplete records and reporting delay per day."""
-    return replay_feed(read_table(spark, data_dir, FEED), IntakeMonitor(spark, new_folder(spark, "daily-intake")))
+    return replay_feed(read_table(spark, data_dir, FEED), IntakeMonitor(spark, Outputs(spark, output_dir).folder))
 
 
-def stream_monthly_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_delinquency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live totals per reporting month and delinquency bucket, in which corrections replace what they correct."""
-    return replay_feed(read_table(spark, data_dir, FEED), MonthlyTotals(spark, new_folder(spark, "monthly-totals")))
+    return replay_feed(read_table(spark, data_dir, FEED), MonthlyTotals(spark, Outputs(spark, output_dir).folder))
 
 
-def stream_delinquency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delinquency_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for each time that the feed shows a facility crossing into 60 or more days past due."""
-    return replay_feed(read_table(spark, data_dir, FEED), Alerts(spark, new_folder(spark, "alerts")))
+    return replay_feed(read_table(spark, data_dir, FEED), Alerts(spark, Outputs(spark, output_dir).folder))
 
 
-def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every facility's snapshot and trailing features, kept current as new, late and corrected periods arrive."""
-    book, outputs = load_book(spark, data_dir), Outputs(spark)
-    facility_ids = outputs.table("valid_facility_ids", book.accounts.select("facility_id"))
-    job = LiveSnapshots(spark, outputs.folder, facility_ids)
+    book = load_book(spark, data_dir)
+    job = LiveSnapshots(spark, Outputs(spark, output_dir).folder, stage(book.accounts.select("facility_id")))
     job.start_from(book.positions)
     return replay_feed(read_table(spark, data_dir, FEED), job)
 
 
-def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the forest on the stored book, then rescore each facility whenever the feed changes its history."""
-    book, outputs = load_book(spark, data_dir), Outputs(spark)
-    accounts = outputs.table("accounts", book.accounts)
-    job = LiveScores(spark, outputs.folder, accounts, outputs.path("model"))
+    book, outputs = load_book(spark, data_dir), Outputs(spark, output_dir)
+    job = LiveScores(spark, outputs.folder, stage(book.accounts), outputs.path("model"))
     job.start_from(book.positions)
 
-    train = stage(training_rows(label_and_split(current_features(job.history.read(), accounts))))
-    training.save_model(training.fit_model(train, training.forest()), outputs.path("model"))
+    train = stage(training_rows(label_and_split(current_features(job.history.read_start(), job.accounts))))
+    training.save_model(training.fit_model(train, training.forest()), job.model_path)
     return replay_feed(read_table(spark, data_dir, FEED), job)

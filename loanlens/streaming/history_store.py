@@ -41,6 +41,10 @@ class HistoryStore:
     def read(self) -> DataFrame:
         return self.table.read().select(TRANSACTIONS.columns)
 
+    def read_start(self) -> DataFrame:
+        """The history as it was before any record was merged."""
+        return self.table.read_original().select(TRANSACTIONS.columns)
+
     def changes(self) -> DataFrame:
         """All stored rows, each marked as inserted, updated or unchanged against the starting history."""
-        return feed.with_change_type(self.table.read(), self.table.read_original())
+        return feed.with_change_type(self.table.read(), self.read_start())

@@ -76,7 +76,8 @@ def test_nan_survives_after_every_number_and_before_null(spark):
 
 
 def test_the_newest_version_is_taken_whole(spark):
-    rows = frame(spark, "id string, value int, version int", [("a", 9, None), ("a", 5, 1), ("a", None, 2), ("b", 1, None)])
+    versions = [("a", 9, None), ("a", 5, 1), ("a", None, 2), ("b", 1, None)]
+    rows = frame(spark, "id string, value int, version int", versions)
     assert sorted(newest(rows, ["id"], ["version"]).collect()) == [("a", None, 2), ("b", 1, None)]
 
 
@@ -117,7 +118,8 @@ def test_an_as_of_join_never_looks_ahead(spark):
 @pytest.mark.usefixtures("fixed_partitions")
 def test_running_aggregates_carry_over_from_slice_to_slice(spark):
     generator = random.Random(2)
-    groups = {group: [generator.randint(-9, 99) for _ in range(size)] for group, size in (("hot", 900), (None, 80), ("z", 1))}
+    sizes = {"hot": 900, None: 80, "z": 1}
+    groups = {group: [generator.randint(-9, 99) for _ in range(size)] for group, size in sizes.items()}
     numbered = [(group, place, amount) for group, amounts in groups.items() for place, amount in enumerate(amounts)]
     rows = frame(spark, "g string, place int, amount long", generator.sample(numbered, len(numbered)))
 
