@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.vectors import stored_slots
 from loanlens.modeling.splits import TEST, TRAIN
 from loanlens.operators.running import running_totals
-from loanlens.workspace import concurrently
+from loanlens.workspace import together
 
 # The predictors, in the order of their slots in the vector.
 CATEGORICAL_PREDICTORS = ("risk_tier", "industry", "facility_type")
@@ -64,8 +64,8 @@ def category_index(split_rows: DataFrame) -> DataFrame:
 def profile_training_rows(train: DataFrame) -> TrainingProfile:
     """Count the categories and average the numbers. The two jobs read different columns and run side by side."""
     finite_means = [f"coalesce(avg({_finite_or(column, 'null')}), 0) AS {column}" for column in NUMERIC_PREDICTORS]
-    jobs = [lambda: _training_categories(train), train.selectExpr("count(*) AS row_count", *finite_means).first]
-    categories, totals = concurrently(train.sparkSession, lambda job: job(), jobs)
+    figures = train.selectExpr("count(*) AS row_count", *finite_means)
+    categories, totals = together(train.sparkSession, lambda: _training_categories(train), figures.first)
     return TrainingProfile(totals.row_count, categories, {column: totals[column] for column in NUMERIC_PREDICTORS})
 
 

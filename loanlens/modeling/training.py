@@ -22,8 +22,8 @@ SMALL_ROWS_PER_PARTITION, SMALL_PARTITIONS = 5_000, 8
 
 
 def forest() -> RandomForestClassifier:
-    """The model whose scores are published."""
-    return RandomForestClassifier(numTrees=100, maxDepth=6, seed=SEED)
+    """The model whose scores are published. Caching the node of each row spares walking every tree on every pass."""
+    return RandomForestClassifier(numTrees=100, maxDepth=6, seed=SEED, cacheNodeIds=True)
 
 
 def regression() -> LogisticRegression:

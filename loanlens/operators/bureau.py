@@ -4,18 +4,18 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import quarter_start
-from loanlens.operators.dedup import newest
 from loanlens.operators.features import not_yet_defaulted, with_proxy_label
 from loanlens.operators.joins import join_as_of
 from loanlens.operators.reports import SCORE_COLUMNS
 from loanlens.operators.running import running_totals
 from loanlens.workspace import checkpoint
 
-BACKTEST_EDGES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
+# A score's band is the number of these edges that it reaches.
+BAND_EDGES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 NO_SCORE_BAND = -1
 
 STABILITY_BANDS = 10
@@ -32,25 +32,40 @@ def usable_scores(bureau_scores: DataFrame) -> DataFrame:
     )
 
 
-def score_book(features: DataFrame, bureau_scores: DataFrame) -> DataFrame:
-    """The facilities that had a score by their snapshot date, each with its label and the newest such score.
+def with_known_score(features: DataFrame, bureau_scores: DataFrame) -> DataFrame:
+    """Add to each feature row the newest ``risk_score`` known by its date, and its ``score_date``; null if none is.
 
-    The feature table has one row per facility, so the join gives each score one row and multiplies nothing.
+    Each score is in force until the facility's next one. The feature table has one row per facility, so the join
+    tests each score once and multiplies nothing.
     """
-    known_scores = (
-        with_proxy_label(features)
-        .join(usable_scores(bureau_scores), "facility_id")
-        .where("score_date <= period_end_date")
-        .select(*SCORE_COLUMNS, "score_date", "outstanding_exposure")
+    spans = _with_next_score(usable_scores(bureau_scores)).withColumnRenamed("facility_id", "scored_id")
+    in_force = "score_date <= period_end_date AND (next_date IS NULL OR period_end_date < next_date)"
+    scored = features.join(spans, F.expr(f"facility_id = scored_id AND {in_force}"), "left")
+    return scored.selectExpr(*features.columns, "risk_score", "score_date")
+
+
+def score_book(features: DataFrame, bureau_scores: DataFrame) -> DataFrame:
+    """The facilities that had a score by their snapshot date, each with its label and the newest such score."""
+    scored = with_known_score(with_proxy_label(features), bureau_scores).where("score_date IS NOT NULL")
+    return scored.selectExpr(*SCORE_COLUMNS, "score_date", "outstanding_exposure")
+
+
+def migration(bureau_scores: DataFrame, edges: Sequence[float] = BAND_EDGES) -> DataFrame:
+    """How facilities move between score bands from one bureau report to the next. Facilities are not validated."""
+    moves = (
+        _with_next_score(usable_scores(bureau_scores))
+        .where("next_date IS NOT NULL")
+        .groupBy(_band("risk_score", edges).alias("from_band"), _band("next_score", edges).alias("to_band"))
+        .agg(F.count("*").alias("moves"), F.avg(F.datediff("next_date", "score_date")).alias("avg_days"))
     )
-    return newest(known_scores, ["facility_id"], ["score_date"])
+    return moves.withColumn("migration_rate", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_band")))
 
 
-def backtest(positions: DataFrame, bureau_scores: DataFrame, edges: Sequence[float] = BACKTEST_EDGES) -> DataFrame:
+def backtest(positions: DataFrame, bureau_scores: DataFrame, edges: Sequence[float] = BAND_EDGES) -> DataFrame:
     """Per band of the score known at a period: the defaults that followed, the mean score and the Brier score."""
     outcomes = not_yet_defaulted(positions).select("facility_id", "period_end_date", "default_next3")
     scored = join_as_of(outcomes, usable_scores(bureau_scores), "facility_id", "period_end_date", "score_date")
-    band = F.coalesce(_count_true([F.col("risk_score") >= edge for edge in edges]), F.lit(NO_SCORE_BAND))
+    band = F.coalesce(_band("risk_score", edges), F.lit(NO_SCORE_BAND))
     miss = F.col("risk_score") - F.col("default_next3")
     return scored.groupBy(band.alias("score_band")).agg(
         F.count("*").alias("row_count"),
@@ -82,6 +97,16 @@ def stability(bureau_scores: DataFrame, baseline_year: int) -> DataFrame:
     )
 
 
+def _with_next_score(scores: DataFrame) -> DataFrame:
+    """``usable_scores`` has at most one row per facility and day, so the calendar bounds this window."""
+    by_date = "OVER (PARTITION BY facility_id ORDER BY score_date)"
+    return scores.selectExpr("*", f"lead(score_date) {by_date} AS next_date", f"lead(risk_score) {by_date} AS next_score")
+
+
+def _band(score: str, edges: Sequence[float]) -> Column:
+    return _count_true([F.col(score) >= edge for edge in edges])
+
+
 def _baseline_bands(baseline: DataFrame) -> tuple[list[float], list[int]]:
     """The nine decile edges and the baseline's count in each of the ten bands. Only the edges' rows are collected."""
     ranked = running_totals(baseline.groupBy("risk_score").count(), [], ["risk_score"], ["count"])

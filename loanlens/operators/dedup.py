@@ -1,17 +1,15 @@
 """Choosing one row per key.
 
-The choices are aggregates, not windows. Each task reduces its copies of a key to one before the shuffle, so a key that
-was sent a billion times costs no more than any other.
+Each task reduces its copies of a hot key to one before the shuffle, so a key that was sent a billion times costs no
+more than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An entity with more raw rows than this is busy: daily reports would take decades to get there.
-BUSY_ROWS = 10_000
-MAX_BUSY_ENTITIES = 1_000
+from loanlens.operators.skew import MAX_HOT_KEYS, hot_keys, is_among
 
 
 def survivors(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -20,53 +18,61 @@ def survivors(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     The survivor is the first row by the other columns in table order, ascending with nulls last. It depends on the
     values alone, so it is the same on every run and under any partitioning.
     """
-    return _choose(rows, key, rows.columns, copies="count(*)")
+    nulls_last = ", ".join(f"isnull({value}), {value}" for value in _values(rows, key))
+    chosen = rows.groupBy(*key).agg(F.expr(f"min(struct({nulls_last})) AS chosen"), F.expr("count(*) AS copies"))
+    return chosen.selectExpr(*_unpacked(rows.columns, key), "copies")
 
 
-def clustered_survivors(
-    rows: DataFrame, key: Sequence[str], busy_rows: int = BUSY_ROWS, max_busy: int = MAX_BUSY_ENTITIES
-) -> DataFrame:
-    """The rows of ``survivors``, partitioned by the key's first column (the entity) and sorted by the whole key.
+def clustered_survivors(rows: DataFrame, key: Sequence[str], max_busy: int = MAX_HOT_KEYS) -> DataFrame:
+    """The rows of ``survivors`` for a key of entity and period, partitioned by the entity and sorted by both.
 
     Windows and joins by entity then need no shuffle of their own, so the table crosses the network once, not twice.
-    That shuffle would send all raw rows of a busy entity to one task. Calling this function therefore counts the rows
-    per entity, and those of the busy ones are reduced to their survivors beforehand. The source should be columnar.
+    That shuffle would send all raw rows of a busy entity to one task. Calling this function therefore looks for such
+    entities, and their rows are reduced to their survivors beforehand. The source should be columnar.
     """
-    entity, columns = key[0], rows.columns
+    entity, period = key
+    busy = hot_keys(rows, entity, max_busy + 1)
     counted = rows.selectExpr("*", "1L AS copies")
-    is_busy = _is_busy(rows, entity, busy_rows, max_busy)
-    if is_busy is not None:
-        counted = counted.where(~is_busy).unionByName(_choose(rows.where(is_busy), key, columns, copies="count(*)"))
-    return _choose(counted.repartition(entity), key, columns, copies="sum(copies)")
+    if len(busy) > max_busy:
+        counted = survivors(rows, key)
+    elif busy:
+        is_busy = is_among(entity, busy)
+        counted = counted.where(~is_busy).unionByName(survivors(rows.where(is_busy), key))
+
+    # Both windows follow one sort. The second is dropped from a plan that does not use the number of copies.
+    marked = counted.selectExpr(
+        *map(_quoted, rows.columns),
+        _is_repeat(key, [f"{value} NULLS LAST" for value in _values(rows, key)]),
+        f"sum(copies) OVER (PARTITION BY {_quoted(entity)} ORDER BY {_quoted(period)} RANGE CURRENT ROW) AS copies",
+    )
+    return marked.where("NOT is_repeat").drop("is_repeat")
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One whole row per key: the one with the highest ``version`` columns, a null version being the oldest."""
-    columns = rows.columns
-    ranked = [*version, *(column for column in columns if column not in (*key, *version))]
-    chosen = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join(map(_quoted, ranked))})) AS chosen"))
-    return chosen.selectExpr(*_unpacked(columns, key))
+    ranked = [*map(_quoted, version), *_values(rows, [*key, *version])]
+    chosen = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join(ranked)})) AS chosen"))
+    return chosen.selectExpr(*_unpacked(rows.columns, key))
 
 
-def _choose(rows: DataFrame, key: Sequence[str], columns: Sequence[str], copies: str) -> DataFrame:
-    values = [_quoted(column) for column in columns if column not in key]
-    nulls_last = ", ".join(f"isnull({value}), {value}" for value in values)
-    chosen = rows.groupBy(*key).agg(F.expr(f"min(struct({nulls_last})) AS chosen"), F.expr(f"{copies} AS copies"))
-    return chosen.selectExpr(*_unpacked(columns, key), "copies")
+def clustered_newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The rows of ``newest`` for a key of entity and period, partitioned by the entity and sorted by both.
 
+    Nothing is reduced before the shuffle, so a key must have few rows. Those of the same version must be copies.
+    """
+    marked = rows.selectExpr("*", _is_repeat(key, [f"{_quoted(column)} DESC" for column in version]))
+    return marked.where("NOT is_repeat").drop("is_repeat")
 
-def _is_busy(rows: DataFrame, entity: str, busy_rows: int, max_busy: int) -> Column | None:
-    """A filter for the rows of busy entities, None if there are none. If they are too many to list, all rows pass.
 
-    As constants, the ids reach the scan, which skips the row groups that hold none of them.
-    """
-    counts = rows.groupBy(entity).count().where(f"count > {busy_rows}")
-    busy = [row[entity] for row in counts.take(max_busy + 1)]
-    if not busy:
-        return None
-    if len(busy) > max_busy:
-        return F.lit(True)
-    return F.isnull(entity) | F.col(entity).isin([value for value in busy if value is not None])
+def _is_repeat(key: Sequence[str], order: Sequence[str]) -> str:
+    """SQL for whether another row of the same key comes first. A window per entity is cheaper than one per key."""
+    entity, period = map(_quoted, key)
+    window = f"(PARTITION BY {entity} ORDER BY {', '.join([period, *order])})"
+    return f"lag(true, 1, false) OVER {window} AND lag({period}) OVER {window} <=> {period} AS is_repeat"
+
+
+def _values(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    return [_quoted(column) for column in rows.columns if column not in key]
 
 
 def _unpacked(columns: Sequence[str], key: Sequence[str]) -> list[str]:

@@ -54,24 +54,17 @@ def without_version(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns({column: F.lit(None).cast(FEED.types[column]) for column in VERSION})
 
 
-def newer_than_stored(candidates: DataFrame, stored: DataFrame, key: list[str], version: list[str]) -> DataFrame:
-    """The candidates, one per key, that the stored rows do not already hold in the same or a later version."""
-    held = stored.select(*key, F.struct(*version).alias("held"))
-    is_newer = F.isnull("held") | (F.struct(*version) > F.col("held"))
-    return candidates.join(held, key, "left").where(is_newer).select(candidates.columns)
-
-
-def with_change_type(merged: DataFrame, start: DataFrame) -> DataFrame:
-    """Say of each row of a merged history whether it is inserted, updated or unchanged against the starting history.
-
-    Only rows that carry a version can differ, so only those are joined.
-    """
-    values = F.struct(*TRANSACTIONS.value_columns)
-    before = start.select(*TRANSACTIONS.key, values.alias("before"))
-    change = F.when(F.isnull("before"), "inserted").when(values != F.col("before"), "updated").otherwise("unchanged")
-    from_feed = merged.where("record_id IS NOT NULL").join(before, list(TRANSACTIONS.key), "left")
-    untouched = merged.where("record_id IS NULL").select(*TRANSACTIONS.columns, F.lit("unchanged").alias("change_type"))
-    return untouched.unionByName(from_feed.select(*TRANSACTIONS.columns, change.alias("change_type")))
+def apply_records(start: DataFrame, winners: DataFrame) -> DataFrame:
+    """A history with ``winning_records`` laid over it. Each row's ``change_type`` is inserted, updated or unchanged."""
+    key, values = list(TRANSACTIONS.key), F.struct(*TRANSACTIONS.value_columns)
+    before, after = F.col("before"), F.col("after")
+    change = F.when(before.isNull(), "inserted").when(before != after, "updated").otherwise("unchanged")
+    return (
+        start.select(*key, values.alias("before"))
+        .join(winners.select(*key, values.alias("after")), key, "full")
+        .withColumn("merged", F.coalesce(after, before))
+        .select(*key, "merged.*", change.alias("change_type"))
+    )
 
 
 def daily_intake(records: DataFrame) -> DataFrame:

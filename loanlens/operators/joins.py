@@ -5,54 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 20_000
+from loanlens.operators.skew import hot_keys, is_among
 
-# Bounds the broadcast list of hot keys. Other keys are joined unsalted, and none holds over 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# With several salts per partition, the shares of a hot key come out even although salts land on partitions by chance.
+SALTS_PER_PARTITION = 4
 
 MAX_LISTED_KEYS = 200
 
 
 def left_join_salted(
-    children: DataFrame,
-    parents: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    key_source: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
+    children: DataFrame, parents: DataFrame, key: str, spread_by: Sequence[str], key_source: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of ``children.join(parents, key, "left")``, with the children of a hot key spread over many tasks.
+    """The rows of ``children.join(parents, key, "left")``, with the children of a hot key spread over all tasks.
 
-    A key is cut into one share per ``rows_per_salt`` children, by a hash of the ``spread_by`` columns, and only the
-    parents of such keys are repeated. A null key can be hot like any other. Keys are counted on ``key_source``, which
-    defaults to the children but may be any cheaper table with about the same keys: the counts decide the balance of
-    the tasks and never the result.
+    They are spread by a hash of the ``spread_by`` columns, and only the parents of hot keys are repeated. A null key
+    can be hot like any other. Calling this function looks for hot keys in ``key_source``, which defaults to the
+    children but may be any cheaper table with about the same keys.
     """
-    hot_keys = F.broadcast(
-        (children if key_source is None else key_source)
-        .groupBy(key)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .selectExpr(f"{key} AS hot_key", f"ceil(count / {rows_per_salt}) AS salts")
-        .orderBy(F.desc("salts"), "hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    is_hot = F.expr(f"{key} <=> hot_key")
-    one_salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(salts, 1)) AS salt"
-    every_salt = "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
-
-    left = children.join(hot_keys, is_hot, "left").selectExpr("* EXCEPT (hot_key, salts)", one_salt)
-    right = parents.join(hot_keys, is_hot, "left").selectExpr("* EXCEPT (hot_key, salts)", every_salt)
+    hot = hot_keys(children if key_source is None else key_source, key)
+    if not hot:
+        return children.join(parents, key, "left")
+
+    partitions = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_among(key, hot), SALTS_PER_PARTITION * partitions).otherwise(1)
+    left = children.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    right = parents.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [key, "salt"], "left").drop("salt")
 
 
 def among_few(keys: DataFrame, key: str, at_most: int = MAX_LISTED_KEYS) -> Column | None:
-    """A filter for the values of ``key`` that occur in ``keys``, or None if there are too many to list.
+    """A filter for the values of ``key`` that occur in ``keys``, or None if that has too many rows to list.
 
-    Unlike a semi-join, constants reach a Parquet scan, which then skips most of a table that is sorted by the key.
+    Unlike a join, constants reach a Parquet scan, which then skips most of a table that is sorted by the key.
     """
-    listed = [row[key] for row in keys.select(key).distinct().take(at_most + 1)]
-    return F.col(key).isin(listed) if len(listed) <= at_most else None
+    listed = [row[key] for row in keys.select(key).take(at_most + 1)]
+    return is_among(key, set(listed)) if len(listed) <= at_most else None
 
 
 def join_as_of(rows: DataFrame, observations: DataFrame, key: str, row_date: str, observation_date: str) -> DataFrame:

@@ -71,6 +71,24 @@ def facility_outcomes(book: ValidatedBook) -> DataFrame:
     )
 
 
+def repairs(quarantined: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per set of ``reasons``: the quarantined transactions, and how many of their periods the feed has made good since.
+
+    ``winners`` are the feed's accepted records, one per facility and period. What is left is still to be asked for.
+    """
+    repaired = F.count("record_id")
+    return (
+        quarantined.join(winners, list(TRANSACTIONS.key), "left")
+        .groupBy("reasons")
+        .agg(
+            F.count("*").alias("quarantined_rows"),
+            repaired.alias("repaired_rows"),
+            (F.count("*") - repaired).alias("open_rows"),
+            F.max("received_at").alias("last_repaired_at"),
+        )
+    )
+
+
 def _failures(rows: DataFrame, table_name: str, rules: Rules) -> DataFrame:
     results = [
         F.struct(

@@ -15,7 +15,7 @@ from loanlens.modeling import encoding, explain, training
 from loanlens.modeling.evaluation import Holdout, cross_validate
 from loanlens.modeling.splits import held_out_rows, training_rows
 from loanlens.operators.features import with_proxy_label
-from loanlens.operators.metrics import separation_by_predictor
+from loanlens.operators.metrics import evidence_table, separation_by_predictor
 from loanlens.operators.reports import SCORE_COLUMNS
 from loanlens.plans.common import Outputs, label_and_split, load_features
 from loanlens.workspace import stage
@@ -47,13 +47,16 @@ def one_hot_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictor_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and KS of each numeric predictor alone, which exposes both weak and leaking ones."""
-    mean_ratio = "payment_ratio_trailing3_avg"
-    rounded = load_features(spark, data_dir).withColumn(mean_ratio, F.round(mean_ratio, MEAN_DECIMALS))
-    return separation_by_predictor(with_proxy_label(rounded), encoding.NUMERIC_PREDICTORS).selectExpr(
+    return separation_by_predictor(_rankable_rows(spark, data_dir), encoding.NUMERIC_PREDICTORS).selectExpr(
         "predictor", "positives + negatives AS used_rows", "unscored AS missing_rows", "auc", "ks"
     )
 
 
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds of the flag in each tenth of each numeric predictor, which also shows effects that are not monotonic."""
+    return evidence_table(_rankable_rows(spark, data_dir), encoding.NUMERIC_PREDICTORS)
+
+
 def held_out_predictions(spark: SparkSession, data_dir: str, classifier: Estimator | None = None) -> DataFrame:
     """Fit any classifier, by default a single decision tree, on the training rows and score the held-out facilities."""
     rows = _model_rows(spark, data_dir)
@@ -126,6 +129,11 @@ def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.top_reasons(training.fit_model(training_rows(rows), training.forest()), rows)
 
 
+def _rankable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    mean_ratio = "payment_ratio_trailing3_avg"
+    return with_proxy_label(load_features(spark, data_dir).withColumn(mean_ratio, F.round(mean_ratio, MEAN_DECIMALS)))
+
+
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitting reads its rows many times, and must not go back to the raw history for each."""
     return stage(label_and_split(load_features(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import delinquency, exposure, markov, reports
+from loanlens.operators import delinquency, exposure, losses, markov, reports
 from loanlens.operators.features import with_account
 from loanlens.operators.history import recent_periods
 from loanlens.plans.common import features_of, label_and_split, load_book, load_features
@@ -77,6 +77,12 @@ def default_before_cure(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.absorption(_moves(spark, data_dir))
 
 
+def default_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the exposure at default was paid afterwards, per tier and year of default."""
+    book = load_book(spark, data_dir)
+    return losses.recoveries(book.positions, book.accounts)
+
+
 def _balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's newest position and account, for reports that need no trailing features."""
     book = load_book(spark, data_dir)

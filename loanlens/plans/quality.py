@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import reconciliation
 from loanlens.operators.dedup import survivors
+from loanlens.operators.feed import winning_records
 from loanlens.operators.frames import union_all
 from loanlens.operators.validation import Rules, ValidatedBook
 from loanlens.plans.common import Outputs, load_book
-from loanlens.schemas import TRANSACTIONS
+from loanlens.schemas import FEED, TRANSACTIONS
 from loanlens.sources.book import read_parquet_book, read_table
 
 
@@ -67,6 +68,13 @@ def quarantine_reasons(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stored.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
+def quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many quarantined transactions the feed has since replaced with a sound record, and how many are still open."""
+    book = load_book(spark, data_dir)
+    winners = winning_records(read_table(spark, data_dir, FEED), book.accounts)
+    return reconciliation.repairs(book.transactions.quarantined, winners)
+
+
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of validation: raw, duplicate, valid and quarantined rows per table, with nothing written."""
     return load_book(spark, data_dir).counts

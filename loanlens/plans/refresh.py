@@ -13,8 +13,8 @@ from loanlens.plans.common import Outputs, load_book
 from loanlens.schemas import FEED
 from loanlens.sources.book import read_table
 from loanlens.sources.keyed_table import KeyedTable
-from loanlens.streaming.history_store import HistoryStore
-from loanlens.workspace import stage
+from loanlens.streaming.history_store import HistoryStore, RecentHistoryStore
+from loanlens.workspace import stage, together
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,11 +25,11 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     book, outputs, records = load_book(spark, data_dir), Outputs(spark, output_dir), read_table(spark, data_dir, FEED)
     facility_ids = stage(book.accounts.select("facility_id"))
     history = HistoryStore(spark, outputs.path("history"))
-    history.start_from(book.positions.join(facility_ids, "facility_id", "left_semi"))
+    history.start_from(book.positions, facility_ids)
 
-    refused = feed.judge_records(records, facility_ids).where("NOT is_valid").drop("is_valid")
-    KeyedTable(spark, outputs.path("feed_quarantine"), FEED.key).upsert(refused.dropDuplicates(list(FEED.key)))
-    history.merge(records, facility_ids)
+    quarantine = KeyedTable(spark, outputs.path("feed_quarantine"), FEED.key)
+    refused = feed.judge_records(records, facility_ids).where("NOT is_valid").drop("is_valid").distinct()
+    together(spark, lambda: quarantine.upsert(refused), lambda: history.merge(records, facility_ids))
     return history.changes()
 
 
@@ -37,12 +37,12 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     """Recompute the stored features of only those facilities that the feed touches, and mark them as ``refreshed``."""
     book, outputs = load_book(spark, data_dir), Outputs(spark, output_dir)
     accounts = stage(book.accounts)
-    history = HistoryStore(spark, outputs.path("history"))
-    history.start_from(book.positions.join(accounts, "facility_id", "left_semi"))
+    history = RecentHistoryStore(spark, outputs.path("recent_history"))
+    history.start_from(book.positions, accounts)
 
     features = KeyedTable(spark, outputs.path("live_features"), ["facility_id"])
     if not features.exists():
         features.replace(current_features(history.read(), accounts).withColumn("refreshed", F.lit(False)))
-    touched = history.merge(read_table(spark, data_dir, FEED), accounts)
-    features.upsert(current_features(touched, accounts).withColumn("refreshed", F.lit(True)))
+    merged = history.merge(read_table(spark, data_dir, FEED), accounts)
+    features.upsert(current_features(history.read(touched=merged), accounts).withColumn("refreshed", F.lit(True)))
     return features.read()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import bureau, metrics, reports
-from loanlens.plans.common import Outputs, load_book, load_bureau_scored
+from loanlens.operators import bureau, losses, metrics, reports
+from loanlens.operators.features import with_proxy_label
+from loanlens.plans.common import Outputs, load_book, load_bureau_scored, load_features
 from loanlens.schemas import BUREAU_SCORES
 from loanlens.sources.book import read_table
 
@@ -42,6 +43,12 @@ def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.largest_risks(load_bureau_scored(spark, data_dir))
 
 
+def expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss to provide for, per tier and stage, from each facility's score, exposure and collateral."""
+    labelled = with_proxy_label(load_features(spark, data_dir))
+    return losses.expected_loss(bureau.with_known_score(labelled, read_table(spark, data_dir, BUREAU_SCORES)))
+
+
 def cumulative_class_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC and KS curve: the running shares of high-risk and other facilities at every distinct score."""
     return metrics.class_curve(load_bureau_scored(spark, data_dir))
@@ -74,6 +81,11 @@ def score_stability(spark: SparkSession, data_dir: str, baseline_year: int = BAS
     return bureau.stability(read_table(spark, data_dir, BUREAU_SCORES), baseline_year)
 
 
+def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How facilities move between score bands from one bureau report to the next."""
+    return bureau.migration(read_table(spark, data_dir, BUREAU_SCORES))
+
+
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score known at each period against the defaults of the next three periods, band by band."""
     return bureau.backtest(load_book(spark, data_dir).transactions.valid, read_table(spark, data_dir, BUREAU_SCORES))

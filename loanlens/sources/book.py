@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schemas import BOOK_TABLES, TRANSACTIONS, RawBook, TableSpec
 from loanlens.sources.csv_files import read_csv, write_csv
+from loanlens.workspace import concurrently
 
 
 def stored_name(spec: TableSpec) -> str:
@@ -33,5 +34,5 @@ def read_csv_book(spark: SparkSession, folder: str, *, check_header: bool = Fals
 
 def write_csv_book(book: RawBook, folder: str) -> None:
     """Export a book unchanged, in the layout that ``read_csv_book`` reads."""
-    for spec, rows in book.tables():
-        write_csv(rows.select(spec.columns), f"{folder}/{spec.file_name}")
+    files = {f"{folder}/{spec.file_name}": rows.select(spec.columns) for spec, rows in book.tables()}
+    concurrently(book.borrowers.sparkSession, lambda path: write_csv(files[path], path), files)

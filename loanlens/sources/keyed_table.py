@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from loanlens.operators.dedup import clustered_newest
 from loanlens.schemas import INT
 from loanlens.workspace import find_paths
 
@@ -19,49 +20,62 @@ class KeyedTable:
     ``_SUCCESS`` marker there. A stopped write is therefore invisible, and nothing that a reader uses is ever
     rewritten. After ``compact_after`` upserts the current rows become a new full copy; folders with lower numbers are
     never read again and can be expired by the storage's retention rules. There must be one writer at a time.
+
+    The rows that were written last for a key stand. A table with one row per entity and period can name ``version``
+    columns instead: the highest version then stands, so rows can be written in any order without reading the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 24):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str] = (), compact_after: int = 24
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.version = list(version)
         self.compact_after = compact_after
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         return bool(self._commits(FULL))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, FULL)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
+        stored = self._write(rows, FULL)
+        self._schema = stored.schema
+        return stored
 
-    def upsert(self, rows: DataFrame) -> None:
-        """For every key in ``rows``, replace all stored rows of that key. Keys must not be null."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add rows that supersede the stored ones of their keys, and return them as stored. Keys must not be null."""
         if not self.exists():
-            self.replace(rows)
-            return
-        self._write(rows, CHANGES)
+            return self.replace(rows)
+        stored = self._write(rows, CHANGES)
         if len(self._live_folders()[1]) >= self.compact_after:
             self.replace(self.read())
+        return stored
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows.
 
-        ``narrow`` keeps the keys of interest, by a filter or a semi-join on key columns. It runs on the stored files
-        before versions are compared, so the other keys cost a scan and nothing more.
+        ``narrow`` keeps the keys of interest, by a filter or a join on key columns. It runs on the stored files before
+        versions are compared, so the other keys cost a scan and nothing more.
         """
         full_folder, change_folders = self._live_folders()
-        full = narrow(self._read_full(full_folder))
+        full = self._read_full(full_folder)
         if not change_folders:
-            return full.select(self._schema.names)
+            return narrow(full).select(full.columns)
+
+        reader = self.spark.read.schema(StructType([*full.schema, StructField("commit", INT)]))
+        changes = reader.option("basePath", f"{self.path}/{CHANGES}").parquet(*change_folders)
+        if self.version:
+            versions = narrow(full.unionByName(changes.drop("commit")))
+            return clustered_newest(versions, self.key, self.version).select(full.columns)
 
-        reader = self.spark.read.schema(StructType([*self._schema, StructField("commit", INT)]))
-        changes = narrow(reader.option("basePath", f"{self.path}/{CHANGES}").parquet(*change_folders))
+        changes = narrow(changes)
+        untouched = narrow(full).join(changes, self.key, "left_anti")
         if len(change_folders) > 1:
             age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("commit")))
-            changes = changes.withColumn("commit_age", age).where(F.col("commit_age") == 1)
-        untouched = full.join(changes, self.key, "left_anti")
-        return untouched.select(self._schema.names).unionByName(changes.select(self._schema.names))
+            changes = changes.withColumn("commit_age", age).where("commit_age = 1")
+        return untouched.select(full.columns).unionByName(changes.select(full.columns))
 
     def read_original(self) -> DataFrame:
         """The rows that the table was created with, for as long as its first folder is retained."""
@@ -71,12 +85,10 @@ class KeyedTable:
         self._schema = self._schema or self.spark.read.parquet(folder).schema
         return self.spark.read.schema(self._schema).parquet(folder)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max(self._commits(FULL) + self._commits(CHANGES), default=-1) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(kind, number), mode="overwrite")
-        if kind == FULL:
-            self._schema = rows.schema
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        folder = self._folder(kind, max(self._commits(FULL) + self._commits(CHANGES), default=-1) + 1)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _live_folders(self) -> tuple[str, list[str]]:
         """The newest full copy and the changes made since."""

@@ -10,7 +10,6 @@ from loanlens.operators.joins import among_few
 from loanlens.schemas import FEED
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.streaming.job import BatchLog, StreamingJob
-from loanlens.workspace import checkpoint
 
 
 class MonthlyTotals(StreamingJob):
@@ -22,22 +21,15 @@ class MonthlyTotals(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.positions = KeyedTable(spark, f"{folder}/monthly_positions", feed.MONTH_KEY)
+        self.positions = KeyedTable(spark, f"{folder}/monthly_positions", feed.MONTH_KEY, feed.RECENCY)
         self.totals = KeyedTable(spark, f"{folder}/monthly_totals", ["month_end"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = checkpoint(feed.monthly_positions(batch))
+        new_positions = self.positions.upsert(feed.monthly_positions(batch).sortWithinPartitions("month_end"))
         # The calendar bounds this list. As constants, the months reach the Parquet scans.
-        months = [row.month_end for row in candidates.select("month_end").distinct().collect()]
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("month_end").isin(months))
-
-        if self.positions.exists():
-            stored = self.positions.read(touched)
-            candidates = feed.newer_than_stored(candidates, stored, feed.MONTH_KEY, feed.RECENCY)
-        self.positions.upsert(candidates.sortWithinPartitions("month_end"))
-        self.totals.upsert(feed.monthly_totals(self.positions.read(touched)))
+        months = [row.month_end for row in new_positions.select("month_end").distinct().collect()]
+        standing = self.positions.read(lambda rows: rows.where(F.col("month_end").isin(months)))
+        self.totals.upsert(feed.monthly_totals(standing))
 
     def result(self) -> DataFrame:
         return self.totals.read()

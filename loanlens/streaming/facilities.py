@@ -8,24 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.modeling.training import load_model, with_score
 from loanlens.operators.features import current_features, with_proxy_label
-from loanlens.operators.history import STANDARD_LOOKBACK, recent_periods, snapshots
+from loanlens.operators.history import snapshots
 from loanlens.operators.reports import SCORE_COLUMNS
 from loanlens.sources.keyed_table import KeyedTable
-from loanlens.streaming.history_store import HistoryStore
+from loanlens.streaming.history_store import RecentHistoryStore
 from loanlens.streaming.job import StreamingJob
 
 
 class FacilityStream(StreamingJob):
-    """Merges each batch into the recent history, and recomputes the rows of only those facilities that it touches.
-
-    Periods are never deleted, so one that has left the look-back can never return to it. Of the starting history, the
-    stream therefore keeps only each facility's last few periods.
-    """
+    """Merges each batch into the recent history, and recomputes the rows of only those facilities that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame, table_name: str):
         super().__init__(spark, folder)
         self.accounts = accounts
-        self.history = HistoryStore(spark, f"{folder}/recent_history")
+        self.history = RecentHistoryStore(spark, f"{folder}/recent_history")
         self.table = KeyedTable(spark, f"{folder}/{table_name}", ["facility_id"])
 
     @abstractmethod
@@ -34,11 +30,11 @@ class FacilityStream(StreamingJob):
 
     def start_from(self, positions: DataFrame) -> None:
         """Take over the accounts' clean history. It is safe to call before every start; only the first call counts."""
-        recent = recent_periods(positions, STANDARD_LOOKBACK.periods)
-        self.history.start_from(recent.join(self.accounts, "facility_id", "left_semi"))
+        self.history.start_from(positions, self.accounts)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.describe(self.history.merge(batch, self.accounts)))
+        merged = self.history.merge(batch, self.accounts)
+        self.table.upsert(self.describe(self.history.read(touched=merged)))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import feed
+from loanlens.operators.history import STANDARD_LOOKBACK, recent_periods
 from loanlens.operators.joins import among_few
 from loanlens.schemas import TRANSACTIONS
 from loanlens.sources.keyed_table import KeyedTable
-from loanlens.workspace import checkpoint
 
 
 class HistoryStore:
@@ -17,29 +17,28 @@ class HistoryStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, TRANSACTIONS.key)
+        self.table = KeyedTable(spark, path, TRANSACTIONS.key, feed.VERSION)
 
-    def start_from(self, transactions: DataFrame) -> None:
-        """Store the starting history, unless an earlier run has done so."""
+    def start_from(self, positions: DataFrame, valid_facilities: DataFrame) -> None:
+        """Store the positions of the valid facilities as the starting history, unless an earlier run has done so."""
         if not self.table.exists():
-            self.table.replace(feed.without_version(transactions))
+            self.table.replace(feed.without_version(positions.join(valid_facilities, "facility_id", "left_semi")))
 
     def merge(self, records: DataFrame, valid_facilities: DataFrame) -> DataFrame:
-        """Insert or replace the periods of the acceptable records, and return the histories of their facilities."""
-        winners = checkpoint(feed.winning_records(records, valid_facilities))
-        is_listed = among_few(winners, "facility_id")
-        facility_ids = winners.select("facility_id").distinct()
+        """Insert or replace the periods of the acceptable records, and return the newest record of each such period."""
+        return self.table.upsert(feed.winning_records(records, valid_facilities))
 
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(facility_ids, "facility_id", "left_semi") if is_listed is None else rows.where(is_listed)
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """The merged history: all of it, or that of the facilities that occur in ``touched``."""
+        if touched is None:
+            return self.table.read().select(TRANSACTIONS.columns)
+        is_listed = among_few(touched, "facility_id")
+        facility_ids = touched.select("facility_id").distinct()
 
-        # Parquet's null counts let this filter skip the starting history unread.
-        from_feed = self.table.read(touched).where("record_id IS NOT NULL")
-        self.table.upsert(feed.newer_than_stored(winners, from_feed, list(TRANSACTIONS.key), feed.VERSION))
-        return self.table.read(touched).select(TRANSACTIONS.columns)
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.join(facility_ids, "facility_id") if is_listed is None else rows.where(is_listed)
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(TRANSACTIONS.columns)
+        return self.table.read(narrow).select(TRANSACTIONS.columns)
 
     def read_start(self) -> DataFrame:
         """The history as it was before any record was merged."""
@@ -47,4 +46,17 @@ class HistoryStore:
 
     def changes(self) -> DataFrame:
         """All stored rows, each marked as inserted, updated or unchanged against the starting history."""
-        return feed.with_change_type(self.table.read(), self.read_start())
+        # Parquet's null counts let this filter skip the starting history unread.
+        from_feed = self.table.read(lambda rows: rows.where("record_id IS NOT NULL"))
+        return feed.apply_records(self.read_start(), from_feed)
+
+
+class RecentHistoryStore(HistoryStore):
+    """As much of the history as snapshots need.
+
+    Periods are never deleted, so one that has left the look-back can never return to it. Of the starting history,
+    only each facility's last few periods are therefore kept.
+    """
+
+    def start_from(self, positions: DataFrame, valid_facilities: DataFrame) -> None:
+        super().start_from(recent_periods(positions, STANDARD_LOOKBACK.periods), valid_facilities)

@@ -69,6 +69,11 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other side by side, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

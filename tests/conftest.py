@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from loanlens.operators.skew import HOT_ROWS_SETTING
 from tests.books import AwkwardBook, write_data_dir
 
 
@@ -26,6 +27,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large_cluster(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as it would large ones: nothing is broadcast, and a few rows make a key hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_ROWS_SETTING, 40)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A sample book of a few hundred facilities."""

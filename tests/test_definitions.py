@@ -62,13 +62,16 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, run several at a time, because on small books a query mostly waits for short jobs."""
+def results(request, spark, large_cluster, awkward_dir):
+    """The selected cases, run several at a time, because on small books a query mostly waits for short jobs.
+
+    The odd rows take the routes of a large book, with salted and shuffled joins.
+    """
 
     def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
+        return QUERIES[name](large_cluster if data_dir == awkward_dir else spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["book"]): pool.submit(run, case["name"], request.getfixturevalue(case["book"]))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.dedup import clustered_survivors, newest, survivors
+from loanlens.operators.dedup import clustered_newest, clustered_survivors, newest, survivors
 from loanlens.operators.joins import among_few, join_as_of, left_join_salted
 from loanlens.operators.running import greatest_before, running_totals
+from loanlens.operators.skew import HOT_ROWS_SETTING, hot_keys
 from tests.books import NAN, frame, period
 from tests.compare import assert_same_rows
 from tests.plans import executed_plan, shuffled_rows
@@ -19,14 +20,13 @@ KEY = ["entity", "day"]
 
 
 @pytest.fixture
-def fixed_partitions(spark):
-    """Spark would merge partitions as small as these into one, and broadcast their joins."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def spark(spark):
+    """Tables as small as these would be merged into one partition, broadcast, and not searched for hot keys."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_ROWS_SETTING, 1000)
+    return session
 
 
 @pytest.fixture(scope="module")
@@ -49,21 +49,34 @@ def first_by_values(rows: list[tuple]) -> list[tuple]:
     return [(*row, copies[key]) for key, row in {row[:2]: row for row in ordered}.items()]
 
 
+def test_hot_keys_are_found_from_a_sample_largest_first(spark):
+    rows = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 != 1 THEN id div 20 END AS entity")
+    assert hot_keys(rows, "entity") == [-1, None]
+    assert hot_keys(rows, "entity", at_most=1) == [-1]
+
+
+def test_a_table_that_any_task_can_take_has_no_hot_keys(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    assert hot_keys(spark.range(5000).selectExpr("0 AS entity"), "entity") == []
+    assert hot_keys(spark.range(5_000_000).selectExpr("0 AS entity"), "entity") == [0]
+
+
 @pytest.mark.parametrize(
-    "limits",
-    [{}, {"busy_rows": 100}, {"busy_rows": 300}, {"busy_rows": 1, "max_busy": 3}],
+    ("busy_rows", "max_busy"),
+    [(10_000, 3), (100, 3), (300, 3), (1, 3)],
     ids=["nobody busy", "busy entity and null", "busy entity", "too many to list"],
 )
-def test_every_route_chooses_the_same_survivors(spark, resent, limits):
+def test_every_route_chooses_the_same_survivors(spark, resent, busy_rows, max_busy):
+    spark.conf.set(HOT_ROWS_SETTING, busy_rows)
     schema = "entity string, day int, amount double, note string"
     rows, wanted = frame(spark, schema, resent), frame(spark, f"{schema}, copies long", first_by_values(resent))
-    assert_same_rows(clustered_survivors(rows, KEY, **limits), wanted)
+    assert_same_rows(clustered_survivors(rows, KEY, max_busy), wanted)
     assert_same_rows(survivors(rows.repartition(7), KEY), wanted)
 
 
 def test_a_busy_entity_is_reduced_before_the_shuffle(spark):
     rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS entity", "id % 5 AS day", "id")
-    chosen = clustered_survivors(rows, KEY, busy_rows=1000)
+    chosen = clustered_survivors(rows, KEY)
     assert len(chosen.collect()) == 20_005
     assert sum(shuffled_rows(executed_plan(chosen))) < 20_100
 
@@ -81,18 +94,24 @@ def test_the_newest_version_is_taken_whole(spark):
     assert sorted(newest(rows, ["id"], ["version"]).collect()) == [("a", None, 2), ("b", 1, None)]
 
 
+def test_both_routes_choose_the_same_newest_versions(spark, resent):
+    versioned = [(*row[:3], number or None) for number, row in enumerate(resent)]
+    rows = frame(spark, "entity string, day int, amount double, version int", versioned + versioned[::7])
+    assert_same_rows(clustered_newest(rows, KEY, ["version"]), newest(rows, KEY, ["version"]))
+
+
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, resent):
     children = frame(spark, "entity string, child int", [(row[0], number) for number, row in enumerate(resent)])
     parents = frame(spark, "entity string, size int", [("hot", 1), ("hot", 2), ("e1", 3), (None, 4), ("childless", 5)])
-    salted = left_join_salted(children, parents, "entity", ["child"], rows_per_salt=25)
+    spark.conf.set(HOT_ROWS_SETTING, 25)
+    salted = left_join_salted(children, parents, "entity", ["child"])
     assert_same_rows(salted, children.join(parents, "entity", "left"))
 
 
-@pytest.mark.usefixtures("fixed_partitions")
 def test_a_salted_join_spreads_a_hot_key(spark):
     children = spark.range(4000).selectExpr("'hot' AS entity", "id")
     parents = frame(spark, "entity string, size int", [("hot", 1)])
-    assert largest_share(left_join_salted(children, parents, "entity", ["id"], rows_per_salt=50)) < 0.5
+    assert largest_share(left_join_salted(children, parents, "entity", ["id"])) < 0.5
 
 
 def test_only_a_few_keys_are_listed(spark):
@@ -115,7 +134,6 @@ def test_an_as_of_join_never_looks_ahead(spark):
     ]
 
 
-@pytest.mark.usefixtures("fixed_partitions")
 def test_running_aggregates_carry_over_from_slice_to_slice(spark):
     generator = random.Random(2)
     sizes = {"hot": 900, None: 80, "z": 1}

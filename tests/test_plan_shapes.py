@@ -26,25 +26,19 @@ HISTORY_QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def large_cluster(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 @pytest.mark.parametrize("query", HISTORY_QUERIES, ids=lambda query: query.__name__)
 def test_the_history_is_shuffled_once_and_stays_in_the_jvm(large_cluster, small_dir, query):
     plan = executed_plan(query(large_cluster, small_dir))
-    assert len([shuffle for shuffle in named(plan, "Exchange") if "period_end_date" in columns_of(shuffle)]) == 1
+    dated = [shuffle for shuffle in named(plan, "Exchange") if "period_end_date" in columns_of(shuffle)]
+    # The busy facility's rows have a shuffle of their own, for which each task first reduces them to one per day.
+    assert sorted(shuffle.child().nodeName() for shuffle in dated) == ["SortAggregate", "Union"]
     assert all(window.partitionSpec().nonEmpty() for window in named(plan, "Window"))
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert not named(plan, unwanted)
 
 
-def test_only_the_bounded_list_of_hot_keys_is_broadcast(large_cluster, small_dir):
-    broadcasts = named(executed_plan(load_features(large_cluster, small_dir)), "BroadcastExchange")
-    assert {broadcast.child().nodeName() for broadcast in broadcasts} == {"TakeOrderedAndProject"}
+def test_nothing_is_broadcast_without_a_check_of_its_size(large_cluster, small_dir):
+    assert not named(executed_plan(load_features(large_cluster, small_dir)), "BroadcastExchange")
 
 
 def test_a_watchlist_is_cut_down_before_its_shuffle(large_cluster, small_dir):
