@@ -48,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--whole-book", action="store_true", help="score every facility, not only the held-out ones")
     job.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted cells")
     job.add_argument("--any-header", action="store_true", help="bind columns by position whatever the headers say")
+    model = job.add_mutually_exclusive_group()
+    model.add_argument("--save-model", metavar="FOLDER", help="keep the fitted forest for later runs and streams")
+    model.add_argument("--model", metavar="FOLDER", help="score with a saved forest instead of fitting one")
     job.add_argument("--stop-after", choices=STAGES, default=SUMMARY, help="the last output to write")
     job.set_defaults(command=_job)
 
@@ -80,6 +83,8 @@ def _job(arguments: argparse.Namespace) -> None:
         check_header=not arguments.any_header,
         multi_line=arguments.multi_line,
         whole_book=arguments.whole_book,
+        save_model_to=arguments.save_model,
+        load_model_from=arguments.model,
         stop_after=arguments.stop_after,
     )
     run_job(_session(arguments), arguments.input_dir, arguments.output_dir, options)

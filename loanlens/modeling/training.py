@@ -1,18 +1,23 @@
 """Fitting classifiers on the standard predictors, and scoring with them."""
 
+import logging
 import math
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.functions.vectors import positive_probability
-from loanlens.modeling.encoding import build_encoder, profile_training_rows
+from loanlens.modeling.encoding import NUMERIC_PREDICTORS, build_encoder, profile_training_rows
 from loanlens.modeling.splits import SEED
 from loanlens.schemas import TRANSACTIONS
 from loanlens.workspace import concurrently, persisted
 
+log = logging.getLogger(__name__)
+
 REGRESSION, FOREST, BOOSTED_TREES = "LogisticRegression", "RandomForest", "GradientBoostedTrees"
 
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -53,14 +58,18 @@ def fit_models(
 
     The rows are partitioned by a hash of their key and sorted. The forest's bootstrap samples follow the row order, so
     this makes the model the same for the same rows: on any cluster, and when a lost partition is computed again.
+    Without any training rows there is a warning, and a model gives every row the same score of about one half.
     """
     profile = profile_training_rows(train)
-    if not profile.row_count:
-        raise ValueError("there are no training rows to fit a model on")
     encoder = build_encoder(profile, train)
-    key = TRANSACTIONS.key
-    ordered = train.repartition(_partitions(profile.row_count), *key).sortWithinPartitions(*key)
-    with persisted(encoder.transform(ordered).selectExpr("features", f"double({label}) AS label")) as encoded:
+    if profile.row_count:
+        key = TRANSACTIONS.key
+        ordered = train.repartition(_partitions(profile.row_count), *key).sortWithinPartitions(*key)
+        encoded = encoder.transform(ordered).selectExpr("features", f"double({label}) AS label")
+    else:
+        log.warning("there are no training rows, so the scores say nothing")
+        encoded = _even_odds(train.sparkSession)
+    with persisted(encoded):
         fitted = concurrently(train.sparkSession, lambda classifier: _fit(classifier, encoded), classifiers.values())
     return {name: PipelineModel([*encoder.stages, model]) for name, model in zip(classifiers, fitted)}
 
@@ -95,6 +104,12 @@ def _fit(classifier: Estimator, encoded: DataFrame) -> Model:
     return classifier.fit(encoded.withMetadata("label", BINARY_LABEL))
 
 
+def _even_odds(spark: SparkSession) -> DataFrame:
+    """One encoded row of each class, which no predictor tells apart. Spark refuses to fit on no rows at all."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(NUMERIC_PREDICTORS)))
+    return spark.range(2, numPartitions=1).select(zeros.alias("features"), F.col("id").cast("double").alias("label"))
+
+
 def _partitions(row_count: int) -> int:
     """Depends on the number of rows alone, not on the size of the cluster."""
     when_small = min(SMALL_PARTITIONS, math.ceil(row_count / SMALL_ROWS_PER_PARTITION))

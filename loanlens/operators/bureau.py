@@ -99,8 +99,9 @@ def stability(bureau_scores: DataFrame, baseline_year: int) -> DataFrame:
 
 def _with_next_score(scores: DataFrame) -> DataFrame:
     """``usable_scores`` has at most one row per facility and day, so the calendar bounds this window."""
-    by_date = "OVER (PARTITION BY facility_id ORDER BY score_date)"
-    return scores.selectExpr("*", f"lead(score_date) {by_date} AS next_date", f"lead(risk_score) {by_date} AS next_score")
+    by_date = Window.partitionBy("facility_id").orderBy("score_date")
+    following = {"next_date": F.lead("score_date").over(by_date), "next_score": F.lead("risk_score").over(by_date)}
+    return scores.withColumns(following)
 
 
 def _band(score: str, edges: Sequence[float]) -> Column:

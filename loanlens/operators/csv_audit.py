@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.cells import cell_count, is_blank, typed_cell
 from loanlens.operators.frames import union_all
+from loanlens.operators.joins import among_few
 from loanlens.schemas import BOOK_TABLES, CSV_LINES, TEXT, TableSpec
 from loanlens.sources.csv_files import DIALECT, text_schema
 
@@ -20,11 +21,14 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
 def audit_headers(lines: DataFrame) -> DataFrame:
     """Per delivered file: how its header compares with the declared columns, its data lines and its repeated headers.
 
-    Grouping equal lines first finds the copies of a header without joining it to every line of a huge file.
+    Grouping equal lines first finds the copies of a header without joining it to every line of a huge file. While the
+    archive has few different headers, the lines that equal none of them form one group, so their text is not shuffled.
     """
     file = ["delivery", "file_name"]
     is_header = F.col("line_no") == 1
-    distinct_lines = lines.groupBy(*file, "line_text").agg(
+    like_a_header = among_few(lines.where(is_header).select("line_text").distinct(), "line_text")
+    text = F.col("line_text") if like_a_header is None else F.when(like_a_header, F.col("line_text"))
+    distinct_lines = lines.groupBy(*file, text.alias("line_text")).agg(
         F.bool_or(is_header).alias("is_header"),
         F.count_if(~is_header & ~is_blank("line_text")).alias("data_lines"),
     )

@@ -4,8 +4,10 @@ Each task reduces its copies of a hot key to one before the shuffle, so a key th
 more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,19 @@ def clustered_newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]
     return marked.where("NOT is_repeat").drop("is_repeat")
 
 
+def drop_redeliveries(records: DataFrame, id_column: str) -> DataFrame:
+    """Each record of a stream once. Rows that share an id must be copies, and Spark keeps the ids seen as state.
+
+    On a stream, ``dropDuplicates`` shuffles every copy, so those within one Arrow batch are dropped beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+
+    return records.mapInArrow(thin_out, records.schema).dropDuplicates([id_column])
+
+
 def _is_repeat(key: Sequence[str], order: Sequence[str]) -> str:
     """SQL for whether another row of the same key comes first. A window per entity is cheaper than one per key."""
     entity, period = map(_quoted, key)

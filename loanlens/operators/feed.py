@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.credit import HIGH_RISK_DPD, dpd_bucket
 from loanlens.functions.dates import utc_date
-from loanlens.operators.dedup import newest
+from loanlens.operators.dedup import drop_redeliveries, newest
 from loanlens.operators.frames import union_all
 from loanlens.operators.joins import left_join_salted
 from loanlens.operators.running import greatest_before
@@ -55,7 +55,7 @@ def without_version(transactions: DataFrame) -> DataFrame:
 
 
 def apply_records(start: DataFrame, winners: DataFrame) -> DataFrame:
-    """A history with ``winning_records`` laid over it. Each row's ``change_type`` is inserted, updated or unchanged."""
+    """A history with ``winning_records`` laid over it. A row's ``change_type`` is inserted, updated or unchanged."""
     key, values = list(TRANSACTIONS.key), F.struct(*TRANSACTIONS.value_columns)
     before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "inserted").when(before != after, "updated").otherwise("unchanged")
@@ -74,13 +74,14 @@ def daily_intake(records: DataFrame) -> DataFrame:
     """
     intake_date = utc_date("received_at").alias("intake_date")
     deliveries = records.select(intake_date, F.lit(True).alias("delivery"))
-    distinct_records = records.dropDuplicates(list(FEED.key)).select(
+    described = records.select(
+        "record_id",
         intake_date,
         F.expr(" OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS)).alias("incomplete"),
         F.datediff(intake_date, "period_end_date").alias("delay"),
     )
     return (
-        union_all([deliveries, distinct_records])
+        union_all([deliveries, drop_redeliveries(described, "record_id")])
         .groupBy("intake_date")
         .agg(
             F.count("delivery").alias("deliveries"),
@@ -108,7 +109,7 @@ def monthly_totals(positions: DataFrame) -> DataFrame:
 
 def dpd_reports(records: DataFrame) -> DataFrame:
     """The records that say how late a facility is, each once."""
-    return records.select(REPORT_COLUMNS).dropna().dropDuplicates(list(FEED.key))
+    return records.select(REPORT_COLUMNS).dropna().distinct()
 
 
 def judge_alerts(reports: DataFrame, threshold: int = HIGH_RISK_DPD) -> DataFrame:
@@ -132,6 +133,7 @@ def rejudge_alerts(reports: DataFrame, new_reports: DataFrame, threshold: int =
     """Those rows of ``judge_alerts(reports)`` that can have changed with ``new_reports``, which ``reports`` includes.
 
     Verdicts before a facility's first new report are settled, and of those reports only the one in force matters.
+    A report may occur more than once.
     """
     reopened = new_reports.groupBy("facility_id").agg(F.min("received_at").alias("reopened_at"))
     relevant = (

@@ -39,10 +39,12 @@ def try_rules(book: ValidatedBook, rules: Mapping[str, Rules]) -> DataFrame:
 
 def orphans(book: ValidatedBook) -> DataFrame:
     """Every parent id that surviving child rows name but that is no valid parent, with the cause and their number."""
+    # A transaction's parent is part of its key, so it does not matter which copy survives.
+    periods = book.raw.transactions.select(*TRANSACTIONS.key).distinct()
     return union_all(
         [
             _orphans_of(book.borrowers, FACILITIES, book.facility_survivors),
-            _orphans_of(book.facilities, TRANSACTIONS, book.transaction_survivors),
+            _orphans_of(book.facilities, TRANSACTIONS, periods),
         ]
     )
 

@@ -69,7 +69,7 @@ def quarantine_reasons(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def quarantine_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many quarantined transactions the feed has since replaced with a sound record, and how many are still open."""
+    """How many quarantined transactions the feed has since replaced with a sound record, and how many remain."""
     book = load_book(spark, data_dir)
     winners = winning_records(read_table(spark, data_dir, FEED), book.accounts)
     return reconciliation.repairs(book.transactions.quarantined, winners)

@@ -73,8 +73,8 @@ class KeyedTable:
         changes = narrow(changes)
         untouched = narrow(full).join(changes, self.key, "left_anti")
         if len(change_folders) > 1:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("commit")))
-            changes = changes.withColumn("commit_age", age).where("commit_age = 1")
+            last_commit = F.max("commit").over(Window.partitionBy(self.key))
+            changes = changes.withColumn("last_commit", last_commit).where("commit = last_commit")
         return untouched.select(full.columns).unionByName(changes.select(full.columns))
 
     def read_original(self) -> DataFrame:

@@ -49,11 +49,8 @@ class Alerts(StreamingJob):
         self.reports = BatchLog(spark, f"{folder}/reports", report_schema)
         self.verdicts = KeyedTable(spark, f"{folder}/alerts", FEED.key)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return feed.dpd_reports(stream)
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_reports = self.reports.append(batch.sortWithinPartitions("facility_id"), batch_id)
+        new_reports = self.reports.append(feed.dpd_reports(batch).sortWithinPartitions("facility_id"), batch_id)
         is_listed = among_few(new_reports, "facility_id")
         reports = self.reports.read() if is_listed is None else self.reports.read().where(is_listed)
         self.verdicts.upsert(feed.rejudge_alerts(reports, new_reports, self.threshold))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loanlens.operators import feed
+from loanlens.operators.dedup import drop_redeliveries
 from loanlens.operators.frames import union_all
 from loanlens.operators.validation import STANDALONE_TRANSACTION_RULES, judge
 from loanlens.schemas import FEED, TEXT, TRANSACTIONS
@@ -51,7 +52,7 @@ class FeedValidation(StreamingJob):
         self.quarantined = BatchLog(spark, f"{folder}/quarantine", FEED.schema.add(REASONS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(list(FEED.key))
+        return drop_redeliveries(stream, "record_id")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from loanlens.workspace import find_paths
 
-# A record can be redelivered at any time, so the ids seen are never dropped. RocksDB keeps them off the heap.
+# A record can be redelivered at any time, so the ids seen are never dropped. RocksDB keeps them off the heap,
+# and saves a lookup per write if it need not count them.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

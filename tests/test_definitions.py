@@ -51,14 +51,8 @@ WITHOUT_SQL = {
     "walk_forward_backtest",
 }
 
-NEEDS_TRAINING_ROWS = {"portfolio_job_restart"}
-
-CASES = [
-    (name, book)
-    for book in ("small_dir", "awkward_dir", "empty_dir")
-    for name in QUERIES
-    if name not in WITHOUT_SQL and not (book == "empty_dir" and name in NEEDS_TRAINING_ROWS)
-]
+BOOKS = ("small_dir", "awkward_dir", "empty_dir")
+CASES = [(name, book) for book in BOOKS for name in QUERIES if name not in WITHOUT_SQL]
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.dedup import clustered_newest, clustered_survivors, newest, survivors
+from loanlens.operators.dedup import clustered_newest, clustered_survivors, drop_redeliveries, newest, survivors
 from loanlens.operators.joins import among_few, join_as_of, left_join_salted
 from loanlens.operators.running import greatest_before, running_totals
 from loanlens.operators.skew import HOT_ROWS_SETTING, hot_keys
@@ -81,6 +81,15 @@ def test_a_busy_entity_is_reduced_before_the_shuffle(spark):
     assert sum(shuffled_rows(executed_plan(chosen))) < 20_100
 
 
+def test_a_record_that_keeps_coming_is_thinned_out_before_the_state(spark, tmp_path):
+    spark.range(3000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id").write.parquet(f"{tmp_path}/landing")
+    once = drop_redeliveries(spark.readStream.schema("id long").parquet(f"{tmp_path}/landing"), "id")
+    query = once.writeStream.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 2001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 1
+
+
 def test_nan_survives_after_every_number_and_before_null(spark):
     rows = [("a", None), ("a", NAN), ("a", float("inf")), ("b", None), ("b", NAN)]
     chosen = survivors(frame(spark, "`the id` string, `amount.due` double", rows), ["the id"]).toArrow()

@@ -72,6 +72,15 @@ def test_the_job_can_stop_early_and_take_extra_rules(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["feature_table", "quarantine"]
 
 
+def test_a_saved_forest_scores_a_later_run_without_fitting(spark, tmp_path):
+    book, model = deliver(tmp_path / "in"), str(tmp_path / "model")
+    cli.main(["job", book, str(tmp_path / "first"), "--save-model", model, "--stop-after", "scored_portfolio"])
+    later = run_job(spark, book, str(tmp_path / "later"), JobOptions(load_model_from=model))
+    assert [row.model for row in later.metrics] == [FOREST]
+    scores = later.outputs["scored_portfolio"]
+    assert_same_rows(scores, spark.read.parquet(str(tmp_path / "first" / "scored_portfolio")).select(scores.columns))
+
+
 def test_an_unknown_stage_is_refused():
     with pytest.raises(ValueError, match="stop_after"):
         JobOptions(stop_after="lunch")

@@ -100,9 +100,12 @@ def test_training_rows_of_one_class_give_that_class(examples, label):
         assert training.with_score(model, examples).select("risk_score").distinct().collect() == [(label,)]
 
 
-def test_no_training_rows_are_an_error(examples):
-    with pytest.raises(ValueError, match="no training rows"):
-        training.fit_model(examples.limit(0), training.forest())
+def test_no_training_rows_give_a_warning_and_even_odds(examples, caplog):
+    classifiers = {**training.standard_classifiers(), "boosted": training.boosted_trees().setMaxIter(2)}
+    for model in training.fit_models(examples.limit(0), classifiers).values():
+        (score,) = {row.risk_score for row in training.with_score(model, examples).collect()}
+        assert score == pytest.approx(0.5, abs=0.1)
+    assert "no training rows" in caplog.text
 
 
 def test_reported_measures_are_those_of_the_held_out_scores(examples):
