@@ -68,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("output_dir", help="holds the job's tables and its progress")
     follow.add_argument("--book", metavar="DATA_DIR", help="the Parquet book that the feed continues")
     follow.add_argument("--model", metavar="FOLDER", help="a saved model")
+    follow.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size")
     follow.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     follow.set_defaults(command=_follow)
     return parser
@@ -107,9 +108,9 @@ def _follow(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     job = _streaming_job(spark, arguments)
     if arguments.stream == "files":
-        stream = watch_deliveries(spark, arguments.landing_dir, TRANSACTIONS)
+        stream = watch_deliveries(spark, arguments.landing_dir, TRANSACTIONS, arguments.batch_bytes)
     else:
-        stream = watch_feed(spark, arguments.landing_dir)
+        stream = watch_feed(spark, arguments.landing_dir, arguments.batch_bytes)
     if arguments.once:
         job.catch_up(stream)
     else:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import finite_or_null
 from loanlens.operators.frames import literal_rows
-from loanlens.workspace import checkpoint
+from loanlens.workspace import stage
 
 SCORECARD_PREDICTORS = ("years_in_business", "vintage_months", "utilization_ratio", "rolled_worse_3mo", "days_past_due")
 PENALTY = 0.0005
@@ -41,7 +41,7 @@ def odds_ratios(
     Rows with a null or non-finite predictor are left out. The ratios are null if the other rows lack a class.
     """
     numbers = [finite_or_null(column).alias(column) for column in (*predictors, label)]
-    rows = checkpoint(examples.select(numbers).dropna())
+    rows = stage(examples.select(numbers).dropna())
     moments = [
         F.struct(F.avg(column), F.when(F.min(column) < F.max(column), F.stddev_pop(column))).alias(column)
         for column in rows.columns

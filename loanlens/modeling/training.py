@@ -22,8 +22,8 @@ REGRESSION, FOREST, BOOSTED_TREES = "LogisticRegression", "RandomForest", "Gradi
 
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-ROWS_PER_PARTITION = 250_000
-SMALL_ROWS_PER_PARTITION, SMALL_PARTITIONS = 5_000, 8
+# Training rows per partition. Beyond the first few, partitions are added in steps, so that they fill whole executors.
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS, PARTITION_STEP = 5_000, 125_000, 8
 
 
 def forest() -> RandomForestClassifier:
@@ -112,5 +112,5 @@ def _even_odds(spark: SparkSession) -> DataFrame:
 
 def _partitions(row_count: int) -> int:
     """Depends on the number of rows alone, not on the size of the cluster."""
-    when_small = min(SMALL_PARTITIONS, math.ceil(row_count / SMALL_ROWS_PER_PARTITION))
-    return max(when_small, math.ceil(row_count / ROWS_PER_PARTITION))
+    in_steps = PARTITION_STEP * math.ceil(row_count / (PARTITION_STEP * MAX_PARTITION_ROWS))
+    return min(in_steps, math.ceil(row_count / MIN_PARTITION_ROWS))

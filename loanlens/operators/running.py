@@ -6,7 +6,7 @@ contribute is carried in from a table with one row per group and slice. Slice bo
 sliced rows are checkpointed: calling one of these functions computes its input.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ def running_totals(
     """
     sliced = _slice(rows, groups, order)
     earlier, every = _over_slices(-1), _over_slices(Window.unboundedFollowing)
-    carried = _per_slice(sliced, {amount: F.sum(amount) for amount in amounts}).select(
+    per_slice = sliced.groupBy(SLICE).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    carried = per_slice.select(
         *SLICE,
         *[F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias(f"carried_{amount}") for amount in amounts],
         *[F.sum(amount).over(every).alias(f"total_{amount}") for amount in amounts],
@@ -46,11 +47,13 @@ def greatest_before(
     ``order`` must tell all rows of a group apart.
     """
     sliced = _slice(rows, groups, order)
-    carried = _per_slice(sliced, {"greatest": F.max(value)}).select(
-        *SLICE, F.max("greatest").over(_over_slices(-1)).alias("carried")
+    # A slice ends with the row that was sampled as its boundary. Only that row's group can go on in the next slice, so
+    # there is one row per slice to broadcast.
+    last_groups = sliced.groupBy("slice_no").agg(F.max(F.struct("slice_group", value.alias("greatest"))).alias("last"))
+    carried = last_groups.selectExpr("slice_no + 1 AS slice_no", "last.*").select(
+        *SLICE, F.max("greatest").over(_over_slices(0)).alias("carried")
     )
-    # Only a group that began in an earlier slice has something to carry, which is at most one group per slice.
-    return sliced.join(carried.where(F.col("carried").isNotNull()), SLICE, "left").select(
+    return sliced.join(F.broadcast(carried), SLICE, "left").select(
         *rows.columns, F.greatest("carried", F.max(value).over(_within_slice(order, -1))).alias(name)
     )
 
@@ -62,10 +65,6 @@ def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
     return checkpoint(ranged.withColumns({"slice_no": F.spark_partition_id(), "slice_group": group}))
 
 
-def _per_slice(sliced: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-    return sliced.groupBy(SLICE).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-
-
 def _over_slices(frame_end: int) -> WindowSpec:
     return Window.partitionBy("slice_group").orderBy("slice_no").rowsBetween(Window.unboundedPreceding, frame_end)
 

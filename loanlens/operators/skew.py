@@ -9,22 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The session setting for the number of rows from which a key is hot, and its default.
-HOT_ROWS_SETTING, HOT_ROWS = "spark.loanlens.hotKeyRows", 20_000
+HOT_ROWS_SETTING, HOT_ROWS = "spark.loanlens.hotKeyRows", 100_000
 MAX_HOT_KEYS = 10_000
 
-# How often a key that is just hot turns up in the sample. One of twice that size is missed less than once in 10**8.
+# How often a key that is just hot turns up in the sample. One of twice that size is practically never missed.
 SAMPLED_WHEN_HOT = 50
+# A low estimate of the size of a stored row.
+BYTES_PER_ROW = 8
 
 
 def hot_keys(rows: DataFrame, key: str, at_most: int = MAX_HOT_KEYS) -> list:
     """The values of ``key``, null included, that are hot by ``HOT_ROWS_SETTING``, the largest first.
 
-    Calling this function scans the one column and shuffles a small sample of it. A table that Spark would broadcast
-    is not searched, since any task can take the whole of it.
+    Calling this function scans the one column and shuffles a small sample of it. A table that is by its size
+    too small to hold a hot key is not read at all.
     """
-    if _fits_any_task(rows):
-        return []
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    if _estimated_bytes(rows) < hot_rows * BYTES_PER_ROW:
+        return []
     fraction = min(1.0, SAMPLED_WHEN_HOT / hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count().where(f"count > {hot_rows * fraction}")
     return [row[key] for row in counts.orderBy(F.desc("count")).take(at_most)]
@@ -36,6 +38,5 @@ def is_among(key: str, values: Collection) -> Column:
     return F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
 
 
-def _fits_any_task(rows: DataFrame) -> bool:
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

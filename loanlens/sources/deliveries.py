@@ -56,12 +56,12 @@ def read_delivered_book(spark: SparkSession, landing_dir: str) -> RawBook:
 
 
 def watch_deliveries(
-    spark: SparkSession, landing_dir: str, spec: TableSpec, files_per_batch: int | None = None
+    spark: SparkSession, landing_dir: str, spec: TableSpec, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """One table's files as a stream, each row with the name of its ``delivery``."""
     reader = spark.readStream.schema(text_schema(spec)).options(**DIALECT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     cells = reader.csv(_file_pattern(landing_dir, spec), header=True, recursiveFileLookup=True)
     return cells.select(_delivery_name(F.col("_metadata.file_path"), spec).alias("delivery"), *typed_columns(spec))
 

@@ -55,10 +55,8 @@ def test_hot_keys_are_found_from_a_sample_largest_first(spark):
     assert hot_keys(rows, "entity", at_most=1) == [-1]
 
 
-def test_a_table_that_any_task_can_take_has_no_hot_keys(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
-    assert hot_keys(spark.range(5000).selectExpr("0 AS entity"), "entity") == []
-    assert hot_keys(spark.range(5_000_000).selectExpr("0 AS entity"), "entity") == [0]
+def test_a_table_too_small_for_a_hot_key_is_not_read(spark):
+    assert hot_keys(spark.range(100).selectExpr("int(raise_error('read')) AS entity"), "entity") == []
 
 
 @pytest.mark.parametrize(
@@ -143,11 +141,13 @@ def test_an_as_of_join_never_looks_ahead(spark):
     ]
 
 
-def test_running_aggregates_carry_over_from_slice_to_slice(spark):
+@pytest.mark.parametrize("slices", [4, 31])
+def test_running_aggregates_carry_over_from_slice_to_slice(spark, slices):
     generator = random.Random(2)
     sizes = {"hot": 900, None: 80, "z": 1}
     groups = {group: [generator.randint(-9, 99) for _ in range(size)] for group, size in sizes.items()}
     numbered = [(group, place, amount) for group, amounts in groups.items() for place, amount in enumerate(amounts)]
+    spark.conf.set("spark.sql.shuffle.partitions", slices)
     rows = frame(spark, "g string, place int, amount long", generator.sample(numbered, len(numbered)))
 
     totals = running_totals(rows, ["g"], ["place"], ["amount"]).orderBy("place").collect()

@@ -116,6 +116,16 @@ def test_a_correction_empties_the_cell_that_it_leaves(spark, tmp_path):
     assert totals.collect() == [(period(1), "Current", 1, 0.1)]
 
 
+def test_a_backlog_is_taken_in_batches_from_the_command_line(spark, tmp_path, book):
+    data_dir, records, accounts, _ = book
+    landing, folder = tmp_path / "landing", tmp_path / "job"
+    for part in (records[::2], records[1::2]):
+        land(landing, part)
+    cli.main(["follow", "snapshots", str(landing), str(folder), "--book", data_dir, "--batch-bytes", "1", "--once"])
+    assert len(list(folder.glob("snapshots/changes/commit=*"))) == 2
+    assert_same_rows(LiveSnapshots(spark, str(folder), accounts).result(), expected("merged_snapshots", data_dir))
+
+
 def test_each_dropped_file_is_ingested_once(spark, tmp_path, fail_after_next_write):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
     write_csv_file(landing / "1 May", TRANSACTIONS, [position(0), position(0), position(1, exposure=-1.0)])
