@@ -49,6 +49,11 @@ def to_date() -> WindowSpec:
     return timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole_life() -> WindowSpec:
+    """All of a facility's rows."""
+    return timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def later_date(periods: int = 1) -> Column:
     """The date of the facility's row that many periods on, or null if its history ends first."""
     return F.lead("period_end_date", periods).over(timeline())
@@ -79,6 +84,22 @@ def recent_periods(positions: DataFrame, periods: int) -> DataFrame:
     return positions.withColumn("beyond", later_date(periods)).where("beyond IS NULL").drop("beyond")
 
 
+def fold_old_periods(judged_transactions: DataFrame, periods: int) -> DataFrame:
+    """The rejected rows and each facility's newest valid ones, with the sums of ``copies`` and ``keys`` unchanged.
+
+    The oldest valid row that stays takes over the counts of those before it.
+    """
+    valid, age = F.col("is_valid"), F.col("valid_in_all") - F.col("valid_keys")
+    running = {
+        "valid_copies": F.sum(F.when(valid, F.col("copies"))).over(to_date()),
+        "valid_keys": F.count_if(valid).over(to_date()),
+        "valid_in_all": F.count_if(valid).over(whole_life()),
+    }
+    takes_over = valid & (age == periods - 1)
+    folded = {name: F.when(takes_over, F.col(f"valid_{name}")).otherwise(F.col(name)) for name in ("copies", "keys")}
+    return judged_transactions.withColumns(running).where(~valid | (age < periods)).withColumns(folded).drop(*running)
+
+
 def snapshots(positions: DataFrame, lookback: Lookback = STANDARD_LOOKBACK) -> DataFrame:
     """Each facility's newest row, however old, with its trailing features."""
     return recent_periods(with_trailing_features(recent_periods(positions, lookback.periods), lookback), 1)

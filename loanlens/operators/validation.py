@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.dedup import clustered_survivors, survivors
 from loanlens.operators.frames import union_all
+from loanlens.operators.history import STANDARD_LOOKBACK, fold_old_periods
 from loanlens.operators.joins import left_join_salted
 from loanlens.schemas import BOOK_TABLES, BORROWERS, FACILITIES, TRANSACTIONS, RawBook, TableSpec
 from loanlens.workspace import stage
@@ -65,7 +66,7 @@ def as_parents(valid_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class JudgedTable:
-    """A table's survivors, each with its ``copies``, ``is_valid`` and ``reasons``."""
+    """A table's survivors, each with ``is_valid``, its ``reasons``, and the ``copies`` and ``keys`` it counts for."""
 
     spec: TableSpec
     rows: DataFrame
@@ -89,8 +90,8 @@ class JudgedTable:
         return self.rows.selectExpr(
             f"'{self.spec.name}' AS table_name",
             "coalesce(sum(copies), 0) AS raw_rows",
-            "coalesce(sum(copies), 0) - count(*) AS duplicate_rows",
-            "count_if(is_valid) AS valid_rows",
+            "coalesce(sum(copies - keys), 0) AS duplicate_rows",
+            "coalesce(sum(keys) FILTER (WHERE is_valid), 0) AS valid_rows",
             "count_if(NOT is_valid) AS quarantined_rows",
         )
 
@@ -99,30 +100,20 @@ class ValidatedBook:
     """The verdicts on a raw book. A table is only looked at when something asks for it.
 
     ``extra_rules`` maps a table's name to rules that apply beside the default ones; they may use the columns of the
-    row's parents as well as its own. ``staged`` stores each judged table, for jobs that read the verdicts more than
-    once. ``columnar`` says that the raw transactions are cheap to scan again, which saves a shuffle (see
-    ``clustered_survivors``); for text files it should be false, so that they are parsed only once.
+    row's parents as well as its own.
     """
 
-    def __init__(
-        self,
-        raw: RawBook,
-        extra_rules: Mapping[str, Rules] | None = None,
-        *,
-        staged: bool = False,
-        columnar: bool = True,
-    ):
+    def __init__(self, raw: RawBook, extra_rules: Mapping[str, Rules] | None = None):
         self.raw = raw
         self._extra_rules = extra_rules or {}
-        self._staged = staged
-        self._columnar = columnar
         unknown = set(self._extra_rules) - {spec.name for spec in BOOK_TABLES}
         if unknown:
             raise ValueError(f"rules were given for unknown tables: {sorted(unknown)}")
 
     @cached_property
     def borrowers(self) -> JudgedTable:
-        return self._judge(BORROWERS, self._survivors(BORROWERS, self.raw.borrowers), BORROWER_RULES)
+        chosen = survivors(self.raw.borrowers.selectExpr(BORROWERS.columns), BORROWERS.key)
+        return self._judge(BORROWERS, chosen, BORROWER_RULES)
 
     @cached_property
     def facilities(self) -> JudgedTable:
@@ -144,11 +135,11 @@ class ValidatedBook:
 
     @cached_property
     def facility_survivors(self) -> DataFrame:
-        return self._survivors(FACILITIES, self.raw.facilities)
+        return survivors(self.raw.facilities.selectExpr(FACILITIES.columns), FACILITIES.key)
 
     @cached_property
     def transaction_survivors(self) -> DataFrame:
-        return self._survivors(TRANSACTIONS, self.raw.transactions)
+        return clustered_survivors(self.raw.transactions.selectExpr(TRANSACTIONS.columns), TRANSACTIONS.key)
 
     @property
     def tables(self) -> tuple[JudgedTable, JudgedTable, JudgedTable]:
@@ -170,7 +161,7 @@ class ValidatedBook:
 
         Work that ends in an inner join with ``accounts`` starts from these, and so joins the history once, not twice.
         """
-        if self._staged or TRANSACTIONS.name in self._extra_rules:
+        if TRANSACTIONS.name in self._extra_rules:
             return self.transactions.valid
         return self.transaction_survivors.where(passes_all(POSITION_RULES)).drop("copies")
 
@@ -181,15 +172,33 @@ class ValidatedBook:
         """
         return work(self.positions).join(self.accounts, "facility_id", "left_semi")
 
-    def _survivors(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        choose = clustered_survivors if self._columnar and spec == TRANSACTIONS else survivors
-        return choose(rows.selectExpr(spec.columns), spec.key)
-
     def _judge(self, spec: TableSpec, rows: DataFrame, default_rules: Rules, *parent_columns: str) -> JudgedTable:
         extra_rules = self._extra_rules.get(spec.name, {})
         taken = set(default_rules) & set(extra_rules)
         if taken:
             raise ValueError(f"{spec.name} already has rules named {sorted(taken)}")
         judged = judge(rows, {**default_rules, **extra_rules})
-        judged = judged.selectExpr(*spec.columns, *parent_columns, "copies", "is_valid", "reasons")
-        return JudgedTable(spec, stage(judged) if self._staged else judged)
+        kept = [*spec.columns, *parent_columns, "is_valid", "reasons", "copies", "1L AS keys"]
+        return JudgedTable(spec, judged.selectExpr(kept))
+
+
+class StagedBook(ValidatedBook):
+    """A validated book whose verdicts are computed once and stored, for jobs that read them several times.
+
+    Every row is counted and every rejected row is kept. Of the valid history, only each facility's newest ``periods``
+    are kept; by default as many as its snapshot needs.
+    """
+
+    def __init__(
+        self, raw: RawBook, extra_rules: Mapping[str, Rules] | None = None, periods: int = STANDARD_LOOKBACK.periods
+    ):
+        super().__init__(raw, extra_rules)
+        self._periods = periods
+
+    @property
+    def positions(self) -> DataFrame:
+        return self.transactions.valid
+
+    def _judge(self, spec: TableSpec, rows: DataFrame, default_rules: Rules, *parent_columns: str) -> JudgedTable:
+        judged = super()._judge(spec, rows, default_rules, *parent_columns).rows
+        return JudgedTable(spec, stage(fold_old_periods(judged, self._periods) if spec == TRANSACTIONS else judged))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from loanlens.operators.csv_audit import audit_headers, corrupt_lines
 from loanlens.operators.frames import union_all
 from loanlens.operators.profiling import key_copies, key_profile, log_key_profile
-from loanlens.operators.validation import ValidatedBook
+from loanlens.operators.validation import StagedBook
 from loanlens.plans.common import Outputs, features_of
 from loanlens.schemas import BOOK_TABLES, CSV_LINES, TRANSACTIONS, TableSpec
-from loanlens.sources.book import read_table
+from loanlens.sources.book import parsed_once, read_table
 from loanlens.sources.deliveries import read_delivered_book, read_delivered_table, unpack_deliveries
 from loanlens.workspace import checkpoint, new_folder
 
@@ -30,7 +30,7 @@ def load_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take all deliveries through parsing and validation to stored quarantines and a stored feature table."""
     raw = read_delivered_book(spark, _unpack(spark, data_dir, *BOOK_TABLES))
-    book, outputs = ValidatedBook(raw, staged=True, columnar=False), Outputs(spark, output_dir)
+    book, outputs = StagedBook(parsed_once(raw)), Outputs(spark, output_dir)
     outputs.quarantines(book)
     return outputs.features(features_of(book))
 

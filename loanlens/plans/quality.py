@@ -9,7 +9,7 @@ from loanlens.operators import reconciliation
 from loanlens.operators.dedup import survivors
 from loanlens.operators.feed import winning_records
 from loanlens.operators.frames import union_all
-from loanlens.operators.validation import Rules, ValidatedBook
+from loanlens.operators.validation import Rules, StagedBook
 from loanlens.plans.common import Outputs, load_book
 from loanlens.schemas import FEED, TRANSACTIONS
 from loanlens.sources.book import read_parquet_book, read_table
@@ -82,7 +82,7 @@ def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_portfolio(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate all three tables, store their quarantines, and account for every raw row."""
-    book = ValidatedBook(read_parquet_book(spark, data_dir), staged=True)
+    book = StagedBook(read_parquet_book(spark, data_dir), periods=1)
     Outputs(spark, output_dir).quarantines(book)
     return book.counts
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schemas import BOOK_TABLES, TRANSACTIONS, RawBook, TableSpec
 from loanlens.sources.csv_files import read_csv, write_csv
-from loanlens.workspace import concurrently
+from loanlens.workspace import concurrently, stage
 
 
 def stored_name(spec: TableSpec) -> str:
@@ -32,6 +32,11 @@ def read_csv_book(spark: SparkSession, folder: str, *, check_header: bool = Fals
     )
 
 
+def parsed_once(book: RawBook) -> RawBook:
+    """A book of text files, copied to Parquet on shared storage. Validation scans some of its columns repeatedly."""
+    return RawBook(*concurrently(book.borrowers.sparkSession, stage, book))
+
+
 def write_csv_book(book: RawBook, folder: str) -> None:
     """Export a book unchanged, in the layout that ``read_csv_book`` reads."""
     files = {f"{folder}/{spec.file_name}": rows.select(spec.columns) for spec, rows in book.tables()}
