@@ -27,6 +27,9 @@ BOOK_STREAMS = ("validation", "snapshots", "scores")
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    if arguments.command is _query and arguments.output_dir:
+        if "output_dir" not in inspect.signature(all_queries()[arguments.name]).parameters:
+            parser.error(f"{arguments.name} stores no tables; use --save for its result")
     if arguments.command is _follow:
         if arguments.stream in BOOK_STREAMS and not arguments.book:
             parser.error(f"the {arguments.stream} stream needs --book")
@@ -59,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--output-dir", metavar="FOLDER", help="where a query that stores tables keeps them")
     query.add_argument("--save", metavar="FOLDER", help="overwrite a Parquet folder instead of printing the first rows")
     query.set_defaults(command=_query)
 
@@ -97,7 +101,8 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](_session(arguments), arguments.data_dir)
+    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
+    result = all_queries()[arguments.name](_session(arguments), arguments.data_dir, **options)
     if arguments.save:
         store_parquet(result, arguments.save)
     else:

@@ -1,5 +1,6 @@
 """Guards for non-finite doubles, and exact decimal money."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def finite_or_null(number: Column | str) -> Column:
     return F.when(is_finite(number), as_column(number).cast("double"))
 
 
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold; null if one is unknown."""
+    return sum((condition.cast("int") for condition in conditions), start=F.lit(0))
+
+
 def cents(amount: Column | str) -> Column:
     """A double rounded half up to exact cents; null unless it is finite and smaller in size than ``MONEY_LIMIT``."""
     return F.when(F.abs(amount) < MONEY_LIMIT, as_column(amount).try_cast(MONEY))

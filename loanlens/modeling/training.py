@@ -27,8 +27,8 @@ MIN_PARTITION_ROWS, MAX_PARTITION_ROWS, PARTITION_STEP = 5_000, 125_000, 8
 
 
 def forest() -> RandomForestClassifier:
-    """The model whose scores are published. Caching the node of each row spares walking every tree on every pass."""
-    return RandomForestClassifier(numTrees=100, maxDepth=6, seed=SEED, cacheNodeIds=True)
+    """The model whose scores are published."""
+    return RandomForestClassifier(numTrees=100, maxDepth=6, seed=SEED)
 
 
 def regression() -> LogisticRegression:
@@ -60,7 +60,7 @@ def fit_models(
     this makes the model the same for the same rows: on any cluster, and when a lost partition is computed again.
     Without any training rows there is a warning, and a model gives every row the same score of about one half.
     """
-    profile = profile_training_rows(train)
+    spark, profile = train.sparkSession, profile_training_rows(train)
     encoder = build_encoder(profile, train)
     if profile.row_count:
         key = TRANSACTIONS.key
@@ -68,9 +68,10 @@ def fit_models(
         encoded = encoder.transform(ordered).selectExpr("features", f"double({label}) AS label")
     else:
         log.warning("there are no training rows, so the scores say nothing")
-        encoded = _even_odds(train.sparkSession)
+        encoded = _even_odds(spark)
+    in_memory = fits_in_memory(spark, profile.row_count)
     with persisted(encoded):
-        fitted = concurrently(train.sparkSession, lambda classifier: _fit(classifier, encoded), classifiers.values())
+        fitted = concurrently(spark, lambda classifier: _fit(classifier, encoded, in_memory), classifiers.values())
     return {name: PipelineModel([*encoder.stages, model]) for name, model in zip(classifiers, fitted)}
 
 
@@ -79,6 +80,11 @@ def fit_model(train: DataFrame, classifier: Estimator, label: str = "label") ->
     return fit_models(train, {"model": classifier}, label)["model"]
 
 
+def fits_in_memory(spark: SparkSession, row_count: int) -> bool:
+    """Whether there is at most one partition of training rows per core, so that what a fit caches will not spill."""
+    return row_count <= MAX_PARTITION_ROWS * spark.sparkContext.defaultParallelism
+
+
 def with_score(model: PipelineModel, rows: DataFrame, name: str = "risk_score") -> DataFrame:
     """Add the model's probability of label 1 to feature rows."""
     return model.transform(rows).select(*rows.columns, positive_probability().alias(name))
@@ -94,13 +100,16 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _fit(classifier: Estimator, encoded: DataFrame) -> Model:
+def _fit(classifier: Estimator, encoded: DataFrame, in_memory: bool) -> Model:
     """Declares both classes, so that a model has a probability for label 1 even if no training row had it.
 
     Not so for a logistic regression: told of two classes and shown only zeros, Spark's predicts 1 for every row.
     """
     if isinstance(classifier, LogisticRegression):
         return classifier.fit(encoded)
+    if in_memory and isinstance(classifier, RandomForestClassifier):
+        # This gives the same forest without walking every tree on every pass, but is slower once the cache spills.
+        classifier = classifier.copy({classifier.cacheNodeIds: True})
     return classifier.fit(encoded.withMetadata("label", BINARY_LABEL))
 
 

@@ -1,27 +1,19 @@
-"""Scores bought from a credit bureau: attaching them to the book, testing them on later defaults, watching drift."""
+"""Scores bought from a credit bureau: attaching them to the book, following their moves, testing them on defaults."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.dates import quarter_start
+from loanlens.functions.numeric import count_true
 from loanlens.operators.features import not_yet_defaulted, with_proxy_label
 from loanlens.operators.joins import join_as_of
 from loanlens.operators.reports import SCORE_COLUMNS
-from loanlens.operators.running import running_totals
-from loanlens.workspace import checkpoint
 
 # A score's band is the number of these edges that it reaches.
 BAND_EDGES = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 NO_SCORE_BAND = -1
 
-STABILITY_BANDS = 10
-# Added to every band's count, so that an empty band has a finite logarithm.
-PSEUDO_COUNT = 0.5
-
 
 def usable_scores(bureau_scores: DataFrame) -> DataFrame:
     """One ``risk_score`` per facility and date: the highest of those that lie between 0 and 1."""
@@ -76,27 +68,6 @@ def backtest(positions: DataFrame, bureau_scores: DataFrame, edges: Sequence[flo
     )
 
 
-def stability(bureau_scores: DataFrame, baseline_year: int) -> DataFrame:
-    """Each quarter's population stability index against the exact deciles of a baseline year; null without one."""
-    quarter = quarter_start("score_date").alias("quarter_start")
-    scores = checkpoint(usable_scores(bureau_scores).select(quarter, "risk_score"))
-    score_count = F.count("*").alias("score_count")
-    edges, baseline_counts = _baseline_bands(scores.where(F.year("quarter_start") == baseline_year))
-    if not edges:
-        return scores.groupBy("quarter_start").agg(score_count, F.lit(None).cast("double").alias("psi"))
-
-    terms = []
-    for band, baseline_count in enumerate(baseline_counts):
-        share = _band_share(F.count_if(F.col("band") == band), F.count("*"))
-        baseline_share = _band_share(baseline_count, sum(baseline_counts))
-        terms.append((share - baseline_share) * F.log(share / baseline_share))
-    return (
-        scores.withColumn("band", _count_true([F.col("risk_score") > edge for edge in edges]))
-        .groupBy("quarter_start")
-        .agg(score_count, reduce(operator.add, terms).alias("psi"))
-    )
-
-
 def _with_next_score(scores: DataFrame) -> DataFrame:
     """``usable_scores`` has at most one row per facility and day, so the calendar bounds this window."""
     by_date = Window.partitionBy("facility_id").orderBy("score_date")
@@ -105,28 +76,4 @@ def _with_next_score(scores: DataFrame) -> DataFrame:
 
 
 def _band(score: str, edges: Sequence[float]) -> Column:
-    return _count_true([F.col(score) >= edge for edge in edges])
-
-
-def _baseline_bands(baseline: DataFrame) -> tuple[list[float], list[int]]:
-    """The nine decile edges and the baseline's count in each of the ten bands. Only the edges' rows are collected."""
-    ranked = running_totals(baseline.groupBy("risk_score").count(), [], ["risk_score"], ["count"])
-    wanted_rank = F.expr(f"(edge_no * total_count + {STABILITY_BANDS - 1}) div {STABILITY_BANDS}")
-    at_edges = sorted(
-        ranked.withColumn("edge_no", F.explode(F.sequence(F.lit(1), F.lit(STABILITY_BANDS - 1))))
-        .where(wanted_rank.between(F.col("running_count") - F.col("count") + 1, F.col("running_count")))
-        .select("risk_score", "running_count", "total_count")
-        .collect()
-    )
-    if not at_edges:
-        return [], []
-    reached = [0, *(edge.running_count for edge in at_edges), at_edges[0].total_count]
-    return [edge.risk_score for edge in at_edges], [upper - lower for lower, upper in zip(reached, reached[1:])]
-
-
-def _band_share(count: Column | int, size: Column | int) -> Column | float:
-    return (count + PSEUDO_COUNT) / (size + PSEUDO_COUNT * STABILITY_BANDS)
-
-
-def _count_true(conditions: Sequence[Column]) -> Column:
-    return reduce(operator.add, [condition.cast("int") for condition in conditions])
+    return count_true([F.col(score) >= edge for edge in edges])

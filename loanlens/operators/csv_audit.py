@@ -1,21 +1,34 @@
 """Checks on an archive of delivered CSV lines (``schemas.CSV_LINES``), for reporting faults back to the sender."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.cells import cell_count, is_blank, typed_cell
-from loanlens.operators.frames import union_all
 from loanlens.operators.joins import among_few
 from loanlens.schemas import BOOK_TABLES, CSV_LINES, TEXT, TableSpec
-from loanlens.sources.csv_files import DIALECT, text_schema
+from loanlens.sources.csv_files import DIALECT
+
+# Every line is split into as many cells as the widest table has, so one scan serves all kinds of file.
+CELLS = [f"cell_{position}" for position in range(max(len(spec.columns) for spec in BOOK_TABLES))]
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Data lines with too few, too many or unreadable cells, with their ``problem`` and ``bad_columns``."""
-    data_lines = lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
-    return union_all(_corrupt_lines_of(data_lines, spec) for spec in BOOK_TABLES)
+    # Behind a generator the line is split once. In a plain projection, the filter would split it again for each cell.
+    cells = F.inline(F.array(F.from_csv("line_text", ", ".join(f"{cell} string" for cell in CELLS), DIALECT)))
+    width = _by_file(lambda spec: len(spec.columns))
+    surplus = F.col("surplus")
+    problem = F.when(surplus < 0, "too_few_cells").when(surplus > 0, "too_many_cells").otherwise("bad_cell")
+    return (
+        lines.where(width.isNotNull() & (F.col("line_no") != 1) & ~is_blank("line_text"))
+        .select(*CSV_LINES.columns, cells)
+        .withColumns({"surplus": cell_count("line_text") - width, "bad_columns": _by_file(_unreadable_columns)})
+        .where((surplus != 0) | (F.col("bad_columns") != ""))
+        .select(*CSV_LINES.columns, problem.alias("problem"), F.nullif("bad_columns", F.lit("")).alias("bad_columns"))
+    )
 
 
 def audit_headers(lines: DataFrame) -> DataFrame:
@@ -32,8 +45,7 @@ def audit_headers(lines: DataFrame) -> DataFrame:
         F.bool_or(is_header).alias("is_header"),
         F.count_if(~is_header & ~is_blank("line_text")).alias("data_lines"),
     )
-    expected = F.create_map(*[F.lit(text) for spec in BOOK_TABLES for text in (spec.file_name, ",".join(spec.columns))])
-    status = _header_status(F.col("header"), F.try_element_at(expected, "file_name"))
+    status = _header_status(F.col("header"), _by_file(lambda spec: ",".join(spec.columns)))
     return (
         distinct_lines.groupBy(*file, F.when(F.col("is_header"), F.col("line_text")).alias("header"))
         .agg(F.sum("data_lines").alias("lines"))
@@ -47,23 +59,18 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _corrupt_lines_of(data_lines: DataFrame, spec: TableSpec) -> DataFrame:
-    # Behind a generator the line is split once. In a plain projection, the filter would split it again for each cell.
-    cells = F.inline(F.array(F.from_csv("line_text", text_schema(spec).simpleString(), DIALECT)))
+def _by_file(value: Callable[[TableSpec], object]) -> Column:
+    """The value for the table that a line's file belongs to; null for any other file."""
+    return F.coalesce(*[F.when(F.col("file_name") == spec.file_name, value(spec)) for spec in BOOK_TABLES])
+
+
+def _unreadable_columns(spec: TableSpec) -> Column:
     unreadable = [
-        F.when((F.col(column) != "") & F.isnull(typed_cell(column, data_type)), column)
-        for column, data_type in spec.types.items()
+        F.when((F.col(cell) != "") & F.isnull(typed_cell(cell, data_type)), column)
+        for cell, (column, data_type) in zip(CELLS, spec.types.items())
         if data_type != TEXT
     ]
-    surplus = F.col("cells") - len(spec.columns)
-    problem = F.when(surplus < 0, "too_few_cells").when(surplus > 0, "too_many_cells").otherwise("bad_cell")
-    return (
-        data_lines.where(F.col("file_name") == spec.file_name)
-        .select(*CSV_LINES.columns, cells)
-        .withColumns({"cells": cell_count("line_text"), "bad_columns": F.concat_ws(",", *unreadable)})
-        .where((surplus != 0) | (F.col("bad_columns") != ""))
-        .select(*CSV_LINES.columns, problem.alias("problem"), F.nullif("bad_columns", F.lit("")).alias("bad_columns"))
-    )
+    return F.concat_ws(",", *unreadable)
 
 
 def _header_status(header: Column, expected: Column) -> Column:

@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.modeling import training
+from loanlens.modeling.encoding import NUMERIC_PREDICTORS
 from loanlens.modeling.evaluation import walk_forward
 from loanlens.modeling.scorecard import odds_ratios
 from loanlens.modeling.splits import describe_time_split, held_out_rows, training_rows, with_time_split
-from loanlens.operators.features import forecast_examples
+from loanlens.operators import drift
+from loanlens.operators.features import forecast_examples, past_features
 from loanlens.plans.common import Outputs, load_book
 from loanlens.schemas import TRANSACTIONS
 from loanlens.workspace import stage
@@ -41,6 +43,12 @@ def walk_forward_backtest(
     return walk_forward(_examples(spark, data_dir), training.forest(), quarters)
 
 
+def predictor_drift(spark: SparkSession, data_dir: str, baseline_year: int = TRAINING_CUTOFF.year) -> DataFrame:
+    """How far each numeric predictor has moved from the last training year, which warns before any label is known."""
+    book = load_book(spark, data_dir)
+    return drift.of_predictors(past_features(book.positions, book.accounts), NUMERIC_PREDICTORS, baseline_year)
+
+
 def default_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of five predictors' effect on the odds of default, from a logistic scorecard on the whole history."""
     return odds_ratios(_examples(spark, data_dir))

@@ -83,6 +83,11 @@ def default_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.recoveries(book.positions, book.accounts)
 
 
+def cross_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities that are not in default themselves but belong to a borrower who has defaulted on another."""
+    return losses.cross_defaults(_balances(spark, data_dir))
+
+
 def _balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's newest position and account, for reports that need no trailing features."""
     book = load_book(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import bureau, losses, metrics, reports
+from loanlens.operators import bureau, drift, losses, metrics, reports
 from loanlens.operators.features import with_proxy_label
 from loanlens.plans.common import Outputs, load_book, load_bureau_scored, load_features
 from loanlens.schemas import BUREAU_SCORES
@@ -78,7 +78,7 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stability(spark: SparkSession, data_dir: str, baseline_year: int = BASELINE_YEAR) -> DataFrame:
     """Drift of the score distribution, quarter by quarter, as the population stability index."""
-    return bureau.stability(read_table(spark, data_dir, BUREAU_SCORES), baseline_year)
+    return drift.of_scores(bureau.usable_scores(read_table(spark, data_dir, BUREAU_SCORES)), baseline_year)
 
 
 def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ WITHOUT_SQL = {
     "held_out_predictions",
     "logistic_regression",
     "portfolio_job",
+    "predictor_drift",
     "predictor_importance",
     "random_forest",
     "score_explanations",

@@ -100,6 +100,13 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, _purpose in lines] == list(all_queries())
 
 
+def test_a_query_stores_its_tables_where_the_command_line_says(spark, small_dir, tmp_path):
+    cli.main(["query", "feature_table", small_dir, "--output-dir", str(tmp_path)])
+    assert_same_rows(pq.read_table(tmp_path / "feature_table"), expected("feature_table", small_dir))
+    with pytest.raises(SystemExit):
+        cli.main(["query", "watchlist", small_dir, "--output-dir", str(tmp_path)])
+
+
 def test_a_query_can_be_saved_from_the_command_line(spark, small_dir, tmp_path):
     cli.main(["query", "valid_borrowers", small_dir, "--save", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected("valid_borrowers", small_dir))

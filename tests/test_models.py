@@ -115,11 +115,12 @@ def test_a_trial_that_lacks_a_class_is_counted_but_not_measured(examples):
     assert (report.test_rows, report.auc, report.ks) == (400, None, None)
 
 
-def test_large_trials_run_in_turn_and_measure_the_same(examples, monkeypatch):
-    classifiers = {"tree": training.decision_tree()}
-    side_by_side = evaluation.cross_validate(examples, classifiers, folds=2)
-    monkeypatch.setattr(evaluation, "MAX_PARTITION_ROWS", 0)
-    assert_same_rows(evaluation.cross_validate(examples, classifiers, folds=2), side_by_side)
+def test_trials_too_large_for_memory_measure_the_same(examples, monkeypatch):
+    classifiers = {training.FOREST: training.forest().setNumTrees(5)}
+    in_memory = evaluation.cross_validate(examples, classifiers, folds=2)
+    for module in (evaluation, training):
+        monkeypatch.setattr(module, "fits_in_memory", lambda spark, row_count: False)
+    assert_same_rows(evaluation.cross_validate(examples, classifiers, folds=2), in_memory)
 
 
 def test_a_borrowers_facilities_share_a_fold(examples):
