@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanlens.workspace import find_paths
+from loanlens.workspace import find_paths, is_local
 
 # A record can be redelivered at any time, so the ids seen are never dropped. RocksDB keeps them off the heap,
 # and saves a lookup per write if it need not count them.
@@ -51,7 +51,11 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.apply_batch)
         )
-        with _where_unset(stream.sparkSession, STATE_STORE_DEFAULTS):
+        defaults = dict(STATE_STORE_DEFAULTS)
+        if is_local(self.spark):
+            # Partitions that hold state are never merged, and one machine would spend each batch opening 200 stores.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _where_unset(stream.sparkSession, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
