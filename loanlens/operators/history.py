@@ -87,7 +87,7 @@ def recent_periods(positions: DataFrame, periods: int) -> DataFrame:
 def fold_old_periods(judged_transactions: DataFrame, periods: int) -> DataFrame:
     """The rejected rows and each facility's newest valid ones, with the sums of ``copies`` and ``keys`` unchanged.
 
-    The oldest valid row that stays takes over the counts of those before it.
+    The oldest valid row that stays takes over the counts of those before it, so ``periods`` must be 1 or more.
     """
     valid, age = F.col("is_valid"), F.col("valid_in_all") - F.col("valid_keys")
     running = {

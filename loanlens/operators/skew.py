@@ -21,8 +21,8 @@ BYTES_PER_ROW = 8
 def hot_keys(rows: DataFrame, key: str, at_most: int = MAX_HOT_KEYS) -> list:
     """The values of ``key``, null included, that are hot by ``HOT_ROWS_SETTING``, the largest first.
 
-    Calling this function scans the one column and shuffles a small sample of it. A table that is by its size
-    too small to hold a hot key is not read at all.
+    Calling this function scans the one column and shuffles a small sample of it. A table whose files are too small to
+    hold a hot key is not read at all.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     if _estimated_bytes(rows) < hot_rows * BYTES_PER_ROW:

@@ -66,7 +66,10 @@ def as_parents(valid_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class JudgedTable:
-    """A table's survivors, each with ``is_valid``, its ``reasons``, and the ``copies`` and ``keys`` it counts for."""
+    """A table's survivors, each with ``is_valid`` and its ``reasons``.
+
+    A row stands for ``copies`` raw rows and for ``keys`` natural keys, which is one unless old periods were folded in.
+    """
 
     spec: TableSpec
     rows: DataFrame

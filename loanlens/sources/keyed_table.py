@@ -18,8 +18,8 @@ class KeyedTable:
 
     Each write goes to a new folder, ``full/commit=N`` or ``changes/commit=N``, and counts only once Spark has left its
     ``_SUCCESS`` marker there. A stopped write is therefore invisible, and nothing that a reader uses is ever
-    rewritten. After ``compact_after`` upserts the current rows become a new full copy; folders with lower numbers are
-    never read again and can be expired by the storage's retention rules. There must be one writer at a time.
+    rewritten. After ``compact_after`` upserts the current rows become a new full copy; ``read`` then no longer needs
+    the folders with lower numbers, and retention rules may expire them. There must be one writer at a time.
 
     The rows that were written last for a key stand. A table with one row per entity and period can name ``version``
     columns instead: the highest version then stands, so rows can be written in any order without reading the table.

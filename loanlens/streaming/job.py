@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for their tables and their progress, and starting and resuming."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start at the same moment must not take each other's passing settings for the caller's.
+_STARTING = threading.Lock()
+
 
 class StreamingJob(ABC):
     """Keeps tables in ``folder`` current from a stream.
@@ -55,7 +59,7 @@ class StreamingJob(ABC):
         if is_local(self.spark):
             # Partitions that hold state are never merged, and one machine would spend each batch opening 200 stores.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _where_unset(stream.sparkSession, defaults):
+        with _STARTING, _where_unset(stream.sparkSession, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
