@@ -14,7 +14,7 @@ from loanlens.functions.vectors import positive_probability
 from loanlens.modeling.encoding import NUMERIC_PREDICTORS, build_encoder, profile_training_rows
 from loanlens.modeling.splits import SEED
 from loanlens.schemas import TRANSACTIONS
-from loanlens.workspace import concurrently, persisted
+from loanlens.workspace import checkpoint, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -65,13 +65,13 @@ def fit_models(
     if profile.row_count:
         key = TRANSACTIONS.key
         ordered = train.repartition(_partitions(profile.row_count), *key).sortWithinPartitions(*key)
-        encoded = encoder.transform(ordered).selectExpr("features", f"double({label}) AS label")
+        # Each classifier caches its own form of the rows. Without their lineage, its many short tasks start faster.
+        encoded = checkpoint(encoder.transform(ordered).selectExpr("features", f"double({label}) AS label"))
     else:
         log.warning("there are no training rows, so the scores say nothing")
         encoded = _even_odds(spark)
     in_memory = fits_in_memory(spark, profile.row_count)
-    with persisted(encoded):
-        fitted = concurrently(spark, lambda classifier: _fit(classifier, encoded, in_memory), classifiers.values())
+    fitted = concurrently(spark, lambda classifier: _fit(classifier, encoded, in_memory), classifiers.values())
     return {name: PipelineModel([*encoder.stages, model]) for name, model in zip(classifiers, fitted)}
 
 
