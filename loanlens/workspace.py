@@ -1,7 +1,8 @@
 """Keeping intermediate results, and running independent Spark jobs side by side.
 
 Everything that is stored here lives under ``spark.checkpoint.dir``, which every executor can reach, so that losing an
-executor loses no data. The library never deletes it; give the folder a retention rule.
+executor loses no data. A scratch folder is deleted by the block that made it. What a returned DataFrame still reads has
+to stay, so give the folder a retention rule as well.
 """
 
 import tempfile
@@ -19,6 +20,7 @@ CONCURRENT_JOBS = 4
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,6 +46,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/loanlens/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder on shared storage that is deleted, with all it then holds, at the end of the block."""
+    folder = new_folder(spark, purpose)
+    files, path = _file_system(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, onto shared storage, for later readers that each need about all of it."""
     shared_root(rows.sparkSession)
@@ -52,9 +66,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet on shared storage, for later readers that need only some columns or rows."""
-    folder = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``stage`` whose tables are deleted at the end of the block."""
+    with scratch_folder(spark, "staging") as folder:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -81,6 +100,15 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or [])
+    files, path = _file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _file_system(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

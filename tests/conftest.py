@@ -36,16 +36,27 @@ def large_cluster(spark: SparkSession) -> SparkSession:
     return session
 
 
+def sample_dir(name: str) -> str:
+    """A folder of sample tables. Tests that need one are skipped unless the environment says where they are."""
+    return os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A sample book of a few hundred facilities."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A sample book that is large enough to judge a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Samples that are large enough to learn rare events from."""
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
