@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-STEPS = 300
+STEPS, WARM_UP_STEPS = 400, 30
 STEP_SIZE = 1.0
 # The decay rates of the Adam optimizer's two moving averages.
 MOMENTUM, SCALE_MEMORY = 0.9, 0.99
-MIN_THRESHOLD_GAP = 1e-3
+MIN_THRESHOLD_GAP = 0.01
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, lasso: float, ridge: f
         direction += (1 - MOMENTUM) * (slope - direction)
         scale += (1 - SCALE_MEMORY) * (slope**2 - scale)
         move = direction / (1 - MOMENTUM**step) / (np.sqrt(scale / (1 - SCALE_MEMORY**step)) + 1e-12)
-        parameters -= STEP_SIZE * (1 - step / STEPS) * move
+        parameters -= STEP_SIZE * min(step / WARM_UP_STEPS, 1 - step / STEPS) * move
         model.weights.clip(0, out=model.weights)
         model.thresholds[:] = np.maximum.accumulate(model.thresholds - gaps) + gaps
     return model
