@@ -6,26 +6,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.cells import cell_count, is_blank, typed_cell
+from loanlens.functions.cells import cell_text, is_blank, typed_cell
 from loanlens.operators.joins import among_few
 from loanlens.schemas import BOOK_TABLES, CSV_LINES, TEXT, TableSpec
-from loanlens.sources.csv_files import DIALECT
+from loanlens.sources.csv_files import with_cells
 
 # Every line is split into as many cells as the widest table has, so one scan serves all kinds of file.
-CELLS = [f"cell_{position}" for position in range(max(len(spec.columns) for spec in BOOK_TABLES))]
+WIDEST = max(len(spec.columns) for spec in BOOK_TABLES)
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Data lines with too few, too many or unreadable cells, with their ``problem`` and ``bad_columns``."""
-    # Behind a generator the line is split once. In a plain projection, the filter would split it again for each cell.
-    cells = F.inline(F.array(F.from_csv("line_text", ", ".join(f"{cell} string" for cell in CELLS), DIALECT)))
     width = _by_file(lambda spec: len(spec.columns))
     surplus = F.col("surplus")
     problem = F.when(surplus < 0, "too_few_cells").when(surplus > 0, "too_many_cells").otherwise("bad_cell")
+    data_lines = lines.where(width.isNotNull() & (F.col("line_no") != 1) & ~is_blank("line_text"))
     return (
-        lines.where(width.isNotNull() & (F.col("line_no") != 1) & ~is_blank("line_text"))
-        .select(*CSV_LINES.columns, cells)
-        .withColumns({"surplus": cell_count("line_text") - width, "bad_columns": _by_file(_unreadable_columns)})
+        with_cells(data_lines, "line_text", WIDEST)
+        .withColumns({"surplus": F.size("cells") - width, "bad_columns": _by_file(_unreadable_columns)})
         .where((surplus != 0) | (F.col("bad_columns") != ""))
         .select(*CSV_LINES.columns, problem.alias("problem"), F.nullif("bad_columns", F.lit("")).alias("bad_columns"))
     )
@@ -39,7 +37,7 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     """
     file = ["delivery", "file_name"]
     is_header = F.col("line_no") == 1
-    like_a_header = among_few(lines.where(is_header).select("line_text").distinct(), "line_text")
+    like_a_header = among_few(lines.where(is_header), "line_text")
     text = F.col("line_text") if like_a_header is None else F.when(like_a_header, F.col("line_text"))
     distinct_lines = lines.groupBy(*file, text.alias("line_text")).agg(
         F.bool_or(is_header).alias("is_header"),
@@ -65,9 +63,10 @@ def _by_file(value: Callable[[TableSpec], object]) -> Column:
 
 
 def _unreadable_columns(spec: TableSpec) -> Column:
+    cells = [cell_text("cells", position) for position in range(WIDEST)]
     unreadable = [
-        F.when((F.col(cell) != "") & F.isnull(typed_cell(cell, data_type)), column)
-        for cell, (column, data_type) in zip(CELLS, spec.types.items())
+        F.when((cell != "") & F.isnull(typed_cell(cell, data_type)), column)
+        for cell, (column, data_type) in zip(cells, spec.types.items())
         if data_type != TEXT
     ]
     return F.concat_ws(",", *unreadable)

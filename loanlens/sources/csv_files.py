@@ -1,9 +1,14 @@
 """Headered CSV files: commas between cells, double quotes around them where needed, inner quotes doubled."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from loanlens.functions.cells import typed_cell
+from loanlens.functions.cells import cell_text, is_blank, split_cells, typed_cell
 from loanlens.schemas import TEXT, TableSpec
 
 # White space is data: a padded id is a different id.
@@ -13,14 +18,23 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 UNUSED_NULL_MARKER = "__UNUSED_NULL_MARKER__"
 
 
-def text_schema(spec: TableSpec) -> StructType:
-    """The table's columns as text, for splitting lines into cells before the cells are converted."""
-    return StructType([StructField(column, TEXT) for column in spec.columns])
+def with_cells(lines: DataFrame, line: str, width: int) -> DataFrame:
+    """Add ``cells``, from ``split_cells``. Behind a generator the line is split once, whatever filters follow."""
+    return lines.withColumn("cells", F.explode_outer(F.array(split_cells(line, width))))
 
 
-def typed_columns(spec: TableSpec) -> list[Column]:
-    """Converts the columns of ``text_schema`` to the table's declared types."""
-    return [typed_cell(column, data_type).alias(column) for column, data_type in spec.types.items()]
+def parse_lines(files: DataFrame, spec: TableSpec, *carried: Column, check_header: bool = False) -> DataFrame:
+    """The typed rows of text files as Spark's text source gives them, in a batch or a stream, after ``carried``."""
+    width = len(spec.columns)
+    marked = files.select(F.struct(*carried, "value").alias("line"), _starts_file().alias("is_header"))
+    cells = [cell_text("cells", position) for position in range(width)]
+    is_data = ~F.col("is_header") & ~is_blank("line.value")
+    if check_header:
+        conforms = (F.size("cells") == width) & (F.lower(F.concat_ws(",", *cells)) == ",".join(spec.columns))
+        fault = F.concat(F.lit(f"the header does not conform to {spec.name}: "), F.left("line.value", F.lit(1000)))
+        is_data = F.when(F.col("is_header") & ~conforms, F.raise_error(fault)).otherwise(is_data)
+    typed = [typed_cell(cell, data_type).alias(name) for cell, (name, data_type) in zip(cells, spec.types.items())]
+    return with_cells(marked, "line.value", width).where(is_data).select("line.*", *typed).drop("value")
 
 
 def read_csv(
@@ -28,15 +42,19 @@ def read_csv(
 ) -> DataFrame:
     """Read delivered files with a table's declared schema. ``path`` is a file, a folder or a glob pattern.
 
-    Each file's header and its blank lines are skipped; every other line gives a row. Cells bind by position: missing
-    ones are null and extra ones are dropped. An empty or unreadable cell is null and leaves its neighbours intact.
+    Each file's first line is skipped, and so are lines of nothing but spaces; every other line gives a row. Cells bind
+    by position: missing ones are null and any number of extra ones are dropped. An empty or unreadable cell is null and
+    leaves its neighbours intact.
 
     ``check_header`` fails the read if a header names other columns than the schema, or the same in another order.
-    ``multi_line`` allows line breaks inside quotes, at the price that one file can no longer be split between tasks.
+    ``multi_line`` allows line breaks inside quotes. It takes Spark's own parser, which cannot split a file between tasks
+    and fails on a record of over 20,480 cells.
     """
-    reader = spark.read.schema(text_schema(spec)).options(**DIALECT, recursiveFileLookup=True)
-    cells = reader.csv(path, header=True, enforceSchema=not check_header, multiLine=multi_line)
-    return cells.select(typed_columns(spec))
+    if not multi_line:
+        return parse_lines(spark.read.text(path, recursiveFileLookup=True), spec, check_header=check_header)
+    reader = spark.read.schema(StructType([StructField(column, TEXT) for column in spec.columns])).options(**DIALECT)
+    cells = reader.csv(path, header=True, enforceSchema=not check_header, multiLine=True, recursiveFileLookup=True)
+    return cells.select([typed_cell(column, data_type).alias(column) for column, data_type in spec.types.items()])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -54,3 +72,22 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a CSV folder and return the stored rows."""
     write_csv(rows, path)
     return read_written_csv(rows.sparkSession, path, rows.schema)
+
+
+def _starts_file() -> Column:
+    """Whether a line of a text scan is the first of its file.
+
+    The scan has no line numbers, and no built-in function sees the row before without a shuffle. So one number per line,
+    which names the file while its first block is read, is compared with the one before. The text stays in the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = np.zeros(1, np.int64)
+        for batch in batches:
+            numbers = np.append(numbers[-1], batch.to_numpy())
+            yield pa.array((numbers[1:] != numbers[:-1]) & (numbers[1:] != 0))
+
+    file_number = F.xxhash64("_metadata.file_path").bitwiseOR(1)
+    in_first_block = F.when(F.col("_metadata.file_block_start") == 0, file_number).otherwise(0)
+    return differs_from_previous.asNondeterministic()(in_first_block)

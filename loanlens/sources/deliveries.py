@@ -8,26 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.schemas import BOOK_TABLES, RawBook, TableSpec
-from loanlens.sources.csv_files import DIALECT, read_csv, text_schema, typed_columns
-from loanlens.workspace import find_paths
+from loanlens.sources.csv_files import parse_lines, read_csv
+from loanlens.sources.landing import watch_files
+from loanlens.workspace import LEAVE_MARKER, find_paths
 
 LINES_PER_PART = 250_000
 MISSING_HEADER = "missing header"
 
 
-def unpack_deliveries(lines: DataFrame, landing_dir: str, lines_per_part: int = LINES_PER_PART) -> None:
+def unpack_deliveries(
+    lines: DataFrame, landing_dir: str, lines_per_part: int = LINES_PER_PART, mode: str = "append"
+) -> None:
     """Add archived lines (see ``schemas.CSV_LINES``) to a landing folder as files.
 
     A file is cut into parts by line number, so that one huge delivery is written by many tasks. Every part starts
-    with the file's header. A file whose header is missing or blank gets a placeholder, because readers would
-    otherwise skip its first record.
+    with the file's header. A file whose header is missing gets a placeholder, because readers would otherwise skip
+    its first record.
     """
     file = ["delivery", "file_name"]
     part = [*file, "part"]
     is_header = F.col("line_no") == 1
     numbered = lines.select(*file, F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
 
-    header = F.min(F.when(is_header & F.col("line_text").rlike(r"[^\x00-\x20]"), F.col("line_text")))
+    header = F.min(F.when(is_header, F.col("line_text")))
     headers = numbered.groupBy(part).agg(header.alias("header")).select(
         *part, F.coalesce(F.min("header").over(Window.partitionBy(file)), F.lit(MISSING_HEADER)).alias("line_text")
     )
@@ -37,8 +40,8 @@ def unpack_deliveries(lines: DataFrame, landing_dir: str, lines_per_part: int =
         .repartition(*part)
         .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
+        .write.mode(mode)
+        .options(**LEAVE_MARKER, maxRecordsPerFile=0, partitionOverwriteMode="static")
         .partitionBy(part)
         .text(landing_dir)
     )
@@ -59,11 +62,8 @@ def watch_deliveries(
     spark: SparkSession, landing_dir: str, spec: TableSpec, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """One table's files as a stream, each row with the name of its ``delivery``."""
-    reader = spark.readStream.schema(text_schema(spec)).options(**DIALECT)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    cells = reader.csv(_file_pattern(landing_dir, spec), header=True, recursiveFileLookup=True)
-    return cells.select(_delivery_name(F.col("_metadata.file_path"), spec).alias("delivery"), *typed_columns(spec))
+    files = watch_files(spark, bytes_per_batch).text(_file_pattern(landing_dir, spec))
+    return parse_lines(files, spec, _delivery_name(F.col("_metadata.file_path"), spec).alias("delivery"))
 
 
 def _file_pattern(landing_dir: str, spec: TableSpec) -> str:

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
 
+# The file by which a folder counts as completely written, and the writer option that makes sure of it.
+MARKER = "_SUCCESS"
+LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 Stage = Callable[[DataFrame], DataFrame]
@@ -104,6 +108,18 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    files, path = _file_system(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the ``MARKER`` in a folder that took several writes."""
+    files, path = _file_system(spark, f"{folder}/{MARKER}")
+    files.create(path).close()
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -35,6 +35,7 @@ EXTREME_AMOUNTS = [NAN, INF, -INF, 1e15, -1e20, 9.99e14]
 ODD_DAYS = [None, -5, 1, 30, 31, 59, 60, 61, 89, 90, 91, 999, 2**31 - 1, -(2**31)]
 ODD_CELLS = ["", '""', "n/a", "$9.5", '"1,200.50"', "30.0", "0030", "+7", "-0", "99999999999", "2147483648", "1.25E+05"]
 ODD_CELLS += ['"12"', ".5", "5.", "12d", "0x1p3", "1e", "2024-02-30", "2024-1-2", "01/02/2024", "2024-01-02x", "٣"]
+UNWIELDY_LINES = ["\t", "\t", " \x00 ", "wide,2024-01-31,1,2,3,4" + ",5" * 25_000, '"a,b",' * 25_000]
 
 
 def period(number: int) -> date:
@@ -210,6 +211,7 @@ class AwkwardBook:
         deliveries = ["001", "a b+c", "x/y=50%", "", "物流", "_late", "[old]*"]
         lines = [("001", "notes.txt", 1, "hello"), ("001", "notes.txt", 2, "hello")]
         for spec, rows in zip(BOOK_TABLES, tables):
+            lines += [("unbroken", spec.file_name, at, text) for at, text in enumerate(UNWIELDY_LINES, 1)]
             right = ",".join(spec.columns)
             headers = [right, right.upper(), ",".join(reversed(spec.columns)), None, " ", f" {right}", right]
             for number, (delivery, header) in enumerate(zip(deliveries, self.random.sample(headers, len(headers)))):
