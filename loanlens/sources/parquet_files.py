@@ -1,12 +1,15 @@
 """Parquet outputs that are replaced whole on every run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loanlens.schemas import TEXT
 
-# Spark files empty text and null in the same partition folder, so empty text gets a folder name of its own.
-EMPTY_TEXT_FOLDER = "__EMPTY_TEXT__"
+# File systems allow 255 bytes in a name, and escaping can triple a value's length.
+MAX_FOLDER_VALUE_BYTES = 64
+# Spark's folder for null starts like this, and so do the folders that are named by a hash.
+RESERVED_PREFIX = "__"
 
 
 def store_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -14,13 +17,30 @@ def store_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
 
     Partitions of an earlier run go too, even in a session that overwrites partitions dynamically. Rows are not
     shuffled by the partition column, so a value that holds most of the table is still written by all tasks.
+
+    Text that is empty or too long for a folder name gets a folder named by its hash, and stays in the rows as the column
+    ``<partition_by>_text``, which is otherwise null.
     """
-    by_text = partition_by is not None and rows.schema[partition_by].dataType == TEXT
-    written = _swap(rows, partition_by, "", EMPTY_TEXT_FOLDER) if by_text else rows
+    written = rows
+    if text_column := _text_column(rows.schema, partition_by):
+        value = F.col(partition_by)
+        is_unfit = ~F.octet_length(value).between(1, MAX_FOLDER_VALUE_BYTES) | value.startswith(RESERVED_PREFIX)
+        folder = F.when(is_unfit, F.concat(F.lit(RESERVED_PREFIX), F.sha2(value, 256))).otherwise(value)
+        written = rows.withColumns({partition_by: folder, text_column: F.when(is_unfit, value)})
     written.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
-    return _swap(stored, partition_by, EMPTY_TEXT_FOLDER, "") if by_text else stored
+    return read_stored_parquet(rows.sparkSession, path, rows.schema, partition_by)
+
+
+def read_stored_parquet(
+    spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+) -> DataFrame:
+    """The given columns of what ``store_parquet`` wrote."""
+    text_column = _text_column(schema, partition_by)
+    if not text_column:
+        return spark.read.schema(schema).parquet(path).select(schema.names)
+    stored = spark.read.schema(StructType([*schema, StructField(text_column, TEXT)])).parquet(path)
+    return stored.withColumn(partition_by, F.coalesce(text_column, partition_by)).select(schema.names)
 
 
-def _swap(rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
-    return rows.withColumn(column, F.when(F.col(column) == old, new).otherwise(F.col(column)))
+def _text_column(schema: StructType, partition_by: str | None) -> str | None:
+    return f"{partition_by}_text" if partition_by and schema[partition_by].dataType == TEXT else None
