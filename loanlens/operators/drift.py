@@ -35,10 +35,10 @@ def of_scores(scores: DataFrame, baseline_year: int) -> DataFrame:
 
 
 def of_predictors(periods: DataFrame, predictors: Sequence[str], baseline_year: int) -> DataFrame:
-    """Each numeric ``predictor``'s index per quarter of ``period_end_date``; null without a baseline.
+    """Each numeric ``predictor``'s index per quarter of ``period_end_date``; null if it or the baseline has no value.
 
     The deciles come from sketches, so the history is never sorted by value. Values that are null or not finite take
-    no part and are counted as ``missing_rows``.
+    no part and are counted as ``missing_rows``. Neither do bands that are empty on both sides, as between tied deciles.
     """
     numbers = [finite_or_null(predictor).alias(predictor) for predictor in predictors]
     rows = stage(periods.select(quarter_start("period_end_date").alias("quarter_start"), *numbers))
@@ -60,8 +60,16 @@ def of_predictors(periods: DataFrame, predictors: Sequence[str], baseline_year:
     *baseline_counts, baseline_size = (
         F.sum(F.when(in_baseline, F.col(name))).over(Window.partitionBy("predictor")) for name in (*counts, "used_rows")
     )
-    index = _index([F.col(name) for name in counts], F.col("used_rows"), baseline_counts, baseline_size)
-    return quarters.select("predictor", "quarter_start", *sizes, F.when(baseline_size > 0, index).alias("psi"))
+    pairs = [F.struct(F.col(name).alias("now"), count.alias("then")) for name, count in zip(counts, baseline_counts)]
+    reached = F.filter(F.array(*pairs), lambda band: band["now"] + band["then"] > 0)
+
+    def add_band(index: Column, band: Column) -> Column:
+        sides = {"now": "used_rows", "then": "baseline_rows"}
+        return index + _divergence(*(_share(band[side], F.col(size), F.size("bands")) for side, size in sides.items()))
+
+    psi = F.when(F.expr("used_rows > 0 AND baseline_rows > 0"), F.aggregate("bands", F.lit(0.0), add_band))
+    compared = quarters.withColumns({"bands": reached, "baseline_rows": baseline_size})
+    return compared.select("predictor", "quarter_start", *sizes, psi.alias("psi"))
 
 
 def _exact_bands(baseline: DataFrame) -> tuple[list[float], list[int]]:
@@ -87,12 +95,13 @@ def _band(value: str, edges: Sequence[float]) -> Column:
 def _index(
     counts: Sequence[Column], size: Column, baseline_counts: Sequence[Column | int], baseline_size: Column | int
 ) -> Column:
-    terms = []
-    for count, baseline_count in zip(counts, baseline_counts):
-        share, baseline_share = _share(count, size), _share(baseline_count, baseline_size)
-        terms.append((share - baseline_share) * F.log(share / baseline_share))
-    return reduce(operator.add, terms)
+    shares = [(_share(now, size), _share(then, baseline_size)) for now, then in zip(counts, baseline_counts)]
+    return reduce(operator.add, [_divergence(*pair) for pair in shares])
+
+
+def _divergence(share: Column, baseline_share: Column | float) -> Column:
+    return (share - baseline_share) * F.log(share / baseline_share)
 
 
-def _share(count: Column | int, size: Column | int) -> Column | float:
-    return (count + PSEUDO_COUNT) / (size + PSEUDO_COUNT * BANDS)
+def _share(count: Column | int, size: Column | int, bands: Column | int = BANDS) -> Column | float:
+    return (count + PSEUDO_COUNT) / (size + PSEUDO_COUNT * bands)
