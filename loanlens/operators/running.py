@@ -26,16 +26,19 @@ def running_totals(
     sliced = _slice(rows, groups, order)
     earlier, every = _over_slices(-1), _over_slices(Window.unboundedFollowing)
     per_slice = sliced.groupBy(SLICE).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    # Only a slice's first and last group can reach into others, so there are two rows per slice to broadcast.
     carried = per_slice.select(
         *SLICE,
-        *[F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias(f"carried_{amount}") for amount in amounts],
+        F.count("*").over(every).alias("slices"),
+        *[F.sum(amount).over(earlier).alias(f"carried_{amount}") for amount in amounts],
         *[F.sum(amount).over(every).alias(f"total_{amount}") for amount in amounts],
-    )
-    so_far = _within_slice(order, 0)
-    return sliced.join(carried, SLICE).select(
+    ).where("slices > 1")
+    so_far, whole = _within_slice(order, 0), _within_slice(order, Window.unboundedFollowing)
+    running = {name: F.coalesce(f"carried_{name}", F.lit(0)) + F.sum(name).over(so_far) for name in amounts}
+    return _task_per_slice(sliced.join(F.broadcast(carried), SLICE, "left")).select(
         *rows.columns,
-        *[(F.col(f"carried_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}") for amount in amounts],
-        *[f"total_{amount}" for amount in amounts],
+        *[running[amount].alias(f"running_{amount}") for amount in amounts],
+        *[F.coalesce(f"total_{amount}", F.sum(amount).over(whole)).alias(f"total_{amount}") for amount in amounts],
     )
 
 
@@ -53,7 +56,7 @@ def greatest_before(
     carried = last_groups.selectExpr("slice_no + 1 AS slice_no", "last.*").select(
         *SLICE, F.max("greatest").over(_over_slices(0)).alias("carried")
     )
-    return sliced.join(F.broadcast(carried), SLICE, "left").select(
+    return _task_per_slice(sliced.join(F.broadcast(carried), SLICE, "left")).select(
         *rows.columns, F.greatest("carried", F.max(value).over(_within_slice(order, -1))).alias(name)
     )
 
@@ -65,6 +68,11 @@ def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
     return checkpoint(ranged.withColumns({"slice_no": F.spark_partition_id(), "slice_group": group}))
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing the slices onto as many tasks would leave about a third of them idle."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slice_no")
+
+
 def _over_slices(frame_end: int) -> WindowSpec:
     return Window.partitionBy("slice_group").orderBy("slice_no").rowsBetween(Window.unboundedPreceding, frame_end)
 
