@@ -1,27 +1,28 @@
-"""The command line: run the batch job, run one query, or follow a landing folder with a streaming job."""
+"""The command line: run the batch job, report on its outputs, run one query, or follow a landing folder."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans.catalog import all_queries
 from loanlens.plans.common import load_book
 from loanlens.plans.job import STAGES, SUMMARY, JobOptions, run_job
+from loanlens.plans.stored_run import REPORTS, StoredRun
 from loanlens.schemas import TRANSACTIONS
 from loanlens.sources.deliveries import watch_deliveries
+from loanlens.sources.landing import watch_feed
 from loanlens.sources.parquet_files import store_parquet
 from loanlens.streaming.delinquency import Alerts, MonthlyTotals
 from loanlens.streaming.facilities import LiveScores, LiveSnapshots
 from loanlens.streaming.intake import FeedValidation, FileIngest, IntakeMonitor
 from loanlens.streaming.job import StreamingJob
-from loanlens.streaming.replay import watch_feed
-from loanlens.workspace import stage
 
 STANDALONE_STREAMS = {"files": FileIngest, "intake": IntakeMonitor, "monthly": MonthlyTotals, "alerts": Alerts}
 BOOK_STREAMS = ("validation", "snapshots", "scores")
+SAVE_HELP = "overwrite a Parquet folder instead of printing the first rows"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -57,13 +58,19 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--stop-after", choices=STAGES, default=SUMMARY, help="the last output to write")
     job.set_defaults(command=_job)
 
+    report = commands.add_parser("report", help="report on the stored outputs of a finished job")
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("run_dir", help="the job's output folder")
+    report.add_argument("--save", metavar="FOLDER", help=SAVE_HELP)
+    report.set_defaults(command=_report)
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", metavar="FOLDER", help="where a query that stores tables keeps them")
-    query.add_argument("--save", metavar="FOLDER", help="overwrite a Parquet folder instead of printing the first rows")
+    query.add_argument("--save", metavar="FOLDER", help=SAVE_HELP)
     query.set_defaults(command=_query)
 
     follow = commands.add_parser("follow", help="keep a streaming job's tables current from a landing folder")
@@ -102,7 +109,14 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
-    result = all_queries()[arguments.name](_session(arguments), arguments.data_dir, **options)
+    _deliver(all_queries()[arguments.name](_session(arguments), arguments.data_dir, **options), arguments)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    _deliver(StoredRun(_session(arguments), arguments.run_dir).report(arguments.name), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         store_parquet(result, arguments.save)
     else:
@@ -127,12 +141,11 @@ def _streaming_job(spark: SparkSession, arguments: argparse.Namespace) -> Stream
         return STANDALONE_STREAMS[arguments.stream](spark, arguments.output_dir)
 
     book = load_book(spark, arguments.book)
-    accounts = stage(book.accounts)
     if arguments.stream == "validation":
-        return FeedValidation(spark, arguments.output_dir, accounts)
+        return FeedValidation(spark, arguments.output_dir, book.accounts)
     if arguments.stream == "snapshots":
-        job = LiveSnapshots(spark, arguments.output_dir, accounts)
+        job = LiveSnapshots(spark, arguments.output_dir, book.accounts)
     else:
-        job = LiveScores(spark, arguments.output_dir, accounts, arguments.model)
+        job = LiveScores(spark, arguments.output_dir, book.accounts, arguments.model)
     job.start_from(book.positions)
     return job

@@ -2,7 +2,6 @@
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import as_column
 
@@ -10,10 +9,3 @@ from loanlens.functions.numeric import as_column
 def positive_probability(probability: Column | str = "probability") -> Column:
     """The probability of label 1, from a binary classifier's probability vector."""
     return vector_to_array(as_column(probability))[1]
-
-
-def stored_slots(vector: Column | str) -> Column:
-    """The ``(slot, value)`` pairs that a vector stores. A sparse vector is not expanded to its full width."""
-    parts = F.unwrap_udt(as_column(vector))
-    slots = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
-    return F.arrays_zip(slots, parts["values"]).cast("array<struct<slot:int,value:double>>")

@@ -4,6 +4,7 @@ Everything is learned from training rows. The encoder consists of stock Spark ML
 together with the model it feeds.
 """
 
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -11,8 +12,8 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.vectors import stored_slots
-from loanlens.modeling.splits import TEST, TRAIN
+from loanlens.modeling.splits import TEST, TRAIN, training_rows
+from loanlens.operators.joins import left_join_salted
 from loanlens.operators.running import running_totals
 from loanlens.workspace import together
 
@@ -32,8 +33,8 @@ NUMERIC_PREDICTORS = (
 )
 PREDICTORS = CATEGORICAL_PREDICTORS + NUMERIC_PREDICTORS
 
-# The categories become part of the model, which every task receives. Beyond this many, a column holds free text.
-MAX_CATEGORIES = 100_000
+# The categories become part of a model, which every task receives. The session setting that bounds them, and its default.
+MAX_CATEGORIES_SETTING, MAX_CATEGORIES = "spark.loanlens.maxCategories", 100_000
 
 
 class TrainingProfile(NamedTuple):
@@ -63,10 +64,10 @@ def category_index(split_rows: DataFrame) -> DataFrame:
 
 def profile_training_rows(train: DataFrame) -> TrainingProfile:
     """Count the categories and average the numbers. The two jobs read different columns and run side by side."""
-    finite_means = [f"coalesce(avg({_finite_or(column, 'null')}), 0) AS {column}" for column in NUMERIC_PREDICTORS]
-    figures = train.selectExpr("count(*) AS row_count", *finite_means)
-    categories, totals = together(train.sparkSession, lambda: _training_categories(train), figures.first)
-    return TrainingProfile(totals.row_count, categories, {column: totals[column] for column in NUMERIC_PREDICTORS})
+    categories, (row_count, means) = together(
+        train.sparkSession, lambda: _training_categories(train), lambda: _count_and_means(train)
+    )
+    return TrainingProfile(row_count, categories, means)
 
 
 def fit_encoder(train: DataFrame) -> PipelineModel:
@@ -83,8 +84,7 @@ def build_encoder(profile: TrainingProfile, train: DataFrame) -> PipelineModel:
     categories = profile.categories
     # Slots are named after their categories and a name must not be empty, hence the column's name in front.
     named = [f"concat('{column}=', {column}) AS {column}_name" for column in categories]
-    fill_ins = {column: f"double('{mean!r}')" for column, mean in profile.means.items()}
-    filled = [f"{_finite_or(column, fill_in)} AS {column}_filled" for column, fill_in in fill_ins.items()]
+    filled = [f"{_filled(column, mean)} AS {column}_filled" for column, mean in profile.means.items()]
     stages = [SQLTransformer(statement=f"SELECT *, {', '.join(named + filled)} FROM __THIS__")]
 
     for column, values in categories.items():
@@ -111,18 +111,41 @@ def slot_predictors(model: PipelineModel) -> list[str]:
     return [*one_hot_slots, *NUMERIC_PREDICTORS]
 
 
-def non_zero_slots(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The encoded vectors as plain rows: one per facility and non-zero slot, with the ``predictor`` behind it."""
-    predictors = slot_predictors(encoder)
-    last_slots = {predictor: slot for slot, predictor in enumerate(predictors)}
-    predictor = F.coalesce(*[F.when(F.col("slot") <= slot, name) for name, slot in last_slots.items()])
-    return (
-        encoder.transform(rows)
-        .select("facility_id", stored_slots("features").alias("slots"))
-        .select("facility_id", F.inline_outer("slots"))
-        .where("value != 0")
-        .select("facility_id", "slot", predictor.alias("predictor"), "value")
+def non_zero_slots(split_rows: DataFrame) -> DataFrame:
+    """The encoder's vectors as plain rows: one per facility and non-zero slot, with the ``predictor`` behind it.
+
+    Categories are looked up by a join, so there may be any number of them. The rows should be stored.
+    """
+    known = category_index(split_rows).where("category IS NOT NULL AND train_rows > 0")
+    widths, (_, means) = together(
+        split_rows.sparkSession,
+        lambda: dict(known.groupBy("column_name").count().collect()),
+        lambda: _count_and_means(training_rows(split_rows)),
     )
+    *block_starts, first_number = accumulate((widths.get(column, 0) for column in CATEGORICAL_PREDICTORS), initial=0)
+
+    name = F.concat_ws("=", "column_name", "category").alias("name")
+    starts = [F.when(F.col("column_name") == column, at) for column, at in zip(CATEGORICAL_PREDICTORS, block_starts)]
+    slots = known.select(name, (F.coalesce(*starts) + F.col("category_index")).alias("slot"))
+    values = _category_values(split_rows, "facility_id").where("category IS NOT NULL").select("*", name).drop("category")
+    ones = left_join_salted(values, slots, "name", spread_by=["facility_id"]).where("slot IS NOT NULL")
+
+    cells = [
+        f"named_struct('slot', {slot}, 'predictor', '{column}', 'value', {_filled(column, mean)})"
+        for slot, (column, mean) in enumerate(means.items(), first_number)
+    ]
+    numbers = split_rows.selectExpr("facility_id", f"inline(array({', '.join(cells)}))").where("value != 0")
+    return numbers.union(ones.select("facility_id", "slot", "column_name", F.lit(1.0)))
+
+
+def _count_and_means(train: DataFrame) -> tuple[int, dict[str, float]]:
+    finite_means = [f"coalesce(avg({_finite_or(column, 'null')}), 0)" for column in NUMERIC_PREDICTORS]
+    row_count, *means = train.selectExpr("count(*)", *finite_means).first()
+    return row_count, dict(zip(NUMERIC_PREDICTORS, means))
+
+
+def _filled(column: str, mean: float) -> str:
+    return _finite_or(column, f"double('{mean!r}')")
 
 
 def _finite_or(column: str, otherwise: str) -> str:
@@ -136,9 +159,10 @@ def _category_values(rows: DataFrame, *kept: str) -> DataFrame:
 def _training_categories(train: DataFrame) -> dict[str, list[str]]:
     """The values of each category column that has any, most frequent first."""
     counts = _category_values(train).dropna().groupBy("column_name", "category").count()
-    found = counts.orderBy(F.desc("count"), "category").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{CATEGORICAL_PREDICTORS} hold over {MAX_CATEGORIES} values, too many for one slot each")
+    most = int(train.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(MAX_CATEGORIES)))
+    found = counts.orderBy(F.desc("count"), "category").take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"over {most} categories are too many for one slot each; raise {MAX_CATEGORIES_SETTING}")
     categories = {column: [] for column in CATEGORICAL_PREDICTORS}
     for row in found:
         categories[row.column_name].append(row.category)

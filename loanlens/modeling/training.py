@@ -14,7 +14,7 @@ from loanlens.functions.vectors import positive_probability
 from loanlens.modeling.encoding import NUMERIC_PREDICTORS, build_encoder, profile_training_rows
 from loanlens.modeling.splits import SEED
 from loanlens.schemas import TRANSACTIONS
-from loanlens.workspace import checkpoint, concurrently
+from loanlens.workspace import MARKER, checkpoint, concurrently, find_paths, mark_complete
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,13 @@ BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Training rows per partition. Beyond the first few, partitions are added in steps, so that they fill whole executors.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS, PARTITION_STEP = 5_000, 125_000, 8
 
+# The session setting that bounds the rows of a fit. Without it, every training row is used.
+MAX_ROWS_SETTING = "spark.loanlens.maxTrainingRows"
+
+
+class UninformedModel(PipelineModel):
+    """What a fit without training rows gives: a model that scores every row about one half."""
+
 
 def forest() -> RandomForestClassifier:
     """The model whose scores are published."""
@@ -51,28 +58,39 @@ def standard_classifiers() -> dict[str, Estimator]:
     return {REGRESSION: regression(), FOREST: forest()}
 
 
+def standard_candidates() -> dict[str, Estimator]:
+    """Forests of three depths and the benchmark, by name."""
+    return {f"forest_{depth}": forest().setMaxDepth(depth) for depth in (4, 6, 8)} | {"regression": regression()}
+
+
 def fit_models(
-    train: DataFrame, classifiers: Mapping[str, Estimator], label: str = "label"
+    train: DataFrame, classifiers: Mapping[str, Estimator], label: str = "label", max_training_rows: int | None = None
 ) -> dict[str, PipelineModel]:
     """Fit each classifier behind one shared encoder. ``train`` is read several times, so it should be stored.
 
     The rows are partitioned by a hash of their key and sorted. The forest's bootstrap samples follow the row order, so
     this makes the model the same for the same rows: on any cluster, and when a lost partition is computed again.
-    Without any training rows there is a warning, and a model gives every row the same score of about one half.
+    Without any training rows there is a warning, and each model is an ``UninformedModel``.
+
+    With ``max_training_rows``, or else ``MAX_ROWS_SETTING``, the classifiers see about that many rows at most, chosen by
+    a hash of their key. The encoder still learns from all rows.
     """
     spark, profile = train.sparkSession, profile_training_rows(train)
-    encoder = build_encoder(profile, train)
-    if profile.row_count:
-        key = TRANSACTIONS.key
-        ordered = train.repartition(_partitions(profile.row_count), *key).sortWithinPartitions(*key)
+    encoder, key = build_encoder(profile, train), TRANSACTIONS.key
+    row_count = min(profile.row_count, max_training_rows or int(spark.conf.get(MAX_ROWS_SETTING, "0")) or math.inf)
+    if row_count < profile.row_count:
+        train = train.where(F.pmod(F.xxhash64(*key), profile.row_count) < row_count)
+    if row_count:
+        ordered = train.repartition(_partitions(row_count), *key).sortWithinPartitions(*key)
         # Each classifier caches its own form of the rows. Without their lineage, its many short tasks start faster.
         encoded = checkpoint(encoder.transform(ordered).selectExpr("features", f"double({label}) AS label"))
     else:
         log.warning("there are no training rows, so the scores say nothing")
         encoded = _even_odds(spark)
-    in_memory = fits_in_memory(spark, profile.row_count)
+    in_memory = fits_in_memory(spark, row_count)
     fitted = concurrently(spark, lambda classifier: _fit(classifier, encoded, in_memory), classifiers.values())
-    return {name: PipelineModel([*encoder.stages, model]) for name, model in zip(classifiers, fitted)}
+    kind = PipelineModel if row_count else UninformedModel
+    return {name: kind([*encoder.stages, model]) for name, model in zip(classifiers, fitted)}
 
 
 def fit_model(train: DataFrame, classifier: Estimator, label: str = "label") -> PipelineModel:
@@ -91,8 +109,17 @@ def with_score(model: PipelineModel, rows: DataFrame, name: str = "risk_score")
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Overwrite a saved model, with its categories and fill-in values."""
+    """Overwrite a saved model, with its categories and fill-in values. An ``UninformedModel`` may replace none."""
+    spark = SparkSession.active()
+    if isinstance(model, UninformedModel) and find_paths(spark, f"{path}/metadata"):
+        raise ValueError(f"a model without training rows must not replace the one in {path}")
     model.write().overwrite().save(path)
+    mark_complete(spark, path)
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether ``save_model`` has finished writing a model there."""
+    return bool(find_paths(spark, f"{path}/{MARKER}"))
 
 
 def load_model(path: str) -> PipelineModel:

@@ -36,6 +36,11 @@ def with_known_score(features: DataFrame, bureau_scores: DataFrame) -> DataFrame
     return scored.selectExpr(*features.columns, "risk_score", "score_date")
 
 
+def with_score_at_period(periods: DataFrame, bureau_scores: DataFrame) -> DataFrame:
+    """``with_known_score`` for rows of many periods per facility, without pairing each period with each score."""
+    return join_as_of(periods, usable_scores(bureau_scores), "facility_id", "period_end_date", "score_date")
+
+
 def score_book(features: DataFrame, bureau_scores: DataFrame) -> DataFrame:
     """The facilities that had a score by their snapshot date, each with its label and the newest such score."""
     scored = with_known_score(with_proxy_label(features), bureau_scores).where("score_date IS NOT NULL")
@@ -56,7 +61,7 @@ def migration(bureau_scores: DataFrame, edges: Sequence[float] = BAND_EDGES) ->
 def backtest(positions: DataFrame, bureau_scores: DataFrame, edges: Sequence[float] = BAND_EDGES) -> DataFrame:
     """Per band of the score known at a period: the defaults that followed, the mean score and the Brier score."""
     outcomes = not_yet_defaulted(positions).select("facility_id", "period_end_date", "default_next3")
-    scored = join_as_of(outcomes, usable_scores(bureau_scores), "facility_id", "period_end_date", "score_date")
+    scored = with_score_at_period(outcomes, bureau_scores)
     band = F.coalesce(_band("risk_score", edges), F.lit(NO_SCORE_BAND))
     miss = F.col("risk_score") - F.col("default_next3")
     return scored.groupBy(band.alias("score_band")).agg(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.credit import DEFAULT_DPD, proxy_label, utilization_ratio, vintage_months
-from loanlens.operators.history import snapshots, with_forward_default, with_trailing_features
+from loanlens.operators.history import snapshots, whole_life, with_forward_default, with_trailing_features
+from loanlens.operators.validation import POSITION_RULES, as_parents, passes_all
 
 # The columns of the feature table, in their stored order.
 FEATURE_COLUMNS = (
@@ -46,6 +47,24 @@ def current_features(positions: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_account(snapshots(positions), accounts).select(*FEATURE_COLUMNS)
 
 
+def snapshots_and_rejects(survivors: DataFrame, accounts: DataFrame) -> DataFrame:
+    """From one pass over the deduplicated transactions, each facility id's snapshot and its ``quarantined_rows``.
+
+    The snapshot and its ``utilization_ratio`` mean something only where ``has_features`` is true.
+    """
+    is_sound = passes_all(POSITION_RULES)
+    sizes = {"periods": F.count("*").over(whole_life()), "sound_periods": F.count_if(is_sound).over(whole_life())}
+    latest = snapshots(survivors.withColumns(sizes).where(is_sound | (F.col("sound_periods") == 0)))
+    valid_periods = F.when(F.col("has_valid_parent"), F.col("sound_periods")).otherwise(0)
+    return latest.join(as_parents(accounts), "facility_id", "left").withColumns(
+        {
+            "has_features": valid_periods > 0,
+            "quarantined_rows": F.col("periods") - valid_periods,
+            "utilization_ratio": utilization_ratio(),
+        }
+    )
+
+
 def past_features(positions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The feature table as it stood at every period. No row depends on a later one."""
     return with_account(with_trailing_features(positions), accounts).select(*FEATURE_COLUMNS)

@@ -29,6 +29,7 @@ VERSION = ["received_at", "record_id"]
 RECENCY = ["period_end_date", *VERSION]
 
 MONTH_KEY = ["facility_id", "month_end"]
+DAY_KEY = ["facility_id", "intake_date"]
 
 REQUIRED_COLUMNS = ("facility_id", "period_end_date", "outstanding_exposure", "days_past_due")
 LATE_AFTER_DAYS = 30
@@ -49,6 +50,14 @@ def winning_records(records: DataFrame, valid_facilities: DataFrame) -> DataFram
     return winners.join(valid_facilities, "facility_id", "left_semi").select(*TRANSACTIONS.columns, *VERSION)
 
 
+def newer_than(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``winning_records`` whose period has no row of the same or a later version in ``stored``."""
+    new, old = winners.alias("new"), stored.alias("old")
+    same_period = [F.col(f"new.{column}") == F.col(f"old.{column}") for column in TRANSACTIONS.key]
+    new_version, old_version = (F.struct(*[f"{side}.{column}" for column in VERSION]) for side in ("new", "old"))
+    return new.join(old, [*same_period, old_version >= new_version], "left_anti")
+
+
 def without_version(transactions: DataFrame) -> DataFrame:
     """Transactions that did not come through the feed, in the shape of ``winning_records``. Any record beats them."""
     return transactions.withColumns({column: F.lit(None).cast(FEED.types[column]) for column in VERSION})
@@ -112,6 +121,11 @@ def dpd_reports(records: DataFrame) -> DataFrame:
     return records.select(REPORT_COLUMNS).dropna().distinct()
 
 
+def daily_reports(reports: DataFrame) -> DataFrame:
+    """Of a facility's ``dpd_reports`` of one day of intake, the only one that can still be in force on later days."""
+    return newest(reports.withColumn("intake_date", utc_date("received_at")), DAY_KEY, RECENCY)
+
+
 def judge_alerts(reports: DataFrame, threshold: int = HIGH_RISK_DPD) -> DataFrame:
     """The ``dpd_reports`` of ``threshold`` or more days, with the ``previous_dpd`` and whether each ``is_alert``.
 

@@ -10,7 +10,8 @@ from loanlens.operators.skew import hot_keys, is_among
 # With several salts per partition, the shares of a hot key come out even although salts land on partitions by chance.
 SALTS_PER_PARTITION = 4
 
-MAX_LISTED_KEYS = 200
+# Up to these many keys become constants in a filter, are collected to find their buckets, or are broadcast.
+MAX_LISTED_KEYS, MAX_COLLECTED_KEYS, MAX_BROADCAST_KEYS = 200, 100_000, 2_000_000
 
 
 def left_join_salted(
@@ -34,14 +35,40 @@ def left_join_salted(
 
 
 def among_few(keys: DataFrame, key: str, at_most: int = MAX_LISTED_KEYS) -> Column | None:
-    """A filter for the values of ``key`` that occur in ``keys``, or None if that has too many rows to list.
+    """A filter for the values of ``key`` that occur in ``keys``, or None if they are too many to list.
 
     Unlike a join, constants reach a Parquet scan, which then skips most of a table that is sorted by the key.
     """
-    listed = [row[key] for row in keys.select(key).take(at_most + 1)]
+    listed = [row[key] for row in keys.select(key).distinct().take(at_most + 1)]
     return is_among(key, set(listed)) if len(listed) <= at_most else None
 
 
+class TouchedKeys:
+    """The values of ``key``, other than null, in a batch of rows, for reading only their part of a large table.
+
+    Creating it reads the batch, which should be stored or cached.
+    """
+
+    def __init__(self, batch: DataFrame, key: str):
+        self._key = key
+        self._keys = batch.select(key).dropna().distinct()
+        self._first = self._keys.withColumn("key_hash", F.hash(key)).limit(MAX_COLLECTED_KEYS + 1).toArrow()
+        self.count = len(self._first) if len(self._first) <= MAX_COLLECTED_KEYS else self._keys.count()
+
+    def in_bucket(self, bucket: str, buckets: int) -> Column:
+        """Whether a bucket, numbered by the key's hash modulo ``buckets``, can hold one of the keys."""
+        if self.count > MAX_COLLECTED_KEYS:
+            return F.lit(True)
+        return F.col(bucket).isin(sorted(set((self._first["key_hash"].to_numpy() % buckets).tolist())))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows of these keys. They are shuffled for that only if the keys are too many to broadcast."""
+        if self.count <= MAX_LISTED_KEYS:
+            return rows.where(is_among(self._key, self._first[self._key].to_pylist()))
+        keys = F.broadcast(self._keys) if self.count <= MAX_BROADCAST_KEYS else self._keys
+        return rows.join(keys, self._key, "left_semi").select(rows.columns)
+
+
 def join_as_of(rows: DataFrame, observations: DataFrame, key: str, row_date: str, observation_date: str) -> DataFrame:
     """Give each row the other columns of its key's latest observation on or before the row's date, else nulls.
 

@@ -1,10 +1,12 @@
 """Portfolio reports by risk tier and delinquency bucket. Tiers compare exactly, and null is a tier of its own."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.credit import bucket_names
-from loanlens.operators.frames import side_by_side
+from loanlens.operators.frames import union_all
 
 # The columns of a scored portfolio, in their stored order.
 SCORE_COLUMNS = (
@@ -45,22 +47,44 @@ def by_tier(scored: DataFrame) -> DataFrame:
 
 def bucket_matrix(features: DataFrame) -> DataFrame:
     """Facility counts with a row per tier and a column per bucket, from ``dpd_current`` to ``dpd_90_plus``."""
-    cells = [F.count_if(F.col("dpd_bucket") == bucket).alias(_column_name(bucket)) for bucket in bucket_names()]
-    return features.groupBy("risk_tier").agg(*cells)
+    return features.groupBy("risk_tier").agg(*_bucket_counts())
 
 
-def headline_figures(split_features: DataFrame, validation_counts: DataFrame) -> DataFrame:
-    """A run in one row, from its labelled and split feature table and its validation counts."""
-    held_out = F.col("split") == "test"
-    facilities = split_features.agg(
-        F.count("*").alias("facility_count"),
+def headline_figures(facilities: DataFrame, parent_counts: Iterable[DataFrame]) -> DataFrame:
+    """A run in one row, from its labelled and split ``snapshots_and_rejects`` and the counts of the parent tables."""
+    held_out = F.col("has_features") & (F.col("split") == "test")
+    return union_all([facilities, *(counts.select("quarantined_rows") for counts in parent_counts)]).agg(
+        F.count_if("has_features").alias("facility_count"),
+        F.sum("quarantined_rows").alias("quarantined_rows"),
         F.count_if(held_out).alias("test_rows"),
         F.avg(F.when(held_out, F.col("label"))).alias("test_high_risk_rate"),
         F.avg(F.when(held_out, F.col("utilization_ratio"))).alias("test_avg_utilization"),
     )
-    quarantine = validation_counts.agg(F.sum("quarantined_rows").alias("quarantined_rows"))
-    return side_by_side(facilities, quarantine).select(
-        "facility_count", "quarantined_rows", "test_rows", "test_high_risk_rate", "test_avg_utilization"
+
+
+def run_overview(features: DataFrame, scored: DataFrame, quarantines: Iterable[DataFrame]) -> DataFrame:
+    """A run's outputs in figures: for the book (``scope`` all), with its quarantined rows, and per tier (``scope`` tier)."""
+    rows = union_all(
+        [
+            features.selectExpr("risk_tier", "true AS is_facility"),
+            scored.selectExpr("risk_tier", "true AS is_scored", "label", "risk_score", "utilization_ratio", "dpd_bucket"),
+        ]
+    )
+    scoped = rows.withColumn("scope", F.explode(F.array(F.lit("all"), F.lit("tier"))))
+    rejected = [table.selectExpr("'all' AS scope", "count(*) AS quarantined_rows") for table in quarantines]
+    return (
+        union_all([scoped, *rejected])
+        .groupBy("scope", F.when(F.col("scope") == "tier", F.col("risk_tier")).alias("risk_tier"))
+        .agg(
+            F.count("is_facility").alias("facility_count"),
+            F.count("is_scored").alias("scored_count"),
+            F.count_if(F.col("label") == 1).alias("high_risk_count"),
+            F.avg("label").alias("high_risk_rate"),
+            F.avg("risk_score").alias("avg_risk_score"),
+            F.avg("utilization_ratio").alias("avg_utilization"),
+            *_bucket_counts(),
+            F.sum("quarantined_rows").alias("quarantined_rows"),
+        )
     )
 
 
@@ -91,5 +115,9 @@ def _size_and_means() -> list[Column]:
     return [F.count("*").alias("facility_count"), *[F.avg(column).alias(name) for name, column in means.items()]]
 
 
+def _bucket_counts() -> list[Column]:
+    return [F.count_if(F.col("dpd_bucket") == bucket).alias(_column_name(bucket)) for bucket in bucket_names()]
+
+
 def _column_name(bucket: str) -> str:
     return "dpd_" + bucket.lower().replace("-", "_").replace("+", "_plus")

@@ -16,8 +16,9 @@ from loanlens.operators.dedup import clustered_survivors, survivors
 from loanlens.operators.frames import union_all
 from loanlens.operators.history import STANDARD_LOOKBACK, fold_old_periods
 from loanlens.operators.joins import left_join_salted
+from loanlens.operators.profiling import key_profile
 from loanlens.schemas import BOOK_TABLES, BORROWERS, FACILITIES, TRANSACTIONS, RawBook, TableSpec
-from loanlens.workspace import stage
+from loanlens.workspace import Stage, stage
 
 # A rule is named after the fault and states, in SQL or as a Column, what a good row satisfies. Null fails a rule.
 Rules = Mapping[str, str | Column]
@@ -103,11 +104,17 @@ class ValidatedBook:
     """The verdicts on a raw book. A table is only looked at when something asks for it.
 
     ``extra_rules`` maps a table's name to rules that apply beside the default ones; they may use the columns of the
-    row's parents as well as its own.
+    row's parents as well as its own. ``store`` is applied to each table's verdicts before its children are judged.
     """
 
-    def __init__(self, raw: RawBook, extra_rules: Mapping[str, Rules] | None = None):
+    def __init__(
+        self,
+        raw: RawBook,
+        extra_rules: Mapping[str, Rules] | None = None,
+        store: Callable[[TableSpec, DataFrame], DataFrame] = lambda spec, judged: judged,
+    ):
         self.raw = raw
+        self._store = store
         self._extra_rules = extra_rules or {}
         unknown = set(self._extra_rules) - {spec.name for spec in BOOK_TABLES}
         if unknown:
@@ -153,6 +160,11 @@ class ValidatedBook:
         """Raw, duplicate, valid and quarantined rows per table."""
         return union_all(table.counts for table in self.tables)
 
+    @property
+    def quarantines(self) -> dict[str, DataFrame]:
+        """The rejected rows with their reasons, by the name of their table."""
+        return {table.spec.name: table.quarantined for table in self.tables}
+
     @cached_property
     def accounts(self) -> DataFrame:
         """The valid facilities, each with its borrower's columns."""
@@ -182,26 +194,32 @@ class ValidatedBook:
             raise ValueError(f"{spec.name} already has rules named {sorted(taken)}")
         judged = judge(rows, {**default_rules, **extra_rules})
         kept = [*spec.columns, *parent_columns, "is_valid", "reasons", "copies", "1L AS keys"]
-        return JudgedTable(spec, judged.selectExpr(kept))
+        return JudgedTable(spec, self._store(spec, judged.selectExpr(kept)))
 
 
-class StagedBook(ValidatedBook):
-    """A validated book whose verdicts are computed once and stored, for jobs that read them several times.
+class StagedBook:
+    """What a job with several outputs needs of a validated book, computed in one pass and stored by ``keep``.
 
-    Every row is counted and every rejected row is kept. Of the valid history, only each facility's newest ``periods``
-    are kept; by default as many as its snapshot needs.
+    That is all ``counts`` and ``quarantines``, the ``accounts``, and as ``recent_positions`` each facility's newest
+    ``periods`` valid transactions, by default as many as its snapshot needs. It cannot give the whole history.
     """
 
     def __init__(
-        self, raw: RawBook, extra_rules: Mapping[str, Rules] | None = None, periods: int = STANDARD_LOOKBACK.periods
+        self,
+        raw: RawBook,
+        extra_rules: Mapping[str, Rules] | None = None,
+        periods: int = STANDARD_LOOKBACK.periods,
+        keep: Stage = stage,
     ):
-        super().__init__(raw, extra_rules)
-        self._periods = periods
+        def store(spec: TableSpec, judged: DataFrame) -> DataFrame:
+            return keep(fold_old_periods(judged, periods) if spec == TRANSACTIONS else judged)
 
-    @property
-    def positions(self) -> DataFrame:
-        return self.transactions.valid
+        book = ValidatedBook(raw, extra_rules, store)
+        self.counts, self.quarantines, self.accounts = book.counts, book.quarantines, book.accounts
+        self.recent_positions = book.transactions.valid
+        self._tables = book.tables
 
-    def _judge(self, spec: TableSpec, rows: DataFrame, default_rules: Rules, *parent_columns: str) -> JudgedTable:
-        judged = super()._judge(spec, rows, default_rules, *parent_columns).rows
-        return JudgedTable(spec, stage(fold_old_periods(judged, self._periods) if spec == TRANSACTIONS else judged))
+    @property
+    def key_profile(self) -> DataFrame:
+        """The null and repeated keys of the raw tables."""
+        return union_all(key_profile(table.rows, table.spec) for table in self._tables)

@@ -1,5 +1,7 @@
 """The starting points that many queries share, and the outputs that several of them write."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.modeling.splits import with_holdout_split
@@ -57,10 +59,10 @@ class Outputs:
     def quarantine(self, table: JudgedTable) -> DataFrame:
         return store_csv(table.quarantined, self.path(f"{QUARANTINE}/{table.spec.name}"))
 
-    def quarantines(self, book: ValidatedBook) -> dict[str, DataFrame]:
+    def quarantines(self, rejected: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """All three quarantines, by the name of their table."""
-        stored = concurrently(self.spark, self.quarantine, book.tables)
-        return {table.spec.name: rows for table, rows in zip(book.tables, stored)}
+        paths = {name: self.path(f"{QUARANTINE}/{name}") for name in rejected}
+        return dict(zip(paths, concurrently(self.spark, lambda name: store_csv(rejected[name], paths[name]), paths)))
 
     def features(self, rows: DataFrame) -> DataFrame:
         return self.table(FEATURES, rows)

@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.modeling import training
+from loanlens.modeling.calibration import with_calibrated_probability
 from loanlens.modeling.encoding import NUMERIC_PREDICTORS
 from loanlens.modeling.evaluation import walk_forward
 from loanlens.modeling.scorecard import odds_ratios
 from loanlens.modeling.splits import describe_time_split, held_out_rows, training_rows, with_time_split
-from loanlens.operators import drift
+from loanlens.operators import bureau, drift
 from loanlens.operators.features import forecast_examples, past_features
 from loanlens.plans.common import Outputs, load_book
-from loanlens.schemas import TRANSACTIONS
+from loanlens.schemas import BUREAU_SCORES, TRANSACTIONS
+from loanlens.sources.book import read_table
 from loanlens.workspace import stage
 
 TRAINING_CUTOFF = date(2023, 12, 31)
@@ -43,6 +45,15 @@ def walk_forward_backtest(
     return walk_forward(_examples(spark, data_dir), training.forest(), quarters)
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """The bureau's score at each period after the cutoff, as the probability of default that it meant before."""
+    outcomes = with_time_split(_examples(spark, data_dir), cutoff).select(*TRANSACTIONS.key, "default_next3", "split")
+    scored = bureau.with_score_at_period(outcomes, read_table(spark, data_dir, BUREAU_SCORES))
+    rows = stage(scored.selectExpr(*outcomes.columns, "risk_score AS bureau_score"))
+    later = held_out_rows(rows).drop("split")
+    return with_calibrated_probability(later, training_rows(rows), "bureau_score", "default_next3")
+
+
 def predictor_drift(spark: SparkSession, data_dir: str, baseline_year: int = TRAINING_CUTOFF.year) -> DataFrame:
     """How far each numeric predictor has moved from the last training year, which warns before any label is known."""
     book = load_book(spark, data_dir)

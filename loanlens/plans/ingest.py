@@ -4,35 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.csv_audit import audit_headers, corrupt_lines
+from loanlens.operators.features import current_features
 from loanlens.operators.frames import union_all
 from loanlens.operators.profiling import key_copies, key_profile, log_key_profile
 from loanlens.operators.validation import StagedBook
-from loanlens.plans.common import Outputs, features_of
+from loanlens.plans.common import Outputs
 from loanlens.schemas import BOOK_TABLES, CSV_LINES, TRANSACTIONS, TableSpec
 from loanlens.sources.book import parsed_once, read_table
 from loanlens.sources.deliveries import read_delivered_book, read_delivered_table, unpack_deliveries
-from loanlens.workspace import checkpoint, new_folder
+from loanlens.workspace import checkpoint, new_folder, scratch_folder, staging
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered transaction line as a typed row, with unreadable cells as nulls."""
-    return read_delivered_table(spark, _unpack(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
+    landing_dir = _unpack(spark, data_dir, new_folder(spark, "landing"), TRANSACTIONS)
+    return read_delivered_table(spark, landing_dir, TRANSACTIONS)
 
 
 def load_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three kinds of file from all deliveries and profile their keys, warning of null and repeated ones."""
-    book = read_delivered_book(spark, _unpack(spark, data_dir, *BOOK_TABLES))
-    profile = checkpoint(union_all(key_profile(key_copies(rows, spec), spec) for spec, rows in book.tables()))
+    with scratch_folder(spark, "landing") as folder:
+        book = read_delivered_book(spark, _unpack(spark, data_dir, folder, *BOOK_TABLES))
+        profile = checkpoint(union_all(key_profile(key_copies(rows, spec), spec) for spec, rows in book.tables()))
     log_key_profile(profile)
     return profile
 
 
 def csv_to_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take all deliveries through parsing and validation to stored quarantines and a stored feature table."""
-    raw = read_delivered_book(spark, _unpack(spark, data_dir, *BOOK_TABLES))
-    book, outputs = StagedBook(parsed_once(raw)), Outputs(spark, output_dir)
-    outputs.quarantines(book)
-    return outputs.features(features_of(book))
+    with scratch_folder(spark, "landing") as folder, staging(spark) as keep:
+        raw = read_delivered_book(spark, _unpack(spark, data_dir, folder, *BOOK_TABLES))
+        book, outputs = StagedBook(parsed_once(raw, keep), keep=keep), Outputs(spark, output_dir)
+        outputs.quarantines(book.quarantines)
+        return outputs.features(current_features(book.recent_positions, book.accounts))
 
 
 def csv_corrupt_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,8 +49,7 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_headers(read_table(spark, data_dir, CSV_LINES))
 
 
-def _unpack(spark: SparkSession, data_dir: str, *specs: TableSpec) -> str:
-    landing_dir = new_folder(spark, "landing")
+def _unpack(spark: SparkSession, data_dir: str, landing_dir: str, *specs: TableSpec) -> str:
     wanted = F.col("file_name").isin([spec.file_name for spec in specs])
     unpack_deliveries(read_table(spark, data_dir, CSV_LINES).where(wanted), landing_dir)
     return landing_dir

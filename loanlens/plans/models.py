@@ -4,6 +4,8 @@ The flag is derived from the same recent periods as two of the predictors. These
 troubled a facility looks today, and their AUC is no evidence of foresight. For a forecast, see ``forecasts``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.credit import flag
 from loanlens.functions.vectors import positive_probability
 from loanlens.modeling import encoding, explain, training
-from loanlens.modeling.evaluation import Holdout, cross_validate
+from loanlens.modeling.evaluation import Holdout, choose_model, cross_validate
 from loanlens.modeling.splits import held_out_rows, training_rows
 from loanlens.operators.features import with_proxy_label
 from loanlens.operators.metrics import evidence_table, separation_by_predictor
@@ -36,8 +38,7 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every facility's model input, slot by slot: three one-hot blocks, then ten numbers with their gaps filled."""
-    rows = _model_rows(spark, data_dir)
-    return encoding.non_zero_slots(encoding.fit_encoder(training_rows(rows)), rows)
+    return encoding.non_zero_slots(_model_rows(spark, data_dir))
 
 
 def one_hot_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +118,15 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(with_proxy_label(load_features(spark, data_dir)), training.standard_classifiers())
 
 
+def select_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Choose among named classifiers on validation rows, then refit, test and save the winner."""
+    report, winner = choose_model(_model_rows(spark, data_dir), candidates or training.standard_candidates())
+    training.save_model(winner, Outputs(spark, output_dir).path("model"))
+    return report
+
+
 def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which predictors the forest relies on, and so how much of its power comes from the leaking ones."""
     model = training.fit_model(training_rows(_model_rows(spark, data_dir)), training.forest())

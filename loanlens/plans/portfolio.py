@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import delinquency, exposure, losses, markov, reports
-from loanlens.operators.features import with_account
+from loanlens.operators.features import snapshots_and_rejects, with_account
 from loanlens.operators.history import recent_periods
-from loanlens.plans.common import features_of, label_and_split, load_book, load_features
+from loanlens.plans.common import label_and_split, load_book, load_features
 
 
 def tier_bucket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,8 @@ def tier_bucket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's headline figures in one row: facilities, quarantined rows, and the size and state of the held-out set."""
     book = load_book(spark, data_dir)
-    return reports.headline_figures(label_and_split(features_of(book)), book.counts)
+    facilities = label_and_split(snapshots_and_rejects(book.transaction_survivors, book.accounts))
+    return reports.headline_figures(facilities, [book.borrowers.counts, book.facilities.counts])
 
 
 def borrower_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

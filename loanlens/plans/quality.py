@@ -13,6 +13,7 @@ from loanlens.operators.validation import Rules, StagedBook
 from loanlens.plans.common import Outputs, load_book
 from loanlens.schemas import FEED, TRANSACTIONS
 from loanlens.sources.book import read_parquet_book, read_table
+from loanlens.workspace import checkpoint, staging, together
 
 
 def dedup_natural_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def quarantine_transactions(spark: SparkSession, data_dir: str, output_dir: str
 
 def quarantine_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all three quarantines, and count the stored rows by table and reason. A row can have several reasons."""
-    quarantines = Outputs(spark, output_dir).quarantines(load_book(spark, data_dir))
+    quarantines = Outputs(spark, output_dir).quarantines(load_book(spark, data_dir).quarantines)
     reason = F.explode(F.split("reasons", ";")).alias("reason")
     stored = union_all(rows.select(F.lit(name).alias("table_name"), reason) for name, rows in quarantines.items())
     return stored.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
@@ -82,9 +83,9 @@ def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_portfolio(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate all three tables, store their quarantines, and account for every raw row."""
-    book = StagedBook(read_parquet_book(spark, data_dir), periods=1)
-    Outputs(spark, output_dir).quarantines(book)
-    return book.counts
+    with staging(spark) as keep:
+        book, outputs = StagedBook(read_parquet_book(spark, data_dir), periods=1, keep=keep), Outputs(spark, output_dir)
+        return together(spark, lambda: checkpoint(book.counts), lambda: outputs.quarantines(book.quarantines))[0]
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

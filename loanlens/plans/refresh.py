@@ -1,20 +1,25 @@
 """Batch jobs that bring stored tables up to date with the transaction feed.
 
-The first run into an output folder stores the starting tables. Later runs find them there and only apply the feed, so
-a run can be repeated, after a stop or with more records, without harm.
+The first run into an output folder stores the starting tables. Later runs find them there and write only what the
+feed has added since, however late, so a run can be repeated, after a stop or with more records, without harm.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import feed
+from loanlens.operators import audit_trail, feed
 from loanlens.operators.features import current_features
+from loanlens.operators.joins import TouchedKeys
 from loanlens.plans.common import Outputs, load_book
 from loanlens.schemas import FEED
 from loanlens.sources.book import read_table
 from loanlens.sources.keyed_table import KeyedTable
-from loanlens.streaming.history_store import HistoryStore, RecentHistoryStore
-from loanlens.workspace import stage, together
+from loanlens.streaming.history_store import RecentHistoryStore, WholeHistoryStore
+from loanlens.workspace import concurrently, staging, together
+
+AUDIT_TRAIL = "audit_trail"
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,26 +28,56 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     Each stored row is returned with its ``change_type`` against the starting history.
     """
     book, outputs, records = load_book(spark, data_dir), Outputs(spark, output_dir), read_table(spark, data_dir, FEED)
-    facility_ids = stage(book.accounts.select("facility_id"))
-    history = HistoryStore(spark, outputs.path("history"))
-    history.start_from(book.positions, facility_ids)
-
+    history = WholeHistoryStore(spark, outputs.path("history"))
     quarantine = KeyedTable(spark, outputs.path("feed_quarantine"), FEED.key)
-    refused = feed.judge_records(records, facility_ids).where("NOT is_valid").drop("is_valid").distinct()
-    together(spark, lambda: quarantine.upsert(refused), lambda: history.merge(records, facility_ids))
+    with staging(spark) as keep:
+        facility_ids = keep(book.accounts.select("facility_id"))
+
+        def set_aside() -> None:
+            refused = feed.judge_records(records, facility_ids).where("NOT is_valid").drop("is_valid").distinct()
+            if not quarantine.exists():
+                quarantine.replace(refused)
+            elif not (unseen := keep(refused.join(quarantine.read_versions(), list(FEED.key), "left_anti"))).isEmpty():
+                quarantine.upsert(unseen)
+
+        def merge() -> None:
+            history.start_from(book.positions, facility_ids)
+            if not (unseen := keep(history.unseen(feed.winning_records(records, facility_ids)))).isEmpty():
+                history.merge(unseen)
+
+        together(spark, set_aside, merge)
     return history.changes()
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the stored features of only those facilities that the feed touches, and mark them as ``refreshed``."""
     book, outputs = load_book(spark, data_dir), Outputs(spark, output_dir)
-    accounts = stage(book.accounts)
     history = RecentHistoryStore(spark, outputs.path("recent_history"))
-    history.start_from(book.positions, accounts)
-
     features = KeyedTable(spark, outputs.path("live_features"), ["facility_id"])
-    if not features.exists():
-        features.replace(current_features(history.read(), accounts).withColumn("refreshed", F.lit(False)))
-    merged = history.merge(read_table(spark, data_dir, FEED), accounts)
-    features.upsert(current_features(history.read(touched=merged), accounts).withColumn("refreshed", F.lit(True)))
+    with staging(spark) as keep:
+        accounts = keep(book.accounts)
+        history.start_from(book.positions, accounts)
+        if not features.exists():
+            features.replace(current_features(history.read(), accounts).withColumn("refreshed", F.lit(False)))
+
+        unseen = keep(history.unseen(feed.winning_records(read_table(spark, data_dir, FEED), accounts)))
+        if (touched := TouchedKeys(unseen, "facility_id")).count:
+            # The history comes last: once it has the records, a repeated run takes their features as done.
+            refreshed = current_features(history.read(touched, unseen), touched.narrow(accounts))
+            features.upsert(refreshed.withColumn("refreshed", F.lit(True)))
+            history.merge(unseen)
     return features.read()
+
+
+def transaction_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of every period with the time in which it was in force, to reproduce earlier reports."""
+    book = load_book(spark, data_dir)
+    with staging(spark) as keep:
+        accepted = feed.judge_records(read_table(spark, data_dir, FEED), book.accounts).where("is_valid")
+        start, records = concurrently(spark, keep, [book.transactions.valid, accepted.select(FEED.columns).distinct()])
+        return Outputs(spark, output_dir).table(AUDIT_TRAIL, audit_trail.versions(start, records))
+
+
+def history_as_known_at(spark: SparkSession, output_dir: str, moment: datetime) -> DataFrame:
+    """The history as it was known at a moment, from the folder in which ``transaction_audit_trail`` stored it."""
+    return audit_trail.as_known_at(spark.read.parquet(Outputs(spark, output_dir).path(AUDIT_TRAIL)), moment)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import bureau, drift, losses, metrics, reports
+from loanlens.operators import bureau, drift, losses, metrics, reports, tail_risk
 from loanlens.operators.features import with_proxy_label
 from loanlens.plans.common import Outputs, load_book, load_bureau_scored, load_features
 from loanlens.schemas import BUREAU_SCORES
@@ -45,8 +45,12 @@ def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss to provide for, per tier and stage, from each facility's score, exposure and collateral."""
-    labelled = with_proxy_label(load_features(spark, data_dir))
-    return losses.expected_loss(bureau.with_known_score(labelled, read_table(spark, data_dir, BUREAU_SCORES)))
+    return losses.expected_loss(_labelled_and_scored(spark, data_dir))
+
+
+def credit_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the book loses in one year of 20, 100 and 1,000, when its borrowers default together."""
+    return tail_risk.tail_losses(losses.with_default_risk(_labelled_and_scored(spark, data_dir)))
 
 
 def cumulative_class_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +93,8 @@ def score_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score known at each period against the defaults of the next three periods, band by band."""
     return bureau.backtest(load_book(spark, data_dir).transactions.valid, read_table(spark, data_dir, BUREAU_SCORES))
+
+
+def _labelled_and_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = with_proxy_label(load_features(spark, data_dir))
+    return bureau.with_known_score(labelled, read_table(spark, data_dir, BUREAU_SCORES))

@@ -1,7 +1,8 @@
 """Queries that build the tables of each streaming job from the archived feed or deliveries.
 
-The archive is replayed in waves with a stop after each. ``output_dir`` is the job's folder and should be a new one. To
-follow a live feed instead, create the job from ``loanlens.streaming`` and call its ``start``.
+The archive is replayed in waves with a stop after each. ``output_dir`` is the job's folder; called again on the same
+one, a query goes on where it stopped. To follow a live feed instead, create the job from ``loanlens.streaming`` and
+call its ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from loanlens.streaming.delinquency import Alerts, MonthlyTotals
 from loanlens.streaming.facilities import LiveScores, LiveSnapshots
 from loanlens.streaming.intake import FeedValidation, FileIngest, IntakeMonitor
 from loanlens.streaming.replay import replay_deliveries, replay_feed
-from loanlens.workspace import stage
+from loanlens.workspace import staging
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,8 +28,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route each feed record once, to the accepted table or to quarantine, and return the rows of both."""
-    facility_ids = stage(load_book(spark, data_dir).accounts.select("facility_id"))
-    job = FeedValidation(spark, Outputs(spark, output_dir).folder, facility_ids)
+    job = FeedValidation(spark, Outputs(spark, output_dir).folder, load_book(spark, data_dir).accounts)
     return replay_feed(read_table(spark, data_dir, FEED), job)
 
 
@@ -50,7 +50,7 @@ def stream_delinquency_alerts(spark: SparkSession, data_dir: str, output_dir: st
 def stream_latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every facility's snapshot and trailing features, kept current as new, late and corrected periods arrive."""
     book = load_book(spark, data_dir)
-    job = LiveSnapshots(spark, Outputs(spark, output_dir).folder, stage(book.accounts.select("facility_id")))
+    job = LiveSnapshots(spark, Outputs(spark, output_dir).folder, book.accounts)
     job.start_from(book.positions)
     return replay_feed(read_table(spark, data_dir, FEED), job)
 
@@ -58,9 +58,11 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_score_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the forest on the stored book, then rescore each facility whenever the feed changes its history."""
     book, outputs = load_book(spark, data_dir), Outputs(spark, output_dir)
-    job = LiveScores(spark, outputs.folder, stage(book.accounts), outputs.path("model"))
+    job = LiveScores(spark, outputs.folder, book.accounts, outputs.path("model"))
     job.start_from(book.positions)
 
-    train = stage(training_rows(label_and_split(current_features(job.history.read_start(), job.accounts))))
-    training.save_model(training.fit_model(train, training.forest()), job.model_path)
+    if not training.is_saved(spark, job.model_path):
+        with staging(spark) as keep:
+            train = keep(training_rows(label_and_split(current_features(job.history.read(), job.accounts.read()))))
+            training.save_model(training.fit_model(train, training.forest()), job.model_path)
     return replay_feed(read_table(spark, data_dir, FEED), job)

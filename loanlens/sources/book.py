@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schemas import BOOK_TABLES, TRANSACTIONS, RawBook, TableSpec
 from loanlens.sources.csv_files import read_csv, write_csv
-from loanlens.workspace import concurrently, stage
+from loanlens.workspace import Stage, concurrently
 
 
 def stored_name(spec: TableSpec) -> str:
@@ -32,9 +32,9 @@ def read_csv_book(spark: SparkSession, folder: str, *, check_header: bool = Fals
     )
 
 
-def parsed_once(book: RawBook) -> RawBook:
-    """A book of text files, copied to Parquet on shared storage. Validation scans some of its columns repeatedly."""
-    return RawBook(*concurrently(book.borrowers.sparkSession, stage, book))
+def parsed_once(book: RawBook, keep: Stage) -> RawBook:
+    """A book of text files, copied to Parquet by ``keep``. Validation scans some of its columns repeatedly."""
+    return RawBook(*concurrently(book.borrowers.sparkSession, keep, book))
 
 
 def write_csv_book(book: RawBook, folder: str) -> None:

@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts at a cost that follows the size of the change, not of the table."""
+"""A Parquet table that takes upserts and lookups at a cost that follows their size, not that of the table."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,40 +7,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loanlens.operators.dedup import clustered_newest
+from loanlens.operators.frames import union_all
+from loanlens.operators.joins import TouchedKeys
 from loanlens.schemas import INT
-from loanlens.workspace import find_paths
+from loanlens.workspace import LEAVE_MARKER, MARKER, find_paths, is_local, stored_bytes
 
-FULL, CHANGES = "full", "changes"
+START, FULL, MERGED, CHANGES = "start", "full", "merged", "changes"
+BUCKET_COLUMNS = [StructField("buckets", INT), StructField("bucket", INT)]
+
+# A table is rewritten only once its changes take this share of its size. Until then they are merged with each other.
+REWRITE_SHARE = 0.1
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
     """A full copy of the rows, followed by numbered folders of changed rows.
 
-    Each write goes to a new folder, ``full/commit=N`` or ``changes/commit=N``, and counts only once Spark has left its
-    ``_SUCCESS`` marker there. A stopped write is therefore invisible, and nothing that a reader uses is ever
-    rewritten. After ``compact_after`` upserts the current rows become a new full copy; ``read`` then no longer needs
-    the folders with lower numbers, and retention rules may expire them. There must be one writer at a time.
+    Each write goes to a new folder, such as ``changes/commit=N``, and counts only once Spark has left its ``_SUCCESS``
+    marker there. A stopped write is therefore invisible, and nothing that a reader uses is ever rewritten. After
+    ``compact_after`` upserts the changes become one folder under ``merged``, or if they are many a new copy under
+    ``full``, to which ``trim`` is applied. Retention rules may expire the ``superseded_folders``. With ``keep_start``,
+    the first copy lies under ``start`` and is never among them. There must be one writer at a time.
+
+    Full copies and merged changes are cut into buckets by the first key column and sorted by ``order``, by default the
+    key, so that a lookup skips most of them.
 
     The rows that were written last for a key stand. A table with one row per entity and period can name ``version``
     columns instead: the highest version then stands, so rows can be written in any order without reading the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str] = (), compact_after: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        compact_after: int = 24,
+        trim: Step = lambda rows: rows,
+        order: Sequence[str] = (),
+        keep_start: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.version = list(version)
         self.compact_after = compact_after
+        self._trim = trim
+        self._order = list(order or key)
+        self._keep_start = keep_start
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self._commits(FULL))
+        return bool(self._commits())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        stored = self._write(rows, FULL)
+        stored = self._write(rows, START if self._keep_start and not self.exists() else FULL)
         self._schema = stored.schema
         return stored
 
@@ -49,58 +72,100 @@ class KeyedTable:
         if not self.exists():
             return self.replace(rows)
         stored = self._write(rows, CHANGES)
-        if len(self._live_folders()[1]) >= self.compact_after:
-            self.replace(self.read())
+        full, *changes = self._live_commits()
+        if len(changes) >= self.compact_after:
+            full_size, *sizes = (stored_bytes(self.spark, self._folder(*commit)) for commit in [full, *changes])
+            if sum(sizes) < REWRITE_SHARE * full_size:
+                self._write(self._standing(self._scan(changes)), MERGED)
+            else:
+                self.replace(self._trim(self.read()))
         return stored
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows.
+    def read(self, narrow: Step = lambda rows: rows, touched: TouchedKeys | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose first key column is among ``touched``.
 
-        ``narrow`` keeps the keys of interest, by a filter or a join on key columns. It runs on the stored files before
-        versions are compared, so the other keys cost a scan and nothing more.
+        ``narrow`` keeps the keys of interest in any other way. It runs on the stored files before versions are
+        compared, so the other keys cost a scan and nothing more.
         """
-        full_folder, change_folders = self._live_folders()
-        full = self._read_full(full_folder)
-        if not change_folders:
-            return narrow(full).select(full.columns)
-
-        reader = self.spark.read.schema(StructType([*full.schema, StructField("commit", INT)]))
-        changes = reader.option("basePath", f"{self.path}/{CHANGES}").parquet(*change_folders)
+        full, *changes = self._live_commits()
+        if changes and self.version:
+            return self._standing(narrow(self._scan([full, *changes], touched)))
+        rows = narrow(self._scan([full], touched))
+        if changes:
+            changed = narrow(self._scan(changes, touched))
+            standing = self._standing(changed) if len(changes) > 1 else changed
+            rows = union_all([rows.join(changed, self.key, "left_anti"), standing])
+        return rows.select(self._row_schema().names)
+
+    def read_versions(self, touched: TouchedKeys | None = None) -> DataFrame:
+        """The current rows and some that they superseded, without the shuffle that tells them apart."""
+        return self._scan(self._live_commits(), touched).drop("commit")
+
+    def read_start(self) -> DataFrame:
+        """The rows that a table with ``keep_start`` was created with."""
+        return self._scan([(0, START)]).drop("commit")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read needs."""
+        needed = {(0, START), *self._live_commits()}
+        return [self._folder(*commit) for commit in self._commits() if commit not in needed]
+
+    def _standing(self, versions: DataFrame) -> DataFrame:
         if self.version:
-            versions = narrow(full.unionByName(changes.drop("commit")))
-            return clustered_newest(versions, self.key, self.version).select(full.columns)
-
-        changes = narrow(changes)
-        untouched = narrow(full).join(changes, self.key, "left_anti")
-        if len(change_folders) > 1:
-            last_commit = F.max("commit").over(Window.partitionBy(self.key))
-            changes = changes.withColumn("last_commit", last_commit).where("commit = last_commit")
-        return untouched.select(full.columns).unionByName(changes.select(full.columns))
-
-    def read_original(self) -> DataFrame:
-        """The rows that the table was created with, for as long as its first folder is retained."""
-        return self._read_full(self._folder(FULL, 0))
-
-    def _read_full(self, folder: str) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(folder).schema
-        return self.spark.read.schema(self._schema).parquet(folder)
+            return clustered_newest(versions, self.key, self.version).select(self._row_schema().names)
+        last_commit = F.max("commit").over(Window.partitionBy(self.key))
+        return versions.withColumn("last", last_commit).where("commit = last").select(self._row_schema().names)
+
+    def _scan(self, commits: Sequence[tuple[int, str]], touched: TouchedKeys | None = None) -> DataFrame:
+        """The rows of some commits, each with the number of its ``commit``."""
+        schema, parts = self._row_schema(), []
+        for number, kind in (commit for commit in commits if commit[1] != CHANGES):
+            folder = self._folder(number, kind)
+            rows = self.spark.read.schema(StructType([*schema, *BUCKET_COLUMNS])).parquet(folder)
+            for layout in find_paths(self.spark, f"{folder}/buckets=*") if touched else []:
+                rows = rows.where(touched.in_bucket("bucket", int(layout.rpartition("=")[2])))
+            parts.append(rows.select(*schema.names, F.lit(number).alias("commit")))
+        if changes := [self._folder(*commit) for commit in commits if commit[1] == CHANGES]:
+            reader = self.spark.read.schema(StructType([*schema, StructField("commit", INT)]))
+            parts.append(reader.option("basePath", f"{self.path}/{CHANGES}").parquet(*changes))
+        return touched.narrow(union_all(parts)) if touched else union_all(parts)
+
+    def _row_schema(self) -> StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(f"{self.path}/schema/{self._live_commits()[0][0]}").schema
+        return self._schema
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        folder = self._folder(kind, max(self._commits(FULL) + self._commits(CHANGES), default=-1) + 1)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _live_folders(self) -> tuple[str, list[str]]:
-        """The newest full copy and the changes made since."""
-        start = max(self._commits(FULL), default=None)
-        if start is None:
+        number = max((number for number, _ in self._commits()), default=-1) + 1
+        folder = self._folder(number, kind)
+        if kind == CHANGES:
+            writer = rows.sortWithinPartitions(*self._order).write
+        else:
+            # A partitioned write of no rows leaves no file from which to learn the columns.
+            rows.limit(0).write.parquet(f"{self.path}/schema/{number}", mode="overwrite")
+            count, entity = self._bucket_count(), self.key[0]
+            placed = {"buckets": F.lit(count), "bucket": F.pmod(F.hash(entity), count)}
+            bucketed = rows.repartition(count, entity).withColumns(placed)
+            writer = bucketed.sortWithinPartitions(*placed, *self._order).write.partitionBy(*placed)
+        writer.options(**LEAVE_MARKER).parquet(folder, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+    def _bucket_count(self) -> int:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(partitions, self.spark.sparkContext.defaultParallelism) if is_local(self.spark) else partitions
+
+    def _live_commits(self) -> list[tuple[int, str]]:
+        """The newest full copy, and after it the newest merged changes and the changes made since."""
+        live = []
+        for number, kind in self._commits():
+            live = [*{CHANGES: live, MERGED: live[:1]}.get(kind, []), (number, kind)]
+        if not live:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        changes = [self._folder(CHANGES, number) for number in self._commits(CHANGES) if number > start]
-        return self._folder(FULL, start), changes
+        return live
 
-    def _commits(self, kind: str) -> list[int]:
-        markers = find_paths(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
-        return [int(marker.split("/")[-2].removeprefix("commit=")) for marker in markers]
+    def _commits(self) -> list[tuple[int, str]]:
+        markers = [marker.split("/") for marker in find_paths(self.spark, f"{self._folder('*', '*')}/{MARKER}")]
+        return sorted((int(folder.removeprefix("commit=")), kind) for *_, kind, folder, _ in markers)
 
-    def _folder(self, kind: str, number: int | str) -> str:
+    def _folder(self, number: int | str, kind: str) -> str:
         return f"{self.path}/{kind}/commit={number}"

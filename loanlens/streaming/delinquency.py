@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loanlens.functions.credit import HIGH_RISK_DPD
 from loanlens.operators import feed
-from loanlens.operators.joins import among_few
+from loanlens.operators.joins import TouchedKeys
 from loanlens.schemas import FEED
 from loanlens.sources.keyed_table import KeyedTable
-from loanlens.streaming.job import BatchLog, StreamingJob
+from loanlens.streaming.job import StreamingJob
+from loanlens.workspace import together
+
+SECONDS_PER_DAY = 86_400
 
 
 class MonthlyTotals(StreamingJob):
@@ -39,20 +41,28 @@ class Alerts(StreamingJob):
     """Raises an alert whenever a facility crosses into serious delinquency.
 
     A report that arrives out of order can raise, change or overturn the alerts after it. All reports are therefore
-    stored, and each batch has the later reports of its facilities judged again.
+    stored, and each batch has the later reports of its facilities judged again. Of the days before its earliest report
+    it reads one report per facility, so its cost does not grow with the number of reports ever received.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = HIGH_RISK_DPD):
         super().__init__(spark, folder)
         self.threshold = threshold
-        report_schema = StructType([FEED.schema[column] for column in feed.REPORT_COLUMNS])
-        self.reports = BatchLog(spark, f"{folder}/reports", report_schema)
+        self.reports = KeyedTable(spark, f"{folder}/reports", ["facility_id", *FEED.key], order=["received_at"])
+        self.daily_reports = KeyedTable(spark, f"{folder}/daily_reports", feed.DAY_KEY, feed.RECENCY)
         self.verdicts = KeyedTable(spark, f"{folder}/alerts", FEED.key)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_reports = self.reports.append(feed.dpd_reports(batch).sortWithinPartitions("facility_id"), batch_id)
-        is_listed = among_few(new_reports, "facility_id")
-        reports = self.reports.read() if is_listed is None else self.reports.read().where(is_listed)
+        new_reports = self.reports.upsert(feed.dpd_reports(batch))
+        touched, (earliest,), _ = together(
+            self.spark,
+            lambda: TouchedKeys(new_reports, "facility_id"),
+            new_reports.agg(F.unix_seconds(F.min("received_at"))).first,
+            lambda: self.daily_reports.upsert(feed.daily_reports(new_reports)),
+        )
+        midnight = F.timestamp_seconds(F.lit((earliest or 0) // SECONDS_PER_DAY * SECONDS_PER_DAY))
+        settled = self.daily_reports.read_versions(touched).where(F.col("received_at") < midnight).drop("intake_date")
+        reports = self.reports.read_versions(touched).where(F.col("received_at") >= midnight).unionByName(settled)
         self.verdicts.upsert(feed.rejudge_alerts(reports, new_reports, self.threshold))
 
     def result(self) -> DataFrame:

@@ -8,33 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.modeling.training import load_model, with_score
 from loanlens.operators.features import current_features, with_proxy_label
+from loanlens.operators.feed import winning_records
 from loanlens.operators.history import snapshots
+from loanlens.operators.joins import TouchedKeys
 from loanlens.operators.reports import SCORE_COLUMNS
+from loanlens.operators.validation import POSITION_RULES, passes_all
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.streaming.history_store import RecentHistoryStore
-from loanlens.streaming.job import StreamingJob
+from loanlens.streaming.job import AccountsJob
 
 
-class FacilityStream(StreamingJob):
+class FacilityStream(AccountsJob):
     """Merges each batch into the recent history, and recomputes the rows of only those facilities that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame, table_name: str):
-        super().__init__(spark, folder)
-        self.accounts = accounts
+        super().__init__(spark, folder, accounts)
         self.history = RecentHistoryStore(spark, f"{folder}/recent_history")
         self.table = KeyedTable(spark, f"{folder}/{table_name}", ["facility_id"])
 
     @abstractmethod
-    def describe(self, histories: DataFrame) -> DataFrame:
-        """The table's row for each facility in ``histories``."""
+    def describe(self, touched: TouchedKeys | None = None) -> DataFrame:
+        """The table's row for each of the ``touched`` facilities that has a history, or for all that have one."""
 
     def start_from(self, positions: DataFrame) -> None:
         """Take over the accounts' clean history. It is safe to call before every start; only the first call counts."""
-        self.history.start_from(positions, self.accounts)
+        self.history.start_from(positions, self.accounts.read())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merged = self.history.merge(batch, self.accounts)
-        self.table.upsert(self.describe(self.history.read(touched=merged)))
+        touched = TouchedKeys(batch.where(passes_all(POSITION_RULES)), "facility_id")
+        self.history.merge(winning_records(batch, self.accounts.read(touched=touched)))
+        self.table.upsert(self.describe(touched))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -44,15 +47,15 @@ class LiveSnapshots(FacilityStream):
     """Every facility's newest period with its trailing features."""
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
-        super().__init__(spark, folder, accounts, "snapshots")
+        super().__init__(spark, folder, accounts.select("facility_id"), "snapshots")
 
-    def describe(self, histories: DataFrame) -> DataFrame:
-        return snapshots(histories)
+    def describe(self, touched: TouchedKeys | None = None) -> DataFrame:
+        return snapshots(self.history.read(touched))
 
     def start_from(self, positions: DataFrame) -> None:
         super().start_from(positions)
         if not self.table.exists():
-            self.table.replace(self.describe(self.history.read()))
+            self.table.replace(self.describe())
 
 
 class LiveScores(FacilityStream):
@@ -66,6 +69,6 @@ class LiveScores(FacilityStream):
     def model(self) -> PipelineModel:
         return load_model(self.model_path)
 
-    def describe(self, histories: DataFrame) -> DataFrame:
-        features = with_proxy_label(current_features(histories, self.accounts))
+    def describe(self, touched: TouchedKeys | None = None) -> DataFrame:
+        features = with_proxy_label(current_features(self.history.read(touched), self.accounts.read(touched=touched)))
         return with_score(self.model, features).select(*SCORE_COLUMNS)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import feed
+from loanlens.operators.dedup import clustered_newest
 from loanlens.operators.history import STANDARD_LOOKBACK, recent_periods
-from loanlens.operators.joins import among_few
+from loanlens.operators.joins import TouchedKeys
 from loanlens.schemas import TRANSACTIONS
 from loanlens.sources.keyed_table import KeyedTable
 
@@ -12,51 +13,62 @@ from loanlens.sources.keyed_table import KeyedTable
 class HistoryStore:
     """Valid transactions, each with the version of the feed record that last set it, if any.
 
-    A record replaces only an older version of its period. Records can therefore be merged in any order, in any
-    batches and any number of times, and a merge that was stopped is simply run again.
+    A record replaces only an older version of its period. ``feed.winning_records`` can therefore be merged in any order,
+    in any batches and any number of times, and a merge that was stopped is simply run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, TRANSACTIONS.key, feed.VERSION)
+    def __init__(self, table: KeyedTable):
+        self.table = table
 
     def start_from(self, positions: DataFrame, valid_facilities: DataFrame) -> None:
         """Store the positions of the valid facilities as the starting history, unless an earlier run has done so."""
         if not self.table.exists():
             self.table.replace(feed.without_version(positions.join(valid_facilities, "facility_id", "left_semi")))
 
-    def merge(self, records: DataFrame, valid_facilities: DataFrame) -> DataFrame:
-        """Insert or replace the periods of the acceptable records, and return the newest record of each such period."""
-        return self.table.upsert(feed.winning_records(records, valid_facilities))
+    def unseen(self, winners: DataFrame) -> DataFrame:
+        """The winners that beat the stored version of their period. Merging the others would change nothing."""
+        return feed.newer_than(winners, self._from_feed())
+
+    def merge(self, winners: DataFrame) -> None:
+        """Insert or replace the periods of the winners."""
+        self.table.upsert(winners)
 
-    def read(self, touched: DataFrame | None = None) -> DataFrame:
-        """The merged history: all of it, or that of the facilities that occur in ``touched``."""
-        if touched is None:
-            return self.table.read().select(TRANSACTIONS.columns)
-        is_listed = among_few(touched, "facility_id")
-        facility_ids = touched.select("facility_id").distinct()
+    def read(self, touched: TouchedKeys | None = None, winners: DataFrame | None = None) -> DataFrame:
+        """The merged history of all facilities or of the ``touched`` ones, as it will be once ``winners`` are merged."""
+        if winners is None:
+            return self.table.read(touched=touched).select(TRANSACTIONS.columns)
+        versions = self.table.read_versions(touched).unionByName(winners)
+        return clustered_newest(versions, TRANSACTIONS.key, feed.VERSION).select(TRANSACTIONS.columns)
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows.join(facility_ids, "facility_id") if is_listed is None else rows.where(is_listed)
+    def _from_feed(self) -> DataFrame:
+        # Parquet's null counts let this filter skip the starting history unread.
+        return self.table.read(lambda rows: rows.where("record_id IS NOT NULL"))
 
-        return self.table.read(narrow).select(TRANSACTIONS.columns)
 
-    def read_start(self) -> DataFrame:
-        """The history as it was before any record was merged."""
-        return self.table.read_original().select(TRANSACTIONS.columns)
+class WholeHistoryStore(HistoryStore):
+    """Every period, and apart from them the history as it was before any record was merged."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(KeyedTable(spark, path, TRANSACTIONS.key, feed.VERSION, keep_start=True))
 
     def changes(self) -> DataFrame:
         """All stored rows, each marked as inserted, updated or unchanged against the starting history."""
-        # Parquet's null counts let this filter skip the starting history unread.
-        from_feed = self.table.read(lambda rows: rows.where("record_id IS NOT NULL"))
-        return feed.apply_records(self.read_start(), from_feed)
+        return feed.apply_records(self.table.read_start(), self._from_feed())
 
 
 class RecentHistoryStore(HistoryStore):
     """As much of the history as snapshots need.
 
-    Periods are never deleted, so one that has left the look-back can never return to it. Of the starting history,
-    only each facility's last few periods are therefore kept.
+    Periods are never deleted, so one that has left the look-back can never return to it. At the start and whenever the
+    table is rewritten, only each facility's last few periods are therefore kept.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(KeyedTable(spark, path, TRANSACTIONS.key, feed.VERSION, trim=_within_lookback))
+
     def start_from(self, positions: DataFrame, valid_facilities: DataFrame) -> None:
-        super().start_from(recent_periods(positions, STANDARD_LOOKBACK.periods), valid_facilities)
+        super().start_from(_within_lookback(positions), valid_facilities)
+
+
+def _within_lookback(positions: DataFrame) -> DataFrame:
+    return recent_periods(positions, STANDARD_LOOKBACK.periods)

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructField, StructType
 from loanlens.operators import feed
 from loanlens.operators.dedup import drop_redeliveries
 from loanlens.operators.frames import union_all
+from loanlens.operators.joins import TouchedKeys
 from loanlens.operators.validation import STANDALONE_TRANSACTION_RULES, judge
 from loanlens.schemas import FEED, TEXT, TRANSACTIONS
 from loanlens.sources.keyed_table import KeyedTable
-from loanlens.streaming.job import BatchLog, StreamingJob
+from loanlens.streaming.job import AccountsJob, BatchLog, StreamingJob
 from loanlens.workspace import concurrently, persisted
 
 REASONS = StructField("reasons", TEXT)
@@ -42,12 +43,11 @@ class FileIngest(StreamingJob):
         )
 
 
-class FeedValidation(StreamingJob):
+class FeedValidation(AccountsJob):
     """Routes each feed record once, however often it is delivered: to the accepted table or to the quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, valid_facilities: DataFrame):
-        super().__init__(spark, folder)
-        self.valid_facilities = valid_facilities
+        super().__init__(spark, folder, valid_facilities.select("facility_id"))
         self.accepted = BatchLog(spark, f"{folder}/accepted", FEED.schema)
         self.quarantined = BatchLog(spark, f"{folder}/quarantine", FEED.schema.add(REASONS))
 
@@ -56,7 +56,8 @@ class FeedValidation(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
-            _route(feed.judge_records(batch, self.valid_facilities), batch_id, self.accepted, self.quarantined)
+            valid_facilities = self.accounts.read(touched=TouchedKeys(batch, "facility_id"))
+            _route(feed.judge_records(batch, valid_facilities), batch_id, self.accepted, self.quarantined)
 
     def result(self) -> DataFrame:
         """The rows of both tables, with their ``status`` and ``reasons``."""

@@ -1,46 +1,73 @@
 """Running an archive through a streaming job, to backfill its tables or to rebuild them.
 
-The archive lands in waves, and after each wave the job is resumed, catches up and stops, as under a scheduler.
+The archive lands in waves in the job's own folder, and after each wave the job is resumed, catches up and stops, as
+under a scheduler. A wave has a fixed name and lands once, so a stopped or finished replay can be called again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.schemas import FEED, TableSpec
+from loanlens.schemas import CSV_LINES, FEED, TableSpec
 from loanlens.sources.deliveries import unpack_deliveries, watch_deliveries
+from loanlens.sources.landing import watch_feed
 from loanlens.streaming.job import StreamingJob
-from loanlens.workspace import new_folder
+from loanlens.workspace import LEAVE_MARKER, MARKER, find_paths
 
 WAVES = 3
 
 
-def watch_feed(spark: SparkSession, landing_dir: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of feed records in a folder, as a stream."""
-    reader = spark.readStream.schema(FEED.schema)
-    return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(landing_dir)
-
-
 def replay_feed(archive: DataFrame, job: StreamingJob, waves: int = WAVES) -> DataFrame:
     """Feed a job from a Parquet table of records and return its result.
 
     Each wave takes the next stretch of every file, so the records keep the order in which they were stored.
     """
-    landing_dir = new_folder(job.spark, "landing")
     position = F.col("_metadata.row_index")
-    wave_length = (archive.agg(F.max(position)).first()[0] or 0) // waves + 1
-    for first in range(0, waves * wave_length, wave_length):
-        wave = archive.where(position.between(first, first + wave_length - 1))
-        wave.select(FEED.columns).write.parquet(landing_dir, mode="append")
-        job.catch_up(watch_feed(job.spark, landing_dir))
-    return job.result()
+    last, fingerprint = archive.agg(F.max(position), _fingerprint(position, *FEED.key)).first()
+    length = (last or 0) // waves + 1
+    return _replay(
+        job,
+        fingerprint,
+        [archive.where(position.between(first, first + length - 1)) for first in range(0, waves * length, length)],
+        lambda wave, folder: wave.select(FEED.columns).write.options(**LEAVE_MARKER).parquet(folder, mode="overwrite"),
+        lambda landing_dir: watch_feed(job.spark, landing_dir),
+    )
 
 
 def replay_deliveries(lines: DataFrame, spec: TableSpec, job: StreamingJob) -> DataFrame:
     """Feed a job one table's files from an archive of lines, the first delivery ahead of the rest."""
-    landing_dir = new_folder(job.spark, "landing")
     files = lines.where(F.col("file_name") == spec.file_name)
-    is_first = F.col("delivery") == files.agg(F.min("delivery")).first()[0]
-    for wave in (files.where(is_first), files.where(~is_first)):
-        unpack_deliveries(wave, landing_dir)
-        job.catch_up(watch_deliveries(job.spark, landing_dir, spec))
+    first, fingerprint = files.agg(F.min("delivery"), _fingerprint("delivery", *CSV_LINES.key)).first()
+    return _replay(
+        job,
+        fingerprint,
+        [files.where(F.col("delivery") == first), files.where(F.col("delivery") != first)],
+        lambda wave, folder: unpack_deliveries(wave, folder, mode="overwrite"),
+        lambda landing_dir: watch_deliveries(job.spark, f"{landing_dir}/*", spec),
+    )
+
+
+def _replay(
+    job: StreamingJob,
+    fingerprint: str,
+    waves: Sequence[DataFrame],
+    land: Callable[[DataFrame, str], None],
+    watch: Callable[[str], DataFrame],
+) -> DataFrame:
+    """The job runs only while no wave is half written: a wave without its marker is written again first."""
+    landing_dir, ending = f"{job.folder}/landing", f"-of-{len(waves)}-{fingerprint}"
+    if not all(folder.endswith(ending) for folder in find_paths(job.spark, f"{landing_dir}/wave-*")):
+        raise ValueError(f"{job.folder} holds the replay of another archive")
+    for number, wave in enumerate(waves, 1):
+        folder = f"{landing_dir}/wave-{number}{ending}"
+        is_new = not find_paths(job.spark, f"{folder}/{MARKER}")
+        if is_new:
+            land(wave, folder)
+        if is_new or number == len(waves):
+            job.catch_up(watch(landing_dir))
     return job.result()
+
+
+def _fingerprint(*identity: Column | str) -> Column:
+    return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*identity))))

@@ -24,6 +24,11 @@ def shuffled_rows(operators: list[JavaObject]) -> list[int]:
     return [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in named(operators, "Exchange")]
 
 
+def scanned_rows(operators: list[JavaObject]) -> int:
+    """How many rows the file scans of a finished plan have read."""
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in named(operators, "Scan parquet"))
+
+
 def _operators(operator: JavaObject) -> Iterator[JavaObject]:
     yield operator
     name = operator.nodeName()

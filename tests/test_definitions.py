@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what its SQL says: on a sample book, on odd rows, and on no rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -32,8 +33,10 @@ WITHOUT_SQL = {
     "approx_auc_ks",
     "approx_key_profile",
     "approx_utilization_quantiles",
+    "calibrate_scores",
     "class_probabilities",
     "compare_models",
+    "credit_value_at_risk",
     "cross_validate_models",
     "default_before_cure",
     "default_odds_ratios",
@@ -45,9 +48,11 @@ WITHOUT_SQL = {
     "predictor_drift",
     "predictor_importance",
     "random_forest",
+    "report_stored_run",
     "score_explanations",
     "score_facilities",
     "score_whole_book",
+    "select_model",
     "stream_score_updates",
     "walk_forward_backtest",
 }
@@ -71,6 +76,7 @@ def results(request, spark, large_cluster, awkward_dir):
     yield {
         (case["name"], case["book"]): pool.submit(run, case["name"], request.getfixturevalue(case["book"]))
         for case in selected
+        if case["book"] != "small_dir" or os.environ.get("TEST_DATA_DIR")
     }
     pool.shutdown(cancel_futures=True)
 

@@ -102,12 +102,17 @@ def test_a_cell_is_read_only_in_its_types_exact_form(check, data_type, readable,
 
 
 def test_commas_inside_quotes_separate_nothing(check):
-    check("line string", cells.cell_count("line"), {"a": 1, ",,": 3, '"a,b",c': 2, '"say ""a,b""","",x': 3})
+    first_three = F.array(*[cells.cell_text(cells.split_cells("line", 3), position) for position in range(3)])
+    lines = {
+        "a": ["a", None, None],
+        ",,": ["", "", ""],
+        '"a,b",c': ["a,b", "c", None],
+        '"say ""a,b""","",x,y': ['say "a,b"', "", "x"],
+        '5" pipe,",z': ['5" pipe', '"', "z"],
+    }
+    check("line string", first_three, lines)
 
 
 def test_dense_and_sparse_vectors_are_read_alike(spark):
     rows = spark.createDataFrame([(Vectors.dense([0.0, 1.0]),), (Vectors.sparse(2, {1: 1.0}),)], ["probability"])
-    non_zero = F.filter(vectors.stored_slots("probability"), lambda slot: slot["value"] != 0)
-    assert [tuple(row) for row in rows.select(vectors.positive_probability(), non_zero).collect()] == [
-        (1.0, [(1, 1.0)])
-    ] * 2
+    assert rows.select(vectors.positive_probability()).collect() == [(1.0,)] * 2

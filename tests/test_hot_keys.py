@@ -125,6 +125,7 @@ def test_only_a_few_keys_are_listed(spark):
     rows = spark.range(10)
     assert rows.where(among_few(spark.range(3), "id", at_most=3)).count() == 3
     assert rows.where(among_few(spark.range(0), "id")).count() == 0
+    assert rows.where(among_few(spark.range(999).selectExpr("id % 2 AS id"), "id", at_most=3)).count() == 2
     assert among_few(spark.range(4), "id", at_most=3) is None
 
 

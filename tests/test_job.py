@@ -1,5 +1,6 @@
 """The whole job on delivered CSV files, through the library and through the command line."""
 
+import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -10,8 +11,10 @@ from loanlens import cli
 from loanlens.modeling.training import FOREST, REGRESSION
 from loanlens.operators.features import FEATURE_COLUMNS
 from loanlens.plans.catalog import all_queries
-from loanlens.plans.job import JobOptions, portfolio_job, run_job
+from loanlens.plans.job import JobOptions, portfolio_job, report_stored_run, run_job
+from loanlens.plans.stored_run import REPORTS, StoredRun
 from loanlens.schemas import BOOK_TABLES
+from loanlens.workspace import concurrently, find_paths, shared_root
 from tests.books import borrower, facility, position, write_csv_file
 from tests.compare import assert_same_rows, expected
 
@@ -81,6 +84,37 @@ def test_a_saved_forest_scores_a_later_run_without_fitting(spark, tmp_path):
     assert_same_rows(scores, spark.read.parquet(str(tmp_path / "first" / "scored_portfolio")).select(scores.columns))
 
 
+def test_a_finished_run_leaves_no_copy_of_its_input_and_is_reported_on_without_it(spark, tmp_path):
+    def scratch() -> list[str]:
+        return find_paths(spark, f"{shared_root(spark)}/loanlens/*")
+
+    before, output, long_tier = scratch(), str(tmp_path / "out"), "t" * 2000
+    run_job(spark, deliver(tmp_path / "in", long_tier, faulty=True), output, JobOptions(whole_book=True))
+    assert scratch() == before
+    shutil.rmtree(tmp_path / "in")
+
+    cli.main(["report", "overview", output, "--save", str(tmp_path / "report")])
+    rates = pytest.approx(1 / 3), pytest.approx(1 / 3, abs=0.05), 0.5
+    assert spark.read.parquet(str(tmp_path / "report")).orderBy("risk_tier").collect() == [
+        ("all", None, 60, 60, 20, *rates, 40, 0, 0, 0, 20, 3),
+        *[("tier", tier, 30, 30, 10, *rates, 20, 0, 0, 0, 10, None) for tier in ("Subprime", long_tier)],
+    ]
+    sizes = dict(zip(REPORTS, concurrently(spark, lambda name: StoredRun(spark, output).report(name).count(), REPORTS)))
+    assert (sizes["tier_breakdown"], sizes["tier_bucket_matrix"], sizes["watchlist"]) == (2, 2, FACILITY_COUNT)
+
+
+def test_the_report_on_an_empty_run_has_just_the_books_row(spark, empty_dir):
+    assert report_stored_run(spark, empty_dir).collect() == [("all", None, 0, 0, 0, None, None, None, *[0] * 6)]
+
+
+def test_a_book_without_training_rows_saves_no_model(spark, tmp_path):
+    for spec in BOOK_TABLES:
+        write_csv_file(tmp_path / "in", spec, [])
+    with pytest.raises(ValueError, match="no training rows"):
+        run_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), JobOptions(save_model_to=str(tmp_path / "model")))
+    assert not (tmp_path / "model").exists()
+
+
 def test_an_unknown_stage_is_refused():
     with pytest.raises(ValueError, match="stop_after"):
         JobOptions(stop_after="lunch")

@@ -142,3 +142,16 @@ def test_odd_rows_lose_no_facility(spark, awkward_dir):
     for scored in concurrently(spark, lambda query: query(spark, awkward_dir).toArrow().to_pandas(), queries):
         assert sorted(scored.facility_id) == sorted(held_out.facility_id)
         assert scored.risk_score.between(0, 1).all()
+
+
+def test_the_selected_model_is_saved_and_ranks_held_out_facilities_well(spark, medium_dir, tmp_path):
+    rows = models.select_model(spark, medium_dir, str(tmp_path)).collect()
+    (winner,) = [row for row in rows if row.selected]
+    assert {row.candidate for row in rows} == {"forest_4", "forest_6", "forest_8", "regression"}
+    assert winner.validation_auc == max(row.validation_auc for row in rows) and winner.test_auc > 0.8
+    assert (tmp_path / "model" / "metadata").is_dir()
+
+
+def test_without_rows_the_first_candidate_is_selected(spark, empty_dir):
+    first, *others = sorted(models.select_model(spark, empty_dir).collect())
+    assert first == ("forest_4", 0, 0, 0, None, True, None) and not any(row.selected for row in others)

@@ -64,6 +64,49 @@ class TestEncoder:
         with pytest.raises(ValueError, match="too many"):
             encoding.fit_encoder(examples)
 
+    def test_slots_as_rows_equal_the_vectors_and_know_no_limit(self, examples, monkeypatch):
+        rows = splits.with_holdout_split(examples)
+        vectors = encoding.fit_encoder(splits.training_rows(rows)).transform(rows).collect()
+        wanted = {(row.facility_id, slot): x for row in vectors for slot, x in enumerate(row.features.toArray()) if x}
+        monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
+        assert {row[:2]: row.value for row in encoding.non_zero_slots(rows).collect()} == pytest.approx(wanted)
+
+
+def test_a_bound_on_training_rows_leaves_the_encoder_and_the_scoring_whole(examples):
+    bounded = training.fit_models(examples, {"model": training.regression()}, max_training_rows=100)["model"]
+    assert 70 < bounded.stages[-1].summary.predictions.count() < 130
+    assert bounded.stages[0].getStatement() == encoding.fit_encoder(examples).stages[0].getStatement()
+    assert training.with_score(bounded, examples).dropna(subset="risk_score").count() == 400
+
+
+def test_a_fit_without_rows_cannot_replace_a_saved_model(examples, forest, tmp_path):
+    training.save_model(forest, str(tmp_path))
+    with pytest.raises(ValueError, match="must not replace"):
+        training.save_model(training.fit_model(examples.limit(0), training.decision_tree()), str(tmp_path))
+    assert training.load_model(str(tmp_path)).stages[-1].getNumTrees == 10
+
+
+def test_the_best_candidate_on_the_validation_fold_is_refitted_and_a_tie_goes_by_name(examples):
+    rows = splits.with_fold(splits.with_holdout_split(examples), 4)
+    depths = {"a_constant": 0, "b_stump": 1, "c_stump": 1}
+    candidates = {name: DecisionTreeClassifier(maxDepth=depth) for name, depth in depths.items()}
+    report, winner = evaluation.choose_model(rows, candidates)
+
+    def auc(model, tested) -> float:
+        return brute_force_auc(*zip(*training.with_score(model, tested).select("risk_score", "label").collect()))
+
+    train, held_out = splits.training_rows(rows), splits.held_out_rows(rows)
+    fitting, validating = train.where("fold > 0"), train.where("fold = 0")
+    sizes = fitting.count(), validating.count(), held_out.count()
+    on_validation = pytest.approx(auc(training.fit_model(fitting, candidates["b_stump"]), validating))
+    refitted = training.fit_model(train, candidates["b_stump"])
+    assert sorted(report.collect()) == [
+        ("a_constant", *sizes, 0.5, False, None),
+        ("b_stump", *sizes, on_validation, True, pytest.approx(auc(refitted, held_out))),
+        ("c_stump", *sizes, on_validation, False, None),
+    ]
+    assert_same_rows(training.with_score(winner, examples), training.with_score(refitted, examples))
+
 
 def test_the_same_rows_give_the_same_forest_under_any_partitioning(examples, forest):
     reshuffled = training.fit_model(examples.repartition(5), training.forest().setNumTrees(10))

@@ -19,6 +19,7 @@ HISTORY_QUERIES = [
     payments.dpd_from_payments,
     payments.exposure_roll_forward,
     payments.schedule_reconciliation,
+    portfolio.portfolio_kpis,
     portfolio.roll_rate_matrix,
     portfolio.vintage_curves,
     portfolio.delinquency_trend,

@@ -16,12 +16,12 @@ from loanlens.plans.common import load_book
 from loanlens.schemas import FEED, TRANSACTIONS
 from loanlens.sources.deliveries import watch_deliveries
 from loanlens.sources.keyed_table import KeyedTable
+from loanlens.sources.landing import watch_feed
 from loanlens.streaming.delinquency import Alerts, MonthlyTotals
 from loanlens.streaming.facilities import LiveSnapshots
 from loanlens.streaming.intake import FeedValidation, FileIngest, IntakeMonitor
 from loanlens.streaming.job import BatchLog
-from loanlens.streaming.replay import watch_feed
-from loanlens.workspace import stage
+from loanlens.workspace import stage, staging
 from tests.books import AwkwardBook, arrow_table, period, position, record, write_csv_file, write_data_dir
 from tests.compare import assert_same_rows, expected
 
@@ -110,6 +110,13 @@ def test_a_late_report_overturns_the_alert_after_it(spark, tmp_path):
     assert run_batches(spark, job, landing, late).select("record_id", "previous_dpd").collect() == [(2, 30)]
 
 
+def test_the_report_in_force_carries_over_from_earlier_days(spark, tmp_path):
+    earlier = [record(1, 1, position(2, dpd=70)), record(2, 2, position(3, dpd=10)), record(3, 30, position(1, dpd=99))]
+    later = [record(4, 96, position(4, dpd=60))]
+    alerts = run_batches(spark, Alerts(spark, str(tmp_path / "job")), tmp_path / "landing", earlier, later)
+    assert sorted(alerts.select("record_id", "previous_dpd").collect()) == [(1, None), (4, 10)]
+
+
 def test_a_correction_empties_the_cell_that_it_leaves(spark, tmp_path):
     first, correction = [record(1, 1, position(0, dpd=45, exposure=1e20))], [record(2, 2, position(0, exposure=0.1))]
     totals = run_batches(spark, MonthlyTotals(spark, str(tmp_path / "job")), tmp_path / "landing", first, correction)
@@ -149,8 +156,31 @@ def test_a_stopped_merge_can_be_run_again_and_again(spark, tmp_path, book, fail_
     fail_after_next_write()
     with pytest.raises(OSError, match="stopped by the test"):
         query(spark, data_dir, str(tmp_path))
-    for _ in range(2):
-        assert_same_rows(query(spark, data_dir, str(tmp_path)), expected(sql, data_dir))
+    assert_same_rows(query(spark, data_dir, str(tmp_path)), expected(sql, data_dir))
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(query(spark, data_dir, str(tmp_path)), expected(sql, data_dir))
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(refresh.upsert_transactions, "history_changes"), (refresh.refresh_feature_table, "refreshed_features")],
+)
+def test_a_later_run_applies_what_the_feed_has_gained_however_late(spark, tmp_path, book, query, sql):
+    tables = AwkwardBook(seed=11, size=60).tables()
+    query(spark, write_data_dir(tmp_path / "earlier", tables | {FEED.name: book[1][::2]}), str(tmp_path / "out"))
+    assert_same_rows(query(spark, book[0], str(tmp_path / "out")), expected(sql, book[0]))
+
+
+def test_a_running_stream_needs_nothing_from_the_scratch_folder(spark, tmp_path, book):
+    data_dir, records, accounts, _ = book
+    with staging(spark) as keep:
+        job = FeedValidation(spark, str(tmp_path / "job"), keep(accounts))
+        query = job.start(watch_feed(spark, land(tmp_path / "landing", [])))
+    Path(land(tmp_path / "incoming", records), "0.parquet").rename(tmp_path / "landing" / "1.parquet")
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(job.result(), expected("routed_records", data_dir))
 
 
 def test_streamed_scores_equal_those_of_one_batch_with_the_saved_model(spark, tmp_path, book):
