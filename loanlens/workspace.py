@@ -5,11 +5,13 @@ executor loses no data. A scratch folder is deleted by the block that made it. W
 to stay, so give the folder a retention rule as well.
 """
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +34,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where the session itself did."""
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    paths = list(filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)))
+    if is_local(spark) and root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without one, and then gets a temporary folder."""
     context = spark.sparkContext
