@@ -20,7 +20,7 @@ from loanlens.llm.substring_dedup import remove_repeats
 from loanlens.llm.token_files import read_tokens, tokenize, write_tokens
 from loanlens.llm.toxicity import SeverityModel, fit_severity, score_toxicity
 from loanlens.llm.url_filter import ALLOW, BLOCK, judge_urls
-from loanlens.workspace import new_folder
+from loanlens.workspace import expose_library, new_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -29,6 +29,8 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, in a session whose workers can run the operators on it."""
+    expose_library(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
