@@ -4,8 +4,8 @@ A service that logs the whole history with every request stores each conversatio
 every prefix of every conversation, and an anti-join keeps the conversations that are no prefix of another. Only hashes
 are shuffled for that, and the texts once, for rendering.
 
-A conversation is handled in parts of a bounded range of turn numbers. The hash of a prefix is the exclusive or of a hash
-of each turn with its position, so a part needs only the length and the hash of the parts before it.
+A conversation is handled in parts of a bounded range of turn numbers. The hash of a prefix is the exclusive or of a
+hash of each turn with its position, so a part needs only the length and the hash of the parts before it.
 """
 
 from collections.abc import Sequence

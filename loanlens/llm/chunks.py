@@ -26,7 +26,7 @@ CACHE_BYTES = 48 << 20
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-PROBE = "A  probe's 1234 words.\n\nLines!\r\n\t- and (é  中) \n"
+PROBE = "A  probe's 1234 words.\n\nLines!\r\n\t- and (é\u00a0 中) \n"
 
 
 class ChunkCache:

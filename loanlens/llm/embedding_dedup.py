@@ -94,7 +94,7 @@ def near_duplicate_vectors(
 
 
 def spherical_kmeans(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Unit centroids for the unit rows of ``sample``, starting from its first rows. An empty cell keeps its centroid."""
+    """Unit centroids for the unit rows of ``sample``, starting from its first rows. An empty cell stays put."""
     centroids = sample[:n_cells].copy()
     for _ in range(LLOYD_STEPS):
         sums = np.zeros_like(centroids)

@@ -38,7 +38,7 @@ class Prototypes:
 
 
 def trigram_weights(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The distinct trigrams of each text, packed into integers, and their weights. Any gap between letters is a space."""
+    """The distinct trigrams of each text, as integers, and their weights. Any gap between letters is a space."""
     letters = folded_characters(texts, "L")
     edges = np.repeat(letters.offsets, 2)[1:-1]
     padded = Ragged.from_lengths(np.insert(letters.values, edges, SPACE), letters.lengths + 2)

@@ -105,7 +105,7 @@ def fit_severity(
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5, text_col: str = "text") -> DataFrame:
-    """Add the expected ``severity``, the median ``grade``, ``toxic_probability`` of any grade above zero, and ``toxic``.
+    """Add the expected ``severity``, the median ``grade``, ``toxic_probability`` of a grade above zero, and ``toxic``.
 
     ``toxic`` is whether that probability exceeds ``cutoff``. A null or empty text scores as any text without markers,
     the lowest there is. Long texts are read whole, and each row is judged alone.

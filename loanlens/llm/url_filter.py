@@ -41,7 +41,7 @@ class Vocabulary:
     min_soft_weight: float = 1.0
 
     def weigh(self, urls: pa.Array) -> pa.StructArray:
-        """For each address: its distinct strict and soft terms counted, the weight of the soft ones, and all of them."""
+        """For each address: how many strict and soft terms it has, what the soft ones weigh, and the terms."""
         rows = []
         for url in urls.to_pylist():
             terms = self.terms_in(url or "")
@@ -77,9 +77,9 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` if any, ``verdict``, and the evidence of ``Vocabulary.weigh``.
 
-    ``rules`` maps a host and a path, such as ``example.net/en/``, to ``allow`` or ``block``. A rule fits its host and all
-    subdomains if the address's path starts with its own. The longest that fits decides, and of two as long the one with
-    the longer host. Without one, the vocabulary decides on the whole address.
+    ``rules`` maps a host and a path, such as ``example.net/en/``, to ``allow`` or ``block``. A rule fits its host and
+    all subdomains if the address's path starts with its own. The longest that fits decides, and of two as long the one
+    with the longer host. Without one, the vocabulary decides on the whole address.
 
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the path goes
     on to ``?`` or ``#``. Both are empty for a null address or one without ``://``, and a null address is allowed. Each
@@ -90,7 +90,8 @@ def judge_urls(
         raise ValueError(f"a rule must say {ALLOW} or {BLOCK}")
     url, parts = valid_text(url_col), "://([^/?#]*)([^?#]*)"
     host, path = (F.coalesce(F.regexp_extract(url, parts, group), F.lit("")) for group in (1, 2))
-    located = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    located = pages.withColumns({"host": host, "path": path})
     fitting = _longest_fitting(rules, F.col("host"), F.col("path"))
     ruled = located.withColumns({"rule": fitting["rule"], "verdict": fitting["verdict"]})
 

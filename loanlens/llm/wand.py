@@ -35,7 +35,8 @@ class BlockMaxIndex:
 
         self._block_offsets = run_offsets(self._keys // block_entries)
         self._block_max = Ragged(self._weights, self._block_offsets).reduce(np.maximum)
-        block_terms, self._block_range = np.divmod(self._keys[self._block_offsets[:-1]] // block_entries, self._n_ranges)
+        block_keys = self._keys[self._block_offsets[:-1]] // block_entries
+        block_terms, self._block_range = np.divmod(block_keys, self._n_ranges)
         self._term_offsets = run_offsets(block_terms)
 
     def look_up(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +46,7 @@ class BlockMaxIndex:
         return likely[found], numbers[found].astype(np.int32)
 
     def search(self, queries: Ragged, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, entry and score of every pair that reaches ``threshold``. A query is a row of distinct term numbers."""
+        """Query, entry and score of every pair that reaches ``threshold``. A query holds distinct term numbers."""
         needed = max(int(threshold * WEIGHT_UNIT), 1)
         n_blocks = queries.with_values(self._term_offsets[queries.values + 1] - self._term_offsets[queries.values])
         hits = [np.empty((3, 0), np.int64)]

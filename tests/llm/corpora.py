@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r", "one", "\x00", "a\x1cb c d", "İstanbul ΟΔΟΣ 中文 🙂", "x" * 70_000]
+ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r", "one", "\x00", "a\x1cb\u00a0c\u2003d", "İstanbul ΟΔΟΣ 中文 🙂", "x" * 70_000]
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -90,4 +90,5 @@ def jaccard_components(texts: Sequence[str | None]) -> list[int]:
     def is_link(left: set, right: set) -> bool:
         return bool(left) and 7 * len(left & right) >= 3 * (len(left) + len(right))
 
-    return smallest_linked(len(sets), [(a, b) for a, b in combinations(range(len(sets)), 2) if is_link(sets[a], sets[b])])
+    pairs = combinations(range(len(sets)), 2)
+    return smallest_linked(len(sets), [(left, right) for left, right in pairs if is_link(sets[left], sets[right])])

@@ -18,11 +18,11 @@ from loanlens.llm.queries import TOKENIZER, read_table, token_digests
 from loanlens.llm.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, table
 
-FRAGMENTS = [*"aAeéß'’s1²!. \n\t\x1c\x85  　́ΣİK中🙂", "<|endoftext|>", "<|startoftext|>", "<|", "'ll", "the"]
+FRAGMENTS = [*"aAeéß'’s1²!. \n\t\x1c\x85\u00a0\u2003\u3000\u0301ΣİK中🙂", "<|endoftext|>", "<|startoftext|>", "<|", "'ll", "the"]
 TRICKY = [
     *ODD_TEXTS,
     "It's 2024: they'LL say “hello”…<|endoftext|>x<|ENDOFTEXT|> <|startoftext|>",
-    "café ́ aaaaaaa bbbbbbbb !!!!!!!!!",
+    "cafe\u0301 \u0301 aaaaaaa bbbbbbbb !!!!!!!!!",
     "".join(Prose(3).words(3000)),
     Prose(3).text(5000),
 ]
@@ -104,7 +104,7 @@ def test_null_and_unknown_ids_are_skipped(spark, tokenizer_path):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tokenizer_path):
     # The middle byte is corrupted on purpose.
     docs = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    (ids,), _ = library_round_trip(Tokenizer.from_file(tokenizer_path), ["a�b"])
+    (ids,), _ = library_round_trip(Tokenizer.from_file(tokenizer_path), ["a\ufffdb"])
     assert bpe.encode(docs, tokenizer_path).select("token_ids").first()[0] == ids
 
 

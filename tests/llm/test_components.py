@@ -31,7 +31,8 @@ def test_hot_and_cold_keys_find_their_rows(large_cluster, monkeypatch, how):
     monkeypatch.setattr(lookups, "HOT_KEYS", 2)
     rows = table(large_cluster, enumerate([0] * 50 + [1] * 30 + [2] * 5 + [3, 4]), "n long, key long")
     lookup = table(large_cluster, [(0, "a"), (2, "b"), (3, "c"), (9, "d")], "key long, value string")
-    assert sorted(lookups.join_spread(rows, lookup, "key", how).collect()) == sorted(rows.join(lookup, "key", how).collect())
+    spread = lookups.join_spread(rows, lookup, "key", how)
+    assert sorted(spread.collect()) == sorted(rows.join(lookup, "key", how).collect())
 
 
 @pytest.mark.parametrize("at_most, broadcasts", [(2, True), (1, False)])

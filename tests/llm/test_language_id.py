@@ -65,7 +65,7 @@ def test_the_whole_text_decides_and_not_its_start(spark, prototypes):
 
 
 def test_texts_without_letters_are_undetermined_and_copies_score_alike(spark, prototypes):
-    texts = [None, "", " ", "12 ½ … 🙂 ́", "中", "Ab", "ab"]
+    texts = [None, "", " ", "12 ½ … 🙂 \u0301", "中", "Ab", "ab"]
     rows = by_id(identify_language(documents(spark, texts).withColumn("score", F.lit("old")), prototypes))
     assert [(row.lang_pred, row.score) for row in rows[:4]] == [("und", 0.0)] * 4
     assert rows[4].lang_pred in LANGUAGES and rows[5][2:] == rows[6][2:]
