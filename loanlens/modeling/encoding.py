@@ -33,7 +33,7 @@ NUMERIC_PREDICTORS = (
 )
 PREDICTORS = CATEGORICAL_PREDICTORS + NUMERIC_PREDICTORS
 
-# The categories become part of a model, which every task receives. The session setting that bounds them, and its default.
+# Categories become part of a model, which every task receives. The setting that bounds them, and its default.
 MAX_CATEGORIES_SETTING, MAX_CATEGORIES = "spark.loanlens.maxCategories", 100_000
 
 
@@ -127,8 +127,9 @@ def non_zero_slots(split_rows: DataFrame) -> DataFrame:
     name = F.concat_ws("=", "column_name", "category").alias("name")
     starts = [F.when(F.col("column_name") == column, at) for column, at in zip(CATEGORICAL_PREDICTORS, block_starts)]
     slots = known.select(name, (F.coalesce(*starts) + F.col("category_index")).alias("slot"))
-    values = _category_values(split_rows, "facility_id").where("category IS NOT NULL").select("*", name).drop("category")
-    ones = left_join_salted(values, slots, "name", spread_by=["facility_id"]).where("slot IS NOT NULL")
+    values = _category_values(split_rows, "facility_id").where("category IS NOT NULL")
+    named = values.select("facility_id", "column_name", name)
+    ones = left_join_salted(named, slots, "name", spread_by=["facility_id"]).where("slot IS NOT NULL")
 
     cells = [
         f"named_struct('slot', {slot}, 'predictor', '{column}', 'value', {_filled(column, mean)})"

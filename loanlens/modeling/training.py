@@ -72,8 +72,8 @@ def fit_models(
     this makes the model the same for the same rows: on any cluster, and when a lost partition is computed again.
     Without any training rows there is a warning, and each model is an ``UninformedModel``.
 
-    With ``max_training_rows``, or else ``MAX_ROWS_SETTING``, the classifiers see about that many rows at most, chosen by
-    a hash of their key. The encoder still learns from all rows.
+    With ``max_training_rows``, or else ``MAX_ROWS_SETTING``, the classifiers see about that many rows at most, chosen
+    by a hash of their key. The encoder still learns from all rows.
     """
     spark, profile = train.sparkSession, profile_training_rows(train)
     encoder, key = build_encoder(profile, train), TRANSACTIONS.key

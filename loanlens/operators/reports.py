@@ -63,11 +63,11 @@ def headline_figures(facilities: DataFrame, parent_counts: Iterable[DataFrame])
 
 
 def run_overview(features: DataFrame, scored: DataFrame, quarantines: Iterable[DataFrame]) -> DataFrame:
-    """A run's outputs in figures: for the book (``scope`` all), with its quarantined rows, and per tier (``scope`` tier)."""
+    """A run in figures: for the book (``scope`` all), with its quarantined rows, and per tier (``scope`` tier)."""
     rows = union_all(
         [
             features.selectExpr("risk_tier", "true AS is_facility"),
-            scored.selectExpr("risk_tier", "true AS is_scored", "label", "risk_score", "utilization_ratio", "dpd_bucket"),
+            scored.selectExpr(*SUMMARY_CELL, "true AS is_scored", "label", "risk_score", "utilization_ratio"),
         ]
     )
     scoped = rows.withColumn("scope", F.explode(F.array(F.lit("all"), F.lit("tier"))))

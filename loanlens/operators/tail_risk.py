@@ -42,8 +42,8 @@ def tail_losses(
 ) -> DataFrame:
     """Per return period: the loss that one year in so many exceeds, and the mean loss of such years.
 
-    ``facilities`` have a ``borrower_id``, a ``default_probability`` and a ``loss_on_default``. One without a probability
-    is counted and loses nothing. ``mean_loss`` is exact; if it is not finite, the estimates equal it.
+    ``facilities`` have a ``borrower_id``, a ``default_probability`` and a ``loss_on_default``. One without a
+    probability is counted and loses nothing. ``mean_loss`` is exact; if it is not finite, the estimates equal it.
     """
     spark, chance, loss = facilities.sparkSession, F.col("default_probability"), F.col("loss_on_default")
     with staging(spark) as keep:
@@ -92,12 +92,13 @@ def _moments(borrowers: DataFrame, correlation: float) -> tuple[np.ndarray, np.n
             rows = []
             for economy, chance in enumerate(chances):
                 means = np.bincount(owners, losses * chance[levels])
-                rows.append({"economy": economy, "mean": means.sum(), "spread": squares @ chance[levels] - means @ means})
+                variance = squares @ chance[levels] - means @ means
+                rows.append({"economy": economy, "mean": means.sum(), "variance": variance})
             yield pa.RecordBatch.from_pylist(rows)
 
-    per_batch = borrowers.select("steps").mapInArrow(add_up, "economy long, mean double, spread double")
+    per_batch = borrowers.select("steps").mapInArrow(add_up, "economy long, mean double, variance double")
     moments = np.zeros((2, len(ECONOMIES)))
-    for economy, mean, variance in per_batch.groupBy("economy").sum("mean", "spread").collect():
+    for economy, mean, variance in per_batch.groupBy("economy").sum("mean", "variance").collect():
         moments[:, economy] = mean, variance
     return moments[0], moments[1]
 

@@ -47,8 +47,8 @@ def read_csv(
     leaves its neighbours intact.
 
     ``check_header`` fails the read if a header names other columns than the schema, or the same in another order.
-    ``multi_line`` allows line breaks inside quotes. It takes Spark's own parser, which cannot split a file between tasks
-    and fails on a record of over 20,480 cells.
+    ``multi_line`` allows line breaks inside quotes. It takes Spark's own parser, which cannot split a file between
+    tasks and fails on a record of over 20,480 cells.
     """
     if not multi_line:
         return parse_lines(spark.read.text(path, recursiveFileLookup=True), spec, check_header=check_header)
@@ -77,8 +77,8 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
 def _starts_file() -> Column:
     """Whether a line of a text scan is the first of its file.
 
-    The scan has no line numbers, and no built-in function sees the row before without a shuffle. So one number per line,
-    which names the file while its first block is read, is compared with the one before. The text stays in the JVM.
+    The scan has no line numbers, and no built-in function sees the row before without a shuffle. So one number per
+    line, naming the file while its first block is read, is compared with the one before. The text stays in the JVM.
     """
 
     @F.arrow_udf("boolean")

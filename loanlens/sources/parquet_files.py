@@ -18,8 +18,8 @@ def store_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     Partitions of an earlier run go too, even in a session that overwrites partitions dynamically. Rows are not
     shuffled by the partition column, so a value that holds most of the table is still written by all tasks.
 
-    Text that is empty or too long for a folder name gets a folder named by its hash, and stays in the rows as the column
-    ``<partition_by>_text``, which is otherwise null.
+    Text that is empty or too long for a folder name gets a folder named by its hash, and stays in the rows as the
+    column ``<partition_by>_text``, which is otherwise null.
     """
     written = rows
     if text_column := _text_column(rows.schema, partition_by):

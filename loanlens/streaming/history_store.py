@@ -13,8 +13,8 @@ from loanlens.sources.keyed_table import KeyedTable
 class HistoryStore:
     """Valid transactions, each with the version of the feed record that last set it, if any.
 
-    A record replaces only an older version of its period. ``feed.winning_records`` can therefore be merged in any order,
-    in any batches and any number of times, and a merge that was stopped is simply run again.
+    A record replaces only an older version of its period. ``feed.winning_records`` can therefore be merged in any
+    order, in any batches and any number of times, and a merge that was stopped is simply run again.
     """
 
     def __init__(self, table: KeyedTable):
@@ -34,7 +34,7 @@ class HistoryStore:
         self.table.upsert(winners)
 
     def read(self, touched: TouchedKeys | None = None, winners: DataFrame | None = None) -> DataFrame:
-        """The merged history of all facilities or of the ``touched`` ones, as it will be once ``winners`` are merged."""
+        """The merged history of all facilities or of the ``touched`` ones, as it will be with ``winners`` merged."""
         if winners is None:
             return self.table.read(touched=touched).select(TRANSACTIONS.columns)
         versions = self.table.read_versions(touched).unionByName(winners)

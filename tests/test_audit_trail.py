@@ -21,7 +21,8 @@ def test_resends_start_no_version_and_a_return_to_old_values_does(spark, tmp_pat
     data_dir, output_dir = write_data_dir(tmp_path / "data", book | {"transaction_feed": feed}), str(tmp_path / "out")
 
     trail = transaction_audit_trail(spark, data_dir, output_dir).orderBy("period_end_date", "version_no")
-    assert trail.selectExpr("version_no", "days_past_due", "record_id", "hour(known_from)", "hour(known_until)").collect() == [
+    in_brief = trail.selectExpr("version_no", "days_past_due", "record_id", "hour(known_from)", "hour(known_until)")
+    assert in_brief.collect() == [
         *[(1, 0, None, None, 2), (2, 10, 4, 2, 2), (3, 30, 5, 2, 4), (4, 0, 2, 4, None)],
         (1, 5, None, None, None),
         (1, 60, 3, 4, None),

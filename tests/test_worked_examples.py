@@ -198,7 +198,8 @@ def test_a_constant_predictor_has_no_drift_and_a_quarter_without_values_has_no_i
 def test_categories_are_numbered_by_training_frequency_and_the_unseen_share_the_next_index(spark):
     sides = {"train": ["b", "b", "a", "B", None], "test": ["a", "a", "a", "new"]}
     rows = [(side, None, industry, None) for side, industries in sides.items() for industry in industries]
-    indexed = category_index(frame(spark, "split string, risk_tier string, industry string, facility_type string", rows))
+    schema = "split string, risk_tier string, industry string, facility_type string"
+    indexed = category_index(frame(spark, schema, rows))
     assert {row[1:] for row in indexed.where("column_name = 'industry'").collect()} == {
         ("b", 0, 2, 0),
         ("B", 1, 1, 0),
