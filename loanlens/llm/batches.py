@@ -34,15 +34,13 @@ def map_pieces(
     return rows.mapInArrow(run, schema)
 
 
-def add_columns(
-    rows: DataFrame, text: Column, work: Callable[[pa.Array], pa.StructArray], schema: str, size: int = PIECE_BYTES
-) -> DataFrame:
+def add_columns(rows: DataFrame, text: Column, work: Callable[[pa.Array], pa.StructArray], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` derives from pieces of ``text``. No other column leaves the JVM."""
 
     @F.arrow_udf(schema)
     def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for piece in pieces(texts, size):
+            for piece in pieces(texts):
                 yield work(texts[piece])
 
     # The result is repeatable; the mark only stops Spark from computing it a second time for a later filter.

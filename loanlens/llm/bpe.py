@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import PreTokenizedString
 
 from loanlens.llm.batches import add_columns, valid_text
-from loanlens.llm.chunks import TEXT_PIECE_BYTES, ChunkCache, load_tokenizer, read_definition
-from loanlens.llm.ragged import Ragged, as_lists, as_structs, find_sorted, offsets_of, ranges, run_offsets
+from loanlens.llm.chunks import ChunkCache, join_chunks, load_tokenizer, read_definition
+from loanlens.llm.ragged import Ragged, as_lists, as_structs, find_sorted, ranges, run_offsets
 from loanlens.llm.words import code_points
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
@@ -154,26 +155,33 @@ class _WordEncoder:
         self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
         text_rules = load_tokenizer(json.dumps(spec | {"model": spec["model"] | {"vocab": {}, "merges": []}}))
-        self._normalize = text_rules.normalizer.normalize_str if text_rules.normalizer else str
-        self._find_words = text_rules.pre_tokenizer.pre_tokenize_str
-
-    def encode(self, chunks: list[str]) -> Ragged:
-        per_chunk = [self._words(chunk) for chunk in chunks]
-        words = [word for found in per_chunk for word in found]
-        letters = Ragged.from_lengths(code_points("".join(words)), [len(word) for word in words])
+        self._normalizer, self._pre_tokenizer = text_rules.normalizer, text_rules.pre_tokenizer
+
+    def encode(self, chunks: pa.Array) -> Ragged:
+        (texts, firsts), chunk_starts = join_chunks(chunks), Ragged.from_arrow(chunks).offsets
+        words, starts = [], []
+        for text, position in zip(texts, chunk_starts[firsts].tolist()):
+            for part in self._split_added(text):
+                found = self._words(part)
+                words += [word for word, _, _ in found]
+                starts += [position + span[0] for _, span, _ in found]
+                position += len(part.encode())
+
+        letters = Ragged.from_lengths(code_points("".join(words)), list(map(len, words)))
         symbols, lasts = self._inner[letters.values], letters.offsets[1:] - 1
         symbols[lasts] = self._final[letters.values[lasts]]
         merged = self._table.apply(letters.with_values(symbols).where(symbols >= 0))
-        return Ragged(merged.values, merged.offsets[offsets_of([len(found) for found in per_chunk])])
+        return Ragged(merged.values, merged.offsets[np.searchsorted(starts, chunk_starts)])
 
-    def _words(self, chunk: str) -> list[str]:
-        words = []
-        for part in self._split_added(chunk):
-            if part in self._stand_ins:
-                words.append(self._stand_ins[part])
-            else:
-                words += [word for word, _ in self._find_words(self._normalize(part))]
-        return words
+    def _words(self, part: str) -> list[tuple]:
+        """Each word in the vocabulary's spelling, with the range of bytes that it came from."""
+        if part in self._stand_ins:
+            return [(self._stand_ins[part], (0, len(part.encode())), None)]
+        text = PreTokenizedString(part)
+        if self._normalizer:
+            text.normalize(self._normalizer.normalize)
+        self._pre_tokenizer.pre_tokenize(text)
+        return text.get_splits("original", "byte")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -187,7 +195,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Data
     def work(texts: pa.Array) -> pa.StructArray:
         return as_structs(token_ids=shared.value.encode(texts).to_lists())
 
-    return add_columns(docs, valid_text(text_col), work, "token_ids array<int>", TEXT_PIECE_BYTES)
+    return add_columns(docs, valid_text(text_col), work, "token_ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -209,7 +217,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
         ids = shared.value.encode(texts)
         return as_structs(token_ids=ids.to_lists(), decoded=shared.value.decode(ids))
 
-    return add_columns(docs, valid_text(text_col), work, "token_ids array<int>, decoded string", TEXT_PIECE_BYTES)
+    return add_columns(docs, valid_text(text_col), work, "token_ids array<int>, decoded string")
 
 
 def _share(rows: DataFrame, tokenizer_path: str) -> Broadcast:

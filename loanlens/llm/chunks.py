@@ -1,7 +1,8 @@
-"""Tokenizing each distinct word once, however often a task meets it.
+"""Tokenizing each distinct word once, however often a worker meets it.
 
-A text is cut into chunks, each a word with the white space before it. The tokenizer must never make a token across
-such a cut, which holds for byte-level BPE with the usual word patterns; ``require_chunk_safe`` tries that out.
+A text is cut into chunks: a word with the white space before it, or the punctuation after a word. The tokenizer must
+never make a token across such a cut, which holds for byte-level BPE with the usual word patterns;
+``require_chunk_safe`` tries that out.
 """
 
 import os
@@ -10,65 +11,87 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loanlens.llm.batches import pieces
-from loanlens.llm.ragged import Ragged, offsets_of
-from loanlens.llm.words import split_words
+from loanlens.llm.ragged import Ragged
+from loanlens.llm.words import hash_spans, is_white_space
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 MAX_TOKENIZER_BYTES = 64 << 20
 
-TEXT_PIECE_BYTES = 4 << 20
 NEW_CHUNK_BYTES = 128 << 10
-CACHE_BYTES = 48 << 20
+CHUNKS_PER_CALL = 32
+CACHE_IDS, CACHE_SLOT_BITS = 6_000_000, 22
 
+CLOSING_MARKS = b".,!?"
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-PROBE = "A  probe's 1234 words.\n\nLines!\r\n\t- and (é\u00a0 中) \n"
+# Characters from U+0300 on start with this byte or a higher one. Those before are never reordered or combined.
+FIRST_COMBINING_BYTE = 0xCC
+PROBE = "A  probe's 1234 words.\n\nLines!\r\n\t- and,or... x?'s (é\u00a0 中) \n"
 
 
 class ChunkCache:
-    """Encodes texts through ``encode_new``, remembering the ids of the first ``CACHE_BYTES`` of chunks it meets."""
+    """Encodes texts through ``encode_new``, and finds the ids of a chunk that it has met before by a 64-bit hash.
 
-    def __init__(self, encode_new: Callable[[list[str]], Ragged]):
+    Each slot points at the last entry that hashed to it. Once the entries hold ``CACHE_IDS``, the cache starts afresh.
+    """
+
+    def __init__(self, encode_new: Callable[[pa.Array], Ragged]):
         self._encode_new = encode_new
-        self._chunks = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._slots = np.zeros(1 << CACHE_SLOT_BITS, np.int32)
+        self._hashes, self._offsets, self._ids = np.zeros(1, np.uint64), np.zeros(2, np.int64), np.zeros(0, np.int32)
+        self._size = 1
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
+        if max(self._size, self._offsets[self._size]) > CACHE_IDS:
+            self._slots[:], self._size = 0, 1
         chunks, text_offsets = cut_chunks(texts)
-        coded = chunks.dictionary_encode()
-        ids = Ragged.from_arrow(self._look_up(coded.dictionary).take(coded.indices))
+        hashes = hash_spans(chunks.values, chunks.offsets[:-1], chunks.lengths)
+        slots = (hashes >> 64 - CACHE_SLOT_BITS).view(np.int64)
+        entries = self._slots[slots].astype(np.int64)
+
+        missing = np.flatnonzero(self._hashes[entries] != hashes)
+        new = chunks.to_texts().take(missing).dictionary_encode()
+        entries[missing] = self._size + new.indices.to_numpy()
+        for piece in pieces(new.dictionary, NEW_CHUNK_BYTES):
+            self._append(self._encode_new(new.dictionary[piece]))
+        self._hashes[entries[missing]] = hashes[missing]
+        self._slots[slots[missing]] = entries[missing]
+
+        ids = Ragged(self._ids, self._offsets).take(entries)
         return Ragged(ids.values, ids.offsets[text_offsets])
 
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        # Hashing the few wanted chunks and probing with the many known ones keeps the hash table small.
-        matches = pc.index_in(self._chunks, distinct)
-        places = np.full(len(distinct), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        is_new = places < 0
-        places[is_new] = len(self._chunks) + offsets_of(is_new)[:-1][is_new]
-
-        new = distinct.filter(is_new)
-        encoded = [self._encode_new(new[piece].to_pylist()).to_lists() for piece in pieces(new, NEW_CHUNK_BYTES)]
-        ids = pa.concat_arrays([self._ids, *encoded])
-        if self._chunks.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
-            self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
-        return ids.take(places)
+    def _append(self, ids: Ragged) -> None:
+        used = self._offsets[self._size]
+        self._ids = _written(self._ids, used, ids.values)
+        self._offsets = _written(self._offsets, self._size, used + ids.offsets)
+        self._hashes = _written(self._hashes, self._size, np.zeros(len(ids), np.uint64))
+        self._size += len(ids)
 
 
-def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The chunks of all texts in order, and the offsets at which each text's chunks start."""
+def cut_chunks(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The bytes of the chunks of all texts in order, and the offsets at which each text's chunks start."""
     data = Ragged.from_arrow(texts)
-    ends = split_words(data).ends
-    is_cut = np.zeros(len(data.values) + 1, bool)
-    is_cut[ends[~np.isin(data.values[ends - 2], WIDE_SPACE_BYTES)]] = True
+    is_cut = _may_cut(data.values)
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return Ragged(data.values, cuts).to_texts(), np.searchsorted(cuts, data.offsets)
+    return Ragged(data.values, cuts), np.searchsorted(cuts, data.offsets)
+
+
+def join_chunks(chunks: pa.Array) -> tuple[list[str], np.ndarray]:
+    """Texts of a few chunks each, which cost far less than a call per chunk, and the number of each one's first chunk.
+
+    Chunks are joined only where a text may be cut, and only if normalizing them cannot blur where they begin.
+    """
+    data = Ragged.from_arrow(chunks)
+    is_alone = data.reduce(np.maximum) >= FIRST_COMBINING_BYTE
+    starts_text = ~_may_cut(data.values)[data.offsets[:-1]] | is_alone | np.roll(is_alone, 1)
+    starts_text[::CHUNKS_PER_CALL] = True
+    firsts = np.flatnonzero(starts_text)
+    return Ragged(data.values, data.offsets[np.append(firsts, len(data))]).to_texts().to_pylist(), firsts
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,10 +109,11 @@ def read_definition(path: str) -> str:
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The library's tokenizer, set to encode whole texts."""
+    """The library's tokenizer, set to encode whole texts and to leave the offsets of its tokens untrimmed."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     return tokenizer
 
 
@@ -97,8 +121,32 @@ def require_chunk_safe(tokenizer: Tokenizer) -> None:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    chunks, _ = cut_chunks(pa.array([PROBE]))
+    def chunks_of(text: str) -> list[str]:
+        return cut_chunks(pa.array([text]))[0].to_texts().to_pylist()
+
     added = tokenizer.get_added_tokens_decoder().values()
-    spans_a_cut = any(token.rstrip or token.content.split() != [token.content] for token in added)
-    if spans_a_cut or ids(PROBE) != [token for chunk in chunks.to_pylist() for token in ids(chunk)]:
+    spans_a_cut = any(token.rstrip or len(chunks_of(token.content)) > 1 for token in added)
+    if spans_a_cut or ids(PROBE) != [token for chunk in chunks_of(PROBE) for token in ids(chunk)]:
         raise ValueError("this tokenizer makes tokens across the end of a word")
+
+
+def _may_cut(data: np.ndarray) -> np.ndarray:
+    """For each position: whether white space starts there after a word, or a closing mark after an ASCII letter."""
+    is_space, may_cut = is_white_space(data), np.zeros(len(data) + 1, bool)
+    may_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    for byte in WIDE_SPACE_BYTES:
+        may_cut[2:] &= data[:-1] != byte
+    folded = data[:-1] | 0x20
+    is_mark = np.logical_or.reduce([data[1:] == mark for mark in CLOSING_MARKS])
+    may_cut[1:-1] |= is_mark & (folded >= ord("a")) & (folded <= ord("z"))
+    return may_cut
+
+
+def _written(buffer: np.ndarray, position: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with ``values`` from ``position`` on, moved to a larger one if they do not fit."""
+    end = position + len(values)
+    if end > len(buffer):
+        buffer, kept = np.empty(2 * end, buffer.dtype), buffer[:position]
+        buffer[:position] = kept
+    buffer[position:end] = values
+    return buffer

@@ -17,12 +17,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.llm.batches import add_columns, group_count, pieces, valid_text
-from loanlens.llm.chunks import TEXT_PIECE_BYTES, ChunkCache, load_tokenizer, read_definition
+from loanlens.llm.chunks import ChunkCache, join_chunks, load_tokenizer, read_definition
 from loanlens.llm.ragged import Ragged, as_structs, offsets_of
 from loanlens.llm.rans import CorruptBlockError, FrequencyTable
 from loanlens.workspace import staging
@@ -51,8 +52,13 @@ class _LibraryEncoder:
     def cache(self) -> ChunkCache:
         encode = load_tokenizer(self._definition).encode
 
-        def encode_new(chunks: list[str]) -> Ragged:
-            return Ragged.from_lists([encode(chunk, add_special_tokens=False).ids for chunk in chunks], np.int32)
+        def encode_new(chunks: pa.Array) -> Ragged:
+            texts, firsts = join_chunks(chunks)
+            encodings = [encode(text, add_special_tokens=False) for text in texts]
+            ids = Ragged.from_lists([encoding.ids for encoding in encodings], np.int32)
+            starts = np.array([start for encoding in encodings for start, _ in encoding.offsets], np.int64)
+            chunk_starts = offsets_of(pc.utf8_length(chunks).to_numpy())
+            return Ragged(ids.values, np.searchsorted(chunk_starts[firsts][ids.owners] + starts, chunk_starts))
 
         return ChunkCache(encode_new)
 
@@ -72,7 +78,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, width: int = 2,
         ended = np.insert(ids.values.astype(f"<u{width}"), ids.offsets[1:], end_id)
         return as_structs(tokens=Ragged.from_lengths(ended, ids.lengths + 1).to_binary())
 
-    return add_columns(docs, valid_text(text_col), work, "tokens binary", TEXT_PIECE_BYTES)
+    return add_columns(docs, valid_text(text_col), work, "tokens binary")
 
 
 def write_tokens(

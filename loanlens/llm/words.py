@@ -34,10 +34,15 @@ class Words:
         return Ragged(hash_spans(self.data, self.starts, self.ends - self.starts, seed), self.offsets)
 
 
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a space, tab, line feed, vertical tab, form feed or carriage return."""
+    return (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def split_words(texts: Ragged) -> Words:
-    """The runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return."""
+    """The runs of bytes other than ASCII white space."""
     data = texts.values
-    in_word = (data != SPACE) & ((data < 0x09) | (data > 0x0D))
+    in_word = ~is_white_space(data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]
     joined[texts.offsets] = False

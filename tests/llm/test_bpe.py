@@ -18,7 +18,7 @@ from loanlens.llm.queries import TOKENIZER, read_table, token_digests
 from loanlens.llm.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, table
 
-FRAGMENTS = [*"aAeéß'’s1²!. \n\t\x1c\x85\u00a0\u2003\u3000\u0301ΣİK中🙂", "<|endoftext|>", "<|startoftext|>", "<|", "'ll", "the"]
+FRAGMENTS = [*"aAeéß'’s1²!,. \n\t\x1c\x85\u00a0\u2003\u3000\u0301ΣİK中🙂", "<|endoftext|>", "<|startoftext|>", "<|", "'ll", "the"]
 TRICKY = [
     *ODD_TEXTS,
     "It's 2024: they'LL say “hello”…<|endoftext|>x<|ENDOFTEXT|> <|startoftext|>",
@@ -55,13 +55,17 @@ def test_any_text(both, texts):
     assert_like_library(both, texts)
 
 
+def test_every_latin_character_beside_others_in_one_call(both):
+    assert_like_library(both, [" ".join(f"{chr(code)}{chr(code)} b{chr(code)}c. {code}" for code in range(0x340))])
+
+
 def test_characters_from_all_of_unicode(both):
     codes = [code for code in range(0, sys.maxunicode, 37) if not 0xD800 <= code < 0xE000]
     assert_like_library(both, [" ".join(f"a{chr(code)}" for code in codes)])
 
 
 def test_a_full_cache_changes_nothing(both, monkeypatch):
-    monkeypatch.setattr(chunks, "CACHE_BYTES", 0)
+    monkeypatch.setattr(chunks, "CACHE_IDS", 0)
     for seed in (11, 12):
         assert_like_library(both, [Prose(seed).text(300), "the end"])
 

@@ -1,6 +1,7 @@
 """Tokens come back from their coded blocks exactly, near their entropy, and damage is noticed."""
 
 import zlib
+from random import Random
 
 import numpy as np
 import pytest
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 from loanlens.llm.queries import read_table, stored_tokens
 from loanlens.llm.rans import CorruptBlockError, FrequencyTable
 from loanlens.llm.token_files import read_tokens, tokenize, write_tokens
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, table
+from tests.llm.corpora import by_id, documents, table
+from tests.llm.test_bpe import FRAGMENTS, TRICKY
 
 
 def packed(ids, width: int = 2) -> bytes:
@@ -101,8 +103,10 @@ def test_an_empty_table_reads_back_empty(spark, tokenizer_path, tmp_path):
 
 def test_odd_texts_get_the_ids_of_the_library_and_the_end_id(spark, tokenizer_path):
     library = Tokenizer.from_file(tokenizer_path)
-    docs = documents(spark, ODD_TEXTS).withColumn("tokens", F.lit(0))
-    expected = [packed([*library.encode(text or "", add_special_tokens=False).ids, 2]) for text in ODD_TEXTS]
+    mixtures = ["".join(Random(seed).choices(FRAGMENTS, k=30)) for seed in range(2000)]
+    texts = [*TRICKY, *mixtures, " ".join(f"{chr(code)}{chr(code)} b{chr(code)}c." for code in range(0x340))]
+    docs = documents(spark, texts).withColumn("tokens", F.lit(0))
+    expected = [packed([*library.encode(text or "", add_special_tokens=False).ids, 2]) for text in texts]
     assert [row.tokens for row in by_id(tokenize(docs, tokenizer_path, end_id=2))] == expected
 
 
