@@ -21,12 +21,13 @@ from tokenizers import PreTokenizedString
 from loanlens.llm.batches import add_columns, valid_text
 from loanlens.llm.chunks import ChunkCache, join_chunks, load_tokenizer, read_definition
 from loanlens.llm.ragged import Ragged, as_lists, as_structs, find_sorted, ranges, run_offsets
-from loanlens.llm.words import code_points
+from loanlens.llm.words import code_points, sliding
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 SPELLED_BYTES = dict(enumerate(sorted(set(range(0x100)) - set(PRINTABLE_BYTES)), 0x100))
 
+LONG_WORD_SYMBOLS = 256
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -46,6 +47,11 @@ class MergeTable:
         np.maximum.at(made_at, self._merged, np.arange(len(keys)))
         self._all_at_once = bool(np.all(np.maximum(made_at[left], made_at[right]) < np.arange(len(keys))))
 
+        lengths = {}
+        for first, second, merged in merges.tolist():
+            lengths[merged] = lengths.get(first, 1) + lengths.get(second, 1)
+        self._longest = max(lengths.values(), default=1)
+
     def apply(self, words: Ragged) -> Ragged:
         """Merge the symbols of each word until no pair of them has a rank."""
         symbols, owners = words.values.copy(), words.owners
@@ -58,7 +64,10 @@ class MergeTable:
             done_symbols.append(symbols[~stays])
             done_owners.append(owners[~stays])
 
-            chosen = self._disjoint(np.flatnonzero(stays & (ranks == lowest)), owners)
+            is_due = ranks == lowest
+            if self._all_at_once and len(symbols) > LONG_WORD_SYMBOLS * (len(bounds) - 1):
+                is_due |= self._is_out_of_reach(ranks)
+            chosen = self._disjoint(np.flatnonzero(stays & is_due), owners)
             symbols[chosen] = self._merged[ranks[chosen]]
             stays[chosen + 1] = False
             ranks[chosen] = -1
@@ -80,6 +89,15 @@ class MergeTable:
         ranks[found] = self._ranks[places[found]]
         return ranks
 
+    def _is_out_of_reach(self, ranks: np.ndarray) -> np.ndarray:
+        """Pairs with no lower rank within the length of the longest token, and that overlap no equal pair.
+
+        No earlier merge can take their symbols, so a very long word need not spend a pass on each of its ranks.
+        """
+        padded = np.pad(ranks, self._longest, constant_values=self._no_rank)
+        is_lowest = (ranks == sliding(padded, 2 * self._longest + 1, np.minimum)) & (ranks < self._no_rank)
+        return is_lowest & (ranks != np.roll(ranks, 1)) & (ranks != np.roll(ranks, -1))
+
     def _disjoint(self, lefts: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Of pairs that overlap, as in ``aaa``, every second from the left; or else only each word's first pair."""
         if not self._all_at_once:

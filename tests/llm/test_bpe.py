@@ -55,6 +55,12 @@ def test_any_text(both, texts):
     assert_like_library(both, texts)
 
 
+def test_very_long_words_with_long_runs_of_one_letter(both):
+    prose = Prose(5)
+    runs = [word + prose.random.choice("aeos") * prose.random.choice([0, 0, 1, 2, 3, 90]) for word in prose.words(9000)]
+    assert_like_library(both, ["".join(runs), "".join(prose.random.choices("ha", k=20_000))])
+
+
 def test_every_latin_character_beside_others_in_one_call(both):
     assert_like_library(both, [" ".join(f"{chr(code)}{chr(code)} b{chr(code)}c. {code}" for code in range(0x340))])
 
