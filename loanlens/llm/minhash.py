@@ -28,6 +28,8 @@ from loanlens.llm.words import lower_ascii, mix, shingles, split_words
 from loanlens.workspace import Stage, stage, staging
 
 CHUNK_SHINGLES = 200_000
+# However long its texts are, a chunk has this many on average. Emptier chunks would only multiply the tiles.
+MIN_CHUNK_DOCUMENTS = 2
 # What a document weighs in a chunk besides its shingles.
 DOCUMENT_WEIGHT = 200
 PRODUCTS_AT_ONCE = 1 << 17
@@ -153,6 +155,7 @@ def near_duplicates(
     other columns are ignored. Calling this function does the work and stores the result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    heaviest = math.ceil(chunk_shingles / MIN_CHUNK_DOCUMENTS)
     with staging(docs.sparkSession) as keep:
         signed = keep(map_pieces(texts, method.sign, "doc_id long, n_shingles long, digest binary, terms array<long>"))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -161,7 +164,7 @@ def near_duplicates(
             .agg(
                 F.min("doc_id").alias("doc_id"),
                 F.count("*").alias("size"),
-                (F.min("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
+                F.least(F.min("n_shingles") + DOCUMENT_WEIGHT, F.lit(heaviest)).alias("weight"),
                 F.first("terms").alias("terms"),
             )
             .withColumn("set_no", F.monotonically_increasing_id())
