@@ -51,11 +51,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to repeated passages, where, and a digest of the words that stay."""
+    """How many words each document loses to repeated passages, and a digest of the words that stay."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "removed_spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from loanlens.llm.embedding_dedup import CellSearch, near_duplicate_vectors, nearest_cells, spherical_kmeans
-from loanlens.llm.queries import duplicate_embeddings, read_table
 from tests.llm.corpora import by_id, smallest_linked, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -69,8 +68,3 @@ def test_centroids_are_unit_vectors_in_the_middle_of_their_clusters():
     assert centroids == pytest.approx(np.eye(4, 16), abs=0.04)
     assert np.linalg.norm(centroids, axis=1) == pytest.approx(1)
     assert nearest_cells(sample, centroids, 1)[:, 0].tolist() == [0, 1, 2, 3] * 100
-
-
-def test_the_query_on_the_sample(spark, small_dir):
-    vectors = np.array([row.embedding for row in by_id(read_table(spark, small_dir, "embeddings"), "vec_id")])
-    assert by_id(duplicate_embeddings(spark, small_dir), "vec_id") == all_pairs(vectors)

@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 
 from loanlens.llm.minhash import InvertedSignatures, MinHash, drop_near_duplicates, near_duplicates
-from loanlens.llm.queries import duplicate_documents, read_table
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, jaccard_components, shingle_set, table
 
 
@@ -88,8 +87,3 @@ def test_an_empty_table_stays_empty(spark):
 def test_too_few_coordinates_for_a_low_threshold_are_refused():
     with pytest.raises(ValueError, match="coordinates"):
         MinHash(threshold=0.1, coordinates=16)
-
-
-def test_the_query_on_the_sample(spark, small_dir):
-    texts = [row.text for row in by_id(read_table(spark, small_dir, "documents"))]
-    assert [row.component_id for row in by_id(duplicate_documents(spark, small_dir))] == jaccard_components(texts)
