@@ -11,8 +11,9 @@ import numpy as np
 
 from loanlens.llm.ragged import Ragged, find_sorted, offsets_of, ranges, run_offsets, slabs
 
-BLOCK_ENTRIES = 8
+BLOCK_ENTRIES = 4
 CURSORS_AT_ONCE = 1 << 18
+COMMON_TERMS = 256
 # Weights are added as integers, so that a bound can never fall below the score through rounding.
 WEIGHT_UNIT = 1 << 24
 SIEVE_BITS = 22
@@ -27,7 +28,7 @@ class BlockMaxIndex:
         self._sieve[_sieve_slots(self._terms)] = True
 
         self._block_entries = block_entries
-        self._n_ranges = int(entries.max(initial=0)) // block_entries + 1
+        self._n_ranges = np.int64(entries.max(initial=0)) // block_entries + 1
         keys = numbers * (self._n_ranges * block_entries) + entries
         order = np.argsort(keys)
         self._keys, self._entries = keys[order], entries[order]
@@ -35,10 +36,19 @@ class BlockMaxIndex:
 
         self._block_offsets = run_offsets(self._keys // block_entries)
         self._block_max = Ragged(self._weights, self._block_offsets).reduce(np.maximum)
-        block_keys = self._keys[self._block_offsets[:-1]] // block_entries
-        block_terms, self._block_range = np.divmod(block_keys, self._n_ranges)
+        self._block_keys = self._keys[self._block_offsets[:-1]] // block_entries
+        block_terms, self._block_range = np.divmod(self._block_keys, self._n_ranges)
         self._term_offsets = run_offsets(block_terms)
 
+        # The commonest terms have a block in most ranges. Their maxima form a matrix, whose row zero is for all others.
+        self._blocks_to_walk = np.diff(self._term_offsets)
+        common = np.argsort(-self._blocks_to_walk)[:COMMON_TERMS]
+        self._matrix_rows = np.zeros(len(self._terms), np.int64)
+        self._matrix_rows[common], self._blocks_to_walk[common] = np.arange(len(common)) + 1, 0
+        self._common_maxima = np.zeros((len(common) + 1, self._n_ranges))
+        self._common_maxima[self._matrix_rows[block_terms], self._block_range] = self._block_max
+        self._common_maxima[0] = 0
+
     def look_up(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of those ``terms`` that the index has, and their numbers in it."""
         likely = np.flatnonzero(self._sieve[_sieve_slots(terms)])
@@ -48,18 +58,30 @@ class BlockMaxIndex:
     def search(self, queries: Ragged, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, entry and score of every pair that reaches ``threshold``. A query holds distinct term numbers."""
         needed = max(int(threshold * WEIGHT_UNIT), 1)
-        n_blocks = queries.with_values(self._term_offsets[queries.values + 1] - self._term_offsets[queries.values])
+        walked = queries.with_values(self._blocks_to_walk[queries.values]).reduce(np.add)
         hits = [np.empty((3, 0), np.int64)]
-        for first, end in slabs(offsets_of(n_blocks.reduce(np.add) + self._n_ranges), CURSORS_AT_ONCE):
-            terms, counts = queries.between(first, end), n_blocks.between(first, end).values
-            blocks = ranges(self._term_offsets[terms.values], counts)
+        for first, end in slabs(offsets_of(walked + self._n_ranges + COMMON_TERMS), CURSORS_AT_ONCE):
             # A lane is one query within one range of entries.
-            lanes = np.repeat(terms.owners * self._n_ranges, counts) + self._block_range[blocks]
-            live = np.flatnonzero((np.bincount(lanes, self._block_max[blocks]) >= needed)[lanes])
-            hits += self._pivot(lanes[live] + first * self._n_ranges, blocks[live], needed)
+            live = np.flatnonzero(self._upper_bounds(queries.between(first, end)) >= needed) + first * self._n_ranges
+            asking = live // self._n_ranges
+            for low, high in slabs(offsets_of(queries.offsets[asking + 1] - queries.offsets[asking]), CURSORS_AT_ONCE):
+                terms = queries.take(asking[low:high])
+                lanes = live[low:high][terms.owners]
+                blocks, found = find_sorted(self._block_keys, terms.values * self._n_ranges + lanes % self._n_ranges)
+                hits += self._pivot(lanes[found], blocks[found], needed)
         lanes, entries, scores = np.concatenate(hits, axis=1)
         return lanes // self._n_ranges, entries, scores / WEIGHT_UNIT
 
+    def _upper_bounds(self, queries: Ragged) -> np.ndarray:
+        """For each query and each range of entries, the sum of the block maxima of its terms."""
+        owners, counts = queries.owners, self._blocks_to_walk[queries.values]
+        has_common = np.zeros((len(queries), len(self._common_maxima)))
+        has_common[owners, self._matrix_rows[queries.values]] = 1
+        bounds = (has_common @ self._common_maxima).ravel()
+        blocks = ranges(self._term_offsets[queries.values], counts)
+        lanes = np.repeat(owners * self._n_ranges, counts) + self._block_range[blocks]
+        return bounds + np.bincount(lanes, self._block_max[blocks], len(bounds))
+
     def _pivot(self, lanes: np.ndarray, blocks: np.ndarray, needed: int) -> Iterator[np.ndarray]:
         cursors = self._block_offsets[blocks]
         while len(cursors):

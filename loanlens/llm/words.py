@@ -118,6 +118,13 @@ def gram_starts(words: Ragged, width: int) -> Ragged:
     return Ragged.from_lengths(ranges(words.offsets[:-1], counts), counts)
 
 
+def covered_words(n_words: int, starts: np.ndarray, width: int) -> np.ndarray:
+    """Whether each word lies in one of the runs of ``width`` words that begin at ``starts``."""
+    is_start = np.zeros(n_words + width - 1, bool)
+    is_start[starts + width - 1] = True
+    return sliding(is_start, width, np.logical_or)
+
+
 def shingles(words: Ragged, width: int) -> Ragged:
     """Hashes of each text's runs of ``width`` words. A shorter text is one run, and an empty one has none."""
     lengths = words.lengths

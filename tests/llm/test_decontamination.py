@@ -18,6 +18,7 @@ ITEM_SCHEMA = "item_id long, question string, answer string"
 @pytest.mark.parametrize("threshold", [0.25, 0.5, 0.875])
 def test_block_max_wand_retrieves_what_scoring_every_entry_does(monkeypatch, block_entries, threshold):
     monkeypatch.setattr(wand, "CURSORS_AT_ONCE", 2000)
+    monkeypatch.setattr(wand, "COMMON_TERMS", 10)
     random = np.random.default_rng(0)
     weights = random.integers(1, 32, (90, 150)) / 128 * (random.random((90, 150)) < 2 / np.arange(2, 152))
     asked = random.random((60, 160)) < random.random((60, 1))
