@@ -25,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from loanlens.llm.batches import group_count
 from loanlens.llm.ragged import Ragged, as_lists, as_structs, find_sorted, run_offsets
-from loanlens.llm.words import Words, gram_starts, mix, run_hashes, sliding, split_words
+from loanlens.llm.words import Words, covered_words, gram_starts, mix, run_hashes, sliding, split_words
 
 WINDOW_WORDS = 35
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES, BLOCKS_PER_TASK = 2 << 20, 128
 # What a row weighs in a block besides its text.
 ROW_BYTES = 64
 # A slice of the sketch serves this much text, which fills about a tenth of its counters.
@@ -93,9 +93,7 @@ class Windows:
 
     def covered(self, starts: np.ndarray) -> np.ndarray:
         """Whether each word lies in one of the given windows."""
-        is_start = np.zeros(len(self.words.starts) + self.size - 1, bool)
-        is_start[starts + self.size - 1] = True
-        return sliding(is_start, self.size, np.logical_or)
+        return covered_words(len(self.words.starts), starts, self.size)
 
 
 def remove_repeats(
@@ -139,27 +137,27 @@ def _clean(docs: DataFrame, window: int, text_col: str, id_col: str, sketch: Cou
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     shape = sketch or CountMin(group_count(docs, size, TEXT_BYTES_PER_SLICE))
 
-    block = F.pmod(F.xxhash64(id_col, text), group_count(docs, size, BLOCK_BYTES))
+    # Blocks are dealt to the tasks in turn. Hashing so few of them would give some tasks three times their share.
+    n_tasks = group_count(docs, size, BLOCK_BYTES * BLOCKS_PER_TASK)
+    block = F.pmod(F.xxhash64(id_col, text), n_tasks * (size // (n_tasks * BLOCK_BYTES) + 1)).cast("int")
     others = F.struct("*").withField(f"`{text_col}`", F.lit(0))
-    blocks = docs.select(block.alias("block"), text.alias("text"), others.alias("others")).repartition("block")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(n_tasks, "block")
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.toDF(*rows.columns).groupBy("block")
 
-    busy = (
-        by_block(blocks)
-        .applyInArrow(
-            lambda rows: _sketch_block(rows, window, shape),
-            "slice long, block long, cells array<int>, counts array<byte>",
-        )
-        .groupBy("slice")
-        .applyInArrow(lambda parts: _merge_slice(parts, shape), "block long, busy_cells array<long>")
-        .repartition("block")
+    blocks = dealt(docs.select(block.alias("block"), text.alias("text"), others.alias("others")))
+    sketches = by_block(blocks).applyInArrow(
+        lambda rows: _sketch_block(window, shape, rows), "slice long, block int, cells array<int>, counts array<byte>"
     )
+    by_slice = sketches.groupBy("slice")
+    busy = dealt(by_slice.applyInArrow(lambda parts: _merge_slice(shape, parts), "block int, busy array<long>"))
     unique = (
         by_block(blocks)
         .cogroup(by_block(busy))
-        .applyInArrow(partial(_candidates, window, shape), "high long, low long, block long")
+        .applyInArrow(partial(_candidates, window, shape), "high long, low long, block int")
         .groupBy("high", "low")
         .agg(F.count("*").alias("occurrences"), F.min("block").alias("block"))
         .where("occurrences = 1")
@@ -168,12 +166,12 @@ def _clean(docs: DataFrame, window: int, text_col: str, id_col: str, sketch: Cou
     added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in ADDED_COLUMNS.items()))
     return (
         by_block(blocks)
-        .cogroup(by_block(busy.unionByName(unique, allowMissingColumns=True)))
+        .cogroup(by_block(dealt(busy.unionByName(unique, allowMissingColumns=True))))
         .applyInArrow(partial(_clean_block, window, shape), StructType([*blocks.drop("block").schema, *added]))
     )
 
 
-def _sketch_block(rows: pa.Table, window: int, shape: CountMin) -> pa.Table:
+def _sketch_block(window: int, shape: CountMin, rows: pa.Table) -> pa.Table:
     cells, counts = Windows(rows["text"], window).sketch(shape)
     slices, within = np.divmod(cells, shape.slice_size)
     bounds = run_offsets(slices)
@@ -187,16 +185,16 @@ def _sketch_block(rows: pa.Table, window: int, shape: CountMin) -> pa.Table:
     )
 
 
-def _merge_slice(parts: pa.Table, shape: CountMin) -> pa.Table:
+def _merge_slice(shape: CountMin, parts: pa.Table) -> pa.Table:
     cells = Ragged.from_arrow(parts["cells"])
     merged = np.bincount(cells.values, Ragged.from_arrow(parts["counts"]).values)
     busy = cells.where(merged[cells.values] >= 2)
     numbers = busy.with_values(busy.values.astype(np.int64) + parts["slice"][0].as_py() * shape.slice_size)
-    return pa.table({"block": parts["block"], "busy_cells": numbers.to_lists()}).filter(busy.lengths > 0)
+    return pa.table({"block": parts["block"], "busy": numbers.to_lists()}).filter(busy.lengths > 0)
 
 
 def _suspects(windows: Windows, shape: CountMin, findings: pa.Table) -> np.ndarray:
-    return windows.estimated_repeated(shape, np.sort(Ragged.from_arrow(findings["busy_cells"]).values))
+    return windows.estimated_repeated(shape, np.sort(Ragged.from_arrow(findings["busy"]).values))
 
 
 def _candidates(window: int, shape: CountMin, rows: pa.Table, findings: pa.Table) -> pa.Table:
