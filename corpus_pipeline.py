@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 labels and the benchmark. Its result is written as Parquet and read again, so a lost executor costs at most one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from loanlens.llm.minhash import drop_near_duplicates
 from loanlens.llm.queries import TOKENIZER, benchmark_items, read_table, severity_model
 from loanlens.llm.substring_dedup import drop_repeats
 from loanlens.llm.toxicity import drop_toxic
-from loanlens.workspace import stage, staging
+from loanlens.workspace import new_folder, staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +54,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of a data folder through all stages. Only the last one's table stays on shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the documents of a data folder through all stages. Only the last one's table stays, in a new folder."""
+    docs, folder = read_table(spark, sf_dir, "documents"), output_dir or new_folder(spark, "corpus")
     *cleaning, (_, encode) = STAGES
     with staging(spark) as keep:
         for _, clean in cleaning:
             docs = keep(clean(spark, docs, sf_dir))
-        return stage(encode(spark, docs, sf_dir))
+        encode(spark, docs, sf_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds the documents, labels and benchmark as Parquet tables")
+    parser.add_argument("output_dir", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
