@@ -14,7 +14,7 @@ from loanlens.functions.vectors import positive_probability
 from loanlens.modeling.encoding import NUMERIC_PREDICTORS, build_encoder, profile_training_rows
 from loanlens.modeling.splits import SEED
 from loanlens.schemas import TRANSACTIONS
-from loanlens.workspace import MARKER, checkpoint, concurrently, find_paths, mark_complete
+from loanlens.workspace import MARKER, checkpoint, concurrently, find_paths, write_text
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +114,7 @@ def save_model(model: PipelineModel, path: str) -> None:
     if isinstance(model, UninformedModel) and find_paths(spark, f"{path}/metadata"):
         raise ValueError(f"a model without training rows must not replace the one in {path}")
     model.write().overwrite().save(path)
-    mark_complete(spark, path)
+    write_text(spark, f"{path}/{MARKER}")
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:

@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts and lookups at a cost that follows their size, not that of the table."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from loanlens.operators.dedup import clustered_newest
 from loanlens.operators.frames import union_all
 from loanlens.operators.joins import TouchedKeys
 from loanlens.schemas import INT
-from loanlens.workspace import LEAVE_MARKER, MARKER, find_paths, is_local, stored_bytes
+from loanlens.workspace import LEAVE_MARKER, MARKER, find_paths, is_local, read_text, stored_bytes, write_text
 
 START, FULL, MERGED, CHANGES = "start", "full", "merged", "changes"
 BUCKET_COLUMNS = [StructField("buckets", INT), StructField("bucket", INT)]
@@ -132,7 +133,8 @@ class KeyedTable:
 
     def _row_schema(self) -> StructType:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(f"{self.path}/schema/{self._live_commits()[0][0]}").schema
+            text = read_text(self.spark, f"{self.path}/schemas/{self._live_commits()[0][0]}.json")
+            self._schema = StructType.fromJson(json.loads(text))
         return self._schema
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
@@ -142,7 +144,7 @@ class KeyedTable:
             writer = rows.sortWithinPartitions(*self._order).write
         else:
             # A partitioned write of no rows leaves no file from which to learn the columns.
-            rows.limit(0).write.parquet(f"{self.path}/schema/{number}", mode="overwrite")
+            write_text(self.spark, f"{self.path}/schemas/{number}.json", rows.schema.json())
             count, entity = self._bucket_count(), self.key[0]
             placed = {"buckets": F.lit(count), "bucket": F.pmod(F.hash(entity), count)}
             bucketed = rows.repartition(count, entity).withColumns(placed)

@@ -32,6 +32,7 @@ class FacilityStream(AccountsJob):
 
     def start_from(self, positions: DataFrame) -> None:
         """Take over the accounts' clean history. It is safe to call before every start; only the first call counts."""
+        self.store_accounts()
         self.history.start_from(positions, self.accounts.read())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,11 +1,9 @@
 """What all streaming jobs share: a folder for their tables and their progress, and starting and resuming."""
 
-import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +12,6 @@ from pyspark.sql.types import StructType
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.workspace import find_paths, is_local
 
-log = logging.getLogger(__name__)
-
 # A record can be redelivered at any time, so the ids seen are never dropped. RocksDB keeps them off the heap,
 # and saves a lookup per write if it need not count them.
 STATE_STORE_DEFAULTS = {
@@ -73,20 +69,21 @@ class StreamingJob(ABC):
 
 
 class AccountsJob(StreamingJob):
-    """A job that looks up the valid facilities of a book. It keeps its own copy of them, made anew at every start."""
+    """A job that looks up the valid facilities of a book. It runs on its own copy of them, not on the book."""
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
         super().__init__(spark, folder)
-        self._given_accounts = accounts
+        self.accounts = KeyedTable(spark, f"{folder}/accounts", ["facility_id"])
+        self._unstored_accounts: DataFrame | None = accounts
 
-    @cached_property
-    def accounts(self) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.folder}/accounts", ["facility_id"])
-        table.replace(self._given_accounts)
-        return table
+    def store_accounts(self) -> None:
+        """Copy the accounts into the job's folder, unless this object has done so."""
+        if self._unstored_accounts is not None:
+            self.accounts.replace(self._unstored_accounts)
+            self._unstored_accounts = None
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        log.info("the valid facilities are kept in %s", self.accounts.path)
+        self.store_accounts()
         return super().start(stream, **trigger)
 
 

@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -124,10 +124,18 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Leave the ``MARKER`` in a folder that took several writes."""
-    files, path = _file_system(spark, f"{folder}/{MARKER}")
-    files.create(path).close()
+def write_text(spark: SparkSession, file: str, text: str = "") -> None:
+    """Write a small file without a Spark job."""
+    files, path = _file_system(spark, file)
+    with closing(files.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """What ``write_text`` wrote."""
+    files, path = _file_system(spark, file)
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
