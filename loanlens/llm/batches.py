@@ -6,13 +6,23 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.ragged import offsets_of, slabs
+from loanlens.workspace import expose_library
 
 # Arrays derived from this much text stay near the processor's caches, and far below a worker's memory.
 PIECE_BYTES = 1 << 20
+# The JVM and the worker each hold several copies of the batch that passes between them.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import the operators, and send them small batches unless it says otherwise."""
+    expose_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
@@ -30,7 +40,9 @@ def map_pieces(
         for batch in batches:
             for piece in pieces(batch[text_col]):
                 yield work(batch[piece])
+        _release_memory()
 
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -42,7 +54,9 @@ def add_columns(rows: DataFrame, text: Column, work: Callable[[pa.Array], pa.Str
         for texts in batches:
             for piece in pieces(texts):
                 yield work(texts[piece])
+        _release_memory()
 
+    prepare_workers(rows.sparkSession)
     # The result is repeatable; the mark only stops Spark from computing it a second time for a later filter.
     holder = f"derived_{uuid.uuid4().hex}"
     derived = rows.withColumn(holder, derive.asNondeterministic()(text))
@@ -57,3 +71,9 @@ def valid_text(name: str) -> Column:
 def group_count(rows: DataFrame, amount: float, per_group: int) -> int:
     """How many groups hold ``amount`` at ``per_group`` each, and at least one for every shuffle partition."""
     return max(math.ceil(amount / per_group), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and each of its two allocators would go on holding the most that it ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

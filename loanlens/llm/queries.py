@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import bpe
+from loanlens.llm.batches import prepare_workers
 from loanlens.llm.chat import format_chats
 from loanlens.llm.chunks import tokenizer_file
 from loanlens.llm.decontamination import flag_leaks, split_items
@@ -20,7 +21,7 @@ from loanlens.llm.substring_dedup import remove_repeats
 from loanlens.llm.token_files import read_tokens, tokenize, write_tokens
 from loanlens.llm.toxicity import SeverityModel, fit_severity, score_toxicity
 from loanlens.llm.url_filter import ALLOW, BLOCK, judge_urls
-from loanlens.workspace import expose_library, new_folder
+from loanlens.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -30,7 +31,7 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, in a session whose workers can run the operators on it."""
-    expose_library(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
