@@ -5,15 +5,12 @@
    share a term among the rarest few of each, their prefixes, so the long lists of boilerplate are left out.
 3. The prefix lists that have the same leading member form a neighbourhood, which holds each text once. A task merges
    its lists, counts collisions, confirms on the full sets and returns one link per document, never all pairs.
-4. A neighbourhood too large for a task is cut into chunks. Joining each chunk with the next connects a large group of
-   near copies in linear time. Only the documents left outside that group then meet every chunk.
+4. A neighbourhood too large for a task is cut into chunks. Joining each chunk with the next and with the leader
+   connects a large group of near copies in linear time. Only the documents left outside it then meet every chunk.
+5. If those are many, as around a common template, all that have too many shingles of their own for any link go first.
 """
 
 import math
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +20,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.batches import map_pieces
 from loanlens.llm.components import LINK_SCHEMA, connected_components, with_components
 from loanlens.llm.lookups import join_spread, narrow_to, without
-from loanlens.llm.ragged import Ragged, find_sorted
-from loanlens.llm.words import lower_ascii, mix, shingles, split_words
+from loanlens.llm.signatures import MinHash
 from loanlens.workspace import Stage, stage, staging
 
 CHUNK_SHINGLES = 200_000
@@ -32,112 +28,8 @@ CHUNK_SHINGLES = 200_000
 MIN_CHUNK_DOCUMENTS = 2
 # What a document weighs in a chunk besides its shingles.
 DOCUMENT_WEIGHT = 200
-PRODUCTS_AT_ONCE = 1 << 17
-
-
-@dataclass(frozen=True)
-class MinHash:
-    """Which documents are near duplicates, and how hard to look for them.
-
-    A pair whose Jaccard similarity is just ``threshold`` is overlooked with at most ``miss_chance``, and a more similar
-    one far more rarely. More ``coordinates`` shuffle more and leave fewer pairs to confirm.
-    """
-
-    threshold: float = 0.75
-    shingle_words: int = 5
-    coordinates: int = 64
-    miss_chance: float = 1e-6
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.min_collisions < 1:
-            raise ValueError("the threshold must lie in (0, 1], with enough coordinates to keep to the miss chance")
-
-    @cached_property
-    def min_collisions(self) -> int:
-        n, p = self.coordinates, self.threshold
-        at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return sum(chance <= self.miss_chance for chance in at_most)
-
-    @property
-    def prefix_length(self) -> int:
-        return self.coordinates - self.min_collisions + 1
-
-    def sets(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
-        """The distinct shingles of each text as ascending 64-bit hashes."""
-        words = split_words(lower_ascii(Ragged.from_arrow(texts)))
-        return shingles(words.hashes(), self.shingle_words).counted()[0]
-
-    def terms(self, sets: Ragged) -> np.ndarray:
-        """A row for each set that is not empty: one hash per coordinate, of the coordinate and its least value."""
-        coordinates = np.arange(self.coordinates, dtype=np.uint64)
-        multipliers, starts = mix(coordinates)[:, None] | 1, sets.offsets[:-1][sets.lengths > 0]
-        step = max(PRODUCTS_AT_ONCE // max(len(sets.values), 1), 1)
-        least = [
-            np.minimum.reduceat(multipliers[first : first + step] * sets.values, starts, axis=1)
-            for first in range(0, self.coordinates, step)
-        ]
-        return mix(np.concatenate(least).T + mix(coordinates, 1)).view(np.int64)
-
-    def sign(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        sets = self.sets(docs["text"])
-        sums = [sets.with_values(mix(sets.values, seed)).reduce(np.add) for seed in (1, 2)]
-        terms = Ragged.from_lengths(self.terms(sets).ravel(), (sets.lengths > 0) * self.coordinates)
-        return pa.record_batch(
-            {
-                "doc_id": docs["doc_id"],
-                "n_shingles": sets.lengths,
-                "digest": Ragged.from_lengths(np.stack(sums, axis=1).ravel(), [2] * len(sets)).to_binary(),
-                "terms": terms.to_lists(),
-            }
-        )
-
-    def link(self, docs: pa.Table) -> pa.Table:
-        """Join the texts of one task. Rows with the same ``node`` are known to be connected, and are not compared."""
-        sets, nodes = self.sets(docs["text"]), docs["node"].to_numpy()
-        filled = np.flatnonzero(sets.lengths)
-        sets, nodes = sets.take(filled), nodes[filled]
-        index, roots = InvertedSignatures(self.terms(sets), self.prefix_length), nodes.copy()
-        for doc in range(1, len(sets)):
-            partners = index.colliding(doc, roots[:doc] != roots[doc], self.min_collisions)
-            # The likeliest partner comes first. If it is confirmed, the rest of its component needs no look.
-            step = 1
-            while len(partners):
-                tried, partners, step = partners[:step], partners[step:], step * 8
-                if len(joined := roots[tried[self._similar(sets[doc], sets.take(tried))]]):
-                    joined = np.append(joined, roots[doc])
-                    roots[np.isin(roots, joined)] = joined.min()
-                    partners = partners[roots[partners] != roots[doc]]
-        nodes, firsts = np.unique(nodes, return_index=True)
-        return pa.table({"node": nodes, "root": roots[firsts]}).filter(nodes != roots[firsts])
-
-    def _similar(self, shingle_set: np.ndarray, others: Ragged) -> np.ndarray:
-        shared = others.with_values(find_sorted(shingle_set, others.values)[1]).reduce(np.add)
-        threshold = Fraction(self.threshold).limit_denominator(10_000)
-        return shared * threshold.denominator >= (len(shingle_set) + others.lengths - shared) * threshold.numerator
-
-
-class InvertedSignatures:
-    """For each term of some signatures, the list of the rows that have it."""
-
-    def __init__(self, terms: np.ndarray, prefix_length: int):
-        _, numbers, sizes = np.unique(terms.ravel(), return_inverse=True, return_counts=True)
-        self._lists = Ragged.from_lengths(np.argsort(numbers, kind="stable") // terms.shape[1], sizes)
-        self._terms = numbers.reshape(terms.shape)
-        rarest_first = np.argsort(sizes[self._terms], axis=1)
-        self._merged, self._skipped = rarest_first[:, :prefix_length], rarest_first[:, prefix_length:]
-
-    def colliding(self, row: int, eligible: np.ndarray, at_least: int) -> np.ndarray:
-        """The eligible earlier rows that share ``at_least`` terms with ``row``, those that share most first.
-
-        Only the row's shortest lists are merged. The long ones are skipped, and probed just for the rows met so far.
-        """
-        terms, skipped = self._terms[row], self._skipped[row]
-        merged = np.concatenate([self._lists[term] for term in terms[self._merged[row]].tolist()])
-        collisions = np.bincount(merged)[:row]
-        met = np.flatnonzero(eligible & (collisions > 0))
-        collisions = collisions[met] + (self._terms[met][:, skipped] == terms[skipped]).sum(axis=1)
-        enough = collisions >= at_least
-        return met[enough][np.argsort(-collisions[enough], kind="stable")]
+# From this many chunks of outsiders on, counting every shingle once costs less than sending each chunk to them all.
+CROWDED_CHUNKS = 8
 
 
 def near_duplicates(
@@ -177,10 +69,14 @@ def near_duplicates(
         links = _link_tiles(keep(_neighbouring_chunks(members, chunks)), texts, method)
         components = connected_components(links.unionByName(copies.select("node", "root")))
 
-        unsettled = members.where(chunks > 2)
-        if not unsettled.isEmpty():
-            tiles = keep(_outsiders_with_all(unsettled, components, chunk_shingles, keep))
-            components = connected_components(components.unionByName(_link_tiles(tiles, texts, method)))
+        large = members.where(chunks > 2).drop("total_weight")
+        if not large.isEmpty():
+            large = keep(with_components(large, components, "doc_id").withColumnRenamed("component_id", "node"))
+            unsettled = _with_cores(large, keep)
+            if not unsettled.where(F.col("outer_weight") > CROWDED_CHUNKS * chunk_shingles).isEmpty():
+                unsettled = _with_cores(keep(_within_reach(large, signed, texts, method, keep)), keep)
+            links = _link_tiles(keep(_outsiders_with_all(unsettled, chunk_shingles)), texts, method)
+            components = connected_components(components.unionByName(links))
         return stage(with_components(signed.select("doc_id", "n_shingles"), components, "doc_id"))
 
 
@@ -206,7 +102,7 @@ def _prefixes(sets: DataFrame, method: MinHash, keep: Stage) -> DataFrame:
         .select(
             "doc_id",
             "weight",
-            F.struct(own_terms.alias("own_terms"), "set_no").alias("rank"),
+            F.struct(own_terms.alias("own_terms"), "doc_id").alias("rank"),
             F.explode(F.slice("rarest_first.term", 1, method.prefix_length - own_terms)).alias("term"),
         )
     )
@@ -215,42 +111,81 @@ def _prefixes(sets: DataFrame, method: MinHash, keep: Stage) -> DataFrame:
 
 def _neighbourhoods(prefixes: DataFrame, keep: Stage) -> DataFrame:
     """Each document once per leader of its lists. The most typical member leads, so that few lead all of them."""
-    per_term = prefixes.groupBy("term").agg(F.min("rank")["set_no"].alias("leader"), F.count("*").alias("size"))
+    per_term = prefixes.groupBy("term").agg(F.min("rank")["doc_id"].alias("leader"), F.count("*").alias("size"))
     lists = keep(per_term.where("size > 1"))
     members = keep(join_spread(prefixes, lists, "term", sizes=lists).select("leader", "doc_id", "weight").distinct())
-    totals = members.groupBy("leader").agg(F.count("*").alias("size"), F.sum("weight").alias("total_weight"))
-    totals = keep(totals)
+    totals = keep(members.groupBy("leader").agg(F.count("*").alias("size"), F.sum("weight").alias("total_weight")))
     return join_spread(members, totals, "leader", sizes=totals).drop("size")
 
 
 def _neighbouring_chunks(members: DataFrame, chunks: Column) -> DataFrame:
-    """Tiles that each hold one chunk of a neighbourhood and the next."""
-    chunk = F.pmod(F.xxhash64("doc_id"), chunks)
-    earlier, later = F.greatest(chunk - 1, F.lit(0)), F.greatest(F.least(chunk, chunks - 2), F.lit(0))
-    placed = members.withColumn("chunk", F.explode(F.sequence(earlier, later)))
+    """Tiles that each hold one chunk of a neighbourhood, the next chunk and the leader."""
+    chunk, last = F.pmod(F.xxhash64("doc_id"), chunks), F.greatest(chunks - 2, F.lit(0))
+    own_tiles = F.sequence(F.greatest(chunk - 1, F.lit(0)), F.least(chunk, last))
+    tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), last)).otherwise(own_tiles)
+    placed = members.withColumn("chunk", F.explode(tiles))
     return placed.select("doc_id", F.col("doc_id").alias("node"), F.struct("leader", "chunk").alias("tile"))
 
 
-def _outsiders_with_all(members: DataFrame, components: DataFrame, chunk_shingles: int, keep: Stage) -> DataFrame:
-    """Tiles in which every member outside the heaviest component of its neighbourhood meets every other member."""
-    members = keep(with_components(members, components, "doc_id").withColumnRenamed("component_id", "node"))
+def _with_cores(members: DataFrame, keep: Stage) -> DataFrame:
+    """The members of neighbourhoods with several components, each with the heaviest one and the weight outside it."""
     cores = keep(
         members.groupBy("leader", "node")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
         .groupBy("leader")
-        .agg(F.max(F.struct("weight", "node")).alias("core"), F.sum("size").alias("size"))
+        .agg(
+            F.max(F.struct("weight", "node")).alias("core"),
+            (F.sum("weight") - F.max("weight")).alias("outer_weight"),
+            F.sum("size").alias("size"),
+        )
+    )
+    return join_spread(members, cores, "leader", sizes=cores).where("outer_weight > 0")
+
+
+def _within_reach(members: DataFrame, signed: DataFrame, texts: DataFrame, method: MinHash, keep: Stage) -> DataFrame:
+    """The members that may have a link, by an exact bound.
+
+    Shingles that no other member has can only add to a union. With ``own`` of them, a set reaches the threshold only
+    with one of at most ``(size - own) / threshold - own`` shingles. The smaller set of a pair is within its own reach,
+    so a member that does not reach the smallest such set of its neighbourhood has no link there.
+    """
+
+    def list_shingles(docs: pa.RecordBatch) -> pa.RecordBatch:
+        sets = method.sets(docs["text"])
+        return pa.record_batch({"doc_id": docs["doc_id"].take(sets.owners), "shingle": sets.values.view(np.int64)})
+
+    ids = keep(members.select("doc_id").distinct())
+    own_shingles = (
+        map_pieces(narrow_to(texts, ids, "doc_id").join(ids, "doc_id"), list_shingles, "doc_id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+    )
+    # The texts of a repeated id cannot be told apart here, so none of their shingles counts as their own.
+    own = F.when(F.count("n_shingles") == 1, F.count("shingle")).otherwise(0)
+    reaches = (
+        signed.select("doc_id", "n_shingles")
+        .unionByName(own_shingles, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.min("n_shingles").alias("n_shingles"),
+            (F.round((F.max("n_shingles") - own) / method.threshold) - own).alias("reach"),
+        )
     )
+    measured = keep(members.join(reaches, "doc_id"))
+    smallest = F.min(F.when(F.col("n_shingles") <= F.col("reach"), F.col("n_shingles")))
+    limits = keep(measured.groupBy("leader").agg(smallest.alias("smallest"), F.count("*").alias("size")))
+    return join_spread(measured, limits, "leader", sizes=limits).where("smallest <= reach").select(members.columns)
+
+
+def _outsiders_with_all(members: DataFrame, chunk_shingles: int) -> DataFrame:
+    """Tiles in which every member outside the core of its neighbourhood meets every other member."""
     in_core, spread = F.col("node") == F.col("core.node"), F.xxhash64("doc_id")
-    outer = _chunk_count(F.col("total_weight") - F.col("core.weight"), chunk_shingles)
-    inner = _chunk_count(F.col("core.weight"), chunk_shingles)
+    outer, inner = (_chunk_count(F.col(weight), chunk_shingles) for weight in ("outer_weight", "core.weight"))
     chunk = F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     tile = F.struct("leader", F.least(chunk, "other").alias("chunk"), F.greatest(chunk, "other").alias("other"))
-    return (
-        join_spread(members, cores, "leader", sizes=cores)
-        .where(outer > 0)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)))
-        .select("doc_id", "node", tile.alias("tile"))
-    )
+    return members.withColumn("other", F.explode(others)).select("doc_id", "node", tile.alias("tile"))
 
 
 def _link_tiles(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:

@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanlens.llm.minhash import InvertedSignatures, MinHash, drop_near_duplicates, near_duplicates
+from loanlens.llm import minhash
+from loanlens.llm.minhash import drop_near_duplicates, near_duplicates
+from loanlens.llm.signatures import InvertedSignatures, MinHash
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, jaccard_components, shingle_set, table
 
 
@@ -41,6 +43,22 @@ def test_groups_equal_those_of_all_pairs(large_cluster, texts, chunk_shingles):
     assert rows == [(n, len(shingle_set(text)), roots[n], roots[n] == n) for n, text in enumerate(texts)]
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    prose, link_tiles, tile_rows = Prose(6), minhash._link_tiles, []
+    template = prose.text(90)
+    texts = [f"{template} {prose.text(20 + number % 15)}" for number in range(600)]
+    texts += [f"{text} {prose.text(5)}" for text in texts[:12]]
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return link_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(minhash, "_link_tiles", counting)
+    rows = by_id(near_duplicates(documents(spark, texts), chunk_shingles=6_000))
+    assert [row.component_id for row in rows] == jaccard_components(texts) == [*range(600), *range(12)]
+    assert len(tile_rows) == 2 and sum(tile_rows) < 8 * len(texts)
+
+
 def test_coordinates_collide_independently_at_the_rate_of_the_similarity():
     method, collisions = MinHash(), []
     for pair in range(400):
