@@ -18,7 +18,8 @@ from loanlens.llm.queries import TOKENIZER, read_table, token_digests
 from loanlens.llm.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, table
 
-FRAGMENTS = [*"aAeéß'’s1²!,. \n\t\x1c\x85\u00a0\u2003\u3000\u0301ΣİK中🙂", "<|endoftext|>", "<|startoftext|>", "<|", "'ll", "the"]
+FRAGMENTS = [*"aAeéß'’s1²!,. \n\t\x1c\x85\u00a0\u2003\u3000\u0301ΣİK中🙂"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|", "'ll", "the"]
 TRICKY = [
     *ODD_TEXTS,
     "It's 2024: they'LL say “hello”…<|endoftext|>x<|ENDOFTEXT|> <|startoftext|>",
