@@ -14,7 +14,7 @@ SCHEMA = "score double, label int"
 
 
 def isotonic(scores: pd.Series, labels: pd.Series) -> tuple[np.ndarray, list[float]]:
-    """The value at each distinct score: the greatest, over all starts, of the least mean of a stretch that covers it."""
+    """The value at each distinct score: over all starts, the greatest least mean of a stretch that covers it."""
     totals = labels.groupby(scores).agg(["sum", "count"])
     hits, rows = (np.append(0, totals[column].cumsum()) for column in totals)
 
@@ -39,7 +39,8 @@ def test_later_periods_get_the_fit_of_the_earlier_ones(request, spark, book):
     data_dir, key = request.getfixturevalue(book), ["facility_id", "period_end_date"]
     scored = f"""
         SELECT p.*, risk_score FROM ({statement("forward_default_label")}) p
-        ASOF LEFT JOIN ({statement("usable_scores")}) s ON p.facility_id = s.facility_id AND period_end_date >= score_date
+        ASOF LEFT JOIN ({statement("usable_scores")}) s
+            ON p.facility_id = s.facility_id AND period_end_date >= score_date
         WHERE days_past_due < 90
     """
     rows = run_sql(scored, data_dir).to_pandas().sort_values(key)

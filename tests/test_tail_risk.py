@@ -1,6 +1,5 @@
 """Tail losses agree with the exact distribution, which small books allow one to compute."""
 
-import math
 from statistics import NormalDist
 
 import numpy as np
