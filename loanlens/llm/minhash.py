@@ -5,7 +5,7 @@
    share a term among the rarest few of each, their prefixes, so the long lists of boilerplate are left out.
 3. The prefix lists that have the same leading member form a neighbourhood, which holds each text once. A task merges
    its lists, counts collisions, confirms on the full sets and returns one link per document, never all pairs.
-4. A neighbourhood too large for a task is cut into chunks. Joining each chunk with the next and with the leader
+4. A neighbourhood too large for a task is cut into chunks. Joining each with the leader and with part of the next
    connects a large group of near copies in linear time. Only the documents left outside it then meet every chunk.
 5. If those are many, as around a common template, all that have too many shingles of their own for any link go first.
 """
@@ -28,6 +28,8 @@ CHUNK_SHINGLES = 200_000
 MIN_CHUNK_DOCUMENTS = 2
 # What a document weighs in a chunk besides its shingles.
 DOCUMENT_WEIGHT = 200
+# A neighbourhood of up to this many chunks is one tile. In a larger one, one member in so many joins two tiles.
+WHOLE_CHUNKS, MEMBERS_PER_BRIDGE = 2, 4
 # From this many chunks of outsiders on, counting every shingle once costs less than sending each chunk to them all.
 CROWDED_CHUNKS = 8
 
@@ -69,7 +71,7 @@ def near_duplicates(
         links = _link_tiles(keep(_neighbouring_chunks(members, chunks)), texts, method)
         components = connected_components(links.unionByName(copies.select("node", "root")))
 
-        large = members.where(chunks > 2).drop("total_weight")
+        large = members.where(chunks > WHOLE_CHUNKS).drop("total_weight")
         if not large.isEmpty():
             large = keep(with_components(large, components, "doc_id").withColumnRenamed("component_id", "node"))
             unsettled = _with_cores(large, keep)
@@ -119,10 +121,11 @@ def _neighbourhoods(prefixes: DataFrame, keep: Stage) -> DataFrame:
 
 
 def _neighbouring_chunks(members: DataFrame, chunks: Column) -> DataFrame:
-    """Tiles that each hold one chunk of a neighbourhood, the next chunk and the leader."""
-    chunk, last = F.pmod(F.xxhash64("doc_id"), chunks), F.greatest(chunks - 2, F.lit(0))
-    own_tiles = F.sequence(F.greatest(chunk - 1, F.lit(0)), F.least(chunk, last))
-    tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), last)).otherwise(own_tiles)
+    """Tiles that each hold a small neighbourhood whole, or else one chunk, part of the next and the leader."""
+    n_tiles = F.when(chunks > WHOLE_CHUNKS, chunks).otherwise(1)
+    chunk, is_bridge = F.pmod(F.xxhash64("doc_id"), n_tiles), F.pmod(F.hash("doc_id"), MEMBERS_PER_BRIDGE) == 0
+    own_tiles = F.sequence(F.greatest(chunk - is_bridge.cast("int"), F.lit(0)), chunk)
+    tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), n_tiles - 1)).otherwise(own_tiles)
     placed = members.withColumn("chunk", F.explode(tiles))
     return placed.select("doc_id", F.col("doc_id").alias("node"), F.struct("leader", "chunk").alias("tile"))
 
