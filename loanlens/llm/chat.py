@@ -2,24 +2,26 @@
 
 A service that logs the whole history with every request stores each conversation once per turn. A rolling hash names
 every prefix of every conversation, and an anti-join keeps the conversations that are no prefix of another. Only hashes
-are shuffled for that, and the texts once, for rendering.
+are shuffled for that, and the texts at most once, for rendering.
 
-A conversation is handled in parts of a bounded range of turn numbers. The hash of a prefix is the exclusive or of a
-hash of each turn with its position, so a part needs only the length and the hash of the parts before it.
+A conversation is handled in parts: a band of turn numbers, or a slot of one number where a great many turns share it.
+The hash of a prefix is the exclusive or of a hash of each turn with its position, so a part needs only the length and
+the hash of the parts before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.llm.lookups import HOT_KEYS, narrow_to
 from loanlens.workspace import stage, staging
 
 TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
 
-PART = ["conv_id", "part"]
+BAND, PART = ["conv_id", "band"], ["conv_id", "place"]
 HALVES = ["high", "low"]
 
 
@@ -48,7 +50,8 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, the conversation's ``n_turns``, ``n_copies``, how often it was logged whole, ``text``
     and ``trained_spans``, the half-open character ranges of what the trained roles said, with the closing marker.
-    A conversation is one row unless its turn numbers reach ``turns_per_part``; the texts of its parts then join up.
+    A conversation is one row unless its turn numbers reach ``turns_per_part`` or it has more turns than that. Its parts
+    are then numbered from zero, and their texts join up.
 
     Conversations compare by the roles and texts of their turns in order, whatever the numbering. Of equal ones, the
     smallest id stays. A repeated row counts once. A null turn number comes first, and turns with the same number are
@@ -58,50 +61,88 @@ def format_chats(
     text, number = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("turn").cast("long")
     messages = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.floor(F.greatest(number, F.lit(0)) / turns_per_part).alias("part"),
+        F.floor(F.greatest(number, F.lit(0)) / turns_per_part).alias("band"),
         number.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
         text.alias("text"),
     )
-    kept = _in_parts(messages).join(_maximal_parts(messages.drop("text")), PART)
-    return _render(kept, template)
-
-
-def _in_parts(messages: DataFrame) -> DataFrame:
-    message = F.struct(*[name for name in messages.columns if name not in PART])
-    return messages.groupBy(PART).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    placed = _with_places(messages, turns_per_part)
+    maximal = _maximal_parts(placed)
+    gathered = F.collect_set(F.struct("turn", "role", "text"))
+    in_order = F.sort_array(F.transform(gathered, lambda turn: _sort_key(turn).withField("text", turn["text"])))
+    parts = narrow_to(placed, maximal, "conv_id").groupBy(PART).agg(in_order.alias("messages"))
+    return _render(parts.join(maximal, PART), template)
+
+
+def _sort_key(message: Column | DataFrame) -> Column:
+    """A turn's number and role, and a ``digest`` of its role and text."""
+    digest = F.struct(*[F.xxhash64(F.lit(half), message["role"], message["text"]).alias(half) for half in HALVES])
+    return F.struct(message["turn"].alias("turn"), message["role"].alias("role"), digest.alias("digest"))
+
+
+def _with_places(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``place``, which names a turn's part and sorts as the turns do. The most crowded bands are cut into slots."""
+    digest = _sort_key(messages)["digest"]
+    large = messages.groupBy(BAND).count().where(F.col("count") > turns_per_part)
+    largest = large.orderBy(F.desc("count"), *BAND).limit(HOT_KEYS)
+    crowded = stage(
+        messages.select(*BAND, "turn", digest.alias("digest"))
+        .join(F.broadcast(largest), BAND, "left_semi")
+        .groupBy(*BAND, "turn")
+        .agg(F.count_distinct("digest").alias("ties"))
+        .groupBy(BAND)
+        .agg(F.sum("ties").alias("size"), F.ceil(F.max("ties") / turns_per_part).alias("n_slots"))
+        .where(F.col("size") > turns_per_part)
+    )
+    slot = F.struct("turn", "role", F.floor((digest["high"] / 2.0**64 + 0.5) * F.col("n_slots")).alias("share"))
+    place = F.struct("band", F.when(F.isnotnull("n_slots"), slot).alias("slot"))
+    return messages.join(F.broadcast(crowded), BAND, "left").withColumn("place", place)
 
 
 def _maximal_parts(messages: DataFrame) -> DataFrame:
     """The parts of the conversations that are no proper prefix of any, one conversation of each set of equals."""
-    whole = Window.partitionBy("conv_id")
-    earlier_parts = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(PART).orderBy("length").rowsBetween(Window.unboundedPreceding, 0)
+    digests = F.sort_array(F.collect_set(_sort_key(messages)))["digest"]
+    whole_parts = {half: F.bit_xor(F.element_at(half, -1)) for half in HALVES}
     with staging(messages.sparkSession) as keep:
-        parts = keep(_in_parts(messages).withColumn("size", F.size("messages")))
-        sizes = parts.select(
-            *PART,
-            F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)).alias("turns_before"),
-            F.sum("size").over(whole).alias("n_turns"),
+        parts = keep(messages.groupBy(PART).agg(digests.alias("digests")).withColumn("size", F.size("digests")))
+        counted = _with_earlier(parts, {"turns_before": F.sum("size")})
+        rolled = keep(counted.withColumns({half: _rolling_hashes(half) for half in HALVES}).drop("digests"))
+
+        # Every turn continues the prefix that ends just before it.
+        carried = _with_earlier(rolled, {f"{half}_before": total for half, total in whole_parts.items()})
+        hashes = [F.col("col")[half].bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in HALVES]
+        continued = (
+            carried.select("*", F.posexplode(F.slice(F.arrays_zip(*HALVES), 1, F.col("size"))))
+            .select((F.col("turns_before") + F.col("pos")).alias("n_turns"), *hashes)
+            .where("n_turns > 0")
+            .distinct()
+        )
+        maximal = (
+            rolled.groupBy("conv_id")
+            .agg(F.sum("size").alias("n_turns"), *[total.alias(half) for half, total in whole_parts.items()])
+            .groupBy(continued.columns)
+            .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+            .join(continued, continued.columns, "left_anti")
+            .drop(*HALVES)
         )
-        length = F.col("turns_before") + F.col("pos") + 1
-        hashes = [F.xxhash64(F.lit(half), length, "col.role", "col.digest").alias(half) for half in HALVES]
-        exploded = parts.join(sizes, PART).select("*", F.posexplode("messages"))
-        steps = keep(exploded.select(*PART, "n_turns", length.alias("length"), *hashes))
+        number = F.row_number().over(Window.partitionBy("conv_id").orderBy("place")).cast("long") - 1
+        return stage(parts.select(PART).join(maximal, "conv_id").withColumn("part", number))
 
-        per_part = steps.groupBy(*PART, "n_turns").agg(*[F.bit_xor(half).alias(half) for half in HALVES])
-        before = [F.coalesce(F.bit_xor(half).over(earlier_parts), F.lit(0)).alias(half) for half in HALVES]
-        carried = keep(per_part.select(*PART, "n_turns", F.struct(*before).alias("carried")))
-        rolled = [F.bit_xor(half).over(so_far).bitwiseXOR(F.col("carried")[half]).alias(half) for half in HALVES]
-        prefixes = keep(steps.drop("n_turns").join(carried, PART).select("conv_id", "n_turns", "length", *rolled))
 
-        prefix = ["length", *HALVES]
-        continued = prefixes.where("length < n_turns").select(prefix).distinct()
-        complete = prefixes.where("length = n_turns").groupBy(prefix)
-        distinct = complete.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        maximal = distinct.join(continued, prefix, "left_anti")
-        return stage(carried.join(maximal, "conv_id").select(*PART, "n_turns", "n_copies"))
+def _with_earlier(parts: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over the parts before each one, or zero. The parts that open a conversation stay in place."""
+    earlier = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select(*PART, *[F.zeroifnull(total.over(earlier)).alias(name) for name, total in totals.items()])
+    opens = (F.col("place.band") == 0) & F.isnull("place.slot")
+    openings = parts.where(opens).withColumns(dict.fromkeys(totals, F.lit(0)))
+    return openings.unionByName(parts.where(~opens).join(before, PART))
+
+
+def _rolling_hashes(half: str) -> Column:
+    """What a part's first turns add to the hash of a prefix: for none of them, for one, and so on up to all."""
+    steps = F.transform("digests", lambda digest, index: F.xxhash64(F.col("turns_before") + index, digest[half]))
+    nothing = F.array(F.lit(0)).cast("array<long>")
+    return F.aggregate(steps, nothing, lambda done, step: F.array_append(done, F.element_at(done, -1).bitwiseXOR(step)))
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -121,7 +162,8 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     nothing = F.struct(F.lit(0), F.array()).cast("struct<position: long, spans: array<struct<start: long, end: long>>>")
     lines = F.transform("spelled", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.after_turn)))
     return parts.withColumn("spelled", F.transform("messages", spell)).select(
-        *PART,
+        "conv_id",
+        "part",
         "n_turns",
         "n_copies",
         F.array_join(lines, "").alias("text"),

@@ -52,6 +52,20 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     assert format_chats(turns, template).collect() == [(1, 0, 3, 1, "unknown: first. bot: . user: hi. ", [(21, 22)])]
 
 
+def test_turns_that_share_their_numbers_are_cut_into_parts_in_the_same_order(large_cluster):
+    tied = [(number, role, f"text {n}") for number in (None, 0, 1) for role in ("user", "bot") for n in range(200)]
+    shorter, repeated = [row for row in tied if row[0] != 1], [(0, "user", "hi"), (1, "bot", "hello")] * 300
+    chats = {1: tied, 2: shorter, 3: tied, 4: repeated}
+    turns = table(large_cluster, [(conv_id, *row) for conv_id, chat in chats.items() for row in chat], SCHEMA)
+
+    whole, short = sorted(format_chats(turns, turns_per_part=10_000).collect())
+    *parts, last = sorted(format_chats(turns, turns_per_part=50).collect())
+    assert (whole.conv_id, whole.n_turns, whole.n_copies) == (1, 1200, 2) and last == short
+    assert [row[:4] for row in parts] == [(1, number, 1200, 2) for number in range(len(parts))]
+    assert "".join(row.text for row in parts) == whole.text
+    assert max(row.text.count("<|im_start|>") for row in parts) <= 50
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_chats(table(spark, [], SCHEMA)).collect() == []
 
