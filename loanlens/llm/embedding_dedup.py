@@ -3,6 +3,10 @@
 Equal vectors collapse first. Every other vector joins its few nearest cells, so that close pairs at a border still
 meet, and a pair is counted only in the first cell that its vectors share. A crowded cell is cut into blocks, and each
 task multiplies two of them. It returns a count and one link per vector, never the pairs.
+
+A vector travels to its cells as one byte per component, with its slack: how far rounding moved its direction. A cosine
+is off by no more than both slacks, which settles nearly every pair. Only the vectors of the pairs that lie closer than
+that to the threshold are sent again, whole, so the links are exactly those of double precision.
 """
 
 import math
@@ -13,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.llm.components import connected_components, smallest_reachable, with_components
-from loanlens.llm.lookups import join_spread
-from loanlens.llm.ragged import Ragged, ranges
+from loanlens.llm.lookups import join_spread, narrow_to
+from loanlens.llm.ragged import Ragged, as_structs, ranges
 from loanlens.workspace import Stage, stage, staging
 
 # The most numbers in one matrix of products.
@@ -24,6 +29,12 @@ PRODUCTS_AT_ONCE = 1 << 20
 SAMPLE_PER_CELL, MIN_SAMPLE_PER_CELL = 32, 8
 MIN_CELL_VECTORS = 256
 LLOYD_STEPS = 6
+LARGEST_CODE = 127
+# Added to every slack, to cover the rounding of the slack itself and of the products.
+MIN_SLACK = 1e-6
+
+TILE = ["cell", "length", "low_block", "high_block"]
+FINDINGS = "digest struct<high: long, low: long>, node long, root long, n_links long, in_doubt boolean"
 
 
 @dataclass(frozen=True)
@@ -69,14 +80,7 @@ def near_duplicate_vectors(
             .groupBy("digest")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("size"), F.first("vector").alias("vector"))
         )
-        found = keep(
-            _tiles(distinct, search, keep)
-            .groupBy("cell", "length", "low_block", "high_block")
-            .applyInArrow(
-                lambda tile: _link_tile(tile, search.threshold),
-                "digest struct<high: long, low: long>, node long, root long, n_links long",
-            )
-        )
+        found = _find_links(distinct, search, keep)
         copies = distinct.select("digest", "node", "size", (F.col("size") - 1).alias("n_links"))
         linked = keep(
             copies.unionByName(found.drop("root"), allowMissingColumns=True)
@@ -113,23 +117,54 @@ def nearest_cells(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.
     return nearest
 
 
-def _tiles(distinct: DataFrame, search: CellSearch, keep: Stage) -> DataFrame:
-    """Each vector once for every block that it must meet, in each of its cells."""
+def quantize(vectors: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Each vector's direction as signed bytes, and a bound on the distance between the unit vectors of the two."""
+
+    def over(numbers: Ragged, divisors: np.ndarray) -> np.ndarray:
+        return numbers.values / np.repeat(divisors, numbers.lengths)
+
+    def norms(numbers: Ragged) -> np.ndarray:
+        return np.sqrt(numbers.with_values(numbers.values**2).reduce(np.add))
+
+    exact = _scaled(vectors)
+    largest = exact.with_values(np.abs(exact.values)).reduce(np.maximum)
+    rounded = exact.with_values(np.rint(LARGEST_CODE * over(exact, largest)))
+    moved = norms(exact.with_values(over(exact, norms(exact)) - over(rounded, norms(rounded))))
+    return rounded.with_values(rounded.values.astype(np.int8)), (moved + MIN_SLACK).astype(np.float32)
+
+
+def _find_links(distinct: DataFrame, search: CellSearch, keep: Stage) -> DataFrame:
+    """For each vector and each tile in which it has links: how many, and the smallest id that they reach."""
     n_vectors, mean_length = distinct.agg(F.count("*"), F.avg(F.size("vector"))).first()
     centroids = _fit_centroids(distinct, n_vectors, math.ceil(mean_length or 1), search)
     shared = distinct.sparkSession.sparkContext.broadcast(centroids)
 
-    @F.arrow_udf("array<int>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("cells array<int>, code binary, slack float")
+    def index(vectors: pa.Array) -> pa.Array:
         cells = nearest_cells(_directions(vectors, shared.value.shape[1]), shared.value, search.cells_per_vector)
-        return Ragged.from_lengths(cells.ravel(), [cells.shape[1]] * len(cells)).to_lists()
+        listed, (codes, slack) = Ragged.from_lengths(cells.ravel(), [cells.shape[1]] * len(cells)), quantize(vectors)
+        return as_structs(cells=listed.to_lists(), code=codes.to_binary(), slack=slack)
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        schema = StructType([*StructType.fromDDL(FINDINGS), *tiles.select(*TILE, "block").schema])
+        return keep(tiles.groupBy(TILE).applyInArrow(lambda tile: _link_tile(tile, search.threshold), schema))
 
-    posted = keep(distinct.withColumn("cells", cells_of("vector"))).withColumn("cell", F.explode("cells"))
+    posted = keep(distinct.withColumn("indexed", index("vector")).select(*distinct.columns, "indexed.*"))
     mean_cell = max(n_vectors * search.cells_per_vector / len(centroids), MIN_CELL_VECTORS)
-    n_blocks = F.ceil(F.count("*") / min(2 * mean_cell, search.max_block_vectors))
+    found = compare(_tiles(posted.drop("vector"), min(2 * mean_cell, search.max_block_vectors)))
+    doubts = found.where("in_doubt").select("digest", *TILE, "block")
+    if not doubts.isEmpty():
+        found = found.union(compare(narrow_to(posted, doubts, "digest").join(doubts, "digest")))
+    return found.where("n_links > 0").select("digest", "node", "root", "n_links")
+
+
+def _tiles(posted: DataFrame, block_vectors: float) -> DataFrame:
+    """Each vector once for every block that it must meet, in each of its cells."""
+    members = posted.withColumn("cell", F.explode("cells"))
+    cells = members.groupBy("cell").agg(F.ceil(F.count("*") / block_vectors).alias("n_blocks"))
     return (
-        posted.join(F.broadcast(posted.groupBy("cell").agg(n_blocks.alias("n_blocks"))), "cell")
-        .withColumns({"block": F.pmod("digest.high", "n_blocks"), "length": F.size("vector")})
+        members.join(F.broadcast(cells), "cell")
+        .withColumns({"block": F.pmod("digest.high", "n_blocks"), "length": F.length("code")})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("other", "n_blocks")
@@ -168,18 +203,44 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Count the links that the codes prove or, if the tile has whole vectors, those that the codes left in doubt."""
     tile = tile.sort_by("node")
-    size, copies, blocks = len(tile), tile["size"].to_numpy(), tile["block"].to_numpy()
+    size, copies = len(tile), tile["size"].to_numpy()
+    whole = _scaled(tile["vector"]).values.reshape(size, -1) if "vector" in tile.column_names else None
+
+    n_links, roots, in_doubt = np.zeros(size, np.int64), np.arange(size), np.zeros(size, bool)
+    for left, right, is_link in _possible_links(tile, threshold):
+        if whole is None:
+            in_doubt[left[~is_link]] = in_doubt[right[~is_link]] = True
+        else:
+            left, right = left[~is_link], right[~is_link]
+            is_link = _cosines_of_pairs(whole, left, right) >= threshold
+        left, right = left[is_link], right[is_link]
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        roots = smallest_reachable(size, roots[left], roots[right])[roots]
+
+    found = {"root": tile["node"].take(roots), "n_links": n_links, "in_doubt": in_doubt}
+    carried = {name: tile[name] for name in ("digest", "node", "block", *TILE)}
+    return pa.table(found | carried).filter((n_links > 0) | in_doubt)
+
+
+def _possible_links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In strips: both rows of the pairs that first meet here and may reach the threshold, and whether they must.
+
+    Products of codes are whole numbers that doubles hold exactly, so a pair gets the same answer in any company.
+    """
+    size, blocks, slack = len(tile), tile["block"].to_numpy(), tile["slack"].to_numpy().astype(np.float64)
     cell, low_block, high_block = (tile[name][0].as_py() for name in ("cell", "low_block", "high_block"))
-    vectors = _scaled(tile["vector"]).values.reshape(size, -1)
-    norms, cells = np.linalg.norm(vectors, axis=1), Ragged.from_arrow(tile["cells"]).values.reshape(size, -1)
+    codes = Ragged.from_arrow(tile["code"]).values.view(np.int8).reshape(size, -1).astype(np.float64)
+    norms, cells = np.linalg.norm(codes, axis=1), Ragged.from_arrow(tile["cells"]).values.reshape(size, -1)
     lows, highs = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-    high_vectors = vectors[highs].T
+    high_codes = codes[highs].T
 
-    n_links, roots = np.zeros(size, np.int64), np.arange(size)
     for strip in _strips(len(lows), len(highs)):
         rows = lows[strip]
-        is_close = vectors[rows] @ high_vectors / np.outer(norms[rows], norms[highs]) >= threshold
+        cosines = codes[rows] @ high_codes / np.outer(norms[rows], norms[highs])
+        is_close = cosines >= threshold - 2 * slack.max()
         if low_block == high_block:
             is_close &= rows[:, None] < highs
         if not is_close.any():
@@ -189,13 +250,17 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
                 is_there = (cells == earlier).any(axis=1)
                 is_close[np.ix_(is_there[rows], is_there[highs])] = False
         left, right = np.nonzero(is_close)
-        left, right = rows[left], highs[right]
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        roots = smallest_reachable(size, roots[left], roots[right])[roots]
+        excess, left, right = cosines[left, right] - threshold, rows[left], highs[right]
+        margin = slack[left] + slack[right]
+        may_link = excess >= -margin
+        yield left[may_link], right[may_link], (excess >= margin)[may_link]
+
 
-    found = {"digest": tile["digest"], "node": tile["node"], "root": tile["node"].take(roots), "n_links": n_links}
-    return pa.table(found).filter(n_links > 0)
+def _cosines_of_pairs(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    (rows, row_of), (columns, column_of) = (np.unique(side, return_inverse=True) for side in (left, right))
+    first, second = vectors[rows], vectors[columns]
+    norms = np.linalg.norm(first, axis=1)[row_of] * np.linalg.norm(second, axis=1)[column_of]
+    return (first @ second.T)[row_of, column_of] / norms
 
 
 def _strips(n_rows: int, n_columns: int) -> Iterator[slice]:

@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loanlens.llm.embedding_dedup import CellSearch, near_duplicate_vectors, nearest_cells, spherical_kmeans
+from loanlens.llm.embedding_dedup import CellSearch, near_duplicate_vectors, nearest_cells, quantize, spherical_kmeans
 from tests.llm.corpora import by_id, smallest_linked, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -42,6 +43,22 @@ def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_below(spar
     assert not any(links[3000:4000])
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_in_double_precision(spark):
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(80, 80)))[0]
+    cosines = 0.9 + np.resize([1e-12, -1e-12], 40)[:, None]
+    vectors = np.concatenate([axes[:40], cosines * axes[:40] + np.sqrt(1 - cosines**2) * axes[40:]])
+    found = by_id(near_duplicate_vectors(table(spark, enumerate(vectors), SCHEMA)), "vec_id")
+    assert [row.n_links for row in found] == [1, 0] * 40
+
+
+@pytest.mark.parametrize("width", [1, 3, 64, 1000])
+def test_rounding_to_bytes_moves_no_cosine_by_more_than_both_slacks(width):
+    vectors = np.random.default_rng(4).standard_cauchy((300, width))
+    codes, slack = quantize(pa.array(vectors.tolist()))
+    rough = unit(codes.values.reshape(-1, width).astype(float))
+    assert (np.abs(rough @ rough.T - unit(vectors) @ unit(vectors).T) < slack[:, None] + slack).all()
+
+
 def test_odd_vectors_odd_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
