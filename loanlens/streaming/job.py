@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanlens.sources.keyed_table import KeyedTable
-from loanlens.workspace import find_paths, is_local
+from loanlens.workspace import LEAVE_MARKER, MARKER, find_paths, is_local, stored_bytes
 
 # A record can be redelivered at any time, so the ids seen are never dropped. RocksDB keeps them off the heap,
 # and saves a lookup per write if it need not count them.
@@ -21,6 +21,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Batches are merged into folders of at most this size, with files of about that size.
+MERGED_FOLDER_BYTES, MERGED_FILE_BYTES = 4 << 30, 128 << 20
+
 # Streams that start at the same moment must not take each other's passing settings for the caller's.
 _STARTING = threading.Lock()
 
@@ -88,23 +91,72 @@ class AccountsJob(StreamingJob):
 
 
 class BatchLog:
-    """An append-only Parquet table with one folder per batch. A repeated batch overwrites its own folder."""
+    """An append-only Parquet table with one folder per batch. A repeated batch overwrites its own folder.
+
+    So that a long run leaves few files to open, every ``merge_after`` small batches are copied into one folder under
+    ``{path}_merged``, every ``merge_after`` of those into one again, and so on. Such a folder counts only once Spark
+    has left its ``_SUCCESS`` marker there. Retention rules may expire the ``superseded_folders``; after that, only
+    ``read`` gives the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge_after: int = 24):
+        if merge_after < 2:
+            raise ValueError("it takes at least two batches to merge")
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
+        self.merge_after = merge_after
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return its stored rows."""
         folder = f"{self.path}/batch_id={batch_id}"
         rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
-        return self.spark.read.schema(self.schema).parquet(folder)
+        # This batch may still be repeated, but those before it are final.
+        span = self.merge_after
+        while batch_id and batch_id % span == 0:
+            self._merge(range(batch_id - span, batch_id))
+            span *= self.merge_after
+        return self._scan([folder])
 
     def read(self) -> DataFrame:
-        if not find_paths(self.spark, self.path):
+        return self._scan(list(self._live_folders().values()))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read needs."""
+        folders = self._folders()
+        return sorted(folders[batches] for batches in folders.keys() - _outermost(folders))
+
+    def _merge(self, batches: range) -> None:
+        folders = [folder for held, folder in self._live_folders().items() if held.start in batches]
+        size = sum(stored_bytes(self.spark, folder) for folder in folders)
+        if len(folders) > 1 and size <= MERGED_FOLDER_BYTES:
+            writer = self._scan(folders).coalesce(size // MERGED_FILE_BYTES + 1).write.options(**LEAVE_MARKER)
+            writer.parquet(f"{self.path}_merged/batches={batches[0]}-{batches[-1]}", mode="overwrite")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _live_folders(self) -> dict[range, str]:
+        folders = self._folders()
+        return {batches: folders[batches] for batches in _outermost(folders)}
+
+    def _folders(self) -> dict[range, str]:
+        """Each folder by the ids of the batches that it holds."""
+        markers = find_paths(self.spark, f"{self.path}_merged/batches=*/{MARKER}")
+        folders = find_paths(self.spark, f"{self.path}/batch_id=*") + [marker.rpartition("/")[0] for marker in markers]
+        ends = [folder.rpartition("=")[2].split("-") for folder in folders]
+        return {range(int(ids[0]), int(ids[-1]) + 1): folder for ids, folder in zip(ends, folders)}
+
+
+def _outermost(ranges: Iterable[range]) -> list[range]:
+    """Of ranges that nest or lie apart, those within no other, in ascending order."""
+    kept = []
+    for candidate in sorted(ranges, key=lambda ids: (ids.start, -ids.stop)):
+        if not kept or candidate.start >= kept[-1].stop:
+            kept.append(candidate)
+    return kept
 
 
 @contextmanager

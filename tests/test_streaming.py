@@ -1,6 +1,7 @@
 """Streams and merges end the same whatever the order of arrival, and wherever they are stopped."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -102,6 +103,33 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, book,
     assert_same_rows(result, expected(sql, with_redeliveries if standalone else data_dir))
 
 
+def test_merging_small_batches_loses_and_doubles_nothing(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), spark.range(0).schema, merge_after=2)
+    assert log.read().collect() == []
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
+
+    # A merge that was stopped before it left its marker.
+    stopped = tmp_path / "log_merged" / "batches=4-5"
+    spark.range(4, 5).write.parquet(str(stopped))
+    (stopped / "_SUCCESS").unlink()
+    assert sorted(row.id for row in log.read().collect()) == list(range(6))
+
+    log.append(spark.range(6, 7), 6)
+    for folder in log.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert {folder.name for folder in tmp_path.glob("*/*")} == {"batches=0-3", "batches=4-5", "batch_id=6"}
+    assert sorted(row.id for row in log.read().collect()) == list(range(7))
+
+
+def test_large_batches_are_not_copied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loanlens.streaming.job.MERGED_FOLDER_BYTES", 10)
+    log = BatchLog(spark, str(tmp_path / "log"), spark.range(0).schema, merge_after=2)
+    for batch_id in range(3):
+        log.append(spark.range(1), batch_id)
+    assert log.superseded_folders() == [] and log.read().count() == 3
+
+
 def test_a_late_report_overturns_the_alert_after_it(spark, tmp_path):
     job, landing = Alerts(spark, str(tmp_path / "job")), tmp_path / "landing"
     in_order = [record(1, 1, position(1, dpd=30)), record(3, 3, position(3, dpd=90)), record(4, 4, position(0, dpd=0))]
