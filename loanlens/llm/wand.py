@@ -61,26 +61,31 @@ class BlockMaxIndex:
         walked = queries.with_values(self._blocks_to_walk[queries.values]).reduce(np.add)
         hits = [np.empty((3, 0), np.int64)]
         for first, end in slabs(offsets_of(walked + self._n_ranges + COMMON_TERMS), CURSORS_AT_ONCE):
-            # A lane is one query within one range of entries.
-            live = np.flatnonzero(self._upper_bounds(queries.between(first, end)) >= needed) + first * self._n_ranges
-            asking = live // self._n_ranges
-            for low, high in slabs(offsets_of(queries.offsets[asking + 1] - queries.offsets[asking]), CURSORS_AT_ONCE):
-                terms = queries.take(asking[low:high])
-                lanes = live[low:high][terms.owners]
-                blocks, found = find_sorted(self._block_keys, terms.values * self._n_ranges + lanes % self._n_ranges)
-                hits += self._pivot(lanes[found], blocks[found], needed)
+            for lanes, blocks in self._live_blocks(queries.between(first, end), needed):
+                hits += self._pivot(lanes + first * self._n_ranges, blocks, needed)
         lanes, entries, scores = np.concatenate(hits, axis=1)
         return lanes // self._n_ranges, entries, scores / WEIGHT_UNIT
 
-    def _upper_bounds(self, queries: Ragged) -> np.ndarray:
-        """For each query and each range of entries, the sum of the block maxima of its terms."""
+    def _live_blocks(self, queries: Ragged, needed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The lanes whose block maxima add up to ``needed``, with their blocks. A lane is one query in one range."""
         owners, counts = queries.owners, self._blocks_to_walk[queries.values]
         has_common = np.zeros((len(queries), len(self._common_maxima)))
         has_common[owners, self._matrix_rows[queries.values]] = 1
         bounds = (has_common @ self._common_maxima).ravel()
-        blocks = ranges(self._term_offsets[queries.values], counts)
-        lanes = np.repeat(owners * self._n_ranges, counts) + self._block_range[blocks]
-        return bounds + np.bincount(lanes, self._block_max[blocks], len(bounds))
+        walked = ranges(self._term_offsets[queries.values], counts)
+        walked_lanes = np.repeat(owners * self._n_ranges, counts) + self._block_range[walked]
+        is_live = bounds + np.bincount(walked_lanes, self._block_max[walked], len(bounds)) >= needed
+        walked, walked_lanes = walked[is_live[walked_lanes]], walked_lanes[is_live[walked_lanes]]
+
+        # Only the common terms are looked up lane by lane, so that a long query with many hits stays cheap.
+        common, live = queries.where(counts == 0), np.flatnonzero(is_live)
+        asking = live // self._n_ranges
+        for low, high in slabs(offsets_of(common.lengths[asking]), CURSORS_AT_ONCE):
+            terms = common.take(asking[low:high])
+            lanes = live[low:high][terms.owners]
+            blocks, found = find_sorted(self._block_keys, terms.values * self._n_ranges + lanes % self._n_ranges)
+            within = (walked_lanes >= live[low]) & (walked_lanes <= live[high - 1])
+            yield np.concatenate([lanes[found], walked_lanes[within]]), np.concatenate([blocks[found], walked[within]])
 
     def _pivot(self, lanes: np.ndarray, blocks: np.ndarray, needed: int) -> Iterator[np.ndarray]:
         cursors = self._block_offsets[blocks]

@@ -58,6 +58,47 @@ def test_planted_items_are_found_and_nothing_else(large_cluster, index_words):
     assert all(row.score == 1 for row in rows if row.item_id == 39)
 
 
+def test_a_question_an_answer_or_a_long_run_is_found_whatever_share_of_the_item_it_is(spark):
+    prose = Prose(11)
+    short, long = ([f"{letter}{place}" for place in range(size)] for letter, size in (("s", 8), ("l", 50)))
+    items = [(0, " ".join(short), " ".join(long)), (1, prose.text(300), prose.text(9))]
+    quotes = [short, items[1][2].split(), long[20:33], short[-4:] + long[:9], long[20:32], short[:7]]
+    docs = documents(spark, [f"{prose.text(70)} {' '.join(quote)} {prose.text(70)}" for quote in quotes])
+    rows = by_id(find_leaks(docs, table(spark, items, ITEM_SCHEMA)))
+    assert [row[:2] for row in rows] == [(0, 0), (1, 1), (2, 0), (3, 0)]
+    assert all(0 < row.score < 0.5 for row in rows)
+
+
+def holds_item(text: list[str], question: list[str], answer: list[str]) -> bool:
+    padded = f" {' '.join(text)} "
+
+    def found(part: list[str], width: int) -> int:
+        starts = [start for start in range(len(part) - width + 1) if f" {' '.join(part[start:][:width])} " in padded]
+        return len({start + step for start in starts for step in range(width)})
+
+    counts = [(found(part, min(len(part), 3)), len(part)) for part in (question, answer) if part]
+    counted, whole = sum(count for count, size in counts if count / size >= 0.6), question + answer
+    return len(whole) >= 3 and (counted >= min(len(whole), 8) or found(whole, 13) > 0)
+
+
+@pytest.mark.parametrize("n_words", [12, 3000], ids=["repetitive", "varied"])
+def test_retrieval_loses_nothing_that_verifying_every_pair_finds(spark, n_words):
+    prose, sizes = Prose(12, n_words=n_words), [0, 1, 2, 5, 8, 15, 90]
+    items = [(prose.words(question), prose.words(answer)) for question in sizes for answer in sizes]
+    texts = []
+    for question, answer in items:
+        whole, start = question + answer, prose.random.randint(0, len(question))
+        scattered = [word for at in range(0, len(whole), 5) for word in whole[at : at + 4] + ["0"] * 130]
+        texts += [question, answer, [*answer, "0", *question], whole[start : start + 13], scattered, prose.words(60)]
+
+    docs = documents(spark, map(" ".join, texts))
+    listed = table(spark, [(number, *map(" ".join, item)) for number, item in enumerate(items)], ITEM_SCHEMA)
+    expected = np.argwhere([[holds_item(text, *item) for item in items] for text in texts]).tolist()
+    rows = find_leaks(docs, listed).collect()
+    assert sorted([row.doc_id, row.item_id] for row in rows) == expected
+    assert all(0 < row.score <= 1 for row in rows)
+
+
 def test_the_score_is_the_share_of_the_bm25_weight_that_a_passage_has(spark):
     items = table(spark, [(0, "a b c d e f g h h", "z"), (1, "a b y", None)], ITEM_SCHEMA)
     damping = 1.2 * (0.25 + 0.75 * 10 / 6.5)
