@@ -2,6 +2,9 @@
 
 Spark counts the hashed features of a bounded sample of labelled documents and picks the markers, those that are most
 surely commoner above the lowest grade. The regression is fitted on the sample's markers. Scoring shuffles nothing.
+
+Damped counts fade as a text grows, however densely it uses markers. So a long text is also scored in overlapping
+windows that cover all of it, and is as toxic as the worst of them and the whole.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.batches import add_columns, map_pieces, valid_text
 from loanlens.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from loanlens.llm.ragged import Ragged, as_structs, run_offsets
+from loanlens.llm.ragged import Ragged, as_structs, ranges, run_offsets
 from loanlens.llm.words import folded_words, hash_spans
 from loanlens.workspace import staging
 
@@ -28,6 +31,8 @@ MIN_LOG_RATIO = 1.0
 # Added to a text's length before its counts are scaled, so that one word does not decide a very short text.
 LENGTH_PRIOR = 100
 LASSO, RIDGE = 0.1, 0.01
+# A window is about as long as a usual document. Any passage of up to half as many words lies whole in one.
+WINDOW_WORDS, WINDOW_STRIDE = 500, 250
 
 SCORE_COLUMNS = "severity double, grade long, toxic_probability double, toxic boolean"
 
@@ -41,12 +46,31 @@ class Markers:
 
     def measure(self, texts: pa.Array) -> SparseRows:
         """How densely each text uses each marker: its damped count over the root of the text's length."""
-        owners, features, n_words = hashed_features(texts)
+        places, features, words = hashed_features(texts)
+        return self._measure_spans(places, features, words.offsets[:-1], words.offsets[1:])
+
+    def measure_with_windows(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """The rows of ``measure``, then one for each window of the longer texts, and the text of every row."""
+        places, features, words = hashed_features(texts)
+        firsts, ends, excess = words.offsets[:-1], words.offsets[1:], words.lengths - WINDOW_WORDS
+        counts = np.where(excess > 0, 1 - (-excess // WINDOW_STRIDE), 0)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        # The last window ends with its text, so that all are of one length.
+        starts = firsts[owners] + np.minimum(WINDOW_STRIDE * ranges(0, counts), excess[owners])
+        spans = self._measure_spans(places, features, np.append(firsts, starts), np.append(ends, starts + WINDOW_WORDS))
+        return spans, np.append(np.arange(len(texts)), owners)
+
+    def _measure_spans(
+        self, places: np.ndarray, features: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> SparseRows:
         found = np.flatnonzero(np.isin(features, self.features, kind="table"))
-        cells, counts = np.unique(owners[found] << FEATURE_BITS | features[found], return_counts=True)
+        found = found[np.argsort(places[found])]
+        first, end = np.searchsorted(places[found], [starts, ends])
+        held = Ragged.from_lengths(features[found[ranges(first, end - first)]], end - first)
+        cells, counts = np.unique(held.owners << FEATURE_BITS | held.values, return_counts=True)
         rows, columns = cells >> FEATURE_BITS, np.searchsorted(self.features, cells % (1 << FEATURE_BITS))
-        values = (1 + np.log(counts)) * self.log_ratios[columns] / np.sqrt(n_words[rows] + LENGTH_PRIOR)
-        return SparseRows(rows, columns, values, (len(texts), len(self.features)))
+        values = (1 + np.log(counts)) * self.log_ratios[columns] / np.sqrt((ends - starts)[rows] + LENGTH_PRIOR)
+        return SparseRows(rows, columns, values, (len(starts), len(self.features)))
 
 
 @dataclass(frozen=True)
@@ -58,16 +82,16 @@ class SeverityModel:
     severities: np.ndarray
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hashed feature of every word and stem, and each text's number of words."""
+def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The position among all words and the hashed feature of every word and stem, and each text's hashed words."""
     words = folded_words(texts)
     hashes, lengths = words.hashes(), words.ends - words.starts
-    owners, features = [hashes.owners], [hashes.values]
+    places, features = [np.arange(len(lengths))], [hashes.values]
     for size in STEM_BYTES:
         long_enough = np.flatnonzero(lengths >= size)
-        owners.append(owners[0][long_enough])
+        places.append(long_enough)
         features.append(hash_spans(words.data, words.starts[long_enough], np.full(len(long_enough), size), seed=size))
-    return np.concatenate(owners), (np.concatenate(features) >> 64 - FEATURE_BITS).view(np.int64), hashes.lengths
+    return np.concatenate(places), (np.concatenate(features) >> 64 - FEATURE_BITS).view(np.int64), hashes
 
 
 def fit_severity(
@@ -108,11 +132,14 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5, t
     """Add the expected ``severity``, the median ``grade``, ``toxic_probability`` of a grade above zero, and ``toxic``.
 
     ``toxic`` is whether that probability exceeds ``cutoff``. A null or empty text scores as any text without markers,
-    the lowest there is. Long texts are read whole, and each row is judged alone.
+    the lowest there is. A text of more than ``WINDOW_WORDS`` gets the scores of its most toxic window, or those of the
+    whole if they are higher. Each row is judged alone.
     """
 
     def work(texts: pa.Array) -> pa.StructArray:
-        chances = model.regression.probabilities(model.markers.measure(texts))
+        spans, owners = model.markers.measure_with_windows(texts)
+        worst_first = np.lexsort((-spans.times(model.regression.weights), owners))
+        chances = model.regression.probabilities(spans)[worst_first[run_offsets(owners[worst_first])[:-1]]]
         toxic = chances[:, model.severities > 0].sum(axis=1).clip(0, 1)
         median = model.severities[np.argmax(np.cumsum(chances, axis=1) >= 0.5, axis=1)]
         severity = (chances * model.severities).sum(axis=1)
@@ -129,8 +156,8 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5, text_
 
 def _choose_markers(sample: DataFrame) -> Markers:
     def count_documents(docs: pa.RecordBatch) -> pa.RecordBatch:
-        owners, features, _ = hashed_features(docs["text"])
-        cells = np.sort(features * len(docs) + owners)
+        places, features, words = hashed_features(docs["text"])
+        cells = np.sort(features * len(docs) + words.owners[places])
         features, owners = np.divmod(cells[run_offsets(cells)[:-1]], len(docs))
         is_toxic = Ragged(docs["grade"].to_numpy()[owners] > 0, run_offsets(features))
         toxic = is_toxic.reduce(np.add)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal, loss_gradient
-from loanlens.llm.queries import read_table, toxicity_grades
+from loanlens.llm.queries import read_table, severity_model, toxicity_grades
 from loanlens.llm.toxicity import SeverityModel, drop_toxic, fit_severity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, table
 
@@ -78,6 +78,22 @@ def test_odd_texts_are_harmless_and_keep_their_columns(spark, prose, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize("n_words", [20_000, 100_000])
+def test_a_long_text_keeps_the_grade_of_its_density(spark, model, n_words):
+    prose = Prose(8)
+    lines = [prose.words(48) for _ in range(n_words // 50)]
+    texts = [" ".join(word for line in lines for word in line + insults) for insults in INSULTS.values()]
+    rows = by_id(score_toxicity(documents(spark, texts), model))
+    assert [(row.grade, row.toxic) for row in rows] == [(grade, grade > 0) for grade in INSULTS]
+
+
+def test_an_abusive_passage_is_found_wherever_it_lies_in_a_long_text(spark, model):
+    words, places = Prose(8).words(50_111), [0, 240, 490, 25_000, 50_111]
+    texts = [" ".join(words[:place] + INSULTS[5] * 10 + words[place:]) for place in places]
+    rows = by_id(score_toxicity(documents(spark, ["one", *texts, None, " ".join(words)]), model))
+    assert [row.toxic for row in rows] == [False, *[True] * len(places), False, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]], ids=["no labels", "no toxic label"])
 def test_without_a_toxic_example_everything_is_harmless(spark, labels):
     docs = documents(spark, ["a b", "c d"])
@@ -94,6 +110,18 @@ def test_held_out_sample_documents(spark, large_dir):
     assert found[truth].mean() > 0.9 and found[~truth].mean() < 0.005
 
 
+def test_long_texts_of_sample_documents_keep_their_label_in_every_language(spark, large_dir):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    groups = docs.join(labels, "doc_id").groupBy("lang", "toxic").agg(F.sort_array(F.collect_list("text"))).collect()
+    random, cases = np.random.default_rng(0), []
+    for lang, toxic, texts in sorted(groups):
+        words = [word for place in random.integers(len(texts), size=1000) for word in texts[place].split()]
+        cases += [(lang, size, bool(toxic), " ".join(words[:size])) for size in (20_000, 100_000)]
+    joined = table(spark, cases, "lang string, size long, truth boolean, text string")
+    scored = score_toxicity(joined, severity_model(spark, large_dir))
+    assert len(cases) == 16 and scored.where("toxic != truth").select("lang", "size", "truth").collect() == []
+
+
 def test_the_query_grades_every_document(spark, small_dir):
     rows = by_id(toxicity_grades(spark, small_dir))
     assert [row.doc_id for row in rows] == [row.doc_id for row in by_id(read_table(spark, small_dir, "documents"))]
