@@ -1,19 +1,20 @@
 """Finding the test items of a benchmark in training documents.
 
-Every document is a query against an index of the items' runs of words, in which a question and its answer are entries
-of their own. The threshold of block-max WAND is the least that verification accepts, so retrieval loses no leak. What
-it retrieves is verified in word order, and then scored by a BM25 index that Spark builds. A score is a share of what
-the item scores for its own text; it ranks a document's leaks and rules none out. The documents are never shuffled.
+Every document is a BM25 query, answered by block-max WAND, against an index in which a question, its answer and the
+pieces of a long run are entries of their own. An entry's threshold is a score that any leak of it must reach, so
+retrieval loses none. What it retrieves is verified by the overlap with question and answer in word order. A leak's
+score is the share of the item's BM25 weight that the best passage has. The documents are never shuffled.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,8 +36,8 @@ PASSAGE_STRIDE = 64
 INDEX_WORDS = 1_000_000
 VERIFIED_AT_ONCE = 1 << 19
 SCORED_AT_ONCE = 1 << 13
-# An item is retrieved by its question, by its answer, or by a piece of a long run.
-CLUES_PER_ITEM = 3
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 LEAK_SCHEMA = pa.schema(
     {
@@ -66,13 +67,13 @@ class LeakRule:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Some items with their words, the index of runs that retrieves them, and that of entries that scores them."""
+    """Some items with their words, the BM25 index of clues that retrieves them, and that which scores passages."""
 
     item_ids: pa.Array
     questions: Ragged
     answers: Ragged
     words: Ragged
-    clue_widths: list[int]
+    clue_items: np.ndarray
     clues: BlockMaxIndex
     entry_items: np.ndarray
     entries: BlockMaxIndex
@@ -157,7 +158,7 @@ def _hash_words(name: str, texts: pa.Array) -> pa.StructArray:
 
 
 def _postings(items: DataFrame, n_entries: int, mean_length: float, keep: Stage) -> DataFrame:
-    """Each entry's terms with their BM25 weights, scaled to add up to one."""
+    """Each entry's terms with their ``rarity`` and their BM25 weights, scaled to add up to one."""
     size = F.size("words").cast("long")
     parts = F.ceil(size / ENTRY_WORDS)
     start, end = (F.floor(size * (F.col("part") + side) / parts) for side in (0, 1))
@@ -174,14 +175,18 @@ def _postings(items: DataFrame, n_entries: int, mean_length: float, keep: Stage)
     )
     spread = keep(counts.groupBy("term").agg(F.count("*").alias("size")))
     rarity = F.log1p((n_entries - F.col("size") + 0.5) / (F.col("size") + 0.5))
-    damping = SATURATION * (1 - LENGTH_EFFECT + LENGTH_EFFECT * F.col("length") / mean_length)
-    weight = rarity * F.col("count") * (SATURATION + 1) / (F.col("count") + damping)
+    weight = _bm25(rarity, F.col("count"), F.col("length") / mean_length)
     return join_spread(counts, spread, "term", sizes=spread).select(
-        "item_no", "part", "length", "term",
+        "item_no", "part", "length", "term", rarity.alias("rarity"),
         (weight / F.sum(weight).over(Window.partitionBy("item_no", "part"))).alias("weight"),
     )
 
 
+def _bm25(rarity: Numbers, count: Numbers, relative_length: Numbers) -> Numbers:
+    damping = SATURATION * (1 - LENGTH_EFFECT + LENGTH_EFFECT * relative_length)
+    return rarity * count * (SATURATION + 1) / (count + damping)
+
+
 def _index(items: DataFrame, postings: DataFrame, rule: LeakRule) -> ItemIndex:
     listed, posted = items.toArrow().sort_by("item_no"), postings.toArrow()
     item_places = np.searchsorted(listed["item_no"].to_numpy(), posted["item_no"].to_numpy())
@@ -190,32 +195,61 @@ def _index(items: DataFrame, postings: DataFrame, rule: LeakRule) -> ItemIndex:
     entries, numbers = np.unique(keys, axis=0, return_inverse=True)
     index = BlockMaxIndex(posted["term"].to_numpy().view(np.uint64), numbers.ravel(), posted["weight"].to_numpy())
     texts = [Ragged.from_arrow(listed[part]) for part in ("question", "answer", "words")]
-    return ItemIndex(listed["item_id"].combine_chunks(), *texts, *_clue_index(*texts, rule), entries[:, 1], index)
+    clue_items, clues, needed = _clues(*texts, rule)
+    terms, firsts = np.unique(posted["term"].to_numpy(), return_index=True)
+    clue_index = _clue_index(clues, needed, terms, posted["rarity"].to_numpy()[firsts], rule.run_words)
+    return ItemIndex(listed["item_id"].combine_chunks(), *texts, clue_items, clue_index, entries[:, 1], index)
 
 
-def _clue_index(questions: Ragged, answers: Ragged, words: Ragged, rule: LeakRule) -> tuple[list[int], BlockMaxIndex]:
-    """The widths of some runs of words, and their index, in which any leak by ``rule`` scores at least one."""
-    postings, widths = [], set()
+def _clues(questions: Ragged, answers: Ragged, words: Ragged, rule: LeakRule) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """The item, the words and a number for each clue. In any leak by ``rule``, that many words of a clue are found."""
+    clues = []
     together, longer = np.minimum(words.lengths, rule.min_words), answers.lengths > questions.lengths
     for side, part in enumerate((questions, answers)):
         # Where both parts count, the longer one retrieves the item. The other is needed only where it counts alone.
         least = together - np.where(longer == side, words.lengths - part.lengths, 0)
         needed = np.maximum(least, np.floor(rule.min_overlap * part.lengths)).clip(min=1)
-        own_widths = np.minimum(part.lengths, rule.run_words) * (part.lengths >= needed)
-        for width in np.unique(own_widths[own_widths > 0]).tolist():
-            chosen = np.flatnonzero(own_widths == width)
-            runs, counts = _runs(part.take(chosen), width).counted()
-            items = chosen[runs.owners]
-            # A run weighs the most words that it can add to those found.
-            postings.append((runs.values, items * CLUES_PER_ITEM + side, counts * width / needed[items]))
-            widths.add(width)
-
-    # Wherever a long run starts, it holds one of the pieces of half its length into which the item is cut.
-    width = (rule.long_run_words + 1) // 2
-    runs = _runs(words, width)
-    pieces, _ = runs.where(ranges(0, runs.lengths) % width == 0).counted()
-    postings.append((pieces.values, (pieces.owners + 1) * CLUES_PER_ITEM - 1, np.ones(len(pieces.values))))
-    return sorted(widths | {width}), BlockMaxIndex(*map(np.concatenate, zip(*postings)))
+        needed += needed / np.maximum(part.lengths, 1) < rule.min_overlap
+        items = np.flatnonzero(part.lengths >= needed)
+        clues.append((items, part.take(items).values, part.lengths[items], needed[items]))
+
+    # Wherever a long run starts, it holds one of these overlapping pieces whole.
+    step = math.ceil(rule.long_run_words / 3)
+    width = rule.long_run_words - step + 1
+    starts = gram_starts(words, width)
+    starts = starts.where(ranges(0, starts.lengths) % step == 0)
+    widths = np.full(len(starts.values), width)
+    clues.append((starts.owners, words.values[ranges(starts.values, widths)], widths, widths))
+    items, values, lengths, needed = map(np.concatenate, zip(*clues))
+    return items, Ragged.from_lengths(values, lengths), needed
+
+
+def _clue_index(
+    clues: Ragged, needed: np.ndarray, terms: np.ndarray, rarities: np.ndarray, run_words: int
+) -> BlockMaxIndex:
+    """The BM25 weights of the clues' words, in units of each clue's threshold, so that any leak scores at least one."""
+    owners, numbers = clues.owners, np.searchsorted(terms, clues.values)
+    _, firsts, postings, counts = np.unique(
+        owners * len(terms) + numbers, return_index=True, return_inverse=True, return_counts=True
+    )
+    weights = _bm25(rarities[numbers], counts[postings], clues.lengths[owners] * len(clues) / max(len(owners), 1))
+    thresholds = _least_scores(clues.with_values(weights / counts[postings]), needed, run_words)
+    return BlockMaxIndex(clues.values[firsts].view(np.uint64), owners[firsts], (weights / thresholds[owners])[firsts])
+
+
+def _least_scores(weights: Ragged, needed: np.ndarray, run_words: int) -> np.ndarray:
+    """For each row, a lower bound on the weight of any ``needed`` words that lie in runs of ``run_words`` or more.
+
+    Such words can be cut into runs of less than twice that, so each weighs the mean of the lightest such run or more.
+    """
+    means = np.where(weights.lengths[weights.owners] < run_words, weights.values, np.inf)
+    for width in range(run_words, 2 * run_words):
+        places = gram_starts(weights, width).values + np.arange(width)[:, None]
+        np.minimum.at(means, places.ravel(), np.tile(weights.values[places].mean(axis=0), width))
+
+    is_needed = ranges(0, weights.lengths) < needed[weights.owners]
+    ascending = (weights.with_values(own[np.lexsort((own, weights.owners))]) for own in (weights.values, means))
+    return np.maximum(*(own.where(is_needed).reduce(np.add) for own in ascending))
 
 
 def _search(shared: Broadcast, rule: LeakRule, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -240,17 +274,11 @@ def _search(shared: Broadcast, rule: LeakRule, docs: pa.RecordBatch) -> pa.Recor
 
 
 def _retrieve(index: ItemIndex, docs: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Row and item of every pair that could be a leak, in ascending order."""
-    owners, terms = [], []
-    for width in index.clue_widths:
-        runs = _runs(docs, width)
-        places, numbers = index.clues.look_up(runs.values)
-        owners.append(np.searchsorted(runs.offsets, places, "right") - 1)
-        terms.append(numbers)
-    owners, terms = np.concatenate(owners), np.concatenate(terms)
-    queries, _ = Ragged.from_lengths(terms[np.argsort(owners)], np.bincount(owners, minlength=len(docs))).counted()
+    """Row and item of every pair in which a clue's BM25 score reaches its threshold, in ascending order."""
+    places, terms = index.clues.look_up(docs.values)
+    queries, _ = Ragged(terms, np.searchsorted(places, docs.offsets)).counted()
     rows, clues, _ = index.clues.search(queries, 1)
-    return np.divmod(np.unique(rows * len(index.item_ids) + clues // CLUES_PER_ITEM), max(len(index.item_ids), 1))
+    return np.divmod(np.unique(rows * len(index.item_ids) + index.clue_items[clues]), max(len(index.item_ids), 1))
 
 
 def _best_scores(index: ItemIndex, docs: Ragged, rows: np.ndarray, items: np.ndarray) -> np.ndarray:

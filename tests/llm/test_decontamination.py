@@ -1,14 +1,15 @@
 """Planted test items are found wherever they lie, and texts that only share their words are left alone."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm import wand
+from loanlens.llm import decontamination, wand
 from loanlens.llm.decontamination import drop_leaks, find_leaks, flag_leaks, split_items
 from loanlens.llm.queries import benchmark_leaks, read_table
 from loanlens.llm.ragged import Ragged
-from loanlens.llm.words import mix
+from loanlens.llm.words import folded_words, mix
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, table
 
 ITEM_SCHEMA = "item_id long, question string, answer string"
@@ -107,6 +108,17 @@ def test_the_score_is_the_share_of_the_bm25_weight_that_a_passage_has(spark):
     assert row.score == pytest.approx(1 - rare / (2 * common + 6 * rare + twice), abs=1e-6)
 
 
+def test_bm25_retrieves_by_rare_words_in_any_order_and_verification_then_decides(spark, monkeypatch):
+    built, build = [], decontamination._index
+    monkeypatch.setattr(decontamination, "_index", lambda *given: built.append(build(*given)) or built[-1])
+    items = [(number, f"a b c d e f g x{number} y{number} z{number}", None) for number in range(20)]
+    texts = ["z7 x7", "a b c d e f g", "a b c d e f g x3"]
+    leaks = find_leaks(documents(spark, texts), table(spark, items, ITEM_SCHEMA))
+    rows, places = decontamination._retrieve(built[0], folded_words(pa.array(texts)).hashes())
+    assert list(zip(rows, built[0].item_ids.take(places).to_pylist())) == [(0, 7), (2, 3)]
+    assert [row[:2] for row in leaks.collect()] == [(2, 3)]
+
+
 def test_odd_ids_repeated_rows_ties_and_clashing_columns(spark):
     text = Prose(7).text(30)
     items = table(spark, [(5, text, ""), (5, text, ""), (3, text, None)], ITEM_SCHEMA).withColumn("words", F.lit(1))
