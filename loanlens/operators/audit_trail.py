@@ -13,17 +13,22 @@ from loanlens.operators.feed import VERSION, without_version
 from loanlens.operators.frames import union_all
 from loanlens.operators.running import greatest_before, running_totals
 from loanlens.schemas import TRANSACTIONS
+from loanlens.workspace import Stage, stage
 
 
-def versions(start: DataFrame, records: DataFrame) -> DataFrame:
+def versions(start: DataFrame, records: DataFrame, keep: Stage = stage) -> DataFrame:
     """The versions of the valid transactions in ``start`` and of the accepted feed ``records``, given once each.
 
     A record starts a version unless its values equal those of the entry before it. ``known_from`` is null for the
-    starting history, and ``known_until`` for the version that stands. Both inputs should be stored.
+    starting history, and ``known_until`` for the version that stands. The records should be stored. ``start`` is read
+    once, into a table of ``keep``, and is not shuffled if it comes partitioned by facility.
     """
     key, values = list(TRANSACTIONS.key), F.struct(*TRANSACTIONS.value_columns)
-    touched = records.select(key).distinct()
-    entries = records.unionByName(without_version(start.join(touched, key, "left_semi")))
+    # The calendar bounds each facility's set of dates.
+    touched = records.groupBy("facility_id").agg(F.collect_set("period_end_date").alias("dates"))
+    is_touched = "array_contains(dates, period_end_date) <=> true AS is_touched"
+    marked = keep(start.join(touched, "facility_id", "left").selectExpr(*TRANSACTIONS.columns, is_touched))
+    entries = records.unionByName(without_version(marked.where("is_touched").drop("is_touched")))
     changes = (
         greatest_before(entries, key, VERSION, F.struct(*VERSION, values.alias("values")), "previous")
         .where(~values.eqNullSafe(F.col("previous.values")))
@@ -34,7 +39,7 @@ def versions(start: DataFrame, records: DataFrame) -> DataFrame:
     )
     successors = numbered.selectExpr(*key, "version_no - 1 AS version_no", "known_from AS known_until")
     corrected = numbered.join(successors.where("version_no > 0"), [*key, "version_no"], "left")
-    untouched = start.join(touched, key, "left_anti").withColumn("version_no", F.lit(1))
+    untouched = marked.where("NOT is_touched").withColumn("version_no", F.lit(1))
     return union_all([corrected, untouched]).select(
         *key, "version_no", *TRANSACTIONS.value_columns, "record_id", "known_from", "known_until"
     )

@@ -17,7 +17,7 @@ from loanlens.schemas import FEED
 from loanlens.sources.book import read_table
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.streaming.history_store import RecentHistoryStore, WholeHistoryStore
-from loanlens.workspace import concurrently, staging, together
+from loanlens.workspace import staging, together
 
 AUDIT_TRAIL = "audit_trail"
 
@@ -74,8 +74,8 @@ def transaction_audit_trail(spark: SparkSession, data_dir: str, output_dir: str
     book = load_book(spark, data_dir)
     with staging(spark) as keep:
         accepted = feed.judge_records(read_table(spark, data_dir, FEED), book.accounts).where("is_valid")
-        start, records = concurrently(spark, keep, [book.transactions.valid, accepted.select(FEED.columns).distinct()])
-        return Outputs(spark, output_dir).table(AUDIT_TRAIL, audit_trail.versions(start, records))
+        trail = audit_trail.versions(book.transactions.valid, keep(accepted.select(FEED.columns).distinct()), keep)
+        return Outputs(spark, output_dir).table(AUDIT_TRAIL, trail)
 
 
 def history_as_known_at(spark: SparkSession, output_dir: str, moment: datetime) -> DataFrame:

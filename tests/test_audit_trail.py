@@ -2,9 +2,13 @@
 
 from datetime import timedelta
 
+from loanlens.operators import audit_trail
 from loanlens.plans.refresh import history_as_known_at, transaction_audit_trail
-from tests.books import FEED_START, NAN, borrower, facility, position, record, write_data_dir
+from loanlens.schemas import FEED, TRANSACTIONS
+from loanlens.workspace import stage
+from tests.books import FEED_START, NAN, borrower, facility, frame, position, record, write_data_dir
 from tests.compare import values
+from tests.plans import executed_plan, shuffled_rows
 
 
 def test_resends_start_no_version_and_a_return_to_old_values_does(spark, tmp_path):
@@ -30,3 +34,11 @@ def test_resends_start_no_version_and_a_return_to_old_values_does(spark, tmp_pat
     for hour, days in {1: [0, 5], 2: [30, 5], 4: [0, 5, 60]}.items():
         known = history_as_known_at(spark, output_dir, FEED_START + timedelta(hours=hour))
         assert values(known, "days_past_due") == days
+
+
+def test_untouched_periods_are_not_shuffled_once_they_are_stored(large_cluster):
+    start = stage(frame(large_cluster, TRANSACTIONS, [position(number) for number in range(200)]))
+    records = stage(frame(large_cluster, FEED, [record(1, 1, position(0, dpd=30))]))
+    trail = audit_trail.versions(start, records)
+    assert len(trail.collect()) == 201
+    assert max(shuffled_rows(executed_plan(trail))) < 10
