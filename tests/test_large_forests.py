@@ -60,3 +60,15 @@ def test_a_large_backtest_finds_both_causes(examples, monkeypatch):
 def test_other_settings_and_classifiers_are_left_to_spark():
     others = [training.forest().setImpurity("entropy"), training.forest().setMaxDepth(20), training.decision_tree()]
     assert binned_forest.can_grow(training.forest()) and not any(map(binned_forest.can_grow, others))
+
+
+def test_a_large_forecast_draws_from_every_row_and_survives_saving(examples, monkeypatch, tmp_path):
+    treat_as_large(monkeypatch)
+    model = training.fit_model(examples, training.forest(), label="default_next3")
+    training.save_model(model, str(tmp_path))
+    assert (scores(training.load_model(str(tmp_path)), examples) == scores(model, examples)).all()
+    nodes = examples.sparkSession.read.parquet(f"{tmp_path}/stages/*Forest*/data").select("nodeData.*")
+    roots = np.array([row.impurityStats for row in nodes.where("id = 0").collect()])
+    classes = [examples.where(F.col("label") == label).count() for label in (0, 1)]
+    assert len(roots) == 100 and roots.mean(axis=0) == pytest.approx(classes, rel=0.01)
+    assert roots.std(axis=0) == pytest.approx(np.sqrt(classes), rel=0.25)
