@@ -72,3 +72,13 @@ def test_a_large_forecast_draws_from_every_row_and_survives_saving(examples, mon
     classes = [examples.where(F.col("label") == label).count() for label in (0, 1)]
     assert len(roots) == 100 and roots.mean(axis=0) == pytest.approx(classes, rel=0.01)
     assert roots.std(axis=0) == pytest.approx(np.sqrt(classes), rel=0.25)
+
+
+def test_large_candidates_keep_their_own_depths(examples, monkeypatch):
+    treat_as_large(monkeypatch)
+    rows = examples.withColumn("split", F.expr("if(int(facility_id) % 4 = 0, 'test', 'train')"))
+    candidates = {f"forest_{depth}": training.forest().setMaxDepth(depth) for depth in (1, 3)}
+    report, winner = evaluation.choose_model(rows, candidates)
+    (chosen,) = report.where("selected").collect()
+    assert chosen.test_auc > 0.9
+    assert chosen.candidate == f"forest_{max(tree.depth for tree in winner.stages[-1].trees)}"
