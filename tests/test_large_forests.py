@@ -82,3 +82,9 @@ def test_large_candidates_keep_their_own_depths(examples, monkeypatch):
     (chosen,) = report.where("selected").collect()
     assert chosen.test_auc > 0.9
     assert chosen.candidate == f"forest_{max(tree.depth for tree in winner.stages[-1].trees)}"
+
+
+def test_large_folds_fit_a_forest_beside_the_regression(examples, monkeypatch):
+    treat_as_large(monkeypatch)
+    report = evaluation.cross_validate(examples, training.standard_classifiers(), folds=2).collect()
+    assert len(report) == 4 and all(row.train_rows + row.test_rows == 6000 and row.auc > 0.85 for row in report)
