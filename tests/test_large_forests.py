@@ -1,6 +1,7 @@
 """Forests on many rows are grown on binned rows, and are the same kind of model as those of Spark ML's trainer."""
 
 from datetime import date
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -8,7 +9,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from loanlens.modeling import binned_forest, encoding, evaluation, explain, training
+from loanlens.plans import job
 from loanlens.workspace import stage
+from tests.books import borrower, facility, position, write_data_dir
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +91,13 @@ def test_large_folds_fit_a_forest_beside_the_regression(examples, monkeypatch):
     treat_as_large(monkeypatch)
     report = evaluation.cross_validate(examples, training.standard_classifiers(), folds=2).collect()
     assert len(report) == 4 and all(row.train_rows + row.test_rows == 6000 and row.auc > 0.85 for row in report)
+
+
+def test_a_restarted_job_on_a_large_book_scores_every_held_out_facility(spark, monkeypatch, tmp_path):
+    treat_as_large(monkeypatch)
+    ids = [f"F{number}" for number in range(200)]
+    history = [position(0, 90 * (at % 2), own) for at, own in enumerate(ids)]
+    book = {"borrowers": [borrower()], "facilities": [facility(own) for own in ids], "transactions": history}
+    sizes = dict(job.portfolio_job_restart(spark, write_data_dir(tmp_path, book)).collect())
+    held_out = sum(int(md5(f"42:{own}".encode()).hexdigest()[:8], 16) % 100 >= 75 for own in ids)
+    assert (sizes["feature_table"], sizes["scored_portfolio"], sizes["portfolio_summary"]) == (200, held_out, 2)
