@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import skew, validation
-from loanlens.plans import quality
+from loanlens.plans import job, quality
 from tests.books import borrower, facility, position, write_data_dir
 
 
@@ -33,3 +33,8 @@ def task_rows(monkeypatch) -> list[int]:
 def test_validation_keeps_its_tasks_small(spark, data_dir, task_rows):
     assert ("transactions", 400, 0, 400, 0) in quality.validate_portfolio(spark, data_dir).collect()
     assert sum(task_rows) == 400 and max(task_rows) <= 50
+
+
+def test_the_job_keeps_its_tasks_small(spark, data_dir, task_rows):
+    assert {row.dpd_bucket for row in job.portfolio_job(spark, data_dir).collect()} == {"Current", "61-90"}
+    assert sum(task_rows) == 400 and max(task_rows) <= 50
