@@ -38,3 +38,8 @@ def test_validation_keeps_its_tasks_small(spark, data_dir, task_rows):
 def test_the_job_keeps_its_tasks_small(spark, data_dir, task_rows):
     assert {row.dpd_bucket for row in job.portfolio_job(spark, data_dir).collect()} == {"Current", "61-90"}
     assert sum(task_rows) == 400 and max(task_rows) <= 50
+
+
+def test_the_run_behind_a_report_keeps_its_tasks_small(spark, data_dir, task_rows):
+    assert job.report_stored_run(spark, data_dir).where("scope = 'all'").first().facility_count == 200
+    assert sum(task_rows) == 400 and max(task_rows) <= 50
