@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.modeling import training
 from loanlens.modeling.calibration import with_calibrated_probability
-from loanlens.modeling.encoding import NUMERIC_PREDICTORS
+from loanlens.modeling.encoding import NUMERIC_PREDICTORS, PREDICTORS
 from loanlens.modeling.evaluation import walk_forward
 from loanlens.modeling.scorecard import odds_ratios
-from loanlens.modeling.splits import describe_time_split, held_out_rows, training_rows, with_time_split
+from loanlens.modeling.splits import GAP, describe_time_split, held_out_rows, training_rows, with_time_split
 from loanlens.operators import bureau, drift
 from loanlens.operators.features import forecast_examples, past_features
 from loanlens.plans.common import Outputs, load_book
@@ -32,7 +32,8 @@ def time_based_split(
 
 def forward_default_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The probability of default for each period after the cutoff, from a forest that has seen nothing after it."""
-    rows = stage(with_time_split(_examples(spark, data_dir), cutoff))
+    split = with_time_split(_examples(spark, data_dir), cutoff)
+    rows = stage(split.where(split["split"] != GAP).select(*TRANSACTIONS.key, *PREDICTORS, "default_next3", "split"))
     model = training.fit_model(training_rows(rows), training.forest(), label="default_next3")
     scored = training.with_score(model, held_out_rows(rows), "default_probability")
     return scored.select(*TRANSACTIONS.key, "default_next3", "default_probability")

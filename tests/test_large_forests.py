@@ -5,11 +5,13 @@ from hashlib import md5
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
+from loanlens.functions.vectors import positive_probability
 from loanlens.modeling import binned_forest, encoding, evaluation, explain, training
-from loanlens.plans import job
+from loanlens.plans import forecasts, job
 from loanlens.workspace import stage
 from tests.books import borrower, facility, position, write_data_dir
 
@@ -39,6 +41,12 @@ def treat_as_large(monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("the rows were cached in full"))
 
 
+def calls_to(monkeypatch, owner, name: str) -> list[tuple]:
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *arguments: calls.append(arguments) or function(*arguments))
+    return calls
+
+
 def scores(model, rows) -> np.ndarray:
     return training.with_score(model, rows).orderBy("facility_id").toArrow()["risk_score"].to_numpy()
 
@@ -101,3 +109,23 @@ def test_a_restarted_job_on_a_large_book_scores_every_held_out_facility(spark, m
     sizes = dict(job.portfolio_job_restart(spark, write_data_dir(tmp_path, book)).collect())
     held_out = sum(int(md5(f"42:{own}".encode()).hexdigest()[:8], 16) % 100 >= 75 for own in ids)
     assert (sizes["feature_table"], sizes["scored_portfolio"], sizes["portfolio_summary"]) == (200, held_out, 2)
+
+
+def test_a_forest_gives_the_same_scores_from_dense_vectors(examples, monkeypatch):
+    model = training.fit_model(examples, training.forest().setNumTrees(5))
+    expected = model.transform(examples).orderBy("facility_id").select(positive_probability()).toArrow()[0].to_numpy()
+    calls = calls_to(monkeypatch, RandomForestClassificationModel, "_transform")
+    assert (scores(model, examples) == expected).all()
+    ((_, encoded),) = calls
+    assert {type(row.features) for row in encoded.select("features").collect()} == {DenseVector}
+
+
+def test_a_forecast_stores_only_what_it_fits_and_scores(spark, monkeypatch, tmp_path):
+    book = {"borrowers": [borrower()], "facilities": [facility()], "transactions": list(map(position, range(12)))}
+    data_dir, calls = write_data_dir(tmp_path, book), calls_to(monkeypatch, forecasts, "stage")
+    days = sorted(row.period_end_date for row in spark.read.parquet(f"{data_dir}/loan_transactions.parquet").collect())
+    forecast = forecasts.forward_default_model(spark, data_dir, cutoff=days[5])
+    assert sorted(row.period_end_date for row in forecast.collect()) == days[6:9]
+    ((stored,),) = calls
+    assert dict(stored.groupBy("split").count().collect()) == {"train": 3, "test": 3}
+    assert set(stored.columns) == {"facility_id", "period_end_date", *encoding.PREDICTORS, "default_next3", "split"}
