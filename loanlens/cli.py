@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--save-model", metavar="FOLDER", help="keep the fitted forest for later runs and streams")
     model.add_argument("--model", metavar="FOLDER", help="score with a saved forest instead of fitting one")
     job.add_argument("--stop-after", choices=STAGES, default=SUMMARY, help="the last output to write")
+    job.add_argument("--resume", action="store_true", help="keep quarantines and features that are still up to date")
     job.set_defaults(command=_job)
 
     report = commands.add_parser("report", help="report on the stored outputs of a finished job")
@@ -98,6 +99,7 @@ def _job(arguments: argparse.Namespace) -> None:
         save_model_to=arguments.save_model,
         load_model_from=arguments.model,
         stop_after=arguments.stop_after,
+        resume=arguments.resume,
     )
     run_job(_session(arguments), arguments.input_dir, arguments.output_dir, options)
 

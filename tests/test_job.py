@@ -1,5 +1,6 @@
 """The whole job on delivered CSV files, through the library and through the command line."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -10,12 +11,14 @@ import pytest
 from loanlens import cli
 from loanlens.modeling.training import FOREST, REGRESSION
 from loanlens.operators.features import FEATURE_COLUMNS
+from loanlens.plans import job
 from loanlens.plans.catalog import all_queries
 from loanlens.plans.job import JobOptions, portfolio_job, report_stored_run, run_job
 from loanlens.plans.stored_run import REPORTS, StoredRun
 from loanlens.schemas import BOOK_TABLES
+from loanlens.sources.receipts import Receipt
 from loanlens.workspace import concurrently, find_paths, shared_root
-from tests.books import borrower, facility, position, write_csv_file
+from tests.books import borrower, facility, position, write_csv_file, write_data_dir
 from tests.compare import assert_same_rows, expected
 
 FACILITY_COUNT = 60
@@ -67,6 +70,56 @@ def test_a_rerun_on_corrected_files_leaves_nothing_of_earlier_runs(spark, tmp_pa
     assert summary.avg_risk_score.round().tolist() == [1, 0, 1, 0]
 
 
+@pytest.fixture
+def readings(monkeypatch) -> list[str]:
+    """The folder of each CSV book that a job has read."""
+    folders, read = [], job.read_csv_book
+
+    def counted_read(spark, folder, **options):
+        folders.append(folder)
+        return read(spark, folder, **options)
+
+    monkeypatch.setattr(job, "read_csv_book", counted_read)
+    return folders
+
+
+def test_a_restart_does_not_read_unchanged_files_again(spark, tmp_path, readings):
+    ids = [f"F{number}" for number in range(FACILITY_COUNT)]
+    history = [position(0, 90 * (at % 2), own) for at, own in enumerate([*ids, "orphan"])]
+    book = {"borrowers": [borrower()], "facilities": [facility(own) for own in ids], "transactions": history}
+    sizes = dict(job.portfolio_job_restart(spark, write_data_dir(tmp_path, book)).collect())
+    assert [sizes[f"quarantine/{spec.name}"] for spec in BOOK_TABLES] == [0, 0, 1]
+    assert (len(sizes), sizes["feature_table"], len(readings)) == (6, FACILITY_COUNT, 1)
+
+
+def test_a_resumed_job_redoes_the_work_on_corrected_files(spark, tmp_path, readings):
+    output, options = str(tmp_path / "out"), JobOptions(resume=True, stop_after="feature_table")
+    run_job(spark, deliver(tmp_path / "in", faulty=True), output, options)
+    stored = run_job(spark, deliver(tmp_path / "in"), output, options).outputs
+    assert [rows.count() for rows in stored.values()] == [0, 0, 0, FACILITY_COUNT]
+    cli.main(["job", str(tmp_path / "in"), output, "--resume", "--stop-after", "feature_table"])
+    assert len(readings) == 2
+
+
+@pytest.mark.parametrize("changed", ["in/late/part", "in/part", "first/part", "second/part", "second/_temporary/part"])
+def test_a_receipt_holds_until_a_file_or_a_setting_changes(spark, tmp_path, changed):
+    def write(name: str, text: str) -> None:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    def receipt(setting: bool = True) -> Receipt:
+        return Receipt(spark, [f"{tmp_path}/in"], [f"{tmp_path}/first", f"{tmp_path}/second"], [setting])
+
+    for folder in ("in", "first", "second"):
+        write(f"{folder}/part", "old")
+        os.utime(tmp_path / folder / "part", (0, 0))
+    assert not receipt().holds()
+    receipt().write()
+    assert receipt().holds() and not receipt(setting=False).holds()
+    write(changed, "new")
+    assert not receipt().holds()
+
+
 def test_the_job_can_stop_early_and_take_extra_rules(spark, tmp_path):
     rules = {"borrowers": {"unknown_tier": "risk_tier = 'Subprime'"}}
     options = JobOptions(extra_rules=rules, stop_after="feature_table")
