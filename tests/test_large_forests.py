@@ -129,3 +129,14 @@ def test_a_forecast_stores_only_what_it_fits_and_scores(spark, monkeypatch, tmp_
     ((stored,),) = calls
     assert dict(stored.groupBy("split").count().collect()) == {"train": 3, "test": 3}
     assert set(stored.columns) == {"facility_id", "period_end_date", *encoding.PREDICTORS, "default_next3", "split"}
+
+
+def test_large_forests_that_differ_only_in_depth_are_grown_once(examples, monkeypatch):
+    treat_as_large(monkeypatch)
+    forests = {f"depth_{depth}": training.forest().setNumTrees(10).setMaxDepth(depth) for depth in (2, 4)}
+    forests["reseeded"] = training.forest().setNumTrees(10).setMaxDepth(1).setSeed(7)
+    alone = {name: scores(training.fit_model(examples, forest), examples) for name, forest in forests.items()}
+    calls = calls_to(monkeypatch, binned_forest, "_grow_trees")
+    models = training.fit_models(examples, forests)
+    assert sorted(forest.getMaxDepth() for forest, *_ in calls) == [1, 4]
+    assert all((scores(models[name], examples) == alone[name]).all() for name in forests)
