@@ -2,6 +2,7 @@
 
 from datetime import date
 from hashlib import md5
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -140,3 +141,19 @@ def test_large_forests_that_differ_only_in_depth_are_grown_once(examples, monkey
     models = training.fit_models(examples, forests)
     assert sorted(forest.getMaxDepth() for forest, *_ in calls) == [1, 4]
     assert all((scores(models[name], examples) == alone[name]).all() for name in forests)
+
+
+def test_large_folds_are_fitted_in_pairs_from_only_the_columns_they_need(examples, monkeypatch):
+    pair, fit, columns = Barrier(2, timeout=120), evaluation.fit_models, set()
+
+    def fit_beside_another(train, *arguments):
+        columns.update(train.columns)
+        pair.wait()
+        return fit(train, *arguments)
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(evaluation, "fits_in_memory", lambda *_: False)
+    monkeypatch.setattr(evaluation, "fit_models", fit_beside_another)
+    report = evaluation.cross_validate(examples, {"forest": training.forest().setMaxDepth(3)}, folds=2).collect()
+    assert sum(row.test_rows for row in report) == 6000 and all(row.auc > 0.85 for row in report)
+    assert not columns & {"borrower_id", "horizon_end", "default_next3"}
