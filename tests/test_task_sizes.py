@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import skew, validation
+from loanlens.operators.features import current_features
 from loanlens.plans import job, quality
+from loanlens.sources.book import read_parquet_book
 from tests.books import borrower, facility, position, write_data_dir
 
 
@@ -30,6 +32,10 @@ def task_rows(monkeypatch) -> list[int]:
     return sizes
 
 
+def partition_sizes(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_validation_keeps_its_tasks_small(spark, data_dir, task_rows):
     assert ("transactions", 400, 0, 400, 0) in quality.validate_portfolio(spark, data_dir).collect()
     assert sum(task_rows) == 400 and max(task_rows) <= 50
@@ -43,3 +49,10 @@ def test_the_job_keeps_its_tasks_small(spark, data_dir, task_rows):
 def test_the_run_behind_a_report_keeps_its_tasks_small(spark, data_dir, task_rows):
     assert job.report_stored_run(spark, data_dir).where("scope = 'all'").first().facility_count == 200
     assert sum(task_rows) == 400 and max(task_rows) <= 50
+
+
+def test_the_job_builds_its_features_in_small_tasks(large_cluster, data_dir, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 25)
+    book = validation.StagedBook(read_parquet_book(large_cluster, data_dir))
+    sizes = partition_sizes(current_features(book.recent_positions, book.accounts))
+    assert sum(sizes) == 200 and max(sizes) <= 25
