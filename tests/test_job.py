@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanlens import cli
+from loanlens.modeling.evaluation import Holdout
 from loanlens.modeling.training import FOREST, REGRESSION
 from loanlens.operators.features import FEATURE_COLUMNS
 from loanlens.plans import job
 from loanlens.plans.catalog import all_queries
 from loanlens.plans.job import JobOptions, portfolio_job, report_stored_run, run_job
 from loanlens.plans.stored_run import REPORTS, StoredRun
-from loanlens.schemas import BOOK_TABLES
+from loanlens.schemas import BOOK_TABLES, TRANSACTIONS
 from loanlens.sources.receipts import Receipt
 from loanlens.workspace import concurrently, find_paths, shared_root
 from tests.books import borrower, facility, position, write_csv_file, write_data_dir
@@ -92,6 +93,29 @@ def test_a_restart_does_not_read_unchanged_files_again(spark, tmp_path, readings
     assert (len(sizes), sizes["feature_table"], len(readings)) == (6, FACILITY_COUNT, 1)
 
 
+@pytest.mark.parametrize("whole_book", [False, True])
+def test_each_model_scores_once_and_is_judged_on_the_held_out_rows(spark, tmp_path, monkeypatch, whole_book):
+    # Facilities that look alike to the models differ in their label, so the measures depend on the rows chosen.
+    history = [
+        position(number, dpd=10 * (number == (3 if at % 5 < 2 else 0)), facility_id=f"F{at}", exposure=at % 7)
+        for at in range(FACILITY_COUNT)
+        for number in range(4)
+    ]
+    folder = deliver(tmp_path / "in", tier=None)
+    write_csv_file(tmp_path / "in", TRANSACTIONS, history * 2)
+    runs, scores = [], Holdout.scores
+
+    def recorded_scores(holdout, name, *arguments):
+        runs.append((name, holdout))
+        return scores(holdout, name, *arguments)
+
+    monkeypatch.setattr(Holdout, "scores", recorded_scores)
+    metrics = run_job(spark, folder, str(tmp_path / "out"), JobOptions(whole_book=whole_book)).metrics
+    assert sorted(name for name, _ in runs) == [REGRESSION, FOREST]
+    assert metrics == sorted(dict(runs)[FOREST].metrics().collect())
+    assert all(row.auc < 1 for row in metrics)
+
+
 def test_a_resumed_job_redoes_the_work_on_corrected_files(spark, tmp_path, readings):
     output, options = str(tmp_path / "out"), JobOptions(resume=True, stop_after="feature_table")
     run_job(spark, deliver(tmp_path / "in", faulty=True), output, options)

@@ -59,6 +59,27 @@ def test_the_job_builds_its_features_in_small_tasks(large_cluster, data_dir, mon
     assert sum(sizes) == 200 and max(sizes) <= 25
 
 
+def test_a_table_that_is_sampled_for_hot_keys_is_not_counted_as_well(large_cluster, data_dir, monkeypatch):
+    raw, counted = read_parquet_book(large_cluster, data_dir), []
+    frames, count = type(raw.transactions), type(raw.transactions).count
+    monkeypatch.setattr(frames, "count", lambda rows: counted.extend(rows.columns) or count(rows))
+    monkeypatch.setattr(skew, "TASK_ROWS", 25)
+    sizes = partition_sizes(validation.ValidatedBook(raw).transactions.rows)
+    assert sum(sizes) == 400 and max(sizes) <= 50
+    assert "facility_id" not in counted
+
+
+@pytest.mark.parametrize(("entity", "hot"), [("id", []), ("7", [7]), ("int(null)", [None])])
+def test_a_sample_tells_the_size_of_its_table_and_errs_upwards(spark, entity, hot):
+    session = spark.newSession()
+    session.conf.set(skew.HOT_ROWS_SETTING, 1000)
+    rows = session.range(60_000, numPartitions=3).selectExpr("id", f"{entity} AS entity")
+    found = skew.hot_keys(rows, "entity")
+    assert found == hot and 60_000 <= found.table_rows < 67_000
+    assert skew.hot_keys(rows, "entity").table_rows == found.table_rows
+    assert skew.hot_keys(rows.where("id < 0"), "entity") == []
+
+
 @pytest.mark.parametrize("hot_rows", [0, 100])
 def test_borrowers_and_facilities_are_judged_alike_in_small_tasks(large_cluster, tmp_path, monkeypatch, hot_rows):
     borrowers = [borrower(f"B{number % 200}", revenue=float(number)) for number in range(210)]
