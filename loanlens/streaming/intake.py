@@ -12,7 +12,7 @@ from loanlens.operators.validation import STANDALONE_TRANSACTION_RULES, judge
 from loanlens.schemas import FEED, TEXT, TRANSACTIONS
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.streaming.job import AccountsJob, BatchLog, StreamingJob
-from loanlens.workspace import concurrently, persisted
+from loanlens.workspace import checkpoint, concurrently, persisted
 
 REASONS = StructField("reasons", TEXT)
 
@@ -56,7 +56,8 @@ class FeedValidation(AccountsJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
-            valid_facilities = self.accounts.read(touched=TouchedKeys(batch, "facility_id"))
+            # With the batch on both sides of the join, Spark would use its cache for one and deduplicate it again.
+            valid_facilities = self.accounts.read(touched=TouchedKeys(batch, "facility_id", keep=checkpoint))
             _route(feed.judge_records(batch, valid_facilities), batch_id, self.accepted, self.quarantined)
 
     def result(self) -> DataFrame:
