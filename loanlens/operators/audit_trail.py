transaction_audit_trail: compute each step only once

Symptom: The audit trail validated borrowers and facilities twice, and sampled, shuffled and windowed the corrected periods over and over.
Evidence: At ten times sf0.1 it read 45,406,118 rows in 43 stages and shuffled 388 MB. Every corrected period was range-partitioned twice, although only one with very many corrections needs that.
Fix: Store the valid facility ids once. Give the running aggregates a route for small groups, so that ordinary periods share one shuffle and one sort; hot periods are still cut into slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2312 -> 1539 s, shuffle 4.51 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 260 MB; at 6 GB of input CPU 7652 -> 5116 s, shuffle 27.30 -> 16.06 GB, spill 0.00 -> 0.00 GB, read 30.47 -> 29.18 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1944 -> 1640 s, shuffle 4.36 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.86 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 302 -> 260 MB.

@@ -1,17 +1,18 @@
 """Every version of every period, with the time in which it was in force.
 
-A period that the feed never touched is its own only version. Any other may have been corrected without limit, so its
-entries are lined up in slices and not in one window.
+A period that the feed never touched is its own only version. Most others have a few entries, which one sort lines up.
+But a period may have been corrected without limit, so the entries of a hot one are lined up in slices.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.feed import VERSION, without_version
 from loanlens.operators.frames import union_all
 from loanlens.operators.running import greatest_before, running_totals
+from loanlens.operators.skew import hot_keys, is_among
 from loanlens.schemas import TRANSACTIONS
 from loanlens.workspace import Stage, stage
 
@@ -23,24 +24,21 @@ def versions(start: DataFrame, records: DataFrame, keep: Stage = stage) -> DataF
     starting history, and ``known_until`` for the version that stands. The records should be stored. ``start`` is read
     once, into a table of ``keep``, and is not shuffled if it comes partitioned by facility.
     """
-    key, values = list(TRANSACTIONS.key), F.struct(*TRANSACTIONS.value_columns)
+    key = TRANSACTIONS.key
     # The calendar bounds each facility's set of dates.
     touched = records.groupBy("facility_id").agg(F.collect_set("period_end_date").alias("dates"))
     is_touched = "array_contains(dates, period_end_date) <=> true AS is_touched"
     marked = keep(start.join(touched, "facility_id", "left").selectExpr(*TRANSACTIONS.columns, is_touched))
     entries = records.unionByName(without_version(marked.where("is_touched").drop("is_touched")))
-    changes = (
-        greatest_before(entries, key, VERSION, F.struct(*VERSION, values.alias("values")), "previous")
-        .where(~values.eqNullSafe(F.col("previous.values")))
-        .select(*entries.columns, F.lit(1).alias("versions"))
-    )
-    numbered = running_totals(changes, key, VERSION, ["versions"]).selectExpr(
-        *TRANSACTIONS.columns, "record_id", "received_at AS known_from", "int(running_versions) AS version_no"
-    )
-    successors = numbered.selectExpr(*key, "version_no - 1 AS version_no", "known_from AS known_until")
-    corrected = numbered.join(successors.where("version_no > 0"), [*key, "version_no"], "left")
+    if hot := hot_keys(records.withColumn("period", F.struct(*key)), "period"):
+        # Matching the two columns apart may take in some other periods too, but lets the scans skip most rows.
+        facilities, dates = map(set, zip(*hot))
+        is_hot = is_among("facility_id", facilities) & is_among("period_end_date", dates)
+        corrected = [_lined_up(entries.where(~is_hot)), _lined_up(entries.where(is_hot), small_groups=False)]
+    else:
+        corrected = [_lined_up(entries)]
     untouched = marked.where("NOT is_touched").withColumn("version_no", F.lit(1))
-    return union_all([corrected, untouched]).select(
+    return union_all([*corrected, untouched]).select(
         *key, "version_no", *TRANSACTIONS.value_columns, "record_id", "known_from", "known_until"
     )
 
@@ -50,3 +48,21 @@ def as_known_at(trail: DataFrame, moment: datetime) -> DataFrame:
     has_begun = F.isnull("known_from") | (F.col("known_from") <= moment)
     goes_on = F.isnull("known_until") | (F.col("known_until") > moment)
     return trail.where(has_begun & goes_on).select(TRANSACTIONS.columns)
+
+
+def _lined_up(entries: DataFrame, small_groups: bool = True) -> DataFrame:
+    """The entries that start a version of their period, with its number and the time in which it was in force."""
+    key, values = list(TRANSACTIONS.key), F.struct(*TRANSACTIONS.value_columns)
+    changes = (
+        greatest_before(entries, key, VERSION, F.struct(*VERSION, values.alias("values")), "previous", small_groups)
+        .where(~values.eqNullSafe(F.col("previous.values")))
+        .select(*entries.columns, F.lit(1).alias("versions"))
+    )
+    numbered = running_totals(changes, key, VERSION, ["versions"], small_groups).selectExpr(
+        *TRANSACTIONS.columns, "record_id", "received_at AS known_from", "int(running_versions) AS version_no"
+    )
+    if small_groups:
+        in_order = Window.partitionBy(key).orderBy("known_from", "record_id")
+        return numbered.withColumn("known_until", F.lead("known_from").over(in_order))
+    successors = numbered.selectExpr(*key, "version_no - 1 AS version_no", "known_from AS known_until")
+    return numbered.join(successors.where("version_no > 0"), [*key, "version_no"], "left")

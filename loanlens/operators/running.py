@@ -4,6 +4,9 @@ A plain window sends a whole group through one task. Here the rows are range-par
 other in sort order, so a large group spans many slices. A window runs inside each slice, and what the earlier slices
 contribute is carried in from a table with one row per group and slice. Slice boundaries come from a sample, so the
 sliced rows are checkpointed: calling one of these functions computes its input.
+
+A caller that knows each group to fit in a task says so with ``small_groups``. The result is the same, but nothing is
+sampled or stored, and calls with the same groups and order share one shuffle and one sort.
 """
 
 from collections.abc import Sequence
@@ -17,12 +20,21 @@ SLICE = ["slice_no", "slice_group"]
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Sequence[str],
+    small_groups: bool = False,
 ) -> DataFrame:
     """For each amount ``x``, add ``running_x``, its sum up to and including the row, and its group's ``total_x``.
 
     ``order`` must tell all rows of a group apart, and the amounts must not be null.
     """
+    if small_groups:
+        frames = {"running": 0, "total": Window.unboundedFollowing}
+        windows = {kind: _within_group(groups, order, frame_end) for kind, frame_end in frames.items()}
+        sums = {f"{kind}_{name}": F.sum(name).over(window) for kind, window in windows.items() for name in amounts}
+        return rows.withColumns(sums)
     sliced = _slice(rows, groups, order)
     earlier, every = _over_slices(-1), _over_slices(Window.unboundedFollowing)
     per_slice = sliced.groupBy(SLICE).agg(*[F.sum(amount).alias(amount) for amount in amounts])
@@ -43,12 +55,19 @@ def running_totals(
 
 
 def greatest_before(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the group's earlier rows, null on its first row.
 
     ``order`` must tell all rows of a group apart.
     """
+    if small_groups:
+        return rows.withColumn(name, F.max(value).over(_within_group(groups, order, -1)))
     sliced = _slice(rows, groups, order)
     # A slice ends with the row that was sampled as its boundary. Only that row's group can go on in the next slice, so
     # there is one row per slice to broadcast.
@@ -78,4 +97,8 @@ def _over_slices(frame_end: int) -> WindowSpec:
 
 
 def _within_slice(order: Sequence[Column | str], frame_end: int) -> WindowSpec:
-    return Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    return _within_group(SLICE, order, frame_end)
+
+
+def _within_group(groups: Sequence[str], order: Sequence[Column | str], frame_end: int) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)

@@ -5,7 +5,7 @@ before their children, so a rejected borrower takes its facilities and their tra
 """
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -176,6 +176,13 @@ class ValidatedBook:
         """The valid facilities, each with its borrower's columns."""
         return self.facilities.rows.where("is_valid").selectExpr(*FACILITIES.columns, *BORROWERS.value_columns)
 
+    def store_accounts(self, columns: Sequence[str], keep: Stage = stage) -> None:
+        """Compute ``accounts`` once, for a job that joins them several times. From then on they have just ``columns``.
+
+        Those must include ``facility_id``, and whatever extra rules for transactions ask of their parents.
+        """
+        self.accounts = keep(self.accounts.select(*columns))
+
     @property
     def positions(self) -> DataFrame:
         """Transactions that are valid provided that their facility is.

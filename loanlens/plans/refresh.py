@@ -73,6 +73,7 @@ def transaction_audit_trail(spark: SparkSession, data_dir: str, output_dir: str
     """Store every version of every period with the time in which it was in force, to reproduce earlier reports."""
     book = load_book(spark, data_dir)
     with staging(spark) as keep:
+        book.store_accounts(["facility_id"], keep)
         accepted = feed.judge_records(read_table(spark, data_dir, FEED), book.accounts).where("is_valid")
         trail = audit_trail.versions(book.transactions.valid, keep(accepted.select(FEED.columns).distinct()), keep)
         return Outputs(spark, output_dir).table(AUDIT_TRAIL, trail)

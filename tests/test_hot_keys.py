@@ -14,7 +14,7 @@ from loanlens.operators.running import greatest_before, running_totals
 from loanlens.operators.skew import HOT_ROWS_SETTING, hot_keys
 from tests.books import NAN, frame, period
 from tests.compare import assert_same_rows
-from tests.plans import executed_plan, shuffled_rows
+from tests.plans import executed_plan, named, shuffled_rows
 
 KEY = ["entity", "day"]
 
@@ -157,3 +157,12 @@ def test_running_aggregates_carry_over_from_slice_to_slice(spark, slices):
         assert [row.running_amount for row in totals if row.g == group] == list(accumulate(amounts))
         assert {row.total_amount for row in totals if row.g == group} == {sum(amounts)}
         assert [row.so_far for row in greatest if row.g == group] == [None, *accumulate(amounts[:-1], max)]
+
+
+def test_small_groups_get_the_same_running_aggregates_without_slices(spark, resent):
+    numbered = [(row[0], place, row[1] or 0, row[2]) for place, row in enumerate(resent)]
+    rows = frame(spark, "g string, place int, amount long, level double", numbered)
+    for aggregate, arguments in {running_totals: [["amount"]], greatest_before: [F.col("level"), "so_far"]}.items():
+        whole = aggregate(rows, ["g"], ["place"], *arguments, small_groups=True)
+        assert len(named(executed_plan(whole), "Exchange")) == 1
+        assert_same_rows(whole, aggregate(rows, ["g"], ["place"], *arguments))
